@@ -28,4 +28,5 @@ def all_jobs() -> dict[str, Job]:
 
 
 def _is_job(function: Callable) -> bool:
-    return function.__name__[0] != "_" and inspect.getfullargspec(function).args == ["spark", "source"]
+    is_public = not function.__name__.startswith("_")
+    return is_public and inspect.getfullargspec(function).args == ["spark", "source"]
