@@ -51,3 +51,8 @@ def slot_start(instant: ColumnOrName, length: timedelta) -> Column:
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
+def utc_month(instant: ColumnOrName) -> Column:
+    """The UTC month of an instant, written as the number ``yyyymm``."""
+    return month_id(utc_date(instant))

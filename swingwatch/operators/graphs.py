@@ -1,4 +1,4 @@
-"""Distances, chains and PageRank on a table of edges from ``source`` to ``target``.
+"""Distances, chains and PageRank on distinct edges from ``source`` to ``target``.
 
 Each step is a join and a grouping. The grouping combines within every task first, so a node with
 very many incoming edges is no hot spot. Several steps run as one job, whose result is then stored
@@ -65,7 +65,7 @@ def _nearest(paths: DataFrame) -> DataFrame:
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """Each ``node`` with its ``in_links``, ``out_links`` and PageRank ``score``. Edges are distinct.
+    """Each ``node`` with its ``in_links``, ``out_links`` and PageRank ``score``.
 
     Every node starts with one unit of ``pending`` rank. In each step it banks what is pending and
     passes a damped copy along its edges. Scaled to a sum of 1, the banked rank is the PageRank in
@@ -91,7 +91,8 @@ def page_rank(
     def summary(factor: float) -> Column:
         pending = pending_after(factor)
         banked = F.sum(F.col("banked") + factor * F.col("gained"))
-        return F.struct(F.sum(F.abs(pending)), F.min(pending), F.max(pending), banked, F.lit(factor))
+        spread = F.min(pending), F.max(pending)
+        return F.struct(F.sum(F.abs(pending)), *spread, banked, F.lit(factor))
 
     ranks = degrees.selectExpr("node", "0D AS banked", "1D AS pending")
     while True:
@@ -106,7 +107,8 @@ def page_rank(
             pending_after(factor).alias("pending"),
         )
         if banked is None or most - least < tolerance * (1 - most):
-            return degrees.join(ranks.select("node", (F.col("banked") / banked).alias("score")), "node")
+            scores = ranks.select("node", (F.col("banked") / banked).alias("score"))
+            return degrees.join(scores, "node")
 
 
 def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:

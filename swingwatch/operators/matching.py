@@ -30,12 +30,13 @@ def best_within_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame
     # Two texts that both lack the character are equal, which the key of the whole text reports.
     candidate = F.when(F.col("is_shorter"), F.col("of_longer")).otherwise(F.col("of_all"))
     distance = (F.col("position") != _WHOLE).cast("int")
+    match = F.struct(distance.alias("distance"), candidate.alias("candidate"))
     return (
         _filed(_near_in_length(queries, candidates))
         .join(as_lookup(best), ["position", "rest"])
         .where(candidate.isNotNull())
         .groupBy("text")
-        .agg(F.min(F.struct(distance.alias("distance"), candidate.alias("candidate"))).alias("best"))
+        .agg(F.min(match).alias("best"))
         .select("text", "best.*")
     )
 
@@ -43,8 +44,8 @@ def best_within_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame
 def _near_in_length(texts: DataFrame, others: DataFrame) -> DataFrame:
     """Drops texts that no other can match, which spares very long ones their many keys."""
     length = F.length("text")
-    lengths = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
-    return texts.join(as_lookup(lengths), length == F.col("length"), "left_semi")
+    lengths = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
+    return texts.join(as_lookup(lengths.distinct()), length == F.col("length"), "left_semi")
 
 
 def _filed(texts: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from swingwatch.functions.measures import MONEY, relative_change
 
 def period_totals(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum the measures per key. A sum of only nulls is null."""
-    types = _sum_types(rows, measures)
-    return rows.groupBy(*keys).agg(*(F.sum(name).cast(types[name]).alias(name) for name in measures))
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in _sum_types(rows, measures).items()]
+    return rows.groupBy(*keys).agg(*sums)
 
 
 def with_previous(

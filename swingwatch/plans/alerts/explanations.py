@@ -53,9 +53,8 @@ def alert_provider_drivers(
     )
     counts = providers.groupBy(*PAIR).agg(F.count("contribution").alias("provider_count"))
     largest = top_per_group(providers, PAIR, [F.abs("contribution").desc(), "dimproviderkey"], k)
-    return join_on_labels(largest, counts, PAIR).select(
-        *PAIR, "place", "dimproviderkey", "charges", "charges_prev", "contribution", "provider_count"
-    )
+    placed = largest.select(*PAIR, "place", *providers.drop(*PAIR).columns)
+    return join_on_labels(placed, counts, PAIR)
 
 
 def alert_count_price_split(
@@ -66,7 +65,7 @@ def alert_count_price_split(
     window_days: int = WINDOW_DAYS,
     threshold: float = SWING_THRESHOLD,
 ) -> DataFrame:
-    """Each alert's swing, split into a part due to the number of claims and one due to their price."""
+    """Each alert's swing, split into the effects of the number of claims and of their price."""
     monthly = total_by_month(window_claims(spark, source, run_date, window_days))
     price, price_prev = ratio("charges", "claims"), ratio("charges_prev", "claims_prev")
     more_claims = F.col("claims_projected") - F.col("claims_prev")

@@ -1,15 +1,16 @@
 """The monthly alerts of many run dates, from one pass over the claims."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swingwatch.functions.dates import month_id, run_rate_factor
+from swingwatch.functions.dates import run_rate_factor
 from swingwatch.functions.measures import MONEY, SWING_THRESHOLD, relative_change
 from swingwatch.operators.alerts import flag_swings
 from swingwatch.plans.warehouse import PAIR, Warehouse
-from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, days_from, window_start
+from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, days_from, month_start, window_start
 from swingwatch.sources.shared import output_folder
 from swingwatch.sources.stored import StoredTable
 from swingwatch.sources.tables import Source
@@ -25,70 +26,78 @@ def flags_by_run_date(
     """What the monthly report would flag on each run date from ``first`` through ``last``.
 
     The claims are totalled by day once. Each pair and month then carries its at most 31 daily
-    totals and those of its earlier months, which is all that the month's run dates can see. The
+    totals and those of its earlier months, which is all that the month's run dates can see. Sums
+    are taken only on the dates when a day enters or leaves the window, and hold until the next. The
     work is thus in proportion to the result, not to the run dates times the claims.
     """
     if first > last:
         raise ValueError(f"the first run date, {first}, lies after the last, {last}")
     claims = warehouse.between(window_start(first, window_days), last).eligible_claims()
+    start = F.try_to_date(F.col("month_id").cast("string"), "yyyyMM")
     months = (
-        claims.totals(*PAIR, "month_id", "day")
-        .repartition(*PAIR)
-        .groupBy(*PAIR, "month_id")
-        .agg(
-            F.struct(
-                F.min("day").alias("first_day"),
-                F.max("day").alias("last_day"),
-                F.sum("charges").cast(MONEY).alias("charges"),
-                F.collect_list(F.struct("day", "charges")).alias("days"),
-            ).alias("month")
-        )
-    )
-    before = Window.partitionBy(*PAIR).orderBy("month_id").rowsBetween(Window.unboundedPreceding, -1)
-    running = months.withColumn("earlier", F.reverse(F.collect_list("month").over(before))).where(
-        F.col("month_id").between(month_id(F.lit(first)), month_id(F.lit(last)))
+        _months_with_history(claims.totals(*PAIR, "month_id", "day"))
+        .where(start.between(month_start(first), last))
+        .withColumn("start", F.greatest(start, F.lit(first)))
+        .withColumn("end", F.least(F.last_day(start), F.lit(last)))
+        .withColumn("turns", _turning_dates(window_days))
     )
-    start = F.try_to_date(F.col("month_id").cast("string"), "yyyyMM")
-    run_dates = F.when(
-        start.isNotNull(),
-        F.sequence(F.greatest(start, F.lit(first)), F.least(F.last_day(start), F.lit(last))),
+
+    def span(since: Column, position: Column) -> Column:
+        until = F.coalesce(F.get("turns", position + 1) - 1, F.col("end"))
+        return F.struct(since.alias("since"), until.alias("until"), *_seen_on(since, window_days))
+
+    seen = months.select(*PAIR, F.inline(F.transform("turns", span))).select(
+        F.explode(F.sequence("since", "until")).alias("run_date"), *PAIR, "charges", "charges_prev"
     )
-    seen = running.select(*PAIR, F.inline(F.transform(run_dates, lambda d: _seen_on(d, window_days))))
     projected = F.col("charges").cast("double") * run_rate_factor("run_date")
-    change = relative_change(projected, "charges_prev").alias("charges_change")
-    changes = seen.select("run_date", *PAIR, "charges", "charges_prev", change)
+    changes = seen.withColumn("charges_change", relative_change(projected, "charges_prev"))
     return flag_swings(changes, threshold=threshold)
 
 
-def _seen_on(run_date: Column, window_days: int) -> Column:
+def _months_with_history(daily: DataFrame) -> DataFrame:
+    """Per pair and month, a summary of the ``month`` and of the ``earlier`` ones, latest first."""
+    month = F.struct(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("charges").cast(MONEY).alias("charges"),
+        F.collect_list(F.struct("day", "charges")).alias("days"),
+    )
+    months = daily.repartition(*PAIR).groupBy(*PAIR, "month_id").agg(month.alias("month"))
+    in_order = Window.partitionBy(*PAIR).orderBy("month_id")
+    earlier = F.collect_list("month").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return months.withColumn("earlier", F.reverse(earlier))
+
+
+def _turning_dates(window_days: int) -> Column:
+    """``start``, and the dates up to ``end`` on which an active day enters or leaves the window."""
+    entering = F.concat("month.days", F.flatten("earlier.days"))["day"]
+    leaving = F.transform(entering, lambda day: day + (window_days + 1))
+    dates = F.concat(F.array("start"), entering, leaving)
+    inside = F.filter(dates, lambda day: day.between(F.col("start"), F.col("end")))
+    return F.sort_array(F.array_distinct(inside))
+
+
+def _seen_on(run_date: Column, window_days: int) -> tuple[Column, Column]:
     """The charges of ``month``, and of the latest ``earlier`` one, inside a run date's window."""
 
     def in_window(day: Column) -> Column:
-        return day.between(F.date_sub(run_date, window_days), run_date)
-
-    def is_whole(month: Column) -> Column:
-        return in_window(month["first_day"]) & in_window(month["last_day"])
+        return day.between(run_date - window_days, run_date)
 
     def is_visible(month: Column) -> Column:
-        ends_later = month["last_day"] > run_date
         has_day = F.exists(month["days"], lambda daily: in_window(daily["day"]))
-        return in_window(month["last_day"]) | (ends_later & has_day)
+        return (month["last_day"] >= run_date - window_days) & has_day
 
     def add(so_far: Column, daily: Column) -> Column:
         added = F.coalesce((so_far + daily["charges"]).cast(MONEY), so_far, daily["charges"])
         return F.when(in_window(daily["day"]), added).otherwise(so_far)
 
     def charges(month: Column) -> Column:
+        is_whole = in_window(month["first_day"]) & in_window(month["last_day"])
         part = F.aggregate(month["days"], F.lit(None).cast(MONEY), add)
-        return F.when(is_whole(month), month["charges"]).otherwise(part)
-
-    return F.struct(
-        run_date.alias("run_date"),
-        charges(F.col("month")).alias("charges"),
-        F.get(F.transform(F.slice(F.filter("earlier", is_visible), 1, 1), charges), 0).alias(
-            "charges_prev"
-        ),
-    )
+        return F.when(is_whole, month["charges"]).otherwise(part)
+
+    previous = F.transform(F.slice(F.filter("earlier", is_visible), 1, 1), charges)
+    return charges(F.col("month")).alias("charges"), F.get(previous, 0).alias("charges_prev")
 
 
 def monthly_alert_backfill(
@@ -108,10 +117,14 @@ def monthly_alert_backfill(
     the rows of the range.
     """
     first = first_run_date or date(run_date.year, 1, 1)
-    flags = flags_by_run_date(Warehouse.open(spark, source), first, run_date, window_days, threshold)
+    warehouse, run_dates = Warehouse.open(spark, source), days_from(first, run_date)
+    flags = flags_by_run_date(warehouse, first, run_date, window_days, threshold)
+    # Run dates are about equally large, so each gets an equal share of the writing tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*PAIR), F.lit(math.ceil(tasks / len(run_dates))))
     history = StoredTable(spark, output_folder(spark, output, "monthly_alert_backfill"), "run_date")
-    history.replace_partitions(flags, days_from(first, run_date))
-    return history.read(days_from(first, run_date))
+    history.replace_partitions(flags.repartition(tasks, "run_date", share), run_dates)
+    return history.read(run_dates)
 
 
 def alert_episodes(
@@ -128,7 +141,8 @@ def alert_episodes(
     An episode is an unbroken run of dates on which a pair is flagged in the same direction.
     """
     first = first_run_date or date(run_date.year, 1, 1)
-    flags = flags_by_run_date(Warehouse.open(spark, source), first, run_date, window_days, threshold)
+    warehouse = Warehouse.open(spark, source)
+    flags = flags_by_run_date(warehouse, first, run_date, window_days, threshold)
     direction = F.when(F.col("charges_change") > 0, "up").otherwise("down")
     # Along consecutive dates, the date and its number rise together, so their difference is fixed.
     number = F.row_number().over(Window.partitionBy(*PAIR, "direction").orderBy("run_date"))

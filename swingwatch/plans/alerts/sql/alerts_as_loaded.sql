@@ -1,8 +1,8 @@
 -- uses: window_claims, running_month_changes
 WITH known AS (
     SELECT client, product, sum(cmallowed) AS charges,
-           nullif(sum(cmallowed)::DOUBLE * 1.5 / (lag(sum(cmallowed)) OVER months)::DOUBLE - 1, 'NaN')
-               AS charges_change
+           nullif(sum(cmallowed)::DOUBLE * 1.5
+                  / (lag(sum(cmallowed)) OVER months)::DOUBLE - 1, 'NaN') AS charges_change
     FROM window_claims
     WHERE loadedat < TIMESTAMPTZ '2024-06-21 00:00:00+00'
     GROUP BY client, product, month_id

@@ -1,6 +1,6 @@
 """Estimates over the whole history of eligible claims."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.plans.warehouse import Warehouse
@@ -13,8 +13,8 @@ SKETCH_BITS = 13
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size takes at most about 100 KB and places a rank to within about 0.07%.
+QUANTILE_SKETCH_SIZE = 4096
 
 
 def approx_active_providers(
@@ -38,19 +38,20 @@ def approx_active_providers(
 def approx_charge_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and upper percentiles of the allowed amounts per product and month.
 
-    A swing that moves the median is a broad price move; one that moves only the top is a few claims.
+    A broad price move shows in the median; a few large claims show only at the top.
     """
     has_amount = F.isnotnull("month_id") & F.isnotnull("cmallowed")
     claims = Warehouse.open(spark, source).eligible_claims().where(has_amount)
-    quantiles = F.percentile_approx("cmallowed", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        claims.rows()
-        .groupBy("product", "month_id")
-        .agg(
-            F.count("*").alias("amounts"),
-            *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES)),
-        )
-    )
+    # The sketch holds whole cents. Doubles would change the last digits of very large amounts.
+    cents = (F.col("cmallowed") * 100).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch")
+    groups = claims.rows().groupBy("product", "month_id").agg(F.count("*").alias("amounts"), sketch)
+
+    def quantile(name: str) -> Column:
+        in_cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(QUANTILES[name]))
+        return (in_cents.cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias(name)
+
+    return groups.select("product", "month_id", "amounts", *map(quantile, QUANTILES))
 
 
 def approx_heavy_providers(

@@ -22,5 +22,5 @@ def approx_hits_percentile(
     middles = [(step + 0.5) / steps for step in range(steps)]
     hits = F.col("hits").cast("double")
     cuts = counted.agg(F.percentile_approx(hits, middles)).scalar()
-    reached = F.size(F.filter("cuts", lambda cut: cut <= hits))
-    return counted.withColumn("cuts", cuts).select("name", "hits", (reached / steps).alias("percentile"))
+    share = F.size(F.filter("cuts", lambda cut: cut <= hits)) / steps
+    return counted.withColumn("cuts", cuts).select("name", "hits", share.alias("percentile"))

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swingwatch.functions.dates import midnight_micros, month_id
+from swingwatch.functions.dates import midnight_micros, month_id, utc_month
 from swingwatch.functions.measures import MONEY
 from swingwatch.operators.ordering import latest_per_key
 from swingwatch.plans.warehouse import PAIR, Warehouse
@@ -20,14 +20,9 @@ from swingwatch.sources.tables import Source, read_table
 # By default the history is one batch, and the running month follows ten days at a time.
 DEFAULT_CUTS = tuple(month_start(DEFAULT_RUN_DATE) + timedelta(days) for days in (0, 10, 20))
 
-# Claims are stored in buckets of whole blocks of 2^16 keys. Where keys are handed out in sequence,
-# a load of new claims then rewrites few buckets; other keys still spread evenly.
-CLAIM_BLOCK_BITS = 16
-CLAIM_BUCKETS = 256
-
 
 def load_spans(facts: DataFrame, cuts: Sequence[date]) -> list[tuple[int, int]]:
-    """All load times, cut at the start of the given UTC days, as half-open spans of microseconds."""
+    """All load times as half-open spans of microseconds, cut where the given UTC days start."""
     loaded = F.unix_micros("loadedat")
     first, last = (time or 0 for time in facts.agg(F.min(loaded), F.max(loaded)).first())
     inner = sorted({cut for cut in map(midnight_micros, cuts) if first < cut <= last})
@@ -70,7 +65,7 @@ def daily_volume_upsert(
         facts = loaded_in(warehouse.facts, start if reached is None else reached, end)
         claims = warehouse.with_facts(facts).eligible_claims().where(F.isnotnull("day"))
         totals = claims.with_columns(month_id=month_id("day")).totals(*keys)
-        table.merge(totals, add_up, Mark("loaded before", end))
+        table.merge(totals, keys, add_up, Mark("loaded before", end))
     return table.read().drop("month_id")
 
 
@@ -78,11 +73,12 @@ def merge_claim_versions(table: StoredTable, facts: DataFrame, mark: Mark) -> No
     """Merge deliveries into a table of current versions. Their order does not matter."""
 
     def newest(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, ["claimkey"], ["loadedat"], first_loaded=F.min("first_loaded"))
+        earliest = F.min("first_loaded")
+        current = latest_per_key(versions, ["claimkey"], ["loadedat"], first_loaded=earliest)
+        return current.withColumn("load_month", utc_month("loadedat"))
 
-    bucket = F.pmod(F.xxhash64(F.shiftright("claimkey", CLAIM_BLOCK_BITS)), F.lit(CLAIM_BUCKETS))
-    versions = facts.withColumns({"bucket": bucket, "first_loaded": F.col("loadedat")})
-    table.merge(newest(versions), newest, mark)
+    versions = facts.withColumn("first_loaded", F.col("loadedat"))
+    table.merge(newest(versions), ["claimkey"], newest, mark)
 
 
 def latest_claim_upsert(
@@ -95,11 +91,12 @@ def latest_claim_upsert(
     """Maintain a table with the current version of every claim, and when it was first loaded.
 
     The loads are applied in batches, split at ``cuts``. An older version never replaces a newer,
-    so the most recent batch goes ahead of the one before it and is available sooner.
+    so the most recent batch goes ahead of the one before it and is available sooner. The table is
+    split by month of loading, and a batch rewrites only the months whose claims it corrects.
     """
     facts = read_table(spark, source, FACT)
-    table = StoredTable(spark, output_folder(spark, output, "latest_claim_upsert"), "bucket")
+    table = StoredTable(spark, output_folder(spark, output, "latest_claim_upsert"), "load_month")
     spans = load_spans(facts, cuts)
     for start, end in [*spans[:-2], *reversed(spans[-2:])]:
         merge_claim_versions(table, loaded_in(facts, start, end), Mark(f"loaded from {start}", end))
-    return table.read().drop("bucket")
+    return table.read().drop("load_month")

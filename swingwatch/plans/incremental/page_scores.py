@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swingwatch.functions.dates import utc_month
 from swingwatch.operators.ordering import latest_per_key
 from swingwatch.plans.pages.fetch_log import (
     FETCH_ORDER,
@@ -10,7 +11,6 @@ from swingwatch.plans.pages.fetch_log import (
     distinct_responses,
     judged,
     read_counts,
-    url_bucket,
 )
 from swingwatch.sources.schemas import RESPONSES
 from swingwatch.sources.shared import output_folder
@@ -21,20 +21,20 @@ _RESPONSE = "response id"
 
 
 def merge_page_scores(table: StoredTable, responses: DataFrame, sites: Sites, mark: Mark) -> None:
-    """Merge statistics responses into the table. An older fetch never wins, whenever it is stored."""
+    """Merge statistics responses into the table. An older fetch never wins over a newer."""
 
     def newest(readings: DataFrame) -> DataFrame:
         return latest_per_key(readings, ["url"], FETCH_ORDER, last_good=F.max("last_good"))
 
     readings = read_counts(distinct_responses(judged(responses)), sites).select(
         "url",
-        url_bucket().alias("bucket"),
+        utc_month("fetched_at").alias("fetch_month"),
         *FETCH_ORDER,
         "status",
         "hits",
         F.when(F.col("status") == "ok", F.struct(*FETCH_ORDER, "hits")).alias("last_good"),
     )
-    table.merge(newest(readings), newest, mark)
+    table.merge(newest(readings), ["url"], newest, mark)
 
 
 def page_score_upsert(
@@ -50,7 +50,7 @@ def page_score_upsert(
     Each page is scanned once, in its own batch. A failure does not erase the last good count.
     """
     responses = read_table(spark, source, RESPONSES).where(sites.is_lookup())
-    table = StoredTable(spark, output_folder(spark, output, "page_score_upsert"), "bucket")
+    table = StoredTable(spark, output_folder(spark, output, "page_score_upsert"), "fetch_month")
     extent = responses.agg(F.min("response_id"), F.max("response_id")).first()
     lowest, highest = (-1 if end is None else end for end in extent)
     for number in range(1, batches + 1):

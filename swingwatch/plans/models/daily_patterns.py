@@ -1,14 +1,14 @@
-"""What a normal day looks like: forecasts for product groups and anomaly scores for clients."""
+"""Forecasts of the daily claim count from its weekly and monthly rhythm."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swingwatch.functions.measures import money, ratio
+from swingwatch.functions.measures import ratio
 from swingwatch.operators.periods import fill_gaps
-from swingwatch.plans.warehouse import Claims, Warehouse
-from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, history_start, window_start
+from swingwatch.plans.warehouse import Warehouse
+from swingwatch.run_dates import DEFAULT_RUN_DATE, history_start
 from swingwatch.sources.tables import Source
 
 # The current level of a series is that of its last four weeks.
@@ -17,8 +17,6 @@ LEVEL_DAYS = 28
 # Volume picks up around the turn of the month; these many days on either side form a phase each.
 TURN_DAYS = 5
 
-ASPECTS = ("count", "price", "mix")
-
 
 def daily_volume_forecast(
     spark: SparkSession,
@@ -36,6 +34,7 @@ def daily_volume_forecast(
     claims = Warehouse.open(spark, source).between(first, run_date).eligible_claims()
     daily = claims.totals("product_group", "day")
     is_known = F.col("day") <= last_known
+    is_latest = is_known & (F.col("day") > last_known - timedelta(LEVEL_DAYS))
     phase = (
         F.when(F.dayofmonth("day") <= TURN_DAYS, "start")
         .when(F.date_diff(F.last_day("day"), "day") < TURN_DAYS, "end")
@@ -54,94 +53,8 @@ def daily_volume_forecast(
         .withColumn("forecast", F.lit(1.0))
         .withColumn("forecast", rescaled(is_known, F.weekday("day")))
         .withColumn("forecast", rescaled(is_known, phase))
-        .withColumn("forecast", rescaled(is_known & (F.col("day") > last_known - timedelta(LEVEL_DAYS))))
+        .withColumn("forecast", rescaled(is_latest))
         .withColumn("is_trained", F.bool_or(is_known).over(Window.partitionBy("product_group")))
         .where(F.col("is_trained") & ~is_known)
         .selectExpr("product_group", "day", "claims AS actual", "round(forecast, 6) AS forecast")
     )
-
-
-def volume_anomaly_scores(
-    spark: SparkSession,
-    source: Source,
-    *,
-    run_date: date = DEFAULT_RUN_DATE,
-    window_days: int = WINDOW_DAYS,
-) -> DataFrame:
-    """Score each client's days of the trailing window, empty ones too, by how unusual they are.
-
-    A client's normal is learned from its days since the start of last year. Three aspects are
-    measured in the client's own standard deviations: the claim count against its recent level and
-    the weekday, the charges against its usual prices for the day's services, and the mix of those
-    services. ``score`` is the length of that vector, and ``main_cause`` names its largest part.
-    """
-    claims = Warehouse.open(spark, source).between(history_start(run_date), run_date).eligible_claims()
-    measures = ["claims", "charges", "price_surprise", "mix_surprise"]
-    days = fill_gaps(_service_surprises(claims), ["client"], "day", measures, last=run_date)
-
-    client = Window.partitionBy("client")
-    same_weekday = Window.partitionBy("client", F.weekday("day"))
-    before = client.orderBy("day").rowsBetween(-LEVEL_DAYS, -1)
-    count = F.greatest("claims", F.lit(0))
-    # One claim on both sides keeps the level of a quiet or new client near 1.
-    level = (F.sum(count).over(before) + 1) / (F.sum("weekday_mean").over(before) + 1)
-    surprises = (
-        days.withColumn("weekday_mean", F.avg(count).over(same_weekday))
-        .withColumn("expected_claims", F.col("weekday_mean") * F.coalesce(level, F.lit(1.0)))
-        .withColumn("count_surprise", 2 * (F.sqrt(count + 1) - F.sqrt(F.col("expected_claims") + 1)))
-    )
-
-    def standardized(aspect: str) -> Column:
-        surprise = F.col(f"{aspect}_surprise")
-        measured = surprise if aspect == "count" else F.when(F.col("observed"), surprise)
-        return surprise / F.greatest(F.sqrt(F.avg(measured**2).over(client)), F.lit(1.0))
-
-    scores = {f"{aspect}_score": standardized(aspect) for aspect in ASPECTS}
-    parts = [
-        F.struct(F.abs(score).alias("size"), F.lit(aspect).alias("aspect"))
-        for aspect, score in zip(ASPECTS, scores)
-    ]
-    return (
-        surprises.withColumns(scores)
-        .where(F.col("day") >= window_start(run_date, window_days))
-        .select(
-            "client",
-            "day",
-            "claims",
-            "expected_claims",
-            "charges",
-            *scores,
-            F.sqrt(sum(F.col(score) ** 2 for score in scores)).alias("score"),
-            F.greatest(*parts)["aspect"].alias("main_cause"),
-        )
-    )
-
-
-def _service_surprises(claims: Claims) -> DataFrame:
-    """Per client and active day, its volume and how far its prices and its service mix are off."""
-    cells = claims.totals(
-        "client", "day", "servicetypecategory", squares=F.col("cmallowed").cast("double") ** 2
-    ).repartition("client")
-    rows, charges = F.col("fact_rows"), money("charges").cast("double")
-    service = Window.partitionBy("client", "servicetypecategory")
-    profiled = cells.withColumns(
-        {
-            "price": F.sum(charges).over(service) / F.sum(rows).over(service),
-            "mean_square": F.sum("squares").over(service) / F.sum(rows).over(service),
-            "share": F.sum(rows).over(service) / F.sum(rows).over(Window.partitionBy("client")),
-        }
-    ).withColumn("rarity", -F.ln("share"))
-    entropy = F.sum(rows * F.col("rarity")).over(Window.partitionBy("client")) / F.sum(rows).over(
-        Window.partitionBy("client")
-    )
-    variance = F.greatest(F.col("mean_square") - F.col("price") ** 2, F.lit(1.0))
-    return (
-        profiled.withColumn("usual_rarity", entropy)
-        .groupBy("client", "day")
-        .agg(
-            F.sum("claims").alias("claims"),
-            money(F.sum("charges")).alias("charges"),
-            (F.sum(charges - rows * F.col("price")) / F.sqrt(F.sum(rows * variance))).alias("price_surprise"),
-            (F.sum(rows * (F.col("rarity") - F.col("usual_rarity"))) / F.sqrt(F.sum(rows))).alias("mix_surprise"),
-        )
-    )

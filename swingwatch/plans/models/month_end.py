@@ -53,22 +53,23 @@ def month_end_forecast(
     training, held_out = _unfinished_months(spark, source, run_date, held_out_months)
     features = array_to_vector(F.array(*ESTIMATES)).alias("features")
     rest = (F.col("actual") - F.col("early")).alias("label")
-    cases = training.select(features, rest, F.col("noise").alias("error"))
+    cases = training.select(features, rest, "noise")
     # One faint case per estimate pulls its weight to the default, and makes any input trainable.
+    only_one = F.array(*(F.col("id") == position for position in range(len(ESTIMATES))))
     priors = spark.range(len(ESTIMATES), numPartitions=1).select(
-        array_to_vector(F.array(*((F.col("id") == n).cast("double") for n in range(len(ESTIMATES))))),
+        array_to_vector(only_one.cast("array<double>")),
         F.get(F.lit(list(ESTIMATES.values())), F.col("id").cast("int")),
         F.lit(1.0),
     )
     learner = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
 
-    def fit(with_errors: DataFrame) -> LinearRegressionModel:
-        weight = (1 / F.greatest(F.abs("error"), F.lit(1.0))).alias("weight")
-        return learner.fit(with_errors.select("features", "label", weight).union(priors))
+    def fit(rows: DataFrame, error: Column) -> LinearRegressionModel:
+        weight = (1 / F.greatest(F.abs(error), F.lit(1.0))).alias("weight")
+        return learner.fit(rows.select("features", "label", weight).union(priors))
 
-    model = fit(cases)
+    model = fit(cases, F.col("noise"))
     for _ in range(REWEIGHTINGS):
-        model = fit(model.transform(cases).withColumn("error", F.col("prediction") - F.col("label")))
+        model = fit(model.transform(cases), F.col("prediction") - F.col("label"))
     with new_version(spark, output_folder(spark, output, "month_end_forecast")) as folder:
         model.save(folder)
     return (
@@ -108,9 +109,9 @@ def swing_probability(
         F.tanh(change),
         (F.col("early") >= previous * (1 + threshold)).cast("double"),
     )
-    swung = is_swing(relative_change("actual", "previous"), threshold)
+    swung = is_swing(relative_change("actual", "previous"), threshold).alias("swung")
     training, held_out = (
-        months.where(previous > 0).withColumns({"features": array_to_vector(features), "swung": swung})
+        months.where(previous > 0).select("*", array_to_vector(features).alias("features"), swung)
         for months in _unfinished_months(spark, source, run_date, held_out_months)
     )
     # One neutral case of either outcome makes any input trainable.

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.concurrency import side_by_side
@@ -32,7 +32,7 @@ def client_mix_clusters(spark: SparkSession, source: Source, *, groups: int = 4)
     mix = F.array(*(part / F.col("fact_rows") for part in rows)).alias("mix")
     clients = materialize(totals.select("client", "fact_rows", mix))
 
-    def distance_to(centre: list[float]):
+    def distance_to(centre: list[float]) -> Column:
         return F.sqrt(sum((F.col("mix")[axis] - value) ** 2 for axis, value in enumerate(centre)))
 
     distances = F.array(*map(distance_to, _centres(clients, groups))).cast("array<double>")
@@ -46,10 +46,11 @@ def client_mix_clusters(spark: SparkSession, source: Source, *, groups: int = 4)
 
 
 def _centres(clients: DataFrame, groups: int) -> list[list[float]]:
+    mixes = clients.select("mix").distinct().take(groups + 1)
+    if len(mixes) <= groups:
+        return sorted(mix for (mix,) in mixes)
     count = clients.count()
-    if not count:
-        return []
-    # The seeding samples each partition, so a layout that follows from the data makes it repeatable.
+    # Seeding samples each partition; a layout that follows from the data makes it repeatable.
     points = (
         clients.repartition(count // CLIENTS_PER_TASK + 1, "client")
         .sortWithinPartitions("client")
@@ -57,7 +58,7 @@ def _centres(clients: DataFrame, groups: int) -> list[list[float]]:
     )
 
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, initSteps=4, tol=0.0, maxIter=300).fit(points)
+        return KMeans(k=groups, seed=seed, initSteps=groups, tol=0.0, maxIter=300).fit(points)
 
     models = side_by_side(clients.sparkSession, attempt, range(ATTEMPTS))
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import utc_midnight
 from swingwatch.functions.measures import ratio
+from swingwatch.operators.periods import period_totals
 from swingwatch.plans.warehouse import current_versions
 from swingwatch.run_dates import DEFAULT_RUN_DATE, month_start
 from swingwatch.sources.schemas import FACT
@@ -47,68 +48,68 @@ def expected_claim_amount(
     run_date: date = DEFAULT_RUN_DATE,
     scored_months: int = 3,
 ) -> DataFrame:
-    """The usual amount per claim for each recently loaded claim, and its own as a ``ratio`` of that.
+    """The usual amount of each recent claim, and its own amount as a ``ratio`` of that.
 
     The claims loaded in the last ``scored_months``, the running one included, are scored by a
     model of all earlier ones. The output folder holds the model.
     """
     is_priced = (F.col("cmallowed") > 0) & (F.col("claimcount") > 0)
+    is_training = F.col("loadedat") < utc_midnight(month_start(run_date, 1 - scored_months))
     claims = current_versions(read_table(spark, source, FACT)).where(is_priced)
     priced = materialize(
-        claims.withColumns({"unit_amount": ratio("cmallowed", "claimcount"), "base": F.lit(0)})
+        claims.withColumn("base", F.lit(0).cast("bigint")).select(
+            "claimkey",
+            *_keys(CODE_STAGES + PARTY_STAGES),
+            ratio("cmallowed", "claimcount").alias("unit_amount"),
+            is_training.alias("is_training"),
+        )
     )
-    is_training = F.col("loadedat") < utc_midnight(month_start(run_date, 1 - scored_months))
     path = output_folder(spark, output, "expected_claim_amount")
-    model = publish(fit_price_effects(priced.where(is_training)), path, partition_by="dimension")
-    return with_expected_price(priced.where(~is_training), model).select(
-        "claimkey", "unit_amount", "expected", ratio("unit_amount", "expected").alias("ratio")
-    )
-
+    model = publish(_fit(priced.where("is_training")), path, partition_by="dimension")
+    scored = _with_effect(priced.where("NOT is_training"), model, _keys(CODE_STAGES + PARTY_STAGES))
+    expected = F.exp(F.col("effect") / LOG_SCALE).alias("expected")
+    compared = scored.select("claimkey", "unit_amount", expected)
+    return compared.withColumn("ratio", ratio("unit_amount", "expected"))
+
+
+def _fit(claims: DataFrame) -> DataFrame:
+    """The model: the ``effect`` of each ``dimension`` and ``key`` on the log of ``unit_amount``."""
+    log_price = F.rint(F.ln("unit_amount") * LOG_SCALE).cast("bigint")
+    cases = claims.withColumns({"weight": F.lit(1), "unexplained": log_price})
+    of_codes = _fit_stages(cases, CODE_STAGES)
+    return of_codes.union(_fit_stages(_explain(cases, of_codes, _keys(CODE_STAGES)), PARTY_STAGES))
+
+
+def _fit_stages(cases: DataFrame, stages: Sequence[Sequence[str]]) -> DataFrame:
+    """Reads the cases once, and then works on one row per combination of the stages' keys."""
+    cells, effects = materialize(period_totals(cases, _keys(stages), ["weight", "unexplained"])), []
+    for keys in stages:
+        weight = F.sum("weight") + (0 if "base" in keys else PRIOR_CLAIMS)
+        fitted = (
+            cells.unpivot(["weight", "unexplained"], list(keys), "dimension", "key")
+            .where(F.isnotnull("key"))
+            .groupBy("dimension", "key")
+            .agg(F.rint(F.sum("unexplained") / weight).cast("bigint").alias("effect"))
+        )
+        effects.append(materialize(fitted))
+        cells = _explain(cells, effects[-1], keys)
+    return reduce(DataFrame.union, effects)
 
-def fit_price_effects(claims: DataFrame) -> DataFrame:
-    """The model: the ``effect`` of each ``dimension`` and ``key`` on the log of ``unit_amount``.
 
-    The code lists are fitted on one row per combination of their keys, not on the claims.
-    """
-    codes = _keys(CODE_STAGES)
-    log_price = F.round(F.ln("unit_amount") * LOG_SCALE).cast("bigint")
-    cases = claims.withColumns({"weight": F.lit(1), "log_sum": log_price})
-    cells = cases.groupBy(*codes).agg(F.sum("weight").alias("weight"), F.sum("log_sum").alias("log_sum"))
-    fitted, effects = [], []
-    for rows, stages in ((materialize(cells), CODE_STAGES), (cases, PARTY_STAGES)):
-        for stage in stages:
-            model = reduce(DataFrame.union, effects) if effects else None
-            effects.append(materialize(_fit_stage(_with_log_price(rows, model, fitted), stage)))
-            fitted += stage
-    return reduce(DataFrame.union, effects)
+def _explain(cases: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rest = F.col("unexplained") - F.col("weight") * F.col("effect")
+    return _with_effect(cases, model, keys).withColumn("unexplained", rest).drop("effect")
 
 
-def with_expected_price(claims: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``expected`` amount per claim. A null or unseen key has no effect."""
-    scored = _with_log_price(claims, model, _keys(CODE_STAGES + PARTY_STAGES))
-    return scored.withColumn("expected", F.exp(F.col("log_price") / LOG_SCALE)).drop("log_price")
+def _with_effect(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds the joint ``effect`` of the keys. A null or unseen key has none."""
+    joined = rows
+    for key in keys:
+        effects = model.where(F.col("dimension") == key).select("key", "effect")
+        joined = joined.join(effects.toDF(key, f"of_{key}"), key, "left")
+    effect = sum(F.coalesce(f"of_{key}", F.lit(0)) for key in keys)
+    return joined.select(*rows.columns, effect.alias("effect"))
 
 
 def _keys(stages: Sequence[Sequence[str]]) -> list[str]:
     return [key for stage in stages for key in stage]
-
-
-def _with_log_price(rows: DataFrame, model: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    joined, log_price = rows, F.lit(0)
-    for key in keys:
-        effects = model.where(F.col("dimension") == key)
-        joined = joined.join(effects.selectExpr(f"key AS {key}", f"effect AS of_{key}"), key, "left")
-        log_price += F.coalesce(f"of_{key}", F.lit(0))
-    return joined.select(*rows.columns, log_price.alias("log_price"))
-
-
-def _fit_stage(rows: DataFrame, stage: Sequence[str]) -> DataFrame:
-    prior = 0 if stage == CODE_STAGES[0] else PRIOR_CLAIMS
-    unexplained = (F.col("log_sum") - F.col("weight") * F.col("log_price")).alias("unexplained")
-    keys = [F.col(key).cast("bigint").alias(key) for key in stage]
-    return (
-        rows.unpivot(["weight", unexplained], keys, "dimension", "key")
-        .where(F.isnotnull("key"))
-        .groupBy("dimension", "key")
-        .agg(F.round(F.sum("unexplained") / (F.sum("weight") + prior)).cast("bigint").alias("effect"))
-    )

@@ -57,8 +57,9 @@ def list_membership_changes(
     )
     return (
         _with_previous_fetch(versions, ["names"])
-        .select("url", *FETCH_ORDER, F.explode(differences).alias("kind", "names"))
-        .selectExpr("url AS list_url", "response_id", "fetched_at", "explode(names) AS name", "kind")
+        .withColumnRenamed("url", "list_url")
+        .select("list_url", *FETCH_ORDER, F.explode(differences).alias("kind", "names"))
+        .selectExpr("list_url", "response_id", "fetched_at", "explode(names) AS name", "kind")
     )
 
 

@@ -9,20 +9,19 @@ from swingwatch.sources.schemas import RESPONSES
 from swingwatch.sources.tables import Source, read_table
 
 
-def stored_bodies(spark: SparkSession, source: Source) -> DataFrame:
+def stored_bodies(responses: DataFrame) -> DataFrame:
     """The ``response_id`` and ``body`` of every response that has one, whatever its status."""
-    responses = read_table(spark, source, RESPONSES)
     return distinct_responses(responses.where(F.isnotnull("body")).select("response_id", "body"))
 
 
 def list_items(pages: DataFrame, body: str = "body") -> DataFrame:
-    """In place of each page's body, one row per ``li`` element with its ``pos`` and ``text``."""
+    """In place of each body, one row per ``li`` element with its ``pos`` and ``text``."""
     items = F.posexplode(html.list_item_texts(body)).alias("pos", "text")
     return pages.select(*pages.drop(body).columns, items)
 
 
 def anchors(pages: DataFrame, body: str = "body") -> DataFrame:
-    """In place of each page's body, one row per ``a`` element with ``pos``, ``href`` and ``text``."""
+    """In place of each body, one row per ``a`` element with its ``pos``, ``href`` and ``text``."""
     scanned = pages.withColumn("links", html.page_links(body))
     return scanned.select("*", F.posexplode("links.anchors").alias("pos", "anchor")).select(
         *pages.drop(body).columns,
@@ -33,7 +32,7 @@ def anchors(pages: DataFrame, body: str = "body") -> DataFrame:
 
 
 def page_lookup(spark: SparkSession, source: Source) -> DataFrame:
-    """The current page of every address: its HTML if the latest response is usable, else why not."""
+    """The current page of every address: its latest response's HTML, or why there is none."""
     responses = read_table(spark, source, RESPONSES)
     # Counted apart, because a distinct count next to the bodies would shuffle those twice.
     fetches = responses.groupBy("url").agg(F.count_distinct("response_id").alias("fetches"))
@@ -43,12 +42,12 @@ def page_lookup(spark: SparkSession, source: Source) -> DataFrame:
 
 def html_list_items(spark: SparkSession, source: Source) -> DataFrame:
     """The text of every list item of every stored response, however sloppy its markup."""
-    return list_items(stored_bodies(spark, source))
+    return list_items(stored_bodies(read_table(spark, source, RESPONSES)))
 
 
 def html_anchors(spark: SparkSession, source: Source, *, sites: Sites = Sites()) -> DataFrame:
     """Every link of every stored response, with its address and text, page-view links marked."""
-    links = anchors(stored_bodies(spark, source))
+    links = anchors(stored_bodies(read_table(spark, source, RESPONSES)))
     return links.withColumn("is_marker", html.has_marker("href", sites.marker))
 
 

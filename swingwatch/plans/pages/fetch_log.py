@@ -28,8 +28,6 @@ from swingwatch.sources.tables import Source, read_table
 # The responses of one address, from the oldest to the latest.
 FETCH_ORDER = ("fetched_at", "response_id")
 
-URL_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Sites:
@@ -62,11 +60,6 @@ class Sites:
         return entity_name("url", self.lookup_template)
 
 
-def url_bucket() -> Column:
-    """The partition of ``url`` in stored tables that have a row per address."""
-    return F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS))
-
-
 def judged(responses: DataFrame) -> DataFrame:
     """The responses with their ``outcome``, and with a body only where that is ``ok``."""
     body = F.when(is_accepted(), F.col("body"))
@@ -87,7 +80,7 @@ def read_counts(pages: DataFrame, sites: Sites) -> DataFrame:
     """Replace the body of judged responses by the view count that it shows.
 
     ``status`` is ``ok`` or the first thing that went wrong, ``hits`` the count if there is one, and
-    ``bad_text`` what stood in its place if that could not be read. Only the first marked link counts.
+    ``bad_text`` what stood in its place if it was unreadable. Only the first marked link counts.
     """
     anchors = F.col("links.anchors")
     link = html.first_link(html.links_containing(anchors, sites.marker))
@@ -113,7 +106,7 @@ def read_counts(pages: DataFrame, sites: Sites) -> DataFrame:
 
 
 def look_up(names: DataFrame, readings: DataFrame, sites: Sites) -> DataFrame:
-    """Add to each ``name`` the reading of its statistics page. A page never fetched is a fetch error.
+    """Add to each ``name`` the reading of its statistics page; without one, a fetch error.
 
     The join is on the name, not on the address by which the readings were grouped, so that adaptive
     execution can split a name that stands on very many lists.

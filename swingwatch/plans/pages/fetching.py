@@ -39,10 +39,11 @@ def refetch_queue(
     log = FetchLog.open(spark, source, sites)
     states = _fetch_states(log.responses.where(sites.is_list() | sites.is_lookup()))
     listed = log.names().select(sites.lookup_url().alias("url"), F.lit(True).alias("is_listed"))
+    fresh_since = utc_midnight(run_date - timedelta(max_age_days))
     reason = (
         F.when(F.isnull("latest"), "never")
         .when(F.col("latest.is_transient"), "retry")
-        .when(F.col("latest.fetched_at") < utc_midnight(run_date - timedelta(max_age_days)), "stale")
+        .when(F.col("latest.fetched_at") < fresh_since, "stale")
     )
     queue = (
         states.join(listed, "url", "full")
@@ -63,7 +64,8 @@ def _fetch_states(responses: DataFrame) -> DataFrame:
     Attempts are summed up by the hour first, so a heavily fetched address stays spread out.
     """
     status = F.col("status_code")
-    is_transient = F.isnotnull("error") | (status == TOO_MANY_REQUESTS) | (status >= FIRST_SERVER_ERROR)
+    is_busy = (status == TOO_MANY_REQUESTS) | (status >= FIRST_SERVER_ERROR)
+    is_transient = F.isnotnull("error") | is_busy
     attempts = responses.select(
         "url",
         slot_start("fetched_at", HOUR).alias("hour"),
@@ -73,10 +75,10 @@ def _fetch_states(responses: DataFrame) -> DataFrame:
     )
 
     def sum_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        success = F.max(F.when(F.col("has_success"), F.col("latest"))).over(Window.partitionBy(*keys))
-        uncleared = F.when(F.col("latest") < success, 0).otherwise(F.col("failures"))
+        success = F.max(F.when(F.col("has_success"), F.col("latest")))
+        is_cleared = F.col("latest") < success.over(Window.partitionBy(*keys))
         return (
-            parts.withColumn("failures", uncleared)
+            parts.withColumn("failures", F.when(is_cleared, 0).otherwise(F.col("failures")))
             .groupBy(*keys)
             .agg(
                 F.max("latest").alias("latest"),

@@ -14,8 +14,9 @@ from swingwatch.sources.tables import Source, read_table
 def list_crawl_depth(
     spark: SparkSession, source: Source, *, sites: Sites = Sites(), start_page: str = "index.html"
 ) -> DataFrame:
-    """How many clicks each list page lies from the nearest start page; null if no crawl reaches it."""
-    pages = _with_hrefs(FetchLog.open(spark, source, sites).list_pages().withColumn("node", F.col("url")))
+    """How many clicks each list page lies from the nearest start page; null if unreachable."""
+    lists = FetchLog.open(spark, source, sites).list_pages()
+    pages = _with_hrefs(lists.withColumn("node", F.col("url")))
     starts = pages.where(F.col("url").endswith(f"/{start_page}"))
     reached = nearest_starts(starts, _edges(pages))
     return pages.join(reached, "node", "left").selectExpr("url", "depth", "start AS start_url")

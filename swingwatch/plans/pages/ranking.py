@@ -40,7 +40,7 @@ def scores(lookups: DataFrame) -> DataFrame:
 
 
 def leaders(scored: DataFrame, k: int = TOP_NAMES) -> DataFrame:
-    """The ``k`` most viewed names by ``place``, each row also counting the ``misses`` of all names."""
+    """The ``k`` most viewed names by ``place``, each with the ``misses`` among all names."""
     misses = scored.agg(count_missing()).scalar().alias("misses")
     return top_k(scored, by_popularity(), k).select("place", "name", "hits", misses)
 

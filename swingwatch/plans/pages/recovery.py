@@ -31,7 +31,8 @@ def redirected_entity_hits(
     ends = chain_ends(pages.selectExpr("url AS source", "target").dropna(), max_redirects)
 
     is_direct = F.isnull("source")
-    arrivals = log.names().join(ends, sites.lookup_url() == F.col("source"), "left").select(
+    routes = log.names().join(ends, sites.lookup_url() == F.col("source"), "left")
+    arrivals = routes.select(
         "name",
         F.when(is_direct, sites.lookup_url()).otherwise(F.col("target")).alias("final_url"),
         F.when(is_direct, 0).otherwise(F.col("hops")).alias("hops"),
@@ -42,7 +43,9 @@ def redirected_entity_hits(
     )
 
 
-def missed_name_matches(spark: SparkSession, source: Source, *, sites: Sites = Sites()) -> DataFrame:
+def missed_name_matches(
+    spark: SparkSession, source: Source, *, sites: Sites = Sites()
+) -> DataFrame:
     """For each name whose lookup failed, a nearly identical listed name whose lookup worked.
 
     Names are compared in one case and Unicode form and with single spaces, and may differ by one

@@ -48,7 +48,7 @@ def first_view_links(spark: SparkSession, source: Source, *, sites: Sites = Site
     """For each stored response that has page-view links, the one that counts: the first."""
     link = html.first_link(html.links_containing("links.anchors", sites.marker))
     return (
-        stored_bodies(spark, source)
+        stored_bodies(read_table(spark, source, RESPONSES))
         .withColumn("links", html.page_links("body"))
         .withColumn("link", link)
         .where(F.isnotnull("link"))

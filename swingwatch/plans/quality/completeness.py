@@ -35,7 +35,8 @@ def volume_funnel(
         .when(in_trailing_window("day", run_date, window_days), number["window"])
         .otherwise(number["eligible"])
     )
-    monthly = warehouse.claims().with_columns(reached=filtered_to).totals(*PAIR, "reached", "month_id")
+    claims = warehouse.claims().with_columns(reached=filtered_to)
+    monthly = claims.totals(*PAIR, "reached", "month_id")
     is_running = (F.col("reached") == number["window"]) & (
         F.col("month_id") == month_number(run_date)
     )
@@ -47,7 +48,9 @@ def volume_funnel(
     joined = project(compare_months(monthly, [*PAIR, "reached"]), run_date).select(
         reached.alias("reached"), "fact_rows", "claims", "charges"
     )
-    raw = warehouse.facts.selectExpr("1 AS fact_rows", "claimcount AS claims", "cmallowed AS charges")
+    raw = warehouse.facts.selectExpr(
+        "1 AS fact_rows", "claimcount AS claims", "cmallowed AS charges"
+    )
 
     def volume(stage: str, is_left: Column) -> Column:
         return F.struct(
@@ -71,13 +74,13 @@ def late_arrival_triangle(spark: SparkSession, source: Source) -> DataFrame:
     claims = Warehouse.open(spark, source).eligible_claims().where(F.isnotnull("day"))
     lagged = claims.with_columns(lag_days=F.date_diff(utc_date("loadedat"), "day"))
     month = Window.partitionBy("month_id")
-    so_far = month.orderBy("lag_days")
+    so_far, rows = month.orderBy("lag_days"), F.sum("fact_rows")
     return lagged.totals("month_id", "lag_days").select(
         "month_id",
         "lag_days",
         "fact_rows",
         money("charges").alias("charges"),
-        F.sum("fact_rows").over(so_far).alias("cumulative_rows"),
+        rows.over(so_far).alias("cumulative_rows"),
         money(F.sum("charges").over(so_far)).alias("cumulative_charges"),
-        ratio(F.sum("fact_rows").over(so_far), F.sum("fact_rows").over(month)).alias("completeness"),
+        ratio(rows.over(so_far), rows.over(month)).alias("completeness"),
     )

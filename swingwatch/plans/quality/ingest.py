@@ -23,10 +23,9 @@ def ingest_claim_files(spark: SparkSession, source: str, *, output: str | None =
 
     def load(lines: DataFrame, mark: Mark) -> None:
         parsed = parse_lines(lines, SCHEMAS[FACT])
-        rejected = F.when(~F.col("is_valid"), F.struct("file", "line")).alias("rejected")
-        rows = materialize(parsed.select(*SCHEMAS[FACT].names, rejected))
-        loaded.append(rows.where(F.isnull("rejected")).drop("rejected"), mark)
-        quarantine.append(rows.where(F.isnotnull("rejected")).select("rejected.*"), mark)
+        rows = materialize(parsed.withColumn("line", F.when(~F.col("is_valid"), F.col("line"))))
+        loaded.append(rows.where("is_valid").select(SCHEMAS[FACT].names), mark)
+        quarantine.append(rows.where("NOT is_valid").select("file", "line"), mark)
 
     lines = spark.readStream.text(source).selectExpr("_metadata.file_path AS file", "value AS line")
     Feed(source).follow(lines, load, path)

@@ -45,7 +45,7 @@ def dimension_key_audit(spark: SparkSession, source: Source) -> DataFrame:
         "cmallowed", [F.col(key).alias(name) for name, (_, key) in dimensions], "dimension", "key"
     ).withColumn("is_fact", F.lit(True))
     members = [
-        rows.select(F.lit(name).alias("dimension"), F.col(key).alias("key"), F.lit(False).alias("is_fact"))
+        rows.select(F.lit(name), key, F.lit(False)).toDF("dimension", "key", "is_fact")
         for name, (rows, key) in dimensions
     ]
     # Neither a fact nor a member, these keep a dimension in the audit when all tables are empty.

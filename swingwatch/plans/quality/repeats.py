@@ -42,7 +42,7 @@ def repeat_inflation(
     run_date: date = DEFAULT_RUN_DATE,
     window_days: int = WINDOW_DAYS,
 ) -> DataFrame:
-    """The monthly totals as reported, against those free of copies, old versions and double keys."""
+    """The monthly totals as reported, and without copies, old versions and repeated keys."""
     keys = [*PAIR, "month_id"]
 
     def totals(warehouse: Warehouse, side: str) -> DataFrame:

@@ -7,7 +7,8 @@ FROM (
         if(dimclaimtypekey IN (SELECT #1 FROM dim_claim_type), NULL, 'dimclaimtypekey'),
         if(dimclientkey IN (SELECT #1 FROM dim_client), NULL, 'dimclientkey'),
         if(dimdatereceivedkey IN (SELECT #1 FROM dim_date), NULL, 'dimdatereceivedkey'),
-        if(dimdiscountmethodkey IN (SELECT #1 FROM dim_discount_method), NULL, 'dimdiscountmethodkey'),
+        if(dimdiscountmethodkey IN (SELECT #1 FROM dim_discount_method),
+           NULL, 'dimdiscountmethodkey'),
         if(dimnetworkkey IN (SELECT #1 FROM dim_network), NULL, 'dimnetworkkey'),
         if(dimproductkey IN (SELECT #1 FROM dim_product), NULL, 'dimproductkey'),
         if(dimproviderkey IN (SELECT #1 FROM dim_provider), NULL, 'dimproviderkey'),

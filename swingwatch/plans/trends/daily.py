@@ -96,8 +96,8 @@ def volume_trend_lines(
         )
     )
     active, y_sum = F.col("active_days"), F.col("y_sum")
-    among_active = F.when(F.col("active_days_equal"), 0).otherwise(F.col("active_variance") * active)
-    y_squares = among_active + y_sum * y_sum * (points - active) / (active * points)
+    variance = F.when(F.col("active_days_equal"), 0).otherwise(F.col("active_variance"))
+    y_squares = variance * active + y_sum * y_sum * (points - active) / (active * points)
     slope = ratio("xy", F.lit(x_squares))
     return sums.select(
         *PAIR,

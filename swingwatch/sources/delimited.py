@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -11,16 +11,10 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A line is valid if it has the right number of fields and each is empty, which means null, or
     readable as its type. Fields may be quoted. Lines that repeat the header are dropped.
     """
-    texts = StructType([StructField(name, StringType()) for name in [*schema.names, "malformed"]])
-    options = {"columnNameOfCorruptRecord": "malformed", "escape": '"'}
     header = "(?i)^" + ",".join(f'"?{name}"?' for name in schema.names) + "$"
-    split = lines.where(~F.col("line").rlike(header)).withColumn(
-        "fields", F.from_csv("line", texts.toDDL(), options)
+    fields = F.from_csv(
+        "line", f"{schema.toDDL()}, malformed STRING", {"columnNameOfCorruptRecord": "malformed"}
     )
-    typed = split.withColumns(
-        {field.name: F.col("fields")[field.name].try_cast(field.dataType) for field in schema}
-    )
-    is_valid = (F.col("line") != "") & F.isnull("fields.malformed")
-    for name in schema.names:
-        is_valid &= F.isnotnull(name) | F.col("fields")[name].isNull()
-    return typed.withColumn("is_valid", is_valid).drop("fields")
+    is_valid = F.isnull("fields.malformed") & (F.col("line") != "")
+    parsed = lines.where(~F.col("line").rlike(header)).withColumn("fields", fields)
+    return parsed.select(*lines.columns, "fields.*", is_valid.alias("is_valid")).drop("malformed")

@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swingwatch.sources.schemas import SCHEMAS
-from swingwatch.sources.stored import Mark, StoredTable
-from swingwatch.sources.tables import Source, read_table
+from swingwatch.sources.schemas import SCHEMAS, conform
+from swingwatch.sources.stored import Mark
+from swingwatch.sources.tables import FolderSource, Source, as_source
+from swingwatch.sources.versions import current_version, new_version
 
 REPLAY_BATCHES = 3
 
@@ -32,14 +34,9 @@ class Feed:
         """The stream of a table's rows, in its declared schema, for the job in ``output``."""
         inbox, files_per_batch = self.inbox, self.files_per_batch
         if inbox is None:
-            # Copied only once, so that a restart sees the same files.
-            copy = StoredTable(spark, f"{output}/replay")
-            if not copy.exists():
-                rows = read_table(spark, source, table)
-                copy.replace(rows.repartition(REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1)))
-            (inbox,) = copy.current_folders()
-            share = math.ceil(len(copy.read().inputFiles()) / REPLAY_BATCHES)
-            files_per_batch = min(files_per_batch, share)
+            inbox = _as_files(spark, source, table, f"{output}/replay")
+            files = spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles()
+            files_per_batch = min(files_per_batch, math.ceil(len(files) / REPLAY_BATCHES))
         reader = spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
@@ -64,3 +61,23 @@ class Feed:
             query.stop()
         if not any(progress.numInputRows for progress in query.recentProgress):
             apply(stream.sparkSession.createDataFrame([], stream.schema), Mark("batch", -1))
+
+
+def _as_files(spark: SparkSession, source: Source, table: str, copies: str) -> str:
+    """A folder that holds the table in enough Parquet files for several batches.
+
+    That is the table's own folder if it will do. Otherwise the table is copied, but only on the
+    first run, so that a restart sees the same files.
+    """
+    with suppress(FileNotFoundError):
+        return current_version(spark, copies)
+    source = as_source(source)
+    stored = source.read(spark, table)
+    is_parquet = isinstance(source, FolderSource) and source.file_format == "parquet"
+    if is_parquet and stored.schema == SCHEMAS[table] and len(stored.inputFiles()) > REPLAY_BATCHES:
+        return source.location(table)
+    rows = conform(stored, table)
+    with new_version(spark, copies) as folder:
+        per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+    return folder

@@ -1,17 +1,24 @@
-"""Small control files on any file system that Spark can reach."""
+"""Folders and small control files on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent``, which is removed again when the application ends."""
+    name = f"{parent}/scratch-{uuid.uuid4().hex}"
+    files, path = _open(spark, name)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return name
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_type(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._root = _open(spark, path)
 
     def has(self, name: str) -> bool:
         """Whether the file or folder exists."""
@@ -42,4 +49,9 @@ class Folder:
             raise FileExistsError(f"{self._path(name).toString()} was written by another run")
 
     def _path(self, name: str):
-        return self._path_type(self._root, name)
+        return self._root.suffix(f"/{name}")
+
+
+def _open(spark: SparkSession, name: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -42,7 +42,7 @@ class HttpFetcher:
     """Turns requests, each a ``response_id`` and a ``url``, into rows of the response log.
 
     At most ``tasks * connections`` requests are open at a time, however large the cluster is.
-    Redirects are followed, and each is a row of its own. A failure is a row too, never an exception.
+    Redirects are followed, each as a row of its own. A failure is a row too, never an exception.
     """
 
     tasks: int = 4

@@ -120,7 +120,7 @@ def _fits(actual: DataType, wanted: DataType) -> bool:
 
 
 def _conversion(actual: StructField, wanted: StructField) -> str:
+    value = actual.name
     if actual.dataType == TimestampNTZType():
-        micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {actual.name})"
-        return f"timestamp_micros({micros}) AS {wanted.name}"
-    return f"CAST({actual.name} AS {wanted.dataType.simpleString()}) AS {wanted.name}"
+        value = f"concat(CAST({value} AS STRING), 'Z')"
+    return f"CAST({value} AS {wanted.dataType.simpleString()}) AS {wanted.name}"

@@ -1,10 +1,12 @@
-"""The folder that all executors share, for checkpoints and for output without a given place."""
+"""The folder that all executors share, for interim results and output without a given place."""
 
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swingwatch.sources.files import scratch_folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -16,9 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="swingwatch-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="swingwatch-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -30,6 +31,12 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once, into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a table tells Spark its true size and can be read by column, so a small
+    result is broadcast at once and a wide one is never read whole.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, shared_folder(spark))}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

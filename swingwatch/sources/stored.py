@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from swingwatch.operators.joins import join_on_labels
 from swingwatch.sources.files import Folder
 from swingwatch.sources.shared import materialize
 from swingwatch.sources.versions import WRITE_COLUMN, Versions, new_write
@@ -24,6 +25,7 @@ _FORMAT_OPTIONS = {
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], None]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class IncompleteWriteError(RuntimeError):
@@ -87,20 +89,19 @@ class StoredTable:
         mark: Mark | None = None,
     ) -> None:
         """Make the rows the whole table. ``check`` sees them as written, and vetoes by raising."""
-        self._write(rows, {**self._current(), "folders": []}, mark, order_by, check)
+        rows = rows.orderBy(*self._partition_by, *order_by) if order_by else self._grouped(rows)
+        self._write(rows, {**self._current(), "folders": []}, mark, check)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable, mark: Mark | None = None
-    ) -> None:
-        """Replace the given partitions by the rows. Those for which there is none become empty."""
-        version = self._current()
-        replaced = set(_folders_of(version, partitions))
-        kept = [folder for folder in version["folders"] if folder not in replaced]
-        self._write(rows, {**version, "folders": kept}, mark)
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
+        """Replace the given partitions by the rows, written as the caller has spread them.
+
+        Partitions for which there is no row become empty.
+        """
+        self._write(rows, _without(self._current(), partitions))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add the rows."""
-        self._write(rows, self._current(), mark)
+        self._write(self._grouped(rows), self._current(), mark)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], mark: Mark) -> None:
         """Add one row for each key that the table lacks. A key always falls in one partition."""
@@ -110,24 +111,26 @@ class StoredTable:
             rows = rows.join(self.read(self._partitions_in(rows)), list(keys), "left_anti")
         self.append(rows, mark)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark
-    ) -> None:
-        """Fold changes into the table, rewriting only the partitions that they touch.
+    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Combine, mark: Mark) -> None:
+        """Fold changes, in the table's columns and one per key, into the table.
 
-        The changes have the table's columns and one row per key. ``combine`` gets them together
-        with the stored rows and reduces the two to one row per key again.
+        ``combine`` gets them together with the stored rows of the same keys, and reduces the two to
+        one row per key again. Only partitions that hold such rows are rewritten. Their other rows
+        are copied, without a shuffle if the changes are few enough to broadcast.
         """
-        if self.has_reached(mark):
-            return
-        if not self.exists():
-            self.replace(changes, mark=mark)
-        elif not self._partition_by:
-            self.replace(combine(self.read().unionByName(changes)), mark=mark)
-        else:
-            changes = materialize(changes)
+        if not self.exists() or self.has_reached(mark):
+            return self.append(changes, mark)
+        if not self._partition_by:
+            return self.replace(combine(self.read().unionByName(changes)), mark=mark)
+        version, changes = self._current(), materialize(changes)
+        if set(self._partition_by) <= set(keys):
             touched = self._partitions_in(changes)
-            self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched, mark)
+        else:
+            touched = self._partitions_in(join_on_labels(self.read(), changes, keys, "left_semi"))
+        stored = self.read(touched)
+        merged = combine(join_on_labels(stored, changes, keys, "left_semi").unionByName(changes))
+        others = join_on_labels(stored, changes, keys, "left_anti")
+        self._write(others.unionByName(self._grouped(merged)), _without(version, touched), mark)
 
     def current_folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
@@ -146,24 +149,18 @@ class StoredTable:
     def _current(self) -> dict:
         return {"folders": [], "marks": {}, **self._versions.latest()}
 
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Arranged so that a small partition gets few files, and a large one many tasks."""
+        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+
     def _write(
-        self,
-        rows: DataFrame,
-        base: dict,
-        mark: Mark | None,
-        order_by: Sequence[str] = (),
-        check: Check | None = None,
+        self, rows: DataFrame, base: dict, mark: Mark | None = None, check: Check | None = None
     ) -> None:
         """Commit the version that holds the folders of ``base`` and the rows."""
         if self.has_reached(mark):
             return
         if base["folders"]:
             rows = rows.to(StructType.fromJson(base["schema"]))
-        if order_by:
-            rows = rows.orderBy(*self._partition_by, *order_by)
-        elif self._partition_by:
-            # Few files for a small partition, and many tasks for a large one.
-            rows = rows.hint("rebalance", *self._partition_by)
         write, options = new_write(), _FORMAT_OPTIONS.get(self._file_format, {})
         writer = rows.write.partitionBy(*self._partition_by)
         writer.save(f"{self.path}/{write}", self._file_format, **options)
@@ -217,3 +214,8 @@ def check_row_count(table: str, written: int, read: int) -> None:
 def _folders_of(version: dict, partitions: Iterable) -> list[str]:
     values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
     return [folder for folder in version["folders"] if folder.rpartition("=")[2] in values]
+
+
+def _without(version: dict, partitions: Iterable) -> dict:
+    dropped = set(_folders_of(version, partitions))
+    return {**version, "folders": [name for name in version["folders"] if name not in dropped]}

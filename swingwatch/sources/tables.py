@@ -44,22 +44,31 @@ class JdbcSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
     max_connections: int = 32
-    rows_per_connection: int = 1_000_000
+    keys_per_connection: int = 1_000_000
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as the database has it."""
-        name, key = self.table_names.get(table, table), SCHEMAS[table].names[0]
-        extent = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}"
-        low, high = self._reader(spark).option("query", extent).load().first()
+        name = self.table_names.get(table, table)
         reader = self._reader(spark).option("dbtable", name)
-        if low is not None and high - low >= self.rows_per_connection:
-            ranges = min(self.max_connections, int(high - low) // self.rows_per_connection + 1)
-            reader.options(partitionColumn=key, lowerBound=low, upperBound=high)
-            reader.options(numPartitions=ranges)
         rows = reader.load()
         if table in FACT_KEYS and rows.offset(SMALL_DIMENSION_ROWS).isEmpty():
-            return F.broadcast(rows)
-        return rows
+            # Spark filters these itself, so labels compare exactly whatever the collation.
+            return F.broadcast(reader.option("pushDownPredicate", False).load())
+        for column in rows.columns:
+            if column.lower() == SCHEMAS[table].names[0]:
+                reader.options(**self._ranges(spark, name, column))
+        return reader.load()
+
+    def _ranges(self, spark: SparkSession, name: str, key: str) -> dict:
+        """The options that split a read, from the extent of the key as the database reports it."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier(key)
+        extent = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}"
+        low, high = self._reader(spark).option("query", extent).load().first()
+        if not isinstance(low, int):
+            return {}
+        count = min(self.max_connections, (high - low) // self.keys_per_connection + 1)
+        return dict(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=count)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": "10000", **self.options}
@@ -70,11 +79,14 @@ class JdbcSource:
 Source = str | FolderSource | JdbcSource
 
 
+def as_source(source: Source) -> FolderSource | JdbcSource:
+    """The source itself, or the folder that a path names."""
+    return source if isinstance(source, FolderSource | JdbcSource) else FolderSource(str(source))
+
+
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table in its declared schema. Raises ``SchemaError`` if it does not fit."""
-    if not isinstance(source, FolderSource | JdbcSource):
-        source = FolderSource(str(source))
-    return conform(source.read(spark, table), table)
+    return conform(as_source(source).read(spark, table), table)
 
 
 def read_tables(spark: SparkSession, source: Source, tables: Sequence[str]) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swingwatch.functions.dates import MICROSECOND, month_id, slot_start, utc_date
+from swingwatch.functions.dates import MICROSECOND, slot_start, utc_date, utc_month
 from swingwatch.functions.measures import SWING_THRESHOLD, money, total
 from swingwatch.operators.ordering import latest_per_key
 from swingwatch.operators.periods import period_totals
@@ -15,7 +15,7 @@ from swingwatch.plans.warehouse import MEASURES, PAIR, Warehouse
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS
 from swingwatch.sources.feeds import Feed
 from swingwatch.sources.schemas import FACT
-from swingwatch.sources.shared import output_folder
+from swingwatch.sources.shared import materialize, output_folder
 from swingwatch.sources.stored import Mark, StoredTable
 from swingwatch.sources.tables import Source
 
@@ -34,14 +34,15 @@ def stream_monthly_alerts(
     threshold: float = SWING_THRESHOLD,
 ) -> DataFrame:
     """Keep a run date's monthly ``alerts`` current, raising and withdrawing them as claims come."""
+    keys = [*PAIR, "month_id"]
     path = output_folder(spark, output, "stream_monthly_alerts")
-    totals = StoredTable(spark, f"{path}/monthly_totals", "month_id")
+    totals = StoredTable(spark, f"{path}/monthly_totals")
     alerts = StoredTable(spark, f"{path}/alerts")
     warehouse = Warehouse.open(spark, source).trailing(run_date, window_days)
 
     def apply(facts: DataFrame, mark: Mark) -> None:
         added = total_by_month(warehouse.with_facts(facts).eligible_claims())
-        totals.merge(added, lambda rows: period_totals(rows, [*PAIR, "month_id"], MEASURES), mark)
+        totals.merge(added, keys, lambda rows: period_totals(rows, keys, MEASURES), mark)
         flags = monthly_flags(totals.read(), run_date, threshold)
         alerts.replace(flags.select(*PAIR, "charges", "charges_prev", "charges_change"), mark=mark)
 
@@ -68,8 +69,10 @@ def stream_weekly_totals(
     )
 
     def apply(changed: DataFrame, mark: Mark) -> None:
+        # Spark saves its totals only if the batch is read, even a batch that is stored already.
+        changed = materialize(changed)
         # A week only ever gains rows, so of its two totals the one with more is the newer.
-        table.merge(changed, lambda rows: latest_per_key(rows, keys, ["fact_rows"]), mark)
+        table.merge(changed, keys, lambda rows: latest_per_key(rows, keys, ["fact_rows"]), mark)
 
     feed.follow(running, apply, path)
     return table.read()
@@ -86,7 +89,7 @@ def stream_claim_dedup(
     path = output_folder(spark, output, "stream_claim_dedup")
     versions = StoredTable(spark, f"{path}/versions", "load_month")
     facts = feed.read(spark, source, FACT, path)
-    dated = facts.select(*VERSION, *PASSED_ON, month_id(utc_date("loadedat")).alias("load_month"))
+    dated = facts.select(*VERSION, *PASSED_ON, utc_month("loadedat").alias("load_month"))
     feed.follow(dated, lambda rows, mark: versions.append_new(rows, VERSION, mark), path)
     return versions.read().drop("load_month")
 
@@ -122,7 +125,7 @@ def stream_feed_silences(
             F.col("loadedat").alias("first_load"),
             F.col("loadedat").alias("last_load"),
         )
-        activity.merge(by_slot(loads), by_slot, mark)
+        activity.merge(by_slot(loads), ["quarter", "dimclientkey", "slot"], by_slot, mark)
         silences.replace(_silences(activity.read(), quiet), mark=mark)
 
     feed.follow(feed.read(spark, source, FACT, path), apply, path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swingwatch.functions.dates import HOUR, slot_start, utc_date
+from swingwatch.functions.dates import HOUR, slot_start, utc_month
 from swingwatch.functions.html import listed_names
 from swingwatch.functions.measures import ratio
 from swingwatch.functions.responses import fetch_outcome, url_host
@@ -15,7 +15,6 @@ from swingwatch.plans.pages.fetch_log import (
     latest_responses,
     look_up,
     read_counts,
-    url_bucket,
 )
 from swingwatch.plans.pages.ranking import TOP_NAMES, leaders, scores
 from swingwatch.sources.feeds import Feed
@@ -25,7 +24,7 @@ from swingwatch.sources.stored import Mark, StoredTable
 from swingwatch.sources.tables import Source
 
 # The counts of the health table, each with the outcome that it counts.
-OUTCOME_COUNTS = {"accepted": "ok", "fetch_errors": "fetch_error", "bad_responses": "bad_response"}
+OUTCOMES = {"accepted": "ok", "fetch_errors": "fetch_error", "bad_responses": "bad_response"}
 
 
 def stream_popularity_ranking(
@@ -43,9 +42,12 @@ def stream_popularity_ranking(
     may come in any order, and a name drops out when no current list shows it.
     """
     path = output_folder(spark, output, "stream_popularity_ranking")
-    pages = StoredTable(spark, f"{path}/pages", "bucket")
+    pages = StoredTable(spark, f"{path}/pages", "month")
     ranking = StoredTable(spark, f"{path}/ranking")
 
+    def newest(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, ["url"], FETCH_ORDER)
+
     def apply(responses: DataFrame, mark: Mark) -> None:
         latest = latest_responses(responses.where(sites.is_list() | sites.is_lookup())).withColumns(
             {
@@ -54,9 +56,9 @@ def stream_popularity_ranking(
             }
         )
         scanned = read_counts(latest, sites).select(
-            "url", url_bucket().alias("bucket"), *FETCH_ORDER, "names", "status", "hits"
+            "url", *FETCH_ORDER, "names", "status", "hits", utc_month("fetched_at").alias("month")
         )
-        pages.merge(scanned, lambda rows: latest_per_key(rows, ["url"], FETCH_ORDER), mark)
+        pages.merge(scanned, ["url"], newest, mark)
         current = pages.read()
         names = current.select(F.explode("names").alias("name")).distinct()
         scored = materialize(scores(look_up(names, current.where(sites.is_lookup()), sites)))
@@ -74,28 +76,28 @@ def stream_fetch_health(
     A table of the responses seen notes the batch that first brought each. A batch adds only its
     own to the hours that they fall in, also when it is repeated after a stop.
     """
-    keys, counts = ["week", "host", "hour_start"], ["fetches", *OUTCOME_COUNTS]
+    keys, counts = ["month", "host", "hour_start"], ["fetches", *OUTCOMES]
     path = output_folder(spark, output, "stream_fetch_health")
-    seen = StoredTable(spark, f"{path}/seen", "week")
-    health = StoredTable(spark, f"{path}/health", "week")
+    seen = StoredTable(spark, f"{path}/seen", "month")
+    health = StoredTable(spark, f"{path}/health", "month")
 
     def add_up(hours: DataFrame) -> DataFrame:
-        failures = F.col("fetches") - F.col("accepted")
-        return period_totals(hours, keys, counts).withColumn("failure_rate", ratio(failures, "fetches"))
+        failure_rate = ratio(F.col("fetches") - F.col("accepted"), "fetches")
+        return period_totals(hours, keys, counts).withColumn("failure_rate", failure_rate)
 
     def apply(responses: DataFrame, mark: Mark) -> None:
         outcomes = responses.select(
             "response_id",
-            F.trunc(utc_date("fetched_at"), "week").alias("week"),
+            utc_month("fetched_at").alias("month"),
             url_host("url").alias("host"),
             slot_start("fetched_at", HOUR).alias("hour_start"),
-            fetch_outcome().alias("outcome"),
+            F.lit(1).alias("fetches"),
+            *((fetch_outcome() == kind).cast("int").alias(name) for name, kind in OUTCOMES.items()),
             F.lit(mark.position).cast("bigint").alias("batch"),
         )
         seen.append_new(outcomes, ["response_id"], mark)
         added = seen.read().where(F.col("batch") == mark.position)
-        flags = {name: (F.col("outcome") == kind).cast("int") for name, kind in OUTCOME_COUNTS.items()}
-        health.merge(add_up(added.withColumns({"fetches": F.lit(1), **flags})), add_up, mark)
+        health.merge(add_up(added), keys, add_up, mark)
 
     feed.follow(feed.read(spark, source, RESPONSES, path), apply, path)
-    return health.read().drop("week")
+    return health.read().drop("month")
