@@ -18,6 +18,7 @@ PRODUCTS = [
     *("Group Health", "Group Health", "Claim Settlement (PPN)", "Medicare Pricing Solutions"),
     *("Dental", "Workers Comp", "dental", "Workers Comp ", "Vision", None),
 ]
+ELIGIBILITIES = ["Eligible"] * 12 + ["eligible", "Eligible ", "Ineligible", None]
 AMOUNTS = [None, "0", "-100", "50", "100", "100", "100", "125", "300", "0.01", "98765432.10"]
 NAMES = [
     *("Ada", "ada", "Adam", "Ad", "Ida", "Emmy", "Emmy  N", "Emmy N", "Émile", "Émile"),
@@ -53,14 +54,14 @@ def _star(rng: random.Random) -> dict[str, list[tuple]]:
 
     days = calendar()
     date_keys = dict(zip((row[1] for row in days), rng.sample(range(1000, 9000), len(days))))
-    tables = {table: [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "unused")] for table in FACT_KEYS}
+    tables = dict.fromkeys(FACT_KEYS, [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "unused")])
     tables |= {
         "dim_date": [(date_keys[row[1]], *map(mostly, row[1:])) for row in days],
         "dim_client": [(key, "account", name) for key, name in enumerate(PARENTS)]
         + [(1, "copy", "Acme"), (2, "moved", "Zenith"), (5, "named", "Zenith")],
         "dim_provider": [(key, None) for key in [1, 2, 3, 4, 4, 5, 5, 5]],
         "dim_product": list(enumerate(PRODUCTS)),
-        "dim_claim_eligible": list(enumerate(["Eligible"] * 12 + ["eligible", "Eligible ", "No", None])),
+        "dim_claim_eligible": list(enumerate(ELIGIBILITIES)),
     }
     facts = []
     for claim in rng.sample(range(-(10**6), 10**7), 2500):
@@ -94,7 +95,7 @@ def _responses(rng: random.Random) -> list[tuple]:
         if rng.random() < 0.05:
             return None
         if url in lists:
-            return links + "".join(rng.choice(ITEMS).format(name) for name in rng.choices(names, k=14))
+            return links + "".join(rng.choice(ITEMS).format(rng.choice(names)) for _ in range(14))
         return links + rng.choice(VIEW_LINKS).format(rng.choice(COUNTS))
 
     outcomes = [(200, "text/html", None)] * 20 + [

@@ -123,13 +123,15 @@ class PlainLog:
             self._history[response.url].append(response)
         self._latest = {url: history[-1] for url, history in self._history.items()}
         self._pages = {url: one.body for url, one in self._latest.items() if outcome(one) == "ok"}
-        self._lists = {url: names_on(self._pages[url]) for url in self._pages if url.startswith(LISTS)}
+        self._lists = {
+            url: names_on(body) for url, body in self._pages.items() if url.startswith(LISTS)
+        }
         self._names = set().union(*self._lists.values())
         self._readings = {name: reading(self._latest.get(STATS + name)) for name in self._names}
 
     def _ranked(self, names):
         counts = ((self._readings[name][1], name) for name in names)
-        scores = sorted(((-1 if hits is None else hits, name) for hits, name in counts), reverse=True)
+        scores = sorted((-1 if hits is None else hits, name) for hits, name in counts)[::-1]
         return [(place, name, hits) for place, (hits, name) in enumerate(scores, start=1)]
 
     def _misses(self, names):
@@ -266,13 +268,14 @@ class PlainLog:
     def page_score_upsert(self):
         for url, history in self._history.items():
             if url.startswith(STATS):
-                good = [(reading(one)[1], one.fetched_at) for one in history if reading(one)[0] == "ok"]
-                last_good = good[-1] if good else (None, None)
+                good = [one for one in history if reading(one)[0] == "ok"]
+                last_good = (reading(good[-1])[1], good[-1].fetched_at) if good else (None, None)
                 yield url, history[-1].response_id, *reading(history[-1])[:2], *last_good
 
     def missed_name_matches(self):
         folded = {
-            name: re.sub(" +", " ", unicodedata.normalize("NFC", name).lower()) for name in self._names
+            name: re.sub(" +", " ", unicodedata.normalize("NFC", name).lower())
+            for name in self._names
         }
         found = {name: hits for name, (status, hits, _) in self._readings.items() if status == "ok"}
         for name in self._names - set(found):
@@ -312,7 +315,7 @@ class PlainLog:
 
     def link_popularity(self):
         links, urls = self._links(set(self._pages)), list(self._pages)
-        moves = np.array([[to in links[url] or not links[url] for url in urls] for to in urls], float)
+        moves = np.array([[to in links[url] or not links[url] for url in urls] for to in urls])
         system = np.eye(len(urls)) - 0.85 * moves / moves.sum(axis=0)
         scores = np.linalg.solve(system, np.full(len(urls), 0.15 / len(urls)))
         incoming = Counter(to for targets in links.values() for to in targets)

@@ -15,6 +15,7 @@ from swingwatch.sources.schemas import FACT, FACT_KEYS, RESPONSES, SCHEMAS
 
 LISTS = "https://lists.example.org/"
 STATS = "https://stats.example.org/"
+FIRST_FETCH = datetime(2024, 6, 1, tzinfo=UTC)
 
 
 def utc(text: str) -> datetime:
@@ -116,7 +117,7 @@ class Response:
     def row(self, number: int) -> tuple:
         """The response as the log's row of the given number."""
         number = self.id or number
-        fetched = utc(self.fetched) if self.fetched else utc("2024-06-01") + timedelta(minutes=number)
+        fetched = utc(self.fetched) if self.fetched else FIRST_FETCH + timedelta(minutes=number)
         outcome = self.status, self.content_type, self.body, self.error, self.redirect
         return number, self.url, *outcome, fetched
 
@@ -135,4 +136,5 @@ def list_page(page: str, *names: str, **details) -> Response:
 
 def stats_page(name: str, views: int | str, **details) -> Response:
     """A name's statistics page."""
-    return Response(STATS + name, f'<a href="/">Home</a><a href="?latest-60">{views}</a>', **details)
+    body = f'<a href="/">Home</a><a href="?latest-60">{views}</a>'
+    return Response(STATS + name, body, **details)
