@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swingwatch.operators.partitioning import as_lookup
+
 
 class Dimension(NamedTuple):
     """Dimension rows: a key, named as in the fact, and the columns that the fact is to gain."""
@@ -47,19 +49,3 @@ def join_on_labels(
     other = {label: f"other_{label}" for label in labels}
     matches = [F.col(label).eqNullSafe(F.col(other[label])) for label in labels]
     return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())
-
-
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare rows that were just grouped by a key for a join with a side that is skewed on it.
-
-    The join would reuse the partitions of the grouping, and those cannot be split. Giving them up
-    costs a shuffle of the lookup side and lets adaptive execution spread a hot key over many tasks.
-    """
-    return rows if fits_broadcast(rows) else rows.hint("rebalance")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()

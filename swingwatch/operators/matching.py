@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swingwatch.operators.joins import as_lookup
+from swingwatch.operators.partitioning import as_lookup
 
 # The position under which a text is filed whole.
 _WHOLE = 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import month_id, run_rate_factor
 from swingwatch.functions.measures import MONEY, relative_change
+from swingwatch.operators.partitioning import spread
 
 
 def period_totals(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -91,7 +92,7 @@ def fill_gaps(
     if first is not None:
         start = F.when(F.row_number().over(window) == 1, first).otherwise(start)
     end = F.coalesce(F.lead(period).over(window) - step, F.lit(last))
-    spans = series.select("*", start.alias("span_start"), end.alias("span_end"))
+    spans = spread(series, *keys).select("*", start.alias("span_start"), end.alias("span_end"))
     filled = spans.withColumn("filled", F.explode(F.sequence("span_start", "span_end", step)))
     observed = F.col("filled") == F.col(period)
     return filled.select(

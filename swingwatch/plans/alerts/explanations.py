@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.functions.measures import SWING_THRESHOLD, money, ratio
-from swingwatch.operators.joins import as_lookup, join_on_labels
+from swingwatch.operators.joins import join_on_labels
 from swingwatch.operators.ordering import top_per_group
+from swingwatch.operators.partitioning import as_lookup
 from swingwatch.operators.periods import period_totals, with_previous
 from swingwatch.plans.alerts.reports import monthly_flags
 from swingwatch.plans.volume.series import total_by_month, window_claims

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from swingwatch.functions.dates import run_rate_factor
 from swingwatch.functions.measures import MONEY, SWING_THRESHOLD, relative_change
 from swingwatch.operators.alerts import flag_swings
+from swingwatch.operators.partitioning import shuffle_tasks, spread
 from swingwatch.plans.warehouse import PAIR, Warehouse
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, days_from, month_start, window_start
 from swingwatch.sources.shared import output_folder
@@ -62,7 +63,7 @@ def _months_with_history(daily: DataFrame) -> DataFrame:
         F.sum("charges").cast(MONEY).alias("charges"),
         F.collect_list(F.struct("day", "charges")).alias("days"),
     )
-    months = daily.repartition(*PAIR).groupBy(*PAIR, "month_id").agg(month.alias("month"))
+    months = spread(daily, *PAIR).groupBy(*PAIR, "month_id").agg(month.alias("month"))
     in_order = Window.partitionBy(*PAIR).orderBy("month_id")
     earlier = F.collect_list("month").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return months.withColumn("earlier", F.reverse(earlier))
@@ -120,10 +121,10 @@ def monthly_alert_backfill(
     warehouse, run_dates = Warehouse.open(spark, source), days_from(first, run_date)
     flags = flags_by_run_date(warehouse, first, run_date, window_days, threshold)
     # Run dates are about equally large, so each gets an equal share of the writing tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = F.pmod(F.xxhash64(*PAIR), F.lit(math.ceil(tasks / len(run_dates))))
-    history = StoredTable(spark, output_folder(spark, output, "monthly_alert_backfill"), "run_date")
-    history.replace_partitions(flags.repartition(tasks, "run_date", share), run_dates)
+    share = F.pmod(F.xxhash64(*PAIR), F.lit(math.ceil(shuffle_tasks(flags) / len(run_dates))))
+    path = output_folder(spark, output, "monthly_alert_backfill")
+    history = StoredTable(spark, path, "run_date", rebalance=False)
+    history.replace_partitions(spread(flags, "run_date", share), run_dates)
     return history.read(run_dates)
 
 

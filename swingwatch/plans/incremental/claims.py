@@ -29,12 +29,6 @@ def load_spans(facts: DataFrame, cuts: Sequence[date]) -> list[tuple[int, int]]:
     return list(pairwise([first, *inner, last + 1]))
 
 
-def loaded_in(facts: DataFrame, start: int, end: int) -> DataFrame:
-    """The facts of one span of load times."""
-    since, until = (F.timestamp_micros(F.lit(time)) for time in (start, end))
-    return facts.where((F.col("loadedat") >= since) & (F.col("loadedat") < until))
-
-
 def daily_volume_upsert(
     spark: SparkSession,
     source: Source,
@@ -61,11 +55,11 @@ def daily_volume_upsert(
         )
 
     for start, end in load_spans(warehouse.facts, cuts):
-        reached = table.position("loaded before")
-        facts = loaded_in(warehouse.facts, start if reached is None else reached, end)
+        mark = Mark("loaded before", end)
+        facts = _unapplied(warehouse.facts, table, start, mark)
         claims = warehouse.with_facts(facts).eligible_claims().where(F.isnotnull("day"))
         totals = claims.with_columns(month_id=month_id("day")).totals(*keys)
-        table.merge(totals, keys, add_up, Mark("loaded before", end))
+        table.merge(totals, keys, add_up, mark)
     return table.read().drop("month_id")
 
 
@@ -98,5 +92,14 @@ def latest_claim_upsert(
     table = StoredTable(spark, output_folder(spark, output, "latest_claim_upsert"), "load_month")
     spans = load_spans(facts, cuts)
     for start, end in [*spans[:-2], *reversed(spans[-2:])]:
-        merge_claim_versions(table, loaded_in(facts, start, end), Mark(f"loaded from {start}", end))
+        mark = Mark(f"loaded from {start}", end)
+        merge_claim_versions(table, _unapplied(facts, table, start, mark), mark)
     return table.read().drop("load_month")
+
+
+def _unapplied(facts: DataFrame, table: StoredTable, start: int, mark: Mark) -> DataFrame:
+    """The facts loaded before the mark: from where the table has got to, or else from ``start``."""
+    reached = table.position(mark.name)
+    since = F.timestamp_micros(F.lit(start if reached is None else reached))
+    until = F.timestamp_micros(F.lit(mark.position))
+    return facts.where((F.col("loadedat") >= since) & (F.col("loadedat") < until))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swingwatch.functions.measures import money
+from swingwatch.operators.partitioning import spread
 from swingwatch.operators.periods import fill_gaps
 from swingwatch.plans.warehouse import Claims, Warehouse
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, history_start, window_start
@@ -44,8 +45,8 @@ def volume_anomaly_scores(
         """Chance alone gives a surprise a spread of 1. A client with more is held to its own."""
         surprise = F.col(f"{aspect}_surprise")
         measured = surprise if aspect == "count" else F.when(F.col("observed"), surprise)
-        spread = F.sqrt(F.avg(measured * measured).over(Window.partitionBy("client")))
-        return surprise / F.greatest(spread, F.lit(1.0))
+        deviation = F.sqrt(F.avg(measured * measured).over(Window.partitionBy("client")))
+        return surprise / F.greatest(deviation, F.lit(1.0))
 
     scores = {f"{aspect}_score": standardized(aspect) for aspect in ASPECTS}
     causes = [
@@ -75,7 +76,7 @@ def _service_surprises(claims: Claims) -> DataFrame:
     rows, charges = F.col("fact_rows"), money("charges").cast("double")
     client = Window.partitionBy("client")
     service = Window.partitionBy("client", "servicetypecategory")
-    profiled = cells.repartition("client").withColumns(
+    profiled = spread(cells, "client").withColumns(
         {
             "price": F.sum(charges).over(service) / F.sum(rows).over(service),
             "mean_square": F.sum("squares").over(service) / F.sum(rows).over(service),

@@ -22,6 +22,7 @@ from swingwatch.functions.responses import (
 )
 from swingwatch.functions.text import parse_count, without_commas
 from swingwatch.operators.ordering import latest_per_key
+from swingwatch.operators.partitioning import spread_if_small
 from swingwatch.sources.schemas import RESPONSES
 from swingwatch.sources.tables import Source, read_table
 
@@ -66,14 +67,15 @@ def judged(responses: DataFrame) -> DataFrame:
     return responses.withColumns({"outcome": fetch_outcome(), "body": body})
 
 
-def latest_responses(responses: DataFrame, **aggregates: Column) -> DataFrame:
+def latest_responses(responses: DataFrame) -> DataFrame:
     """Each address's latest response, judged, even where an earlier one was better."""
-    return latest_per_key(judged(responses), ["url"], FETCH_ORDER, **aggregates)
+    pages = judged(spread_if_small(responses, "url"))
+    return latest_per_key(pages, ["url"], FETCH_ORDER)
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """The responses without copies."""
-    return responses.dropDuplicates(["response_id"])
+    return spread_if_small(responses, "response_id").dropDuplicates(["response_id"])
 
 
 def read_counts(pages: DataFrame, sites: Sites) -> DataFrame:

@@ -11,9 +11,10 @@ from swingwatch.functions.responses import is_accepted
 from swingwatch.operators.ordering import with_place
 from swingwatch.plans.pages.fetch_log import FETCH_ORDER, FetchLog, Sites
 from swingwatch.sources.http import IDS_PER_REQUEST, HttpFetcher
+from swingwatch.sources.schemas import RESPONSES, SCHEMAS, no_rows
 from swingwatch.sources.shared import materialize, output_folder
-from swingwatch.sources.stored import StoredTable, publish
-from swingwatch.sources.tables import Source
+from swingwatch.sources.stored import Mark, StoredTable, publish
+from swingwatch.sources.tables import Source, read_table
 
 # The day of the planned fetch in library calls that name none. The command line passes today's.
 DEFAULT_FETCH_DATE = date(2024, 7, 1)
@@ -96,33 +97,46 @@ def fetch_pages(
     *,
     output: str | None = None,
     sites: Sites = Sites(),
+    run_date: date = DEFAULT_FETCH_DATE,
     new_lists: Sequence[str] = (),
     requests_per_batch: int = 100_000,
     fetcher: Callable[[DataFrame], DataFrame] = HttpFetcher(),
 ) -> DataFrame:
     """Fetch the list pages anew, then the statistics page of every name that they show.
 
-    The list pages are those in the source's log and ``new_lists``. Every outcome is appended to the
-    table in the output folder, which continues the source's log: same columns, higher ids. Outcomes
-    are stored batch by batch, and a rerun into the same folder requests only what is still missing.
-    Returns the new responses.
+    The list pages are ``new_lists`` and those in the source's log, if it has one yet. Every outcome
+    is appended, under a higher id than any before, to the log ``responses`` in the output folder,
+    which is usually the source itself. Outcomes are stored batch by batch, and a rerun with the
+    same run date requests only what is still missing. Returns the responses of the run.
     """
-    known = FetchLog.open(spark, source, sites).responses
-    fetched = StoredTable(spark, output_folder(spark, output, "fetch_pages"))
-    if not fetched.exists():
-        fetched.replace(spark.createDataFrame([], known.schema))
+    log = StoredTable(spark, f"{output_folder(spark, output, 'fetch_pages')}/{RESPONSES}")
+    nothing = no_rows(spark, SCHEMAS[RESPONSES])
+    try:
+        known = read_table(spark, source, RESPONSES)
+    except FileNotFoundError:
+        if not new_lists:
+            raise
+        known = nothing
+
+    def last_id() -> int:
+        logged = known.union(log.read()) if log.exists() else known
+        return logged.agg(F.max("response_id")).first()[0] or 0
+
+    def of_this_run() -> DataFrame:
+        return log.read().where(F.col("response_id") > log.position(run))
 
     def fetch(urls: DataFrame) -> None:
-        missing = materialize(urls.distinct().join(fetched.read(), "url", "left_anti"))
-        last_id = known.union(fetched.read()).agg(F.max("response_id")).first()[0] or 0
-        requests = with_place(missing, ["url"]).withColumn(
-            "response_id", last_id + F.col("place") * IDS_PER_REQUEST
-        )
+        missing = materialize(urls.distinct().join(of_this_run(), "url", "left_anti"))
+        response_id = (last_id() + F.col("place") * IDS_PER_REQUEST).alias("response_id")
+        requests = with_place(missing, ["url"])
         for done in range(0, missing.count(), requests_per_batch):
             batch = requests.where(F.col("place").between(done + 1, done + requests_per_batch))
-            fetched.append(fetcher(batch.select("response_id", "url")))
+            log.append(fetcher(batch.select(response_id, "url")))
 
+    run = f"last id before {run_date}"
+    if log.position(run) is None:
+        log.append(nothing, Mark(run, last_id()))
     added = spark.range(1).select(F.explode(F.lit(list(new_lists)).cast("array<string>")))
     fetch(known.where(sites.is_list()).select("url").union(added))
-    fetch(FetchLog(fetched.read(), sites).names().select(sites.lookup_url().alias("url")))
-    return fetched.read()
+    fetch(FetchLog(of_this_run(), sites).names().select(sites.lookup_url().alias("url")))
+    return of_this_run()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from swingwatch.functions.responses import MAX_REDIRECTS, is_redirect
 from swingwatch.functions.text import fold_name
 from swingwatch.operators.graphs import chain_ends
-from swingwatch.operators.joins import as_lookup
 from swingwatch.operators.matching import best_within_one_edit
+from swingwatch.operators.partitioning import as_lookup
 from swingwatch.plans.pages.fetch_log import FetchLog, Sites, latest_responses, read_counts
 from swingwatch.sources.shared import materialize
 from swingwatch.sources.tables import Source

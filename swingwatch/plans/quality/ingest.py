@@ -14,12 +14,12 @@ from swingwatch.sources.stored import Mark, StoredTable
 def ingest_claim_files(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Load the comma-separated claim files of a folder, setting malformed lines aside.
 
-    Valid rows are added to the table ``loaded`` in the output folder. Malformed lines go unchanged,
+    Valid rows are added to ``fact_claim`` in the output folder. Malformed lines go unchanged,
     with the name of their file, to ``quarantine``. A file is loaded once, however often the job
     runs. Returns the totals of both tables, those of the loaded rows by day of receipt.
     """
     path = output_folder(spark, output, "ingest_claim_files")
-    loaded, quarantine = (StoredTable(spark, f"{path}/{name}") for name in ("loaded", "quarantine"))
+    loaded, quarantine = (StoredTable(spark, f"{path}/{name}") for name in (FACT, "quarantine"))
 
     def load(lines: DataFrame, mark: Mark) -> None:
         parsed = parse_lines(lines, SCHEMAS[FACT])

@@ -24,10 +24,11 @@ def claim_quarantine(
     warehouse = Warehouse.open(spark, source)
     checked = with_unknown_keys(warehouse.facts, warehouse.dimensions.values(), "bad_keys")
     verdict = F.when(F.col("bad_keys") == "", "clean").otherwise("quarantine")
-    table = StoredTable(spark, output_folder(spark, output, "claim_quarantine"), "verdict")
+    path = output_folder(spark, output, "claim_quarantine")
+    table = StoredTable(spark, path, "verdict", rebalance=False)
     table.replace(
         checked.withColumn("verdict", verdict),
-        check=lambda rows: check_row_count(table.path, rows.count(), warehouse.facts.count()),
+        check=lambda rows: check_row_count(path, rows.count(), warehouse.facts.count()),
     )
     quarantined = table.read(["quarantine"])
     return quarantined.select("claimkey", "loadedat", "claimcount", "cmallowed", "bad_keys")
@@ -40,31 +41,32 @@ def dimension_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     rows join that count by a union, so a hot key is a single row from then on.
     """
     warehouse = Warehouse.open(spark, source)
-    dimensions = warehouse.dimensions.items()
-    references = warehouse.facts.unpivot(
-        "cmallowed", [F.col(key).alias(name) for name, (_, key) in dimensions], "dimension", "key"
-    ).withColumn("is_fact", F.lit(True))
-    members = [
-        rows.select(F.lit(name), key, F.lit(False)).toDF("dimension", "key", "is_fact")
-        for name, (rows, key) in dimensions
+    names, dimensions = zip(*warehouse.dimensions.items())
+    references = F.posexplode(F.array(*(key for _, key in dimensions))).alias("number", "key")
+    entries = [
+        warehouse.facts.select(references, F.lit(True).alias("is_fact"), "cmallowed"),
+        *(
+            rows.select(F.lit(number), key, F.lit(False), F.lit(None))
+            for number, (rows, key) in enumerate(dimensions)
+        ),
+        # Neither facts nor members, these keep each dimension in the audit if tables are empty.
+        spark.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL", "NULL", "NULL"),
     ]
-    # Neither a fact nor a member, these keep a dimension in the audit when all tables are empty.
-    names = spark.range(1).select(F.explode(F.lit(list(warehouse.dimensions))).alias("dimension"))
-    entries = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [references, *members, names],
-    )
-    keys = entries.groupBy("dimension", "key").agg(
-        F.count_if("is_fact").alias("facts"),
-        F.count_if(~F.col("is_fact")).alias("members"),
-        F.sum("cmallowed").alias("charges"),
+    keys = (
+        reduce(DataFrame.union, entries)
+        .groupBy("number", "key")
+        .agg(
+            F.count_if("is_fact").alias("facts"),
+            F.count_if(~F.col("is_fact")).alias("members"),
+            F.sum("cmallowed").alias("charges"),
+        )
     )
     is_unknown, is_repeated = F.col("members") == 0, F.col("members") > 1
 
     def facts_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("facts")))
 
-    return keys.groupBy("dimension").agg(
+    return keys.groupBy(F.get(F.lit(list(names)), "number").alias("dimension")).agg(
         F.sum("members").alias("dim_rows"),
         F.count_if(is_repeated).alias("repeated_keys"),
         F.count_if(~is_unknown & (F.col("facts") == 0)).alias("unused_keys"),

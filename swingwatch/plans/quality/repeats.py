@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.functions.measures import money, total
-from swingwatch.operators.joins import as_lookup, star_join
+from swingwatch.operators.joins import star_join
 from swingwatch.operators.ordering import with_predecessor
+from swingwatch.operators.partitioning import as_lookup
 from swingwatch.plans.warehouse import PAIR, Warehouse, as_dimension, current_versions
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS
 from swingwatch.sources.schemas import FACT

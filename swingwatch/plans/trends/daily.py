@@ -132,6 +132,8 @@ def weekday_outliers(
         series.withColumn("earlier", F.sort_array(earlier))
         .where(F.col("day") >= first_judged)
         .withColumn("baseline", _middle("earlier", weeks))
+        # The divisor is at least 1, so most days are ruled out before their spread is needed.
+        .where(F.abs(F.col("claims") - F.col("baseline")) >= min_score)
         .withColumn("distances", F.sort_array(distances))
         .withColumn("spread", _middle("distances", weeks))
         .select("client", "day", "claims", "baseline", "spread", score.alias("score"))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from swingwatch.functions.dates import in_trailing_window
 from swingwatch.functions.measures import MONEY
 from swingwatch.functions.products import product_group
-from swingwatch.operators.joins import Dimension, fits_broadcast, star_join
+from swingwatch.operators.joins import Dimension, star_join
 from swingwatch.operators.ordering import latest_per_key
+from swingwatch.operators.partitioning import fits_broadcast
 from swingwatch.run_dates import WINDOW_DAYS
 from swingwatch.sources.schemas import FACT, FACT_KEYS, SCHEMAS, STAR_TABLES
 from swingwatch.sources.tables import Source, read_tables

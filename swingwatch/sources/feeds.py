@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swingwatch.sources.schemas import SCHEMAS, conform
+from swingwatch.sources.schemas import SCHEMAS, conform, no_rows
 from swingwatch.sources.stored import Mark
-from swingwatch.sources.tables import FolderSource, Source, as_source
+from swingwatch.sources.tables import Source, as_source
 from swingwatch.sources.versions import current_version, new_version
 
 REPLAY_BATCHES = 3
@@ -49,8 +49,7 @@ class Feed:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, number: apply(rows, Mark("batch", number)))
+            stream.writeStream.foreachBatch(lambda rows, number: apply(rows, Mark("batch", number)))
             .option("checkpointLocation", f"{output}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -60,7 +59,7 @@ class Feed:
         finally:
             query.stop()
         if not any(progress.numInputRows for progress in query.recentProgress):
-            apply(stream.sparkSession.createDataFrame([], stream.schema), Mark("batch", -1))
+            apply(no_rows(stream.sparkSession, stream.schema), Mark("batch", -1))
 
 
 def _as_files(spark: SparkSession, source: Source, table: str, copies: str) -> str:
@@ -73,8 +72,9 @@ def _as_files(spark: SparkSession, source: Source, table: str, copies: str) -> s
         return current_version(spark, copies)
     source = as_source(source)
     stored = source.read(spark, table)
-    is_parquet = isinstance(source, FolderSource) and source.file_format == "parquet"
-    if is_parquet and stored.schema == SCHEMAS[table] and len(stored.inputFiles()) > REPLAY_BATCHES:
+    files = stored.inputFiles()
+    is_plain_parquet = all(f"/{table}.parquet/" in name for name in files)
+    if len(files) > REPLAY_BATCHES and is_plain_parquet and stored.schema == SCHEMAS[table]:
         return source.location(table)
     rows = conform(stored, table)
     with new_version(spark, copies) as folder:

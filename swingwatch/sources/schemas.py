@@ -1,6 +1,7 @@
 """The declared schemas of the input tables, and the check that a table meets its schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -110,6 +111,12 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*(_conversion(found[field.name], field) for field in declared))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with the given columns."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(columns)
+
+
 def _fits(actual: DataType, wanted: DataType) -> bool:
     if actual in _INTEGERS_BY_WIDTH and wanted in _INTEGERS_BY_WIDTH:
         return _INTEGERS_BY_WIDTH.index(actual) <= _INTEGERS_BY_WIDTH.index(wanted)

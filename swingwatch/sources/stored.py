@@ -42,7 +42,9 @@ class Mark(NamedTuple):
 class StoredTable:
     """A table in a folder, optionally split by a column of numbers, dates or plain words.
 
-    A reader needs only the path; the layout and the schema are stored with each version.
+    A reader needs only the path; the layout and the schema are stored with each version. With
+    ``rebalance``, rows are shuffled so that a small partition gets few files and a large one many
+    tasks; without it, each task writes the rows that it has.
     """
 
     def __init__(
@@ -51,6 +53,7 @@ class StoredTable:
         path: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rebalance: bool = True,
     ):
         self.path = str(path).rstrip("/")
         self._spark = spark
@@ -58,6 +61,7 @@ class StoredTable:
         self._versions = Versions(self._folder)
         self._partition_by = [partition_by] if partition_by else []
         self._file_format = file_format
+        self._rebalance = rebalance and bool(partition_by)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -93,11 +97,8 @@ class StoredTable:
         self._write(rows, {**self._current(), "folders": []}, mark, check)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
-        """Replace the given partitions by the rows, written as the caller has spread them.
-
-        Partitions for which there is no row become empty.
-        """
-        self._write(rows, _without(self._current(), partitions))
+        """Replace the given partitions by the rows. Those for which there is none become empty."""
+        self._write(self._grouped(rows), _without(self._current(), partitions))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add the rows."""
@@ -108,7 +109,9 @@ class StoredTable:
         rows = rows.dropDuplicates(list(keys))
         if self.exists() and not self.has_reached(mark):
             rows = materialize(rows)
-            rows = rows.join(self.read(self._partitions_in(rows)), list(keys), "left_anti")
+            # In this order the stored side is only scanned, if the new rows can be broadcast.
+            known = self.read(self._partitions_in(rows)).join(rows, list(keys), "left_semi")
+            rows = rows.join(known, list(keys), "left_anti")
         self.append(rows, mark)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], combine: Combine, mark: Mark) -> None:
@@ -132,6 +135,10 @@ class StoredTable:
         others = join_on_labels(stored, changes, keys, "left_anti")
         self._write(others.unionByName(self._grouped(merged)), _without(version, touched), mark)
 
+    def compact(self) -> None:
+        """Rewrite the table as one write, after many small ones. Its marks stay."""
+        self.replace(self.read())
+
     def current_folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
@@ -150,8 +157,7 @@ class StoredTable:
         return {"folders": [], "marks": {}, **self._versions.latest()}
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
-        """Arranged so that a small partition gets few files, and a large one many tasks."""
-        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        return rows.hint("rebalance", *self._partition_by) if self._rebalance else rows
 
     def _write(
         self, rows: DataFrame, base: dict, mark: Mark | None = None, check: Check | None = None

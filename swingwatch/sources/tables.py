@@ -3,11 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.concurrency import side_by_side
 from swingwatch.sources.schemas import FACT_KEYS, SCHEMAS, conform
+from swingwatch.sources.stored import StoredTable
 
 # A database gives Spark no table sizes. Dimensions of at most this many rows are broadcast.
 SMALL_DIMENSION_ROWS = 10_000
@@ -17,7 +19,8 @@ SMALL_DIMENSION_ROWS = 10_000
 class FolderSource:
     """A folder that holds each table as the file or folder ``<table>.<file_format>``.
 
-    The format must carry its own types, as Parquet and ORC do.
+    The format must carry its own types, as Parquet and ORC do. A table that a job of this library
+    has stored as ``<table>`` is found too, so one job's output folder can be another's source.
     """
 
     path: str
@@ -29,7 +32,15 @@ class FolderSource:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as it is stored."""
-        return spark.read.load(self.location(table), format=self.file_format)
+        try:
+            return spark.read.load(self.location(table), format=self.file_format)
+        except AnalysisException as failure:
+            if failure.getCondition() != "PATH_NOT_FOUND":
+                raise
+        stored = StoredTable(spark, f"{self.path}/{table}")
+        if not stored.exists():
+            raise FileNotFoundError(f"{self.path} has no table {table}")
+        return stored.read()
 
 
 @dataclass(frozen=True)

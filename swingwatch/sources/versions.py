@@ -33,7 +33,10 @@ class Versions:
         """The content of the newest version file. Its ``number`` is 0 if there is none."""
         number = self._latest["number"]
         while self._folder.has(_file_name(number + 1)):
-            number += 1
+            stride = 1
+            while self._folder.has(_file_name(number + 2 * stride)):
+                stride *= 2
+            number += stride
         if number != self._latest["number"]:
             self._latest = json.loads(self._folder.read_text(_file_name(number)))
         return self._latest

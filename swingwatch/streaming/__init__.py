@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Claims can load months late and must still count, so there are no watermarks. State that grows
-with the input lives in partitioned tables, of which a batch rewrites only the partitions that it
-touches; only state of a fixed size is left to Spark's state store. Each job returns its table once
-the feed has run dry, and continues where it stopped when given the same output folder.
+Claims can load months late and must still count, so no watermark could ever release state. It is
+therefore kept in stored tables, not in executor memory, and each batch is merged into them. That
+also leaves adaptive execution on, which Spark turns off for stateful streams and which splits hot
+join keys. A job returns its table once the feed has run dry, and continues where it stopped when
+given the same output folder.
 """

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import MICROSECOND, slot_start, utc_date, utc_month
-from swingwatch.functions.measures import SWING_THRESHOLD, money, total
-from swingwatch.operators.ordering import latest_per_key
+from swingwatch.functions.measures import SWING_THRESHOLD
 from swingwatch.operators.periods import period_totals
 from swingwatch.plans.alerts.reports import monthly_flags
 from swingwatch.plans.volume.series import total_by_month
@@ -15,7 +14,7 @@ from swingwatch.plans.warehouse import MEASURES, PAIR, Warehouse
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS
 from swingwatch.sources.feeds import Feed
 from swingwatch.sources.schemas import FACT
-from swingwatch.sources.shared import materialize, output_folder
+from swingwatch.sources.shared import output_folder
 from swingwatch.sources.stored import Mark, StoredTable
 from swingwatch.sources.tables import Source
 
@@ -53,28 +52,18 @@ def stream_monthly_alerts(
 def stream_weekly_totals(
     spark: SparkSession, source: Source, *, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep the ``weekly_totals`` per product group current, each claim in its week of receipt.
-
-    Spark holds the running totals, three rows a week, and hands on those that a batch changed.
-    """
-    keys = ["week_id", "product_group"]
+    """Keep the ``weekly_totals`` per product group current, each claim in its week of receipt."""
+    keys, sums = ["week_id", "product_group"], ["fact_rows", *MEASURES]
     path = output_folder(spark, output, "stream_weekly_totals")
     table = StoredTable(spark, f"{path}/weekly_totals")
-    warehouse = Warehouse.open(spark, source).with_facts(feed.read(spark, source, FACT, path))
-    claims = warehouse.eligible_claims().where(F.isnotnull("week_id")).rows()
-    running = claims.groupBy(*keys).agg(
-        F.count("*").alias("fact_rows"),
-        total("claimcount").alias("claims"),
-        money(F.sum("cmallowed")).alias("charges"),
-    )
+    warehouse = Warehouse.open(spark, source)
 
-    def apply(changed: DataFrame, mark: Mark) -> None:
-        # Spark saves its totals only if the batch is read, even a batch that is stored already.
-        changed = materialize(changed)
-        # A week only ever gains rows, so of its two totals the one with more is the newer.
-        table.merge(changed, keys, lambda rows: latest_per_key(rows, keys, ["fact_rows"]), mark)
+    def apply(facts: DataFrame, mark: Mark) -> None:
+        claims = warehouse.with_facts(facts).eligible_claims().where(F.isnotnull("week_id"))
+        added = claims.totals(*keys).select(*keys, *sums).fillna(0, sums)
+        table.merge(added, keys, lambda rows: period_totals(rows, keys, sums), mark)
 
-    feed.follow(running, apply, path)
+    feed.follow(feed.read(spark, source, FACT, path), apply, path)
     return table.read()
 
 

@@ -1,6 +1,7 @@
 """Fetching, with made-up replies in place of the network."""
 
 import io
+from datetime import date
 from email.message import Message
 from urllib.error import URLError
 from urllib.response import addinfourl
@@ -8,7 +9,10 @@ from urllib.response import addinfourl
 import pytest
 
 from swingwatch.plans.pages.fetching import fetch_pages
+from swingwatch.plans.pages.stages import top_scores
 from swingwatch.sources.http import HttpFetcher
+from swingwatch.sources.schemas import RESPONSES
+from swingwatch.sources.tables import read_table
 from tests.support.compare import by_key, rows
 from tests.support.tables import LISTS, STATS, list_page, write_responses
 
@@ -93,3 +97,15 @@ def test_a_stopped_fetch_resumes_with_what_is_missing(spark, tmp_path):
     assert asked == [lists, first_names, [STATS + "Emmy"], [STATS + "Emmy"]]
     assert sorted(urls.values()) == [*lists, *first_names, STATS + "Emmy"]
     assert min(urls) > 500
+
+
+def test_a_log_starts_from_nothing_grows_with_each_run_and_feeds_the_ranking(spark, tmp_path):
+    def run(day, views, **options):
+        pages = {LISTS + "a": "<li>Ada", STATS + "Ada": f"<a href=latest-60>{views}"}
+        web = fetcher_of({url: (200, HTML, body.encode()) for url, body in pages.items()})
+        fetch_pages(spark, tmp_path, output=tmp_path, run_date=day, fetcher=web, **options)
+        return rows(top_scores(spark, tmp_path))
+
+    assert run(date(2024, 7, 1), 5, new_lists=[LISTS + "a"]) == [(1, "Ada", 5)]
+    assert run(date(2024, 7, 2), 8) == [(1, "Ada", 8)]
+    assert read_table(spark, tmp_path, RESPONSES).count() == 4

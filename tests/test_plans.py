@@ -11,6 +11,7 @@ from swingwatch.plans.estimates.claims import approx_heavy_providers
 from swingwatch.plans.pages import changes, extraction, ranking, stages
 from swingwatch.plans.quality.keys import dimension_key_audit
 from swingwatch.plans.volume import breakdowns, extracts
+from swingwatch.sources.feeds import Feed
 from tests.support.compare import assert_matches_sql, final_plan, settings
 
 # Small tables then behave like large ones: no broadcast, and a few kilobytes make a hot partition.
@@ -105,3 +106,10 @@ def test_the_top_names_need_no_full_sort(spark, awkward):
     plan = final_plan(stages.top_scores(spark, awkward))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
     assert all("StringStartsWith(url" in scan for scan in scans(plan, "responses"))
+
+
+def test_streaming_batches_run_with_adaptive_execution(spark, awkward, tmp_path):
+    feed, plans = Feed(), []
+    stream = feed.read(spark, awkward, "fact_claim", tmp_path)
+    feed.follow(stream, lambda rows, _: plans.append(final_plan(rows.groupBy().count())), tmp_path)
+    assert len(plans) == 3 and all("AdaptiveSparkPlan" in plan for plan in plans)

@@ -79,3 +79,12 @@ def test_old_files_are_listed_for_retention_but_never_removed(table, frame):
     table.replace(frame(FIRST))
     assert sorted(table.unused_folders()) == sorted(old)
     assert notes.exists() and all(Path(folder).exists() for folder in old)
+
+
+def test_compaction_keeps_the_rows_and_the_marks(spark, table, frame):
+    for batch in range(6):
+        table.append(frame([("a", 1, batch)]), Mark("batch", batch))
+    table.compact()
+    reopened = StoredTable(spark, table.path)
+    assert len(reopened.current_folders()) == 3 and reopened.position("batch") == 5
+    assert_same_rows(reopened.read(), FIRST + [("a", 1, batch) for batch in range(6)])
