@@ -8,6 +8,7 @@ in the shared folder: the plan stays short, and a lost executor costs at most th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swingwatch.operators.joins import lookup_join
 from swingwatch.sources.shared import materialize
 
 STEPS_PER_JOB = 6
@@ -23,7 +24,7 @@ def chain_ends(edges: DataFrame, max_hops: int) -> DataFrame:
     for _ in range(max_hops.bit_length()):
         onward = jumps.toDF("target", "next_target", "next_hops")
         jumps = materialize(
-            jumps.join(onward, "target", "left").select(
+            lookup_join(jumps, onward, "target", "left", spread_by=["source"]).select(
                 "source",
                 F.coalesce("next_target", "target").alias("target"),
                 (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
@@ -39,7 +40,8 @@ def nearest_starts(starts: DataFrame, edges: DataFrame) -> DataFrame:
     reached = frontier = starts.selectExpr("node", "0 AS depth", "node AS start")
     depth = 0
     while not frontier.isEmpty():
-        unexplored = edges.join(reached.selectExpr("node AS target"), "target", "left_anti")
+        visited = reached.selectExpr("node AS target")
+        unexplored = lookup_join(edges, visited, "target", "left_anti", spread_by=["source"])
         for _ in range(STEPS_PER_JOB):
             frontier = _nearest(_with_neighbours(frontier, unexplored))
         reached = materialize(reached.union(frontier.where(F.col("depth") > depth)))

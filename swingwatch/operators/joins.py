@@ -1,16 +1,24 @@
-"""Star joins and lookups.
+"""Star joins and lookups that a hot key cannot hold up.
 
-No broadcast is forced. Spark broadcasts a side whose size it finds below its threshold; a larger
-one is shuffled, and adaptive execution then splits the partitions of hot keys.
+No broadcast is forced. Spark broadcasts a lookup whose size it finds below its threshold; a larger
+one is shuffled, with the most frequent keys spread over all tasks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swingwatch.operators.partitioning import as_lookup
+from swingwatch.operators.partitioning import fits_broadcast, shuffle_tasks
+
+# The most frequent keys of a sample are spread. Any other key has about 1% of the rows at most,
+# and is left to adaptive execution. The sample only places rows; it never changes a result.
+HOT_KEYS = 100
+SAMPLE_SHARE = 0.01
+
+# Salts fall on tasks at random, so it takes several per task to load the tasks evenly.
+SALTS_PER_TASK = 4
 
 
 class Dimension(NamedTuple):
@@ -20,25 +28,55 @@ class Dimension(NamedTuple):
     key: str
 
 
-def star_join(facts: DataFrame, dimensions: Iterable[Dimension], semi: bool = False) -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join of rows that may be skewed on the key.
+
+    If the lookup is too large to broadcast, the rows of each hot key are salted with a hash of
+    ``spread_by``, and only those keys' lookup rows are repeated for every salt. Finding the hot
+    keys reads the key column once more: of ``origin``, if that is a cheaper place to get it.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
+    # A hash depends on the type, so both sides take it of the key in their common type.
+    key_type = rows.select(key).union(lookup.select(key)).schema[0].dataType
+    key_hash = F.xxhash64(F.col(key).cast(key_type))
+    sample = (rows if origin is None else origin).select(key).sample(SAMPLE_SHARE, seed=0)
+    frequent = sample.groupBy(key_hash).count().orderBy(F.desc("count")).take(HOT_KEYS)
+    is_hot = key_hash.isin([value for value, _ in frequent])
+    salts = F.when(is_hot, SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
+
+
+def star_join(facts: DataFrame, dimensions: Sequence[Dimension], semi: bool = False) -> DataFrame:
     """Join the facts to each dimension in turn.
 
     A null or unknown key drops a fact, even if the dimension supplies no column, and a repeated
     dimension key multiplies it. With ``semi``, dimensions that supply no column never multiply.
     """
+    joined, keys = facts, [key for _, key in dimensions]
     for rows, key in dimensions:
-        facts = facts.join(rows, key, "left_semi" if semi and rows.columns == [key] else "inner")
-    return facts
+        how = "left_semi" if semi and rows.columns == [key] else "inner"
+        joined = lookup_join(joined, rows, key, how, spread_by=keys, origin=facts)
+    return joined
 
 
-def with_unknown_keys(facts: DataFrame, dimensions: Iterable[Dimension], name: str) -> DataFrame:
+def with_unknown_keys(facts: DataFrame, dimensions: Sequence[Dimension], name: str) -> DataFrame:
     """Add the names of each fact's null and unknown keys, sorted and joined by commas."""
-    checked, faults = facts, {}
+    checked, keys = facts, sorted(key for _, key in dimensions)
     for rows, key in dimensions:
-        known = as_lookup(rows.select(F.col(key).alias(f"known_{key}")).distinct())
-        checked = checked.join(known, F.col(key) == F.col(f"known_{key}"), "left")
-        faults[key] = F.when(F.isnull(f"known_{key}"), key)
-    unknown = F.concat_ws(",", *(faults[key] for key in sorted(faults)))
+        known = rows.select(key).distinct().withColumn(f"has_{key}", F.lit(True))
+        checked = lookup_join(checked, known, key, "left", spread_by=keys, origin=facts)
+    unknown = F.concat_ws(",", *(F.when(F.isnull(f"has_{key}"), key) for key in keys))
     return checked.select(*facts.columns, unknown.alias(name))
 
 

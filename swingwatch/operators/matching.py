@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swingwatch.operators.partitioning import as_lookup
-
 # The position under which a text is filed whole.
 _WHOLE = 0
 
@@ -18,9 +16,8 @@ def best_within_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame
     texts share a key exactly if one insertion, deletion or substitution makes them equal. Each key
     keeps only its best candidate, so none is overlooked and no pairs of texts are ever listed.
     """
-    queries = queries.select("text").distinct()
     best = (
-        _filed(_near_in_length(candidates, queries))
+        _filed(_short_enough(candidates, queries))
         .groupBy("position", "rest")
         .agg(
             F.min("candidate").alias("of_all"),
@@ -32,8 +29,8 @@ def best_within_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame
     distance = (F.col("position") != _WHOLE).cast("int")
     match = F.struct(distance.alias("distance"), candidate.alias("candidate"))
     return (
-        _filed(_near_in_length(queries, candidates))
-        .join(as_lookup(best), ["position", "rest"])
+        _filed(_short_enough(queries, candidates).select("text").distinct())
+        .join(best, ["position", "rest"])
         .where(candidate.isNotNull())
         .groupBy("text")
         .agg(F.min(match).alias("best"))
@@ -41,11 +38,10 @@ def best_within_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame
     )
 
 
-def _near_in_length(texts: DataFrame, others: DataFrame) -> DataFrame:
-    """Drops texts that no other can match, which spares very long ones their many keys."""
-    length = F.length("text")
-    lengths = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
-    return texts.join(as_lookup(lengths.distinct()), length == F.col("length"), "left_semi")
+def _short_enough(texts: DataFrame, others: DataFrame) -> DataFrame:
+    """Drops the texts that are too long to match any other, which spares them their many keys."""
+    longest = others.agg(F.max(F.length("text"))).first()[0] or 0
+    return texts.where(F.length("text") <= longest + 1)
 
 
 def _filed(texts: DataFrame) -> DataFrame:

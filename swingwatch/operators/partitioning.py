@@ -30,12 +30,3 @@ def spread_if_small(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     if not fits_broadcast(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare rows that were just grouped by a key for a join with a side that is skewed on it.
-
-    The join would reuse the partitions of the grouping, and those cannot be split. Giving them up
-    costs a shuffle of the lookup side and lets adaptive execution spread a hot key over many tasks.
-    """
-    return rows if fits_broadcast(rows) else rows.hint("rebalance")

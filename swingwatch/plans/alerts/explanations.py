@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.functions.measures import SWING_THRESHOLD, money, ratio
-from swingwatch.operators.joins import join_on_labels
+from swingwatch.operators.joins import join_on_labels, lookup_join
 from swingwatch.operators.ordering import top_per_group
-from swingwatch.operators.partitioning import as_lookup
 from swingwatch.operators.periods import period_totals, with_previous
 from swingwatch.plans.alerts.reports import monthly_flags
 from swingwatch.plans.volume.series import total_by_month, window_claims
@@ -37,13 +36,15 @@ def alert_provider_drivers(
     billed = materialize(claims.totals(*keys).select(*keys, *MEASURES))
     monthly = period_totals(billed, [*PAIR, "month_id"], MEASURES)
     dated = with_previous(monthly, PAIR, ["month_id"], ["month_id"])
-    flags = monthly_flags(dated, run_date, threshold).select(*PAIR, "month_id_prev")
+    # As fields of a struct, null labels match each other in the join.
+    pair = F.struct(*PAIR).alias("pair")
+    flags = materialize(monthly_flags(dated, run_date, threshold).select(pair, "month_id_prev"))
 
     is_running = F.col("month_id").eqNullSafe(month_number(run_date))
     is_previous = F.col("month_id").eqNullSafe(F.col("month_id_prev"))
     projected = F.col("charges") * month_end(run_date).day / run_date.day
     providers = (
-        join_on_labels(billed, as_lookup(flags), PAIR)
+        lookup_join(billed.select(pair, "*"), flags, "pair", spread_by=["dimproviderkey"])
         .where(is_running | is_previous)
         .groupBy(*PAIR, "dimproviderkey")
         .agg(

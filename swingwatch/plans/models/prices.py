@@ -5,7 +5,7 @@ providers grow with the business, so it is fitted by grouping and applied by joi
 has to fit in one machine's memory.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import utc_midnight
 from swingwatch.functions.measures import ratio
+from swingwatch.operators.joins import lookup_join
 from swingwatch.operators.periods import period_totals
 from swingwatch.plans.warehouse import current_versions
 from swingwatch.run_dates import DEFAULT_RUN_DATE, month_start
 from swingwatch.sources.schemas import FACT
 from swingwatch.sources.shared import materialize, output_folder
-from swingwatch.sources.stored import publish
+from swingwatch.sources.stored import StoredTable
 from swingwatch.sources.tables import Source, read_table
 
 # The effects are fitted in stages, each on what the earlier ones leave unexplained. Keys that say
@@ -53,20 +54,23 @@ def expected_claim_amount(
     The claims loaded in the last ``scored_months``, the running one included, are scored by a
     model of all earlier ones. The output folder holds the model.
     """
+    keys = _keys(CODE_STAGES + PARTY_STAGES)
     is_priced = (F.col("cmallowed") > 0) & (F.col("claimcount") > 0)
     is_training = F.col("loadedat") < utc_midnight(month_start(run_date, 1 - scored_months))
     claims = current_versions(read_table(spark, source, FACT)).where(is_priced)
     priced = materialize(
         claims.withColumn("base", F.lit(0).cast("bigint")).select(
             "claimkey",
-            *_keys(CODE_STAGES + PARTY_STAGES),
+            *keys,
             ratio("cmallowed", "claimcount").alias("unit_amount"),
             is_training.alias("is_training"),
         )
     )
     path = output_folder(spark, output, "expected_claim_amount")
-    model = publish(_fit(priced.where("is_training")), path, partition_by="dimension")
-    scored = _with_effect(priced.where("NOT is_training"), model, _keys(CODE_STAGES + PARTY_STAGES))
+    model = StoredTable(spark, path, "dimension", rebalance=False)
+    model.replace(_fit(priced.where("is_training")))
+    # Read apart, the small effects of a code list are not taken for as large as the whole model.
+    scored = _with_effect(priced.where("NOT is_training"), {key: model.read([key]) for key in keys})
     expected = F.exp(F.col("effect") / LOG_SCALE).alias("expected")
     compared = scored.select("claimkey", "unit_amount", expected)
     return compared.withColumn("ratio", ratio("unit_amount", "expected"))
@@ -98,16 +102,18 @@ def _fit_stages(cases: DataFrame, stages: Sequence[Sequence[str]]) -> DataFrame:
 
 def _explain(cases: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
     rest = F.col("unexplained") - F.col("weight") * F.col("effect")
-    return _with_effect(cases, model, keys).withColumn("unexplained", rest).drop("effect")
+    explained = _with_effect(cases, dict.fromkeys(keys, model))
+    return explained.withColumn("unexplained", rest).drop("effect")
 
 
-def _with_effect(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Adds the joint ``effect`` of the keys. A null or unseen key has none."""
+def _with_effect(rows: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Adds the joint ``effect`` of the keys that have a model. A null or unseen value has none."""
     joined = rows
-    for key in keys:
-        effects = model.where(F.col("dimension") == key).select("key", "effect")
-        joined = joined.join(effects.toDF(key, f"of_{key}"), key, "left")
-    effect = sum(F.coalesce(f"of_{key}", F.lit(0)) for key in keys)
+    for key, model in models.items():
+        of_key = model.where(F.col("dimension") == key)
+        effects = of_key.selectExpr(f"key AS {key}", f"effect AS of_{key}")
+        joined = lookup_join(joined, effects, key, "left", spread_by=rows.columns, origin=rows)
+    effect = sum(F.coalesce(f"of_{key}", F.lit(0)) for key in models)
     return joined.select(*rows.columns, effect.alias("effect"))
 
 

@@ -108,14 +108,9 @@ def read_counts(pages: DataFrame, sites: Sites) -> DataFrame:
 
 
 def look_up(names: DataFrame, readings: DataFrame, sites: Sites) -> DataFrame:
-    """Add to each ``name`` the reading of its statistics page; without one, a fetch error.
-
-    The join is on the name, not on the address by which the readings were grouped, so that adaptive
-    execution can split a name that stands on very many lists.
-    """
-    by_name = readings.withColumn("name", sites.looked_up_name()).drop("url")
-    found = names.join(by_name, "name", "left").fillna({"status": "fetch_error"})
-    return found.withColumn("url", sites.lookup_url())
+    """Add to each ``name`` the reading of its statistics page; without one, a fetch error."""
+    requested = names.withColumn("url", sites.lookup_url())
+    return requested.join(readings, "url", "left").fillna({"status": "fetch_error"})
 
 
 @dataclass(frozen=True)

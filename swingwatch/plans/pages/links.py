@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.functions.html import page_links
 from swingwatch.operators.graphs import nearest_starts, page_rank
+from swingwatch.operators.joins import lookup_join
 from swingwatch.plans.pages.fetch_log import FetchLog, Sites, latest_responses
 from swingwatch.sources.schemas import RESPONSES
 from swingwatch.sources.shared import materialize
@@ -42,5 +43,6 @@ def _with_hrefs(pages: DataFrame) -> DataFrame:
 
 def _edges(pages: DataFrame) -> DataFrame:
     links = pages.selectExpr("node AS source", "explode(hrefs) AS url")
-    edges = links.join(pages.selectExpr("url", "node AS target"), "url").drop("url")
+    targets = pages.selectExpr("url", "node AS target")
+    edges = lookup_join(links, targets, "url", spread_by=["source"]).drop("url")
     return edges.where(F.col("source") != F.col("target"))

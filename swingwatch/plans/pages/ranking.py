@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.functions import ColumnOrName
+from swingwatch.operators.joins import lookup_join
 from swingwatch.operators.ordering import top_k, top_per_group, with_place
-from swingwatch.plans.pages.fetch_log import FetchLog, Sites, look_up
+from swingwatch.plans.pages.fetch_log import FetchLog, Sites
 from swingwatch.sources.shared import materialize, output_folder
 from swingwatch.sources.stored import publish
 from swingwatch.sources.tables import Source
@@ -127,7 +128,9 @@ def top_names_per_list(
 ) -> DataFrame:
     """The most viewed names of every list page, with its numbers of names and of misses."""
     log = FetchLog.open(spark, source, sites)
-    lookups = look_up(log.listings(), log.readings(), sites)
+    listings = materialize(log.listings()).withColumn("url", sites.lookup_url())
+    readings = log.readings().select("url", "hits")
+    lookups = lookup_join(listings, readings, "url", "left", spread_by=["list_url"])
     scored = materialize(lookups.select("list_url", "name", fill_missing().alias("hits")))
     counts = scored.groupBy("list_url").agg(
         F.count("*").alias("name_count"), count_missing().alias("misses")

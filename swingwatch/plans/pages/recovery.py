@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from swingwatch.functions.responses import MAX_REDIRECTS, is_redirect
 from swingwatch.functions.text import fold_name
 from swingwatch.operators.graphs import chain_ends
+from swingwatch.operators.joins import lookup_join
 from swingwatch.operators.matching import best_within_one_edit
-from swingwatch.operators.partitioning import as_lookup
 from swingwatch.plans.pages.fetch_log import FetchLog, Sites, latest_responses, read_counts
 from swingwatch.sources.shared import materialize
 from swingwatch.sources.tables import Source
@@ -29,18 +29,19 @@ def redirected_entity_hits(
     readings = read_counts(latest_responses(log.responses), sites)
     pages = materialize(readings.select("url", "status", "hits", target))
     ends = chain_ends(pages.selectExpr("url AS source", "target").dropna(), max_redirects)
-
-    is_direct = F.isnull("source")
-    routes = log.names().join(ends, sites.lookup_url() == F.col("source"), "left")
+    requested = log.names().withColumn("source", sites.lookup_url())
+    routes = requested.join(ends.withColumn("is_redirected", F.lit(True)), "source", "left")
+    is_direct = F.isnull("is_redirected")
     arrivals = routes.select(
         "name",
-        F.when(is_direct, sites.lookup_url()).otherwise(F.col("target")).alias("final_url"),
+        F.when(is_direct, F.col("source")).otherwise(F.col("target")).alias("target"),
         F.when(is_direct, 0).otherwise(F.col("hops")).alias("hops"),
     )
-    failure = F.when(F.isnull("final_url"), "too_many_redirects").otherwise("fetch_error")
-    return arrivals.join(pages, F.col("final_url") == F.col("url"), "left").select(
-        "name", "final_url", "hops", F.coalesce("status", failure).alias("status"), "hits"
-    )
+    counts = pages.selectExpr("url AS target", "status", "hits")
+    found = lookup_join(arrivals, counts, "target", "left", spread_by=["name"], origin=ends)
+    failure = F.when(F.isnull("target"), "too_many_redirects").otherwise("fetch_error")
+    status = F.coalesce("status", failure).alias("status")
+    return found.select("name", F.col("target").alias("final_url"), "hops", status, "hits")
 
 
 def missed_name_matches(
@@ -57,6 +58,6 @@ def missed_name_matches(
     # Unlike a minus sign, the complement reverses the order of all 64-bit numbers without overflow.
     preference = F.struct(F.bitwise_not("hits").alias("fewer_hits"), "name", "hits")
     found = names.where(F.isnotnull("hits")).select("text", preference.alias("candidate"))
-    return missed.join(as_lookup(best_within_one_edit(missed, found)), "text", "left").selectExpr(
+    return missed.join(best_within_one_edit(missed, found), "text", "left").selectExpr(
         "name", "candidate.name AS match_name", "distance", "candidate.hits AS match_hits"
     )

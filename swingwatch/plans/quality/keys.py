@@ -22,7 +22,7 @@ def claim_quarantine(
     replace the previous run's only if together they hold every fact. Returns the quarantined rows.
     """
     warehouse = Warehouse.open(spark, source)
-    checked = with_unknown_keys(warehouse.facts, warehouse.dimensions.values(), "bad_keys")
+    checked = with_unknown_keys(warehouse.facts, [*warehouse.dimensions.values()], "bad_keys")
     verdict = F.when(F.col("bad_keys") == "", "clean").otherwise("quarantine")
     path = output_folder(spark, output, "claim_quarantine")
     table = StoredTable(spark, path, "verdict", rebalance=False)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from swingwatch.functions.measures import money, total
 from swingwatch.operators.joins import star_join
 from swingwatch.operators.ordering import with_predecessor
-from swingwatch.operators.partitioning import as_lookup
 from swingwatch.plans.warehouse import PAIR, Warehouse, as_dimension, current_versions
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS
 from swingwatch.sources.schemas import FACT
@@ -31,8 +30,8 @@ def without_repeats(warehouse: Warehouse) -> Warehouse:
     providers = warehouse.dimensions["dim_provider"].rows.distinct()
     return (
         warehouse.with_facts(current_versions(warehouse.facts))
-        .with_dimension("dim_client", as_lookup(parents))
-        .with_dimension("dim_provider", as_lookup(providers))
+        .with_dimension("dim_client", parents)
+        .with_dimension("dim_provider", providers)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from swingwatch.functions.dates import in_trailing_window
 from swingwatch.functions.measures import MONEY
 from swingwatch.functions.products import product_group
-from swingwatch.operators.joins import Dimension, star_join
+from swingwatch.operators.joins import Dimension, lookup_join, star_join
 from swingwatch.operators.ordering import latest_per_key
 from swingwatch.operators.partitioning import fits_broadcast
 from swingwatch.run_dates import WINDOW_DAYS
@@ -104,7 +104,7 @@ class Warehouse:
         """The facts that match all ten dimensions, once for each combination of matches."""
         others = [dimension for name, dimension in self.dimensions.items() if name != "dim_client"]
         labelled = star_join(self.facts, others).withColumn("product_group", product_group())
-        return Claims(labelled, self.dimensions["dim_client"])
+        return Claims(labelled, self)
 
     def eligible_claims(self) -> Claims:
         """The claims that count as volume."""
@@ -121,7 +121,7 @@ class Claims:
     """
 
     by_account: DataFrame
-    clients: Dimension
+    warehouse: Warehouse
 
     def where(self, condition: Column) -> Claims:
         """Only the claims that meet the condition."""
@@ -133,7 +133,9 @@ class Claims:
 
     def rows(self) -> DataFrame:
         """The single rows, fully labelled."""
-        return star_join(self.by_account, [self.clients])
+        accounts, key = self.warehouse.dimensions["dim_client"]
+        facts = self.warehouse.facts
+        return lookup_join(self.by_account, accounts, key, spread_by=["claimkey"], origin=facts)
 
     def totals(self, *keys: str, **amounts: Column) -> DataFrame:
         """Per key: ``fact_rows``, ``claims``, ``charges``, ``last_loaded`` and sums of ``amounts``.
@@ -142,13 +144,17 @@ class Claims:
         """
         amounts = {"claims": F.col("claimcount"), "charges": F.col("cmallowed"), **amounts}
         aggregates = _aggregates(F.count("*"), F.max("loadedat"), amounts)
-        rows = self.by_account
-        if not fits_broadcast(self.clients.rows):
-            account_keys = {self.clients.key, *keys} - {"client"}
-            rows = rows.groupBy(*sorted(account_keys)).agg(*aggregates)
-            subtotals = {name: F.col(name) for name in amounts}
-            aggregates = _aggregates(F.sum("fact_rows"), F.max("last_loaded"), subtotals)
-        totals = star_join(rows, [self.clients]).groupBy(*keys).agg(*aggregates)
+        accounts, account_key = self.warehouse.dimensions["dim_client"]
+        # Totals per account and provider would be nearly as many as the claims.
+        if fits_broadcast(accounts) or "dimproviderkey" in keys:
+            rows = self.rows()
+        else:
+            others = [key for key in keys if key not in ("client", account_key)]
+            subtotals = self.by_account.groupBy(account_key, *others).agg(*aggregates)
+            rows = subtotals.join(accounts, account_key)
+            sums = {name: F.col(name) for name in amounts}
+            aggregates = _aggregates(F.sum("fact_rows"), F.max("last_loaded"), sums)
+        totals = rows.groupBy(*keys).agg(*aggregates)
         return totals.withColumn("charges", F.col("charges").cast(MONEY))
 
 

@@ -5,21 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from swingwatch.operators.joins import Dimension, with_unknown_keys
+from swingwatch.operators.joins import lookup_join
 from swingwatch.plans.alerts import explanations, history, reports
 from swingwatch.plans.estimates.claims import approx_heavy_providers
 from swingwatch.plans.pages import changes, extraction, ranking, stages
 from swingwatch.plans.quality.keys import dimension_key_audit
-from swingwatch.plans.volume import breakdowns, extracts
+from swingwatch.plans.volume import breakdowns
+from swingwatch.plans.warehouse import Warehouse
 from swingwatch.sources.feeds import Feed
-from tests.support.compare import assert_matches_sql, final_plan, settings
+from tests.support.compare import assert_matches_sql, assert_same_rows, final_plan, rows, settings
 
-# Small tables then behave like large ones: no broadcast, and a few kilobytes make a hot partition.
+# Small tables then behave like large ones: they are neither broadcast nor merged into one task.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
@@ -45,18 +43,25 @@ def test_accounts_too_many_to_broadcast_are_joined_to_totals(spark, awkward):
     assert "HashAggregate(keys=[dimclientkey" in below_the_join
 
 
-def test_a_hot_account_is_split_when_single_rows_are_joined(spark, sample):
-    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
-        claims = extracts.labelled_claims(spark, sample)
-        plan = final_plan(claims.agg(F.max("client"), F.max("claimkey")))
-    assert "SortMergeJoin(skew=true) [dimclientkey" in plan
+def largest_share(frame) -> float:
+    sizes = [size for (size,) in rows(frame.groupBy(F.spark_partition_id()).count(), "count")]
+    return max(sizes) / sum(sizes)
 
 
-def test_a_hot_key_is_split_in_a_lookup_of_distinct_keys(spark):
-    facts = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
-    with settings(spark, AS_IF_LARGE):
-        checked = with_unknown_keys(facts, [Dimension(spark.range(999).toDF("key"), "key")], "bad")
-        assert "skew=true" in final_plan(checked)
+def test_a_hot_account_and_provider_are_spread_when_single_rows_are_joined(spark, awkward):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}):
+        claims = Warehouse.open(spark, awkward).claims()
+        assert largest_share(claims.by_account) < 0.2 and largest_share(claims.rows()) < 0.2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
+    facts = spark.range(9000).selectExpr("id", "array(7, NULL, id)[id % 3] AS key")
+    lookup = spark.range(5000).selectExpr("int(id % 4000) AS key", "id AS value")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
+        salted = lookup_join(facts, lookup, "key", how, spread_by=["id"])
+        assert largest_share(salted) < 0.15
+        assert_same_rows(salted, facts.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize(
