@@ -49,6 +49,11 @@ def entity_url(name: ColumnOrName, template: str) -> Column:
     return F.concat(F.lit(prefix), name, F.lit(suffix))
 
 
+def escaped(name: ColumnOrName) -> Column:
+    """A name as it must be sent inside an address, so that a ``?``, ``#`` or ``%`` stays in it."""
+    return F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
+
+
 def fits_template(url: ColumnOrName, template: str) -> Column:
     """Whether ``entity_url`` gives this address for some name."""
     prefix, suffix = _template_ends(template)

@@ -36,34 +36,32 @@ def chain_ends(edges: DataFrame, max_hops: int) -> DataFrame:
 
 def nearest_starts(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every reachable ``node`` with its ``depth`` and the smallest ``start`` at that distance."""
-    edges = materialize(edges)
+    edges = materialize(edges.selectExpr("source AS node", "target"))
     reached = frontier = starts.selectExpr("node", "0 AS depth", "node AS start")
     depth = 0
     while not frontier.isEmpty():
         visited = reached.selectExpr("node AS target")
-        unexplored = lookup_join(edges, visited, "target", "left_anti", spread_by=["source"])
+        unexplored = lookup_join(edges, visited, "target", "left_anti", spread_by=["node"])
         for _ in range(STEPS_PER_JOB):
-            frontier = _nearest(_with_neighbours(frontier, unexplored))
+            frontier = _one_hop_further(frontier, unexplored)
         reached = materialize(reached.union(frontier.where(F.col("depth") > depth)))
         depth += STEPS_PER_JOB
         frontier = reached.where(F.col("depth") == depth)
     return reached
 
 
-def _with_neighbours(reached: DataFrame, edges: DataFrame) -> DataFrame:
+def _one_hop_further(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nodes and their neighbours, each by its best way. An edge leads from ``node``."""
     return (
-        reached.join(edges, F.col("node") == F.col("source"), "left")
-        .select("depth", "start", F.posexplode(F.array("node", "target")).alias("step", "node"))
-        .where(F.isnotnull("node"))
-        .withColumn("depth", F.col("depth") + F.col("step"))
+        reached.join(edges, "node", "left")
+        .selectExpr("depth", "start", "posexplode(array(node, target)) AS (step, node)")
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.expr("min(struct(depth + step AS depth, start)) AS best"))
+        .selectExpr("node", "best.*")
     )
 
 
-def _nearest(paths: DataFrame) -> DataFrame:
-    best = F.min(F.struct("depth", "start")).alias("best")
-    return paths.groupBy("node").agg(best).select("node", "best.*")
-
-
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
@@ -98,10 +96,7 @@ def page_rank(
 
     ranks = degrees.selectExpr("node", "0D AS banked", "1D AS pending")
     while True:
-        ranks = ranks.selectExpr("*", "pending AS initial", "0D AS gained")
-        for _ in range(STEPS_PER_JOB):
-            ranks = _pass_on(ranks, flows)
-        ranks = materialize(ranks)
+        ranks = materialize(_pass_on(ranks, flows))
         _, least, most, banked, factor = min(ranks.agg(summary(1.0), summary(stretch)).first())
         ranks = ranks.select(
             "node",
@@ -126,16 +121,19 @@ def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _pass_on(ranks: DataFrame, flows: DataFrame) -> DataFrame:
+    """One job's steps. Notes the ``initial`` pending rank, and what is ``gained`` since."""
+
     def kept(amount: Column) -> Column:
         return F.sum(F.when(F.isnull("share"), amount))
 
-    return (
-        ranks.join(flows, "node")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            kept(F.col("banked")).alias("banked"),
-            kept(F.col("initial")).alias("initial"),
-            kept(F.col("gained") + F.col("pending")).alias("gained"),
-            F.sum(F.col("pending") * F.coalesce("share", F.lit(0))).alias("pending"),
-        )
-    )
+    receiver = F.col("target").alias("node")
+    sums = [
+        kept(F.col("banked")).alias("banked"),
+        kept(F.col("initial")).alias("initial"),
+        kept(F.col("gained") + F.col("pending")).alias("gained"),
+        F.sum(F.col("pending") * F.coalesce("share", F.lit(0))).alias("pending"),
+    ]
+    ranks = ranks.selectExpr("*", "pending AS initial", "0D AS gained")
+    for _ in range(STEPS_PER_JOB):
+        ranks = ranks.join(flows, "node").groupBy(receiver).agg(*sums)
+    return ranks

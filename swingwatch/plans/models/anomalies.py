@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swingwatch.functions.measures import money
+from swingwatch.functions.measures import money, ratio
 from swingwatch.operators.partitioning import spread
 from swingwatch.operators.periods import fill_gaps
 from swingwatch.plans.warehouse import Claims, Warehouse
@@ -21,6 +21,9 @@ ASPECTS = ("count", "price", "mix")
 # A day's claim count is expected at the level of this many days before it.
 LEVEL_DAYS = 28
 
+# Prices are compared as logarithms, and taken to vary by at least a tenth.
+MIN_PRICE_VARIANCE = 0.1**2
+
 
 def volume_anomaly_scores(
     spark: SparkSession,
@@ -33,8 +36,8 @@ def volume_anomaly_scores(
 
     A client's normal is learned from its days since the start of last year. Three aspects are
     measured in standard deviations: the claim count against the recent level and the weekday, the
-    charges against the usual prices of the day's services, and the mix of those services against
-    the usual mix. ``score`` is the length of that vector and ``main_cause`` its largest part.
+    charges per claim against the usual ones for the day's services, and the mix of those services
+    against the usual mix. ``score`` is the length of that vector, ``main_cause`` its largest part.
     """
     warehouse = Warehouse.open(spark, source).between(history_start(run_date), run_date)
     active_days = _service_surprises(warehouse.eligible_claims())
@@ -71,21 +74,24 @@ def volume_anomaly_scores(
 
 def _service_surprises(claims: Claims) -> DataFrame:
     """Per client and active day, its volume and how far its prices and its service mix are off."""
-    amount = F.col("cmallowed").cast("double")
-    cells = claims.totals("client", "day", "servicetypecategory", squares=amount * amount)
-    rows, charges = F.col("fact_rows"), money("charges").cast("double")
+    is_priced = (F.col("cmallowed") > 0) & (F.col("claimcount") > 0)
+    log_price = F.when(is_priced, F.ln(ratio("cmallowed", "claimcount")))
+    sums = {"prices": is_priced.cast("int"), "logs": log_price, "squares": log_price * log_price}
+    cells = claims.totals("client", "day", "servicetypecategory", **sums)
+    rows, prices = F.col("fact_rows"), F.col("prices")
     client = Window.partitionBy("client")
     service = Window.partitionBy("client", "servicetypecategory")
     profiled = spread(cells, "client").withColumns(
         {
-            "price": F.sum(charges).over(service) / F.sum(rows).over(service),
-            "mean_square": F.sum("squares").over(service) / F.sum(rows).over(service),
+            "mean": ratio(F.sum("logs").over(service), F.sum(prices).over(service)),
+            "mean_square": ratio(F.sum("squares").over(service), F.sum(prices).over(service)),
             "share": F.sum(rows).over(service) / F.sum(rows).over(client),
             "services": F.size(F.collect_set(F.xxhash64("servicetypecategory")).over(client)),
         }
     )
-    variance = F.greatest(F.col("mean_square") - F.col("price") ** 2, F.lit(1.0))
-    price_surprise = F.sum(charges - rows * F.col("price")) / F.sqrt(F.sum(rows * variance))
+    variance = F.greatest(F.col("mean_square") - F.col("mean") ** 2, F.lit(MIN_PRICE_VARIANCE))
+    excess = F.sum(F.col("logs") - prices * F.col("mean"))
+    price_surprise = ratio(excess, F.sqrt(F.sum(prices * variance)))
     # The G statistic of the day's services against the usual shares, by Fisher's approximation.
     g = 2 * (F.sum(rows * F.ln(rows / F.col("share"))) - F.sum(rows) * F.ln(F.sum(rows)))
     mix_surprise = F.sqrt(F.abs(2 * g)) - F.sqrt(F.abs(2 * F.max("services") - 3))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import HOUR, slot_start, utc_midnight
-from swingwatch.functions.responses import is_accepted
+from swingwatch.functions.responses import entity_url, escaped, is_accepted
 from swingwatch.operators.ordering import with_place
 from swingwatch.plans.pages.fetch_log import FETCH_ORDER, FetchLog, Sites
 from swingwatch.sources.http import IDS_PER_REQUEST, HttpFetcher
@@ -125,18 +125,20 @@ def fetch_pages(
     def of_this_run() -> DataFrame:
         return log.read().where(F.col("response_id") > log.position(run))
 
-    def fetch(urls: DataFrame) -> None:
-        missing = materialize(urls.distinct().join(of_this_run(), "url", "left_anti"))
+    def fetch(pages: DataFrame) -> None:
+        wanted = pages.toDF("url", "address").distinct()
+        missing = materialize(wanted.join(of_this_run(), "url", "left_anti"))
         response_id = (last_id() + F.col("place") * IDS_PER_REQUEST).alias("response_id")
         requests = with_place(missing, ["url"])
         for done in range(0, missing.count(), requests_per_batch):
             batch = requests.where(F.col("place").between(done + 1, done + requests_per_batch))
-            log.append(fetcher(batch.select(response_id, "url")))
+            log.append(fetcher(batch.select(response_id, "url", "address")))
 
     run = f"last id before {run_date}"
     if log.position(run) is None:
         log.append(nothing, Mark(run, last_id()))
     added = spark.range(1).select(F.explode(F.lit(list(new_lists)).cast("array<string>")))
-    fetch(known.where(sites.is_list()).select("url").union(added))
-    fetch(FetchLog(of_this_run(), sites).names().select(sites.lookup_url().alias("url")))
+    fetch(known.where(sites.is_list()).select("url").union(added).selectExpr("url", "url"))
+    names = FetchLog(of_this_run(), sites).names()
+    fetch(names.select(sites.lookup_url(), entity_url(escaped("name"), sites.lookup_template)))
     return of_this_run()

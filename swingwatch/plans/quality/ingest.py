@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.functions.measures import money, total
 from swingwatch.sources.delimited import parse_lines
-from swingwatch.sources.feeds import Feed
+from swingwatch.sources.feeds import NO_FILE_IS_TOO_OLD, Feed
 from swingwatch.sources.schemas import FACT, SCHEMAS
 from swingwatch.sources.shared import materialize, output_folder
 from swingwatch.sources.stored import Mark, StoredTable
@@ -27,7 +27,8 @@ def ingest_claim_files(spark: SparkSession, source: str, *, output: str | None =
         loaded.append(rows.where("is_valid").select(SCHEMAS[FACT].names), mark)
         quarantine.append(rows.where("NOT is_valid").select("file", "line"), mark)
 
-    lines = spark.readStream.text(source).selectExpr("_metadata.file_path AS file", "value AS line")
+    files = spark.readStream.options(**NO_FILE_IS_TOO_OLD).text(source)
+    lines = files.selectExpr("_metadata.file_path AS file", "value AS line")
     Feed(source).follow(lines, load, path)
     by_day = loaded.read().groupBy("dimdatereceivedkey")
     totals = by_day.agg(

@@ -14,6 +14,9 @@ from swingwatch.sources.versions import current_version, new_version
 
 REPLAY_BATCHES = 3
 
+# By default Spark skips a file that is dated a week before the newest that it has seen.
+NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
+
 ApplyBatch = Callable[[DataFrame, Mark], None]
 
 
@@ -37,7 +40,7 @@ class Feed:
             inbox = _as_files(spark, source, table, f"{output}/replay")
             files = spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles()
             files_per_batch = min(files_per_batch, math.ceil(len(files) / REPLAY_BATCHES))
-        reader = spark.readStream.schema(SCHEMAS[table])
+        reader = spark.readStream.schema(SCHEMAS[table]).options(**NO_FILE_IS_TOO_OLD)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
     def follow(self, stream: DataFrame, apply: ApplyBatch, output: str) -> None:

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from string import punctuation
 from urllib import request
 from urllib.parse import quote, unquote, urljoin
 
@@ -39,8 +40,9 @@ def web_opener() -> request.OpenerDirector:
 
 @dataclass(frozen=True)
 class HttpFetcher:
-    """Turns requests, each a ``response_id`` and a ``url``, into rows of the response log.
+    """Turns requests into rows of the response log.
 
+    A request has a ``response_id``, the ``url`` to log it under and the ``address`` to send.
     At most ``tasks * connections`` requests are open at a time, however large the cluster is.
     Redirects are followed, each as a row of its own. A failure is a row too, never an exception.
     """
@@ -63,22 +65,24 @@ class HttpFetcher:
                         rows = [row for chain in chains for row in chain]
                         yield pa.RecordBatch.from_pylist(rows, schema)
 
-        spread = requests.select("response_id", "url").repartition(self.tasks, "response_id")
+        spread = requests.repartition(self.tasks, "response_id")
         return spread.mapInArrow(fetch, SCHEMAS[RESPONSES])
 
-    def _follow(self, opener: request.OpenerDirector, response_id: int, url: str) -> list[dict]:
-        # The log holds addresses unescaped: a "?", "#" or "%" in one belongs to a name.
-        rows, address = [], quote(url, safe=":/@")
+    def _follow(
+        self, opener: request.OpenerDirector, response_id: int, url: str, address: str
+    ) -> list[dict]:
+        rows = []
         for hop in range(IDS_PER_REQUEST):
             row = {"response_id": response_id + hop, "url": url, "fetched_at": datetime.now(UTC)}
             rows.append(row)
             try:
+                address = quote(address, safe=punctuation)
                 with opener.open(address, timeout=self.timeout_seconds) as reply:
                     row.update(status_code=reply.status, content_type=reply.headers["Content-Type"])
                     row["body"] = _decode(reply.read(), reply.headers.get_content_charset())
                     if reply.status not in REDIRECT_STATUSES or not reply.headers["Location"]:
                         break
-                    address = urljoin(address, reply.headers["Location"].replace(" ", "%20"))
+                    address = urljoin(address, reply.headers["Location"])
                     row["redirect_url"] = url = unquote(address)
             except (OSError, HTTPException, ValueError) as failure:
                 row["error"] = str(failure) or type(failure).__name__

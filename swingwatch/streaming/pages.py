@@ -49,6 +49,8 @@ def stream_popularity_ranking(
         return latest_per_key(versions, ["url"], FETCH_ORDER)
 
     def apply(responses: DataFrame, mark: Mark) -> None:
+        if ranking.has_reached(mark):
+            return
         latest = latest_responses(responses.where(sites.is_list() | sites.is_lookup())).withColumns(
             {
                 "names": listed_names(F.when(sites.is_list(), F.col("body"))),

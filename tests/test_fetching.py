@@ -34,22 +34,22 @@ def fetcher_of(replies: dict[str, tuple[int, dict, bytes]]) -> HttpFetcher:
 
 
 def requests(spark, *urls):
-    numbered = [(100 * number, url) for number, url in enumerate(urls)]
-    return spark.createDataFrame(numbered, "response_id long, url string")
+    numbered = [(100 * number, url, url) for number, url in enumerate(urls)]
+    return spark.createDataFrame(numbered, "response_id long, url string, address string")
 
 
 def test_every_outcome_becomes_a_row(spark):
     fetcher = fetcher_of(
         {
-            STATS + "%C3%89%20100%25%3F": (200, HTML, "é".encode()),
+            STATS + "%C3%89%20L?x=%25": (200, HTML, "é".encode()),
             STATS + "moved": (301, {"Location": "/new%20home?x=1"}, b""),
             STATS + "new%20home?x=1": (200, {"Content-Type": "text/html; charset=koi8-r"}, b"\xd1"),
             STATS + "gone": (404, {"Content-Type": "text/html; charset=unheard-of"}, b"\xe9"),
         }
     )
-    wanted = requests(spark, *(STATS + name for name in ("É 100%?", "moved", "gone", "down")))
+    wanted = requests(spark, *(STATS + name for name in ("É L?x=%25", "moved", "gone", "down")))
     assert by_key(fetcher(wanted), "url", "status_code", "body", "redirect_url", "error") == {
-        STATS + "É 100%?": (200, "é", None, None),
+        STATS + "É L?x=%25": (200, "é", None, None),
         STATS + "moved": (301, "", STATS + "new home?x=1", None),
         STATS + "new home?x=1": (200, "я", None, None),
         STATS + "gone": (404, "é", None, None),
@@ -101,11 +101,11 @@ def test_a_stopped_fetch_resumes_with_what_is_missing(spark, tmp_path):
 
 def test_a_log_starts_from_nothing_grows_with_each_run_and_feeds_the_ranking(spark, tmp_path):
     def run(day, views, **options):
-        pages = {LISTS + "a": "<li>Ada", STATS + "Ada": f"<a href=latest-60>{views}"}
+        pages = {LISTS + "a": "<li>A+ 1%?", STATS + "A%2B%201%25%3F": f"<a href=latest-60>{views}"}
         web = fetcher_of({url: (200, HTML, body.encode()) for url, body in pages.items()})
         fetch_pages(spark, tmp_path, output=tmp_path, run_date=day, fetcher=web, **options)
         return rows(top_scores(spark, tmp_path))
 
-    assert run(date(2024, 7, 1), 5, new_lists=[LISTS + "a"]) == [(1, "Ada", 5)]
-    assert run(date(2024, 7, 2), 8) == [(1, "Ada", 8)]
+    assert run(date(2024, 7, 1), 5, new_lists=[LISTS + "a"]) == [(1, "A+ 1%?", 5)]
+    assert run(date(2024, 7, 2), 8) == [(1, "A+ 1%?", 8)]
     assert read_table(spark, tmp_path, RESPONSES).count() == 4

@@ -1,5 +1,6 @@
 """Incremental and streaming jobs end with the same rows however they are stopped and fed."""
 
+import os
 from datetime import date
 
 import pytest
@@ -100,11 +101,14 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward, tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Puts rows into an inbox as one more file, and runs a job on it."""
+    """Puts rows into an inbox as one more file, dated a year before the last, and runs a job."""
 
     def run(job, source, table, new_rows):
         inbox = tmp_path / "inbox"
-        write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, new_rows)
+        number = len(list(inbox.glob("*")))
+        write_rows(inbox / f"{number}.parquet", table, new_rows)
+        modified = utc(f"{2024 - number}-01-01").timestamp()
+        os.utime(inbox / f"{number}.parquet", (modified, modified))
         return job(spark, source, output=tmp_path / "out", feed=Feed(str(inbox)))
 
     return run
