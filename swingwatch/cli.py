@@ -9,7 +9,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from swingwatch.catalog import Job, all_jobs
+from swingwatch.plans.volume.extracts import open_snapshot
 from swingwatch.session import build_session
 from swingwatch.sources.stored import publish
 from swingwatch.sources.tables import FolderSource, JdbcSource, Source
@@ -22,7 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job = options["job"]
     keywords = _keywords(job, options)
-    result = job(build_session(), _source(options), **keywords)
+    spark = build_session()
+    result = job(spark, _source(spark, options), **keywords)
     if "output" not in keywords:
         result = publish(result, options["output"])
     result.show()
@@ -39,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--source", help="the folder of the input tables")
         source.add_argument("--jdbc", type=Path, help="a JSON file with the fields of a JdbcSource")
+        source.add_argument("--snapshot", help="the output folder of warehouse_snapshot")
         command.add_argument("--source-format", help="the format of the tables, if not parquet")
         command.add_argument("--output", required=True, help="the folder for the result")
         _add_options(command, job)
@@ -76,7 +81,9 @@ def _keywords(function: Job | type, options: dict) -> dict:
     return keywords
 
 
-def _source(options: dict) -> Source:
+def _source(spark: SparkSession, options: dict) -> Source:
+    if options["snapshot"]:
+        return open_snapshot(spark, options["snapshot"])
     if options["jdbc"]:
         return JdbcSource(**json.loads(options["jdbc"].read_text()))
     if options["source_format"]:

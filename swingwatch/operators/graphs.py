@@ -76,6 +76,8 @@ def page_rank(
     tries adding up that geometric series at once, and keeps the result if less stays pending
     (Haveliwala and others, "Computing PageRank using power extrapolation", 2003).
     """
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
     edges = materialize(edges)
     degrees = materialize(_degrees(nodes, edges))
     shares = edges.join(degrees.selectExpr("node AS source", "out_links"), "source").select(

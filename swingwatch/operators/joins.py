@@ -52,7 +52,9 @@ def lookup_join(
     frequent = sample.groupBy(key_hash).count().orderBy(F.desc("count")).take(HOT_KEYS)
     is_hot = key_hash.isin([value for value, _ in frequent])
     salts = F.when(is_hot, SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
+    # The partition's number separates even exact copies and, unlike a random salt, is the same
+    # when a lost task runs again.
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "salt"], how).drop("salt")
 

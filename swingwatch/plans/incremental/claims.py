@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import midnight_micros, month_id, utc_month
@@ -20,13 +20,30 @@ from swingwatch.sources.tables import Source, read_table
 # By default the history is one batch, and the running month follows ten days at a time.
 DEFAULT_CUTS = tuple(month_start(DEFAULT_RUN_DATE) + timedelta(days) for days in (0, 10, 20))
 
+# The load time before which every fact is in a table, in microseconds since 1970.
+_COMPLETE = "loaded before"
 
-def load_spans(facts: DataFrame, cuts: Sequence[date]) -> list[tuple[int, int]]:
-    """All load times as half-open spans of microseconds, cut where the given UTC days start."""
+
+def pending_loads(
+    facts: DataFrame, table: StoredTable, cuts: Sequence[date]
+) -> list[tuple[DataFrame, int]]:
+    """The facts that a table still lacks, in batches cut where the given UTC days start.
+
+    Each batch comes with the load time at which it ends. There is always at least one.
+    """
+
+    def since(micros: int) -> Column:
+        return F.col("loadedat") >= F.timestamp_micros(F.lit(micros))
+
+    reached = table.position(_COMPLETE)
+    pending = facts if reached is None else facts.where(since(reached))
     loaded = F.unix_micros("loadedat")
-    first, last = (time or 0 for time in facts.agg(F.min(loaded), F.max(loaded)).first())
+    first, last = pending.agg(F.min(loaded), F.max(loaded)).first()
+    if first is None:
+        return [(pending, reached or 0)]
     inner = sorted({cut for cut in map(midnight_micros, cuts) if first < cut <= last})
-    return list(pairwise([first, *inner, last + 1]))
+    spans = pairwise([first, *inner, last + 1])
+    return [(pending.where(since(start) & ~since(end)), end) for start, end in spans]
 
 
 def daily_volume_upsert(
@@ -54,12 +71,10 @@ def daily_volume_upsert(
             F.max("last_loaded").alias("last_loaded"),
         )
 
-    for start, end in load_spans(warehouse.facts, cuts):
-        mark = Mark("loaded before", end)
-        facts = _unapplied(warehouse.facts, table, start, mark)
+    for facts, end in pending_loads(warehouse.facts, table, cuts):
         claims = warehouse.with_facts(facts).eligible_claims().where(F.isnotnull("day"))
         totals = claims.with_columns(month_id=month_id("day")).totals(*keys)
-        table.merge(totals, keys, add_up, mark)
+        table.merge(totals, keys, add_up, Mark(_COMPLETE, end))
     return table.read().drop("month_id")
 
 
@@ -90,16 +105,10 @@ def latest_claim_upsert(
     """
     facts = read_table(spark, source, FACT)
     table = StoredTable(spark, output_folder(spark, output, "latest_claim_upsert"), "load_month")
-    spans = load_spans(facts, cuts)
-    for start, end in [*spans[:-2], *reversed(spans[-2:])]:
-        mark = Mark(f"loaded from {start}", end)
-        merge_claim_versions(table, _unapplied(facts, table, start, mark), mark)
+    batches = [(batch, Mark(_COMPLETE, end)) for batch, end in pending_loads(facts, table, cuts)]
+    if len(batches) > 1:
+        (overtaken, _), (recent, complete) = batches[-2:]
+        batches[-2:] = (recent, Mark("loaded ahead", complete.position)), (overtaken, complete)
+    for batch, mark in batches:
+        merge_claim_versions(table, batch, mark)
     return table.read().drop("load_month")
-
-
-def _unapplied(facts: DataFrame, table: StoredTable, start: int, mark: Mark) -> DataFrame:
-    """The facts loaded before the mark: from where the table has got to, or else from ``start``."""
-    reached = table.position(mark.name)
-    since = F.timestamp_micros(F.lit(start if reached is None else reached))
-    until = F.timestamp_micros(F.lit(mark.position))
-    return facts.where((F.col("loadedat") >= since) & (F.col("loadedat") < until))

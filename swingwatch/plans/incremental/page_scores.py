@@ -1,5 +1,7 @@
 """The current status and the last good view count of every statistics page."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +53,16 @@ def page_score_upsert(
     """
     responses = read_table(spark, source, RESPONSES).where(sites.is_lookup())
     table = StoredTable(spark, output_folder(spark, output, "page_score_upsert"), "fetch_month")
-    extent = responses.agg(F.min("response_id"), F.max("response_id")).first()
-    lowest, highest = (-1 if end is None else end for end in extent)
-    for number in range(1, batches + 1):
-        last, reached = lowest + (highest - lowest) * number // batches, table.position(_RESPONSE)
-        batch = responses.where(F.col("response_id") <= last)
-        if reached is not None:
-            batch = batch.where(F.col("response_id") > reached)
-        merge_page_scores(table, batch, sites, Mark(_RESPONSE, last))
+    reached = table.position(_RESPONSE)
+    pending = responses if reached is None else responses.where(F.col("response_id") > reached)
+    lowest, highest = pending.agg(F.min("response_id"), F.max("response_id")).first()
+    if lowest is not None:
+        ends = [lowest - 1 + (highest - lowest + 1) * n // batches for n in range(batches + 1)]
+        for before, last in pairwise(ends):
+            batch = pending.where(F.col("response_id").between(before + 1, last))
+            merge_page_scores(table, batch, sites, Mark(_RESPONSE, last))
+    elif not table.exists():
+        merge_page_scores(table, pending, sites, Mark("created", 0))
     return table.read().selectExpr(
         "url",
         "response_id",

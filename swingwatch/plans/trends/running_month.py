@@ -1,4 +1,4 @@
-"""Two ways to judge the running month that weekends do not distort."""
+"""Two views of the running month that weekends do not distort."""
 
 from collections import Counter
 from datetime import date, timedelta

@@ -50,10 +50,12 @@ class Feed:
         Tables that ``apply`` writes with that mark therefore take in each batch once. If no row
         comes, an empty batch that precedes all others is applied, so that the tables exist.
         """
+        # Counted apart, so that a job can go on from a replay to an inbox.
+        name = "inbox" if self.inbox else "replay"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.foreachBatch(lambda rows, number: apply(rows, Mark("batch", number)))
-            .option("checkpointLocation", f"{output}/checkpoint")
+            stream.writeStream.foreachBatch(lambda rows, number: apply(rows, Mark(name, number)))
+            .option("checkpointLocation", f"{output}/checkpoints/{name}")
             .trigger(**trigger)
             .start()
         )
@@ -62,7 +64,7 @@ class Feed:
         finally:
             query.stop()
         if not any(progress.numInputRows for progress in query.recentProgress):
-            apply(no_rows(stream.sparkSession, stream.schema), Mark("batch", -1))
+            apply(no_rows(stream.sparkSession, stream.schema), Mark(name, -1))
 
 
 def _as_files(spark: SparkSession, source: Source, table: str, copies: str) -> str:

@@ -1,7 +1,8 @@
 """Result tables that a stop never leaves half written. See ``swingwatch.sources.versions``."""
 
-from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,6 +40,25 @@ class Mark(NamedTuple):
     position: int
 
 
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    folders: Sequence[str] = ()
+    marks: Mapping[str, int] = field(default_factory=dict)
+    schema: dict | None = None
+    partition_by: str | None = None
+    file_format: str | None = None
+
+    def only(self, partitions: Iterable) -> Self:
+        values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        folders = [folder for folder in self.folders if folder.rpartition("=")[2] in values]
+        return replace(self, folders=folders)
+
+    def without(self, partitions: Iterable) -> Self:
+        dropped = set(self.only(partitions).folders)
+        return replace(self, folders=[folder for folder in self.folders if folder not in dropped])
+
+
 class StoredTable:
     """A table in a folder, optionally split by a column of numbers, dates or plain words.
 
@@ -59,31 +79,29 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, self.path)
         self._versions = Versions(self._folder)
-        self._partition_by = [partition_by] if partition_by else []
+        self._partition_by = partition_by
         self._file_format = file_format
-        self._rebalance = rebalance and bool(partition_by)
+        self._rebalance = rebalance and partition_by is not None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._current()["number"] > 0
+        return self._current().number > 0
 
     def position(self, name: str) -> int | None:
         """The position of the latest mark of that name."""
-        return self._current()["marks"].get(name)
+        return self._current().marks.get(name)
 
-    def has_reached(self, mark: Mark | None) -> bool:
+    def has_reached(self, mark: Mark) -> bool:
         """Whether the input up to the mark is in the table. Writes with such a mark do nothing."""
-        position = self.position(mark.name) if mark else None
+        position = self.position(mark.name)
         return position is not None and position >= mark.position
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows: all of them, or those of the given partition values."""
         version = self._current()
-        if not version["number"]:
+        if not version.number:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        if partitions is not None:
-            version = {**version, "folders": _folders_of(version, partitions)}
-        return self._load(version)
+        return self._load(version if partitions is None else version.only(partitions))
 
     def replace(
         self,
@@ -93,16 +111,19 @@ class StoredTable:
         mark: Mark | None = None,
     ) -> None:
         """Make the rows the whole table. ``check`` sees them as written, and vetoes by raising."""
-        rows = rows.orderBy(*self._partition_by, *order_by) if order_by else self._grouped(rows)
-        self._write(rows, {**self._current(), "folders": []}, mark, check)
+        if order_by:
+            rows = rows.orderBy(*filter(None, [self._partition_by, *order_by]))
+        else:
+            rows = self._rebalanced(rows)
+        self._write(rows, replace(self._current(), folders=()), mark, check)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
         """Replace the given partitions by the rows. Those for which there is none become empty."""
-        self._write(self._grouped(rows), _without(self._current(), partitions))
+        self._write(self._rebalanced(rows), self._current().without(partitions))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add the rows."""
-        self._write(self._grouped(rows), self._current(), mark)
+        self._write(self._rebalanced(rows), self._current(), mark)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], mark: Mark) -> None:
         """Add one row for each key that the table lacks. A key always falls in one partition."""
@@ -121,80 +142,99 @@ class StoredTable:
         one row per key again. Only partitions that hold such rows are rewritten. Their other rows
         are copied, without a shuffle if the changes are few enough to broadcast.
         """
-        if not self.exists() or self.has_reached(mark):
-            return self.append(changes, mark)
-        if not self._partition_by:
-            return self.replace(combine(self.read().unionByName(changes)), mark=mark)
-        version, changes = self._current(), materialize(changes)
-        if set(self._partition_by) <= set(keys):
-            touched = self._partitions_in(changes)
+        if self.has_reached(mark):
+            return
+        if not self.exists():
+            self.replace(changes, mark=mark)
+        elif self._partition_by is None:
+            self.replace(combine(self.read().unionByName(changes)), mark=mark)
         else:
-            touched = self._partitions_in(join_on_labels(self.read(), changes, keys, "left_semi"))
-        stored = self.read(touched)
-        merged = combine(join_on_labels(stored, changes, keys, "left_semi").unionByName(changes))
-        others = join_on_labels(stored, changes, keys, "left_anti")
-        self._write(others.unionByName(self._grouped(merged)), _without(version, touched), mark)
+            self._merge_partitions(materialize(changes), keys, combine, mark)
 
     def compact(self) -> None:
-        """Rewrite the table as one write, after many small ones. Its marks stay."""
-        self.replace(self.read())
+        """Rewrite the table as one write, after many small ones. Its layout and its marks stay."""
+        version = self._current()
+        table = StoredTable(self._spark, self.path, version.partition_by, version.file_format)
+        table.replace(self.read())
 
     def current_folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
-        return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
+        return [f"{self.path}/{folder}" for folder in self._current().folders]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes, which a retention job may remove.
 
         Ask only while no job is writing.
         """
-        used = set(self._current()["folders"])
-        writes = [name for name in self._folder.subfolders() if name.startswith(f"{WRITE_COLUMN}=")]
-        folders = [folder for write in writes for folder in self._partitions_of(write) or [write]]
-        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+        used, unused = set(self._current().folders), []
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        for write in self._folder.subfolders():
+            if write in partly_used:
+                unused += [folder for folder in self._partitions_of(write) if folder not in used]
+            elif write.startswith(f"{WRITE_COLUMN}=") and write not in used:
+                unused.append(write)
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _current(self) -> _Version:
+        return _Version(**self._versions.latest())
+
+    def _merge_partitions(
+        self, changes: DataFrame, keys: Sequence[str], combine: Combine, mark: Mark
+    ) -> None:
+        def changed(stored: DataFrame) -> DataFrame:
+            return join_on_labels(stored, changes, keys, "left_semi")
 
-    def _current(self) -> dict:
-        return {"folders": [], "marks": {}, **self._versions.latest()}
+        version = self._current()
+        is_in_key = self._partition_by in keys
+        touched = self._partitions_in(changes if is_in_key else changed(self._load(version)))
+        stored = self._load(version.only(touched))
+        merged = self._rebalanced(combine(changed(stored).unionByName(changes)))
+        others = join_on_labels(stored, changes, keys, "left_anti")
+        self._write(others.unionByName(merged), version.without(touched), mark)
 
-    def _grouped(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self._partition_by) if self._rebalance else rows
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self._partition_by) if self._rebalance else rows
 
     def _write(
-        self, rows: DataFrame, base: dict, mark: Mark | None = None, check: Check | None = None
+        self, rows: DataFrame, base: _Version, mark: Mark | None = None, check: Check | None = None
     ) -> None:
         """Commit the version that holds the folders of ``base`` and the rows."""
-        if self.has_reached(mark):
+        if mark and self.has_reached(mark):
             return
-        if base["folders"]:
-            rows = rows.to(StructType.fromJson(base["schema"]))
+        if base.folders:
+            if (base.partition_by, base.file_format) != (self._partition_by, self._file_format):
+                raise ValueError(f"{self.path} holds a table with another layout")
+            rows = rows.to(StructType.fromJson(base.schema))
         write, options = new_write(), _FORMAT_OPTIONS.get(self._file_format, {})
-        writer = rows.write.partitionBy(*self._partition_by)
-        writer.save(f"{self.path}/{write}", self._file_format, **options)
+        writer = rows.write.format(self._file_format).options(**options)
+        writer.save(f"{self.path}/{write}", partitionBy=self._partition_by)
         written = self._partitions_of(write) if self._partition_by else [write]
-        version = {
-            "format": self._file_format,
-            "schema": rows.schema.toNullable().jsonValue(),
-            "folders": base["folders"] + written,
-            "marks": base["marks"] | dict([mark] if mark else []),
-        }
+        version = _Version(
+            number=base.number + 1,
+            folders=[*base.folders, *written],
+            marks={**base.marks, mark.name: mark.position} if mark else base.marks,
+            schema=rows.schema.toNullable().jsonValue(),
+            partition_by=self._partition_by,
+            file_format=self._file_format,
+        )
         if check:
             check(self._load(version))
-        self._versions.commit(version, after=base)
+        self._versions.commit(asdict(version))
 
     def _partitions_in(self, rows: DataFrame) -> list:
-        return [value for (value,) in rows.select(*self._partition_by).distinct().collect()]
+        return [value for (value,) in rows.select(self._partition_by).distinct().collect()]
 
     def _partitions_of(self, write: str) -> list[str]:
         return [f"{write}/{partition}" for partition in self._folder.subfolders(write)]
 
-    def _load(self, version: dict) -> DataFrame:
-        schema = StructType.fromJson(version["schema"])
+    def _load(self, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
         return self._spark.read.load(
-            [f"{self.path}/{folder}" for folder in version["folders"]],
-            version["format"],
+            [f"{self.path}/{folder}" for folder in version.folders],
+            version.file_format,
             StructType(list(schema)).add(WRITE_COLUMN, "string"),
             basePath=self.path,
-            **_FORMAT_OPTIONS.get(version["format"], {}),
+            **_FORMAT_OPTIONS.get(version.file_format, {}),
         ).select(*schema.names)
 
 
@@ -215,13 +255,3 @@ def check_row_count(table: str, written: int, read: int) -> None:
     """Raise ``IncompleteWriteError`` unless as many rows were written as read."""
     if written != read:
         raise IncompleteWriteError(f"{table}: {read} rows were read, but {written} written")
-
-
-def _folders_of(version: dict, partitions: Iterable) -> list[str]:
-    values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in version["folders"] if folder.rpartition("=")[2] in values]
-
-
-def _without(version: dict, partitions: Iterable) -> dict:
-    dropped = set(_folders_of(version, partitions))
-    return {**version, "folders": [name for name in version["folders"] if name not in dropped]}

@@ -41,9 +41,8 @@ class Versions:
             self._latest = json.loads(self._folder.read_text(_file_name(number)))
         return self._latest
 
-    def commit(self, content: dict, after: dict) -> None:
-        """Write the successor of a version. Raises ``FileExistsError`` if it already has one."""
-        version = {**content, "number": after["number"] + 1}
+    def commit(self, version: dict) -> None:
+        """Write a version. Raises ``FileExistsError`` if its ``number`` has been taken."""
         self._folder.create_text(_file_name(version["number"]), json.dumps(version))
         self._latest = version
 
@@ -57,9 +56,9 @@ def new_write() -> str:
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder to fill, which becomes the current version of ``path`` if the block succeeds."""
     versions, write = Versions(Folder(spark, path)), new_write()
-    previous = versions.latest()
+    number = versions.latest()["number"] + 1
     yield f"{path}/{write}"
-    versions.commit({"folders": [write]}, after=previous)
+    versions.commit({"number": number, "folders": [write]})
 
 
 def current_version(spark: SparkSession, path: str) -> str:

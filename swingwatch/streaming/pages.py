@@ -88,6 +88,7 @@ def stream_fetch_health(
         return period_totals(hours, keys, counts).withColumn("failure_rate", failure_rate)
 
     def apply(responses: DataFrame, mark: Mark) -> None:
+        batch = f"{mark.name} {mark.position}"
         outcomes = responses.select(
             "response_id",
             utc_month("fetched_at").alias("month"),
@@ -95,10 +96,10 @@ def stream_fetch_health(
             slot_start("fetched_at", HOUR).alias("hour_start"),
             F.lit(1).alias("fetches"),
             *((fetch_outcome() == kind).cast("int").alias(name) for name, kind in OUTCOMES.items()),
-            F.lit(mark.position).cast("bigint").alias("batch"),
+            F.lit(batch).alias("batch"),
         )
         seen.append_new(outcomes, ["response_id"], mark)
-        added = seen.read().where(F.col("batch") == mark.position)
+        added = seen.read().where(F.col("batch") == batch)
         health.merge(add_up(added), keys, add_up, mark)
 
     feed.follow(feed.read(spark, source, RESPONSES, path), apply, path)

@@ -1,7 +1,7 @@
 """A small made-up warehouse and response log in which nearly everything is odd.
 
 Keys are null, unknown, repeated and in no order of time; labels are null, empty or near twins;
-amounts are few and round, so that zeros, ties and exact thresholds are common; one account and one
+amounts are few and plain, so that zeros, ties and exact thresholds are common; one account and one
 address hold a third of the rows; and the markup is deliberately broken.
 """
 

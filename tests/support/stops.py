@@ -14,10 +14,10 @@ def stopped_at_commit(number: int) -> Iterator[None]:
     """The block must get as far as its commit of that number, counting from 1, and fails there."""
     commit, calls = Versions.commit, count(1)
 
-    def failing(self, content, after):
+    def failing(self, version):
         if next(calls) == number:
             raise InterruptedError("stopped by the test")
-        commit(self, content, after)
+        commit(self, version)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Versions, "commit", failing)

@@ -64,6 +64,13 @@ def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
         assert_same_rows(salted, facts.join(lookup, "key", how))
 
 
+def test_salting_spreads_exact_copies(spark):
+    copies = spark.range(0, 9000, 1, 30).selectExpr("7L AS key", "'same' AS value")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
+        joined = lookup_join(copies, spark.range(10).toDF("key"), "key", spread_by=["value"])
+        assert largest_share(joined) < 0.2
+
+
 @pytest.mark.parametrize(
     "job",
     [

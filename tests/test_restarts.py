@@ -95,7 +95,7 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward, tmp_path):
         write_rows(tmp_path / f"{FACT}.parquet" / f"{part}.parquet", FACT, facts[part::6])
     result = claims.stream_claim_dedup(spark, str(tmp_path), output=tmp_path / "out")
     assert_matches_sql(result, awkward, "stream_claim_dedup")
-    assert StoredTable(spark, tmp_path / "out" / "versions").position("batch") == 2
+    assert StoredTable(spark, tmp_path / "out" / "versions").position("replay") == 2
     assert not (tmp_path / "out" / "replay").exists()
 
 
@@ -114,6 +114,13 @@ def deliver(spark, tmp_path):
     return run
 
 
+def test_a_job_goes_on_from_a_replay_to_an_inbox(spark, awkward, deliver, tmp_path):
+    responses, job = read_rows(awkward, RESPONSES), pages.stream_fetch_health
+    history = write_tables(tmp_path / "history", {RESPONSES: responses[:300]})
+    job(spark, history, output=tmp_path / "out")
+    assert_matches_sql(deliver(job, history, RESPONSES, responses[200:]), awkward, job.__name__)
+
+
 def test_later_claims_withdraw_an_alert(deliver, tmp_path):
     amounts = {"2024-05-10": 300, "2024-06-03": 100, "2024-06-04": 100}
     source = write_claims(tmp_path / "star", [Claim(None, None, *one) for one in amounts.items()])

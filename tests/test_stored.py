@@ -76,15 +76,23 @@ def test_old_files_are_listed_for_retention_but_never_removed(table, frame):
     notes = Path(table.path) / "notes.txt"
     notes.write_text("someone else's file")
     old = table.current_folders()
+    table.replace_partitions(frame(FIRST[:1]), [1])
+    assert table.unused_folders() == [folder for folder in old if folder.endswith("part=1")]
+    writes = {str(Path(folder).parent) for folder in table.current_folders()}
     table.replace(frame(FIRST))
-    assert sorted(table.unused_folders()) == sorted(old)
+    assert set(table.unused_folders()) == writes
     assert notes.exists() and all(Path(folder).exists() for folder in old)
 
 
 def test_compaction_keeps_the_rows_and_the_marks(spark, table, frame):
     for batch in range(6):
         table.append(frame([("a", 1, batch)]), Mark("batch", batch))
-    table.compact()
+    StoredTable(spark, table.path).compact()
     reopened = StoredTable(spark, table.path)
     assert len(reopened.current_folders()) == 3 and reopened.position("batch") == 5
     assert_same_rows(reopened.read(), FIRST + [("a", 1, batch) for batch in range(6)])
+
+
+def test_rows_are_not_added_in_another_layout(spark, table, frame):
+    with pytest.raises(ValueError, match="another layout"):
+        StoredTable(spark, table.path).append(frame(FIRST))
