@@ -5,6 +5,7 @@ None of these brings all rows of a group into one task.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,28 +41,28 @@ def top_per_group(
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` of all rows, numbered as ``place``. Each task keeps only its own best."""
-    best = rows.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def with_place(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Number all rows from 1 in the given order, as ``place``.
 
-    The rows are sorted into ranges, each range numbers its own rows, and a table with one row per
-    range supplies the offsets. The ranges are sampled, so they are stored before being counted.
+    The rows are sorted into ranges and each range numbers its own. Only one count per range is
+    collected, to give the offsets. The ranges are sampled, so they are stored before being counted.
     """
     numbered = materialize(
         rows.orderBy(*order).withColumns(
             {"range_id": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         )
     )
-    ranges = numbered.groupBy("range_id").agg(
-        F.count("*").alias("size"), F.max("serial").alias("last_serial")
-    )
-    last_place = F.sum("size").over(Window.orderBy("range_id"))
-    offsets = ranges.select("range_id", (last_place - F.col("last_serial")).alias("offset"))
-    placed = numbered.join(F.broadcast(offsets), "range_id")
-    return placed.select((F.col("serial") + F.col("offset")).alias("place"), *rows.columns)
+    ranges = sorted(numbered.groupBy("range_id").agg(F.count("*"), F.min("serial")).collect())
+    offsets, next_place = [], 1
+    for range_id, size, first_serial in ranges:
+        offsets += [0] * (range_id - len(offsets)) + [next_place - first_serial]
+        next_place += size
+    offset = F.get(F.lit(np.array(offsets, np.int64)), "range_id")
+    return numbered.select((F.col("serial") + offset).alias("place"), *rows.columns)
 
 
 def with_predecessor(

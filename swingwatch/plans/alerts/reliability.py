@@ -14,6 +14,7 @@ from swingwatch.functions.measures import (
     ratio,
     relative_change,
 )
+from swingwatch.functions.products import product_group
 from swingwatch.plans.alerts.reports import project_running_month
 from swingwatch.plans.volume.series import window_claims
 from swingwatch.plans.warehouse import PAIR, Claims, Warehouse
@@ -135,16 +136,17 @@ def projection_backtest(
     A case is one month of one pair. ``abs_error`` and ``bias`` are the absolute and the signed
     errors of all cases, as a share of their actual charges.
     """
-    case = [*PAIR, "product_group", "month"]
-    daily = complete_months(spark, source, run_date).totals(*case, "day")
-    days = Window.partitionBy(*case).orderBy("day")
+    daily = complete_months(spark, source, run_date).totals(*PAIR, "month", "day")
+    case = Window.partitionBy(*PAIR, "month")
+    days = case.orderBy("day")
+    cents = F.rint(money("charges").cast("double") * 100)
     # Between two active days the month-to-date total stands still, so one row serves all of them.
     steps = daily.select(
-        "product_group",
+        product_group().alias("product_group"),
         F.dayofmonth("day").alias("active_day"),
         days_in_month("month").alias("length"),
-        money(F.sum("charges").over(days)).alias("so_far"),
-        money(F.sum("charges").over(Window.partitionBy(*case))).alias("actual"),
+        F.sum(cents).over(days).alias("so_far"),
+        F.sum(cents).over(case).alias("actual"),
         F.when(F.row_number().over(days) == 1, 1).otherwise(F.dayofmonth("day")).alias("start"),
         F.least(F.dayofmonth(F.lead("day").over(days)) - 1, F.lit(COMMON_DAYS)).alias("end"),
     )
@@ -152,9 +154,9 @@ def projection_backtest(
         "cutoff_day", F.explode(F.sequence("start", "end"))
     )
     seen = F.when(F.col("cutoff_day") >= F.col("active_day"), F.col("so_far")).otherwise(0)
-    # Errors and actuals are both taken times the cutoff day, which keeps them exact decimals.
-    actual = F.col("actual") * F.col("cutoff_day").cast("decimal(2,0)")
-    error = seen * F.col("length").cast("decimal(2,0)") - actual
+    # In cents and times the cutoff day, errors and actuals are whole numbers, free of rounding.
+    actual = F.col("actual") * F.col("cutoff_day")
+    error = seen * F.col("length") - actual
     return cutoffs.groupBy("product_group", "cutoff_day").agg(
         F.count("*").alias("cases"),
         ratio(F.sum(F.abs(error)), F.sum(F.abs(actual))).alias("abs_error"),

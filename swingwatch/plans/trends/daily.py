@@ -159,12 +159,13 @@ def volume_level_shifts(
         F.sum("claims").over(Window.partitionBy("client")).alias("whole"),
     )
     days_before, days_after = F.col("days_before"), points - F.col("days_before")
-    # A split's strength is gap² / sizes. Rounding would break ties at random, so strengths are
-    # compared by their whole part, which is exact, and then by their remainder.
-    gap = (days_before * F.col("whole") - points * F.col("before")).cast("decimal(19,0)")
-    sizes = days_before * days_after
-    remainder = gap * gap % sizes
-    strength = F.struct((gap * gap - remainder) / sizes, ratio(remainder, sizes), -days_before)
+    # A split's strength is gap² / sizes. Rounding would break ties at random, so the strongest
+    # few are compared again by the whole part, which is exact, and then by the remainder.
+    gap, sizes = days_before * F.col("whole") - points * F.col("before"), days_before * days_after
+    rough = gap.cast("double") * gap / sizes
+    square = gap.cast("decimal(19,0)") * gap
+    remainder = square % sizes
+    strength = F.struct((square - remainder) / sizes, ratio(remainder, sizes), -days_before)
     split = F.struct(
         F.date_add(F.lit(first), days_before).alias("shift_day"),
         ratio("before", days_before).alias("mean_before"),
@@ -172,6 +173,8 @@ def volume_level_shifts(
     )
     return (
         splits.where(days_before.between(min_days, points - min_days))
+        .withColumn("strongest", F.max(rough).over(Window.partitionBy("client")))
+        .where(rough >= F.col("strongest") * (1 - NEGLIGIBLE))
         .groupBy("client")
         .agg(F.max_by(split, strength).alias("split"))
         .select("client", "split.*")

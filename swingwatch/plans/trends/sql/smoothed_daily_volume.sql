@@ -1,13 +1,12 @@
 -- uses: client_days
 WITH series AS (
-    SELECT client, day, claims,
-           day - min(day) FILTER (fact_rows > 0) OVER (PARTITION BY client) AS age
+    SELECT client, day, claims
     FROM client_days
     WHERE day >= '2024-02-21'
-    QUALIFY age >= 0
+    QUALIFY sum(fact_rows) OVER (PARTITION BY client ORDER BY day) > 0
 ), levels AS (
-    SELECT *, pow(0.9, age) * sum(claims * if(age = 0, 1, 0.1) / pow(0.9, age))
-                  OVER (PARTITION BY client ORDER BY day) AS smoothed
+    SELECT *, list_reduce(list(claims::DOUBLE) OVER (PARTITION BY client ORDER BY day),
+                          lambda level, today: 0.1 * today + 0.9 * level) AS smoothed
     FROM series
 )
 SELECT client, day, claims,

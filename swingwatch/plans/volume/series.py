@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swingwatch.functions.products import product_group
 from swingwatch.operators.periods import to_series, weekly_totals, with_delta, with_previous
 from swingwatch.plans.warehouse import MEASURES, PAIR, Claims, Warehouse
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS
@@ -28,8 +29,9 @@ def total_by_month(claims: Claims) -> DataFrame:
 
 def total_by_day(claims: Claims) -> DataFrame:
     """Claims and charges per client, product and day, with the product group, month and week."""
-    keys = [*PAIR, "product_group", "month_id", "week_id", "day"]
-    return claims.totals(*keys).select(*keys, *MEASURES)
+    periods = ["month_id", "week_id", "day"]
+    group = product_group().alias("product_group")
+    return claims.totals(*PAIR, *periods).select(*PAIR, group, *periods, *MEASURES)
 
 
 def compare_months(monthly: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from swingwatch.operators.graphs import chain_ends, nearest_starts, page_rank
 from swingwatch.operators.joins import Dimension, star_join
 from swingwatch.operators.matching import best_within_one_edit
-from swingwatch.operators.ordering import with_place, with_predecessor
+from swingwatch.operators.ordering import top_k, with_place, with_predecessor
 from swingwatch.operators.periods import fill_gaps, weekly_totals
 from tests.support.compare import assert_same_rows, by_key, settings
 from tests.support.plain_pages import is_one_edit_apart
@@ -52,6 +52,14 @@ def test_places_run_on_across_partitions(spark):
         assert_same_rows(placed, [(5000 - number, number) for number in range(5000)])
 
 
+def test_places_of_few_or_no_rows(spark):
+    with settings(spark, MANY_PARTITIONS):
+        few = spark.range(0, 3, 1, 8)
+        assert_same_rows(top_k(few, [F.desc("id")], 5), [(1, 2), (2, 1), (3, 0)])
+        assert_same_rows(with_place(few, [F.desc("id")]), [(1, 2), (2, 1), (3, 0)])
+        assert_same_rows(with_place(few.where("id < 0"), ["id"]), [])
+
+
 def test_one_edit_matching_overlooks_no_candidate(spark):
     rng = random.Random(1)
     texts = ["".join(letters) for size in range(6) for letters in product("ab𐐅", repeat=size)]
