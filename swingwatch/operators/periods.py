@@ -14,6 +14,9 @@ from swingwatch.functions.dates import month_id, run_rate_factor
 from swingwatch.functions.measures import MONEY, relative_change
 from swingwatch.operators.partitioning import spread
 
+# For each unit, the distance between two dates and the shift of a date.
+_CALENDAR_UNITS = {"day": (F.date_diff, F.date_add), "month": (F.months_between, F.add_months)}
+
 
 def period_totals(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum the measures per key. A sum of only nulls is null."""
@@ -76,8 +79,8 @@ def fill_gaps(
     keys: Sequence[str],
     period: str,
     measures: Sequence[str],
-    last: date | Column,
-    first: date | Column | None = None,
+    last: date,
+    first: date | None = None,
     unit: str = "day",
 ) -> DataFrame:
     """Give each series a row for every ``day`` or ``month`` through ``last``.
@@ -86,18 +89,20 @@ def fill_gaps(
     series starts at ``first``, or else with its own first row. Missing measures become 0, and
     ``observed`` tells the original rows from the added ones.
     """
-    step = F.expr(f"INTERVAL 1 {unit}")
+    distance, shift = _CALENDAR_UNITS[unit]
     window = Window.partitionBy(*keys).orderBy(period)
-    start = F.col(period)
+    back = F.lit(0)
     if first is not None:
-        start = F.when(F.row_number().over(window) == 1, first).otherwise(start)
-    end = F.coalesce(F.lead(period).over(window) - step, F.lit(last))
-    spans = spread(series, *keys).select("*", start.alias("span_start"), end.alias("span_end"))
-    filled = spans.withColumn("filled", F.explode(F.sequence("span_start", "span_end", step)))
-    observed = F.col("filled") == F.col(period)
-    return filled.select(
+        back = F.when(F.row_number().over(window) == 1, distance(F.lit(first), period)).otherwise(0)
+    ahead = F.coalesce(
+        distance(F.lead(period).over(window), period) - 1, distance(F.lit(last), period)
+    )
+    offsets = F.sequence(back.cast("int"), ahead.cast("int"))
+    spans = spread(series, *keys).withColumn("offsets", offsets)
+    observed = F.col("offset") == 0
+    return spans.withColumn("offset", F.explode("offsets")).select(
         *keys,
-        F.col("filled").alias(period),
+        shift(period, "offset").alias(period),
         observed.alias("observed"),
         *(F.coalesce(F.when(observed, F.col(name)), F.lit(0)).alias(name) for name in measures),
     )

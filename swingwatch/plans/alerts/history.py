@@ -45,10 +45,13 @@ def flags_by_run_date(
 
     def span(since: Column, position: Column) -> Column:
         until = F.coalesce(F.get("turns", position + 1) - 1, F.col("end"))
-        return F.struct(since.alias("since"), until.alias("until"), *_seen_on(since, window_days))
+        more_days = F.date_diff(until, since).alias("more_days")
+        return F.struct(since.alias("since"), more_days, *_seen_on(since, window_days))
 
-    seen = months.select(*PAIR, F.inline(F.transform("turns", span))).select(
-        F.explode(F.sequence("since", "until")).alias("run_date"), *PAIR, "charges", "charges_prev"
+    seen = (
+        months.select(*PAIR, F.inline(F.transform("turns", span)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "more_days")))
+        .select(F.date_add("since", "offset").alias("run_date"), *PAIR, "charges", "charges_prev")
     )
     projected = F.col("charges").cast("double") * run_rate_factor("run_date")
     changes = seen.withColumn("charges_change", relative_change(projected, "charges_prev"))

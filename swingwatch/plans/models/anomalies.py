@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.functions.measures import money, ratio
 from swingwatch.operators.partitioning import spread
-from swingwatch.operators.periods import fill_gaps
+from swingwatch.operators.periods import fill_gaps, with_trailing_sums
 from swingwatch.plans.warehouse import Claims, Warehouse
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, history_start, window_start
 from swingwatch.sources.tables import Source
@@ -86,15 +86,15 @@ def _service_surprises(claims: Claims) -> DataFrame:
             "mean": ratio(F.sum("logs").over(service), F.sum(prices).over(service)),
             "mean_square": ratio(F.sum("squares").over(service), F.sum(prices).over(service)),
             "share": F.sum(rows).over(service) / F.sum(rows).over(client),
-            "services": F.size(F.collect_set(F.xxhash64("servicetypecategory")).over(client)),
         }
     )
     variance = F.greatest(F.col("mean_square") - F.col("mean") ** 2, F.lit(MIN_PRICE_VARIANCE))
     excess = F.sum(F.col("logs") - prices * F.col("mean"))
     price_surprise = ratio(excess, F.sqrt(F.sum(prices * variance)))
-    # The G statistic of the day's services against the usual shares, by Fisher's approximation.
+    # The G statistic of the day's services against the usual shares. Chance alone adds about two
+    # for each service that occurs.
     g = 2 * (F.sum(rows * F.ln(rows / F.col("share"))) - F.sum(rows) * F.ln(F.sum(rows)))
-    mix_surprise = F.sqrt(F.abs(2 * g)) - F.sqrt(F.abs(2 * F.max("services") - 3))
+    mix_surprise = F.sqrt(F.abs(2 * g)) - F.sqrt(4 * F.count("*"))
     return profiled.groupBy("client", "day").agg(
         F.sum("claims").alias("claims"),
         money(F.sum("charges")).alias("charges"),
@@ -106,13 +106,14 @@ def _service_surprises(claims: Claims) -> DataFrame:
 def _with_count_surprise(days: DataFrame) -> DataFrame:
     count = F.greatest("claims", F.lit(0))
     usual = F.avg(count).over(Window.partitionBy("client", F.weekday("day")))
-    before = Window.partitionBy("client").orderBy("day").rowsBetween(-LEVEL_DAYS, -1)
-    # One claim on both sides keeps the level of a quiet client near its usual.
-    level = (F.sum(count).over(before) + 1) / (F.sum("usual").over(before) + 1)
+    counted = days.withColumns({"count": count, "usual": usual})
+    recent = with_trailing_sums(counted, ["client"], ["count", "usual"], [LEVEL_DAYS + 1])
+
+    def before(name: str) -> Column:
+        """The sum over the previous days. One claim more keeps a quiet client near its usual."""
+        return F.col(f"{name}_{LEVEL_DAYS + 1}d") - F.col(name) + 1
+
+    expected = F.col("usual") * before("count") / before("usual")
     # Twice the square root of a random count has a spread of about 1, whatever its mean.
-    surprise = 2 * (F.sqrt(count + 1) - F.sqrt(F.col("expected_claims") + 1))
-    return (
-        days.withColumn("usual", usual)
-        .withColumn("expected_claims", F.col("usual") * F.coalesce(level, F.lit(1.0)))
-        .withColumn("count_surprise", surprise)
-    )
+    surprise = 2 * (F.sqrt(count + 1) - F.sqrt(expected + 1))
+    return recent.withColumns({"expected_claims": expected, "count_surprise": surprise})

@@ -126,15 +126,16 @@ def weekday_outliers(
     series = _client_days(spark, source, first_judged - timedelta(weeks=weeks), run_date)
     days = Window.partitionBy("client").orderBy("day")
     earlier = F.array(*(F.lag("claims", 7 * week).over(days) for week in range(1, weeks + 1)))
-    distances = F.transform("earlier", lambda claims: F.abs(claims - F.col("baseline")))
+    distances = [F.abs(F.get("earlier", week) - F.col("baseline")) for week in range(weeks)]
     score = (F.col("claims") - F.col("baseline")) / F.greatest("spread", F.lit(1))
     return (
-        series.withColumn("earlier", F.sort_array(earlier))
+        series.withColumn("earlier", earlier)
         .where(F.col("day") >= first_judged)
+        .withColumn("earlier", _sorted_once(F.col("earlier")))
         .withColumn("baseline", _middle("earlier", weeks))
         # The divisor is at least 1, so most days are ruled out before their spread is needed.
         .where(F.abs(F.col("claims") - F.col("baseline")) >= min_score)
-        .withColumn("distances", F.sort_array(distances))
+        .withColumn("distances", _sorted_once(F.array(*distances)))
         .withColumn("spread", _middle("distances", weeks))
         .select("client", "day", "claims", "baseline", "spread", score.alias("score"))
         .where(F.abs("score") >= min_score)
@@ -186,6 +187,11 @@ def _client_days(spark: SparkSession, source: Source, first: date, last: date) -
     return fill_gaps(claims.totals("client", "day"), ["client"], "day", ["claims"], last, first)
 
 
+def _sorted_once(values: Column) -> Column:
+    """Unlike a plain expression, a generator is not copied into each filter on its result."""
+    return F.explode(F.array(F.sort_array(values)))
+
+
 def _middle(ascending: str, size: int) -> Column:
     return (F.get(ascending, (size - 1) // 2) + F.get(ascending, size // 2)) / 2
 

@@ -188,7 +188,7 @@ class StoredTable:
         is_in_key = self._partition_by in keys
         touched = self._partitions_in(changes if is_in_key else changed(self._load(version)))
         stored = self._load(version.only(touched))
-        merged = self._rebalanced(combine(changed(stored).unionByName(changes)))
+        merged = combine(changed(stored).unionByName(changes))
         others = join_on_labels(stored, changes, keys, "left_anti")
         self._write(others.unionByName(merged), version.without(touched), mark)
 
