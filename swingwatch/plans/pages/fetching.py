@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import HOUR, slot_start, utc_midnight
@@ -38,16 +38,11 @@ def refetch_queue(
     ``failures`` counts the responses since the last accepted one, for backing off.
     """
     log = FetchLog.open(spark, source, sites)
-    states = _fetch_states(log.responses.where(sites.is_list() | sites.is_lookup()))
     listed = log.names().select(sites.lookup_url().alias("url"), F.lit(True).alias("is_listed"))
-    fresh_since = utc_midnight(run_date - timedelta(max_age_days))
-    reason = (
-        F.when(F.isnull("latest"), "never")
-        .when(F.col("latest.is_transient"), "retry")
-        .when(F.col("latest.fetched_at") < fresh_since, "stale")
-    )
+    reason = _reason_to_fetch(run_date, max_age_days)
     queue = (
-        states.join(listed, "url", "full")
+        _fetch_states(log)
+        .join(listed, "url", "full")
         .where((F.col("is_listed") | sites.is_list()) & reason.isNotNull())
         .select(
             "url",
@@ -59,7 +54,16 @@ def refetch_queue(
     return publish(queue, output_folder(spark, output, "refetch_queue"))
 
 
-def _fetch_states(responses: DataFrame) -> DataFrame:
+def _reason_to_fetch(run_date: date, max_age_days: int) -> Column:
+    fresh_since = utc_midnight(run_date - timedelta(max_age_days))
+    return (
+        F.when(F.isnull("latest"), "never")
+        .when(F.col("latest.is_transient"), "retry")
+        .when(F.col("latest.fetched_at") < fresh_since, "stale")
+    )
+
+
+def _fetch_states(log: FetchLog) -> DataFrame:
     """Per address, its ``latest`` attempt and the ``failures`` since the last accepted one.
 
     Attempts are summed up by the hour first, so a heavily fetched address stays spread out.
@@ -67,7 +71,7 @@ def _fetch_states(responses: DataFrame) -> DataFrame:
     status = F.col("status_code")
     is_busy = (status == TOO_MANY_REQUESTS) | (status >= FIRST_SERVER_ERROR)
     is_transient = F.isnotnull("error") | is_busy
-    attempts = responses.select(
+    attempts = log.responses.where(log.sites.is_list() | log.sites.is_lookup()).select(
         "url",
         slot_start("fetched_at", HOUR).alias("hour"),
         F.struct(*FETCH_ORDER, is_transient.alias("is_transient")).alias("latest"),
@@ -99,15 +103,18 @@ def fetch_pages(
     sites: Sites = Sites(),
     run_date: date = DEFAULT_FETCH_DATE,
     new_lists: Sequence[str] = (),
+    max_age_days: int | None = None,
     requests_per_batch: int = 100_000,
     fetcher: Callable[[DataFrame], DataFrame] = HttpFetcher(),
 ) -> DataFrame:
     """Fetch the list pages anew, then the statistics page of every name that they show.
 
-    The list pages are ``new_lists`` and those in the source's log, if it has one yet. Every outcome
-    is appended, under a higher id than any before, to the log ``responses`` in the output folder,
-    which is usually the source itself. Outcomes are stored batch by batch, and a rerun with the
-    same run date requests only what is still missing. Returns the responses of the run.
+    The list pages are ``new_lists`` and those in the source's log, if it has one yet. With
+    ``max_age_days``, only the pages that ``refetch_queue`` would call for are requested.
+
+    Every outcome is appended, under a higher id than any before, to the log ``responses`` in the
+    output folder, which is usually the source itself. Outcomes are stored batch by batch, and a
+    rerun with the same run date requests only what is still missing. Returns the run's responses.
     """
     log = StoredTable(spark, f"{output_folder(spark, output, 'fetch_pages')}/{RESPONSES}")
     nothing = no_rows(spark, SCHEMAS[RESPONSES])
@@ -117,6 +124,9 @@ def fetch_pages(
         if not new_lists:
             raise
         known = nothing
+    reused = nothing if max_age_days is None else known
+    is_fresh = _reason_to_fetch(run_date, max_age_days or 0).isNull()
+    fresh = _fetch_states(FetchLog(reused, sites)).where(is_fresh)
 
     def last_id() -> int:
         logged = known.union(log.read()) if log.exists() else known
@@ -126,7 +136,7 @@ def fetch_pages(
         return log.read().where(F.col("response_id") > log.position(run))
 
     def fetch(pages: DataFrame) -> None:
-        wanted = pages.toDF("url", "address").distinct()
+        wanted = pages.toDF("url", "address").distinct().join(fresh, "url", "left_anti")
         missing = materialize(wanted.join(of_this_run(), "url", "left_anti"))
         response_id = (last_id() + F.col("place") * IDS_PER_REQUEST).alias("response_id")
         requests = with_place(missing, ["url"])
@@ -139,6 +149,6 @@ def fetch_pages(
         log.append(nothing, Mark(run, last_id()))
     added = spark.range(1).select(F.explode(F.lit(list(new_lists)).cast("array<string>")))
     fetch(known.where(sites.is_list()).select("url").union(added).selectExpr("url", "url"))
-    names = FetchLog(of_this_run(), sites).names()
+    names = FetchLog(reused.union(of_this_run()), sites).names()
     fetch(names.select(sites.lookup_url(), entity_url(escaped("name"), sites.lookup_template)))
     return of_this_run()

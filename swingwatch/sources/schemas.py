@@ -114,7 +114,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given columns."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns)
+    return spark.range(1).select(columns).limit(0)
 
 
 def _fits(actual: DataType, wanted: DataType) -> bool:

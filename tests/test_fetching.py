@@ -14,7 +14,7 @@ from swingwatch.sources.http import HttpFetcher
 from swingwatch.sources.schemas import RESPONSES
 from swingwatch.sources.tables import read_table
 from tests.support.compare import by_key, rows
-from tests.support.tables import LISTS, STATS, list_page, write_responses
+from tests.support.tables import LISTS, STATS, list_page, stats_page, write_responses
 
 HTML = {"Content-Type": "text/html"}
 
@@ -109,3 +109,16 @@ def test_a_log_starts_from_nothing_grows_with_each_run_and_feeds_the_ranking(spa
     assert run(date(2024, 7, 1), 5, new_lists=[LISTS + "a"]) == [(1, "A+ 1%?", 5)]
     assert run(date(2024, 7, 2), 8) == [(1, "A+ 1%?", 8)]
     assert read_table(spark, tmp_path, RESPONSES).count() == 4
+
+
+def test_a_fetch_can_leave_out_pages_that_are_still_fresh(spark, tmp_path):
+    known = [
+        list_page("a", "fresh", "stale", "busy", "unknown"),
+        stats_page("fresh", 1),
+        stats_page("stale", 1, fetched="2024-01-01"),
+        stats_page("busy", 1, status=503),
+    ]
+    source = write_responses(tmp_path, known)
+    fetched = fetch_pages(spark, source, max_age_days=60, fetcher=fetcher_of({}))
+    names = [url.removeprefix(STATS) for (url,) in rows(fetched, "url")]
+    assert sorted(names) == ["busy", "stale", "unknown"]
