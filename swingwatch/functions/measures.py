@@ -46,4 +46,5 @@ def relative_change(current: ColumnOrName, previous: ColumnOrName) -> Column:
 def is_swing(change: ColumnOrName, threshold: float = SWING_THRESHOLD) -> Column:
     """Whether a relative change reaches the threshold in either direction. Never null."""
     # Spark orders NaN above every number, so it has to be ruled out by name.
-    return F.isnotnull(change) & ~F.isnan(change) & (F.abs(change) >= threshold)
+    size = F.abs(F.nanvl(change, F.lit(None)))
+    return F.coalesce(size >= threshold, F.lit(False))

@@ -49,7 +49,7 @@ def volume_anomaly_scores(
         surprise = F.col(f"{aspect}_surprise")
         measured = surprise if aspect == "count" else F.when(F.col("observed"), surprise)
         deviation = F.sqrt(F.avg(measured * measured).over(Window.partitionBy("client")))
-        return surprise / F.greatest(deviation, F.lit(1.0))
+        return F.round(surprise / F.greatest(deviation, F.lit(1.0)), 6)
 
     scores = {f"{aspect}_score": standardized(aspect) for aspect in ASPECTS}
     causes = [

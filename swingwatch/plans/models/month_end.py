@@ -1,8 +1,6 @@
-"""Learned judgements of an unfinished month: its final charges, and whether it will swing.
+"""Learned views of an unfinished month: its final charges, and whether it will swing.
 
 Both models see a pair's earlier months, and the month itself up to the run date's day of the month.
-They train on the older complete months and are applied to the latest ones, which they have not
-seen, next to what really happened. The output folder holds the saved model.
 """
 
 from datetime import date
@@ -10,27 +8,19 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swingwatch.functions.dates import days_in_month, month_id
-from swingwatch.functions.measures import SWING_THRESHOLD, is_swing, money, relative_change
-from swingwatch.plans.alerts.reliability import complete_months, cutoff_factor, of_month_before
-from swingwatch.plans.warehouse import PAIR
-from swingwatch.run_dates import DEFAULT_RUN_DATE, month_start
+from swingwatch.functions.measures import SWING_THRESHOLD, is_swing, relative_change
+from swingwatch.plans.models.month_features import months_at_cutoff
+from swingwatch.plans.warehouse import PAIR, Warehouse
+from swingwatch.run_dates import DEFAULT_RUN_DATE, history_start, month_end, month_number
 from swingwatch.sources.shared import materialize, output_folder
 from swingwatch.sources.tables import Source
 from swingwatch.sources.versions import new_version
 
 HELD_OUT_MONTHS = 3
 
-# A pair's usual pace is that of the month so far and of this many months before it.
-RECENT_MONTHS = 3
-
-# Time is counted in working days, of which a Saturday or Sunday is this fraction.
-WEEKEND_WEIGHT = 0.2
-WORKING_DAYS_PER_MONTH = (5 + 2 * WEEKEND_WEIGHT) * 365 / 7 / 12
-
 # Estimates of the charges still to come, each with its weight before any training.
 ESTIMATES = {"at_month_charges": 0.0, "at_month_pace": 0.5, "at_usual_pace": 0.5, "price": 0.0}
 REWEIGHTINGS = 2
@@ -44,19 +34,70 @@ def month_end_forecast(
     run_date: date = DEFAULT_RUN_DATE,
     held_out_months: int = HELD_OUT_MONTHS,
 ) -> DataFrame:
-    """Forecast each pair's month-end charges, next to the plain run rate and the actual ones.
+    """Forecasts of the latest complete months, next to the plain run rate and the actual charges.
+
+    The model is trained on the months before them and saved in the output folder.
+    """
+    training, held_out = _split(spark, source, run_date, held_out_months)
+    with new_version(spark, output_folder(spark, output, "month_end_forecast")) as folder:
+        fit_forecast(training).save(folder)
+    forecast = with_forecast(held_out, LinearRegressionModel.load(folder))
+    return forecast.select(*PAIR, "month_id", "actual", "run_rate", "forecast")
+
+
+def swing_probability(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    held_out_months: int = HELD_OUT_MONTHS,
+    threshold: float = SWING_THRESHOLD,
+) -> DataFrame:
+    """How likely each of the latest complete months looked to end in a swing, and whether it did.
+
+    The model is trained on the months before them and saved in the output folder.
+    """
+    training, held_out = _split(spark, source, run_date, held_out_months)
+    with new_version(spark, output_folder(spark, output, "swing_probability")) as folder:
+        fit_swings(training, threshold).save(folder)
+    scored = with_probability(held_out, LogisticRegressionModel.load(folder), threshold)
+    return scored.select(*PAIR, "month_id", _swung(threshold).alias("swung"), "probability")
+
+
+def running_month_outlook(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    threshold: float = SWING_THRESHOLD,
+) -> DataFrame:
+    """Each pair's forecast for the running month and its chance of a swing, to rank today's alerts.
+
+    Both models are trained on all complete months. Without positive charges in the calendar month
+    before, there is no ``probability``.
+    """
+    months = _cases(spark, source, run_date, last_day=run_date)
+    is_running = F.col("month_id") == month_number(run_date)
+    complete = months.where(~is_running)
+    running = with_forecast(months.where(is_running), fit_forecast(complete))
+    scored = with_probability(running, fit_swings(complete, threshold), threshold)
+    return scored.unionByName(running.where(~_can_swing()), allowMissingColumns=True).selectExpr(
+        *PAIR, "previous AS charges_prev", "run_rate", "forecast", "probability"
+    )
+
+
+def fit_forecast(months: DataFrame) -> LinearRegressionModel:
+    """A linear blend of the estimates for the rest of a month.
 
-    A linear model blends several estimates of the rest of the month. It is refitted with each case
-    weighted by its inverse error, which aims it at the absolute error, so a few very large claims
-    do not steer it.
+    It is refitted with each case weighted by its inverse error. That aims it at the absolute
+    error, so a few very large claims do not steer it.
     """
-    training, held_out = _unfinished_months(spark, source, run_date, held_out_months)
     features = array_to_vector(F.array(*ESTIMATES)).alias("features")
-    rest = (F.col("actual") - F.col("early")).alias("label")
-    cases = training.select(features, rest, "noise")
+    cases = months.select(features, (F.col("actual") - F.col("early")).alias("label"), "noise")
     # One faint case per estimate pulls its weight to the default, and makes any input trainable.
     only_one = F.array(*(F.col("id") == position for position in range(len(ESTIMATES))))
-    priors = spark.range(len(ESTIMATES), numPartitions=1).select(
+    priors = months.sparkSession.range(len(ESTIMATES), numPartitions=1).select(
         array_to_vector(only_one.cast("array<double>")),
         F.get(F.lit(list(ESTIMATES.values())), F.col("id").cast("int")),
         F.lit(1.0),
@@ -70,114 +111,70 @@ def month_end_forecast(
     model = fit(cases, F.col("noise"))
     for _ in range(REWEIGHTINGS):
         model = fit(model.transform(cases), F.col("prediction") - F.col("label"))
-    with new_version(spark, output_folder(spark, output, "month_end_forecast")) as folder:
-        model.save(folder)
-    return (
-        LinearRegressionModel.load(folder)
-        .transform(held_out.select("*", features))
-        .select(
-            *PAIR,
-            month_id("month").alias("month_id"),
-            "actual",
-            (F.col("early") * cutoff_factor(run_date.day)).alias("run_rate"),
-            F.round(F.col("early") + F.col("prediction"), 2).alias("forecast"),
-        )
+    return model
+
+
+def with_forecast(months: DataFrame, model: LinearRegressionModel) -> DataFrame:
+    """Add the ``forecast`` of each month's final charges."""
+    predicted = model.transform(months.withColumn("features", array_to_vector(F.array(*ESTIMATES))))
+    forecast = F.round(F.col("early") + F.col("prediction"), 2)
+    return predicted.select(*months.columns, forecast.alias("forecast"))
+
+
+def fit_swings(months: DataFrame, threshold: float) -> LogisticRegressionModel:
+    """A logistic model of whether a month ends with a swing against the one before."""
+    features = _swing_features(threshold)
+    cases = months.where(_can_swing()).select(
+        array_to_vector(F.array(*features)).alias("features"),
+        _swung(threshold).cast("double").alias("label"),
     )
+    # One neutral case of either outcome makes any input trainable.
+    neutral = array_to_vector(F.lit([0.0] * len(features)))
+    priors = months.sparkSession.range(2, numPartitions=1).select(neutral, "id")
+    return LogisticRegression(regParam=0.001).fit(cases.union(priors))
 
 
-def swing_probability(
-    spark: SparkSession,
-    source: Source,
-    *,
-    output: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
-    held_out_months: int = HELD_OUT_MONTHS,
-    threshold: float = SWING_THRESHOLD,
+def with_probability(
+    months: DataFrame, model: LogisticRegressionModel, threshold: float
 ) -> DataFrame:
-    """The probability that a pair will really end the month with a swing against the one before.
+    """The months that follow one with positive charges, with their ``probability`` of a swing."""
+    features = array_to_vector(F.array(*_swing_features(threshold)))
+    predicted = model.transform(months.where(_can_swing()).withColumn("features", features))
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return predicted.select(*months.columns, probability.alias("probability"))
 
-    A logistic model learns it from how far the expected total lies beyond the threshold, in units
-    of the noise that the rest of the month can add.
-    """
+
+def _can_swing() -> Column:
+    return F.coalesce(F.col("previous") > 0, F.lit(False))
+
+
+def _swung(threshold: float) -> Column:
+    return is_swing(relative_change("actual", "previous"), threshold)
+
+
+def _swing_features(threshold: float) -> list[Column]:
+    """Chiefly how far the expected total lies beyond the threshold, in units of the noise."""
     previous = F.col("previous").cast("double")
     change = (F.col("early") + F.col("at_usual_pace")) / previous - 1
     margin = (F.abs(change) - threshold) * previous / F.greatest("noise", F.lit(1.0))
-    features = F.array(
-        F.asinh(margin),
-        F.asinh(margin) * F.signum(change),
+    damped = F.signum(margin) * F.asinh(F.abs(margin))
+    return [
+        damped,
+        damped * F.signum(change),
         F.tanh(F.abs(change)),
         F.tanh(change),
         (F.col("early") >= previous * (1 + threshold)).cast("double"),
-    )
-    swung = is_swing(relative_change("actual", "previous"), threshold).alias("swung")
-    training, held_out = (
-        months.where(previous > 0).select("*", array_to_vector(features).alias("features"), swung)
-        for months in _unfinished_months(spark, source, run_date, held_out_months)
-    )
-    # One neutral case of either outcome makes any input trainable.
-    priors = spark.range(2, numPartitions=1).select(array_to_vector(F.lit([0.0] * 5)), "id")
-    cases = training.select("features", F.col("swung").cast("double").alias("label")).union(priors)
-    with new_version(spark, output_folder(spark, output, "swing_probability")) as folder:
-        LogisticRegression(regParam=0.001).fit(cases).save(folder)
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("probability")
-    scored = LogisticRegressionModel.load(folder).transform(held_out)
-    return scored.select(*PAIR, month_id("month").alias("month_id"), "swung", probability)
+    ]
 
 
-def _unfinished_months(
-    spark: SparkSession, source: Source, run_date: date, held_out_months: int
-) -> tuple[DataFrame, DataFrame]:
-    """The training and the held-out months of each pair that had claims by the cutoff day.
-
-    All columns but ``actual`` were known on that day.
-    """
-    is_early = F.dayofmonth("day") <= run_date.day
-    monthly = complete_months(spark, source, run_date).totals(
-        *PAIR, "month", early=F.when(is_early, F.col("cmallowed")), early_rows=is_early.cast("int")
-    )
-    number = F.year("month") * 12 + F.month("month")
-    months = Window.partitionBy(*PAIR).orderBy(number)
-    past = months.rangeBetween(Window.unboundedPreceding, -1)
-    recent = months.rangeBetween(-RECENT_MONTHS, -1)
-    history = monthly.select(
-        *PAIR,
-        "month",
-        money("charges").alias("actual"),
-        of_month_before("charges").alias("previous"),
-        money("early").cast("double").alias("early"),
-        "early_rows",
-        money(F.sum("charges").over(past)).cast("double").alias("past_charges"),
-        F.sum("fact_rows").over(past).alias("past_rows"),
-        F.sum("fact_rows").over(recent).alias("recent_rows"),
-        F.least(number - F.min(number).over(months), F.lit(RECENT_MONTHS)).alias("recent_months"),
-        _working_days(F.least(days_in_month("month"), F.lit(run_date.day))).alias("elapsed"),
-        _working_days(days_in_month("month")).alias("length"),
-    ).fillna(0, ["past_rows", "recent_rows"])
-
-    early, early_rows, elapsed = F.col("early"), F.col("early_rows"), F.col("elapsed")
-    left = F.col("length") - elapsed
-    price = (F.col("past_charges") + early) / (F.col("past_rows") + early_rows)
-    recent_days = F.col("recent_months") * WORKING_DAYS_PER_MONTH + elapsed
-    rows_to_come = (F.col("recent_rows") + early_rows) / recent_days * left
-    cases = materialize(
-        history.where(early_rows > 0).select(
-            *PAIR,
-            "month",
-            "actual",
-            "previous",
-            "early",
-            price.alias("price"),
-            (early / elapsed * left).alias("at_month_charges"),
-            (early_rows / elapsed * left * price).alias("at_month_pace"),
-            (rows_to_come * price).alias("at_usual_pace"),
-            (F.sqrt(rows_to_come) * F.abs(price)).alias("noise"),
-        )
-    )
-    is_training = F.col("month") < month_start(run_date, -held_out_months)
-    return cases.where(is_training), cases.where(~is_training)
+def _cases(spark: SparkSession, source: Source, run_date: date, last_day: date) -> DataFrame:
+    warehouse = Warehouse.open(spark, source).between(history_start(run_date), last_day)
+    return materialize(months_at_cutoff(warehouse.eligible_claims(), run_date.day))
 
 
-def _working_days(days: Column) -> Column:
-    """The working days among the first ``days`` of ``month``."""
-    weekdays = F.transform(F.sequence(F.lit(0), days - 1), lambda n: (F.weekday("month") + n) % 7)
-    return days - (1 - WEEKEND_WEIGHT) * F.size(F.filter(weekdays, lambda weekday: weekday >= 5))
+def _split(
+    spark: SparkSession, source: Source, run_date: date, held_out_months: int
+) -> tuple[DataFrame, DataFrame]:
+    months = _cases(spark, source, run_date, last_day=month_end(run_date, -1))
+    is_training = F.col("month_id") < month_number(month_end(run_date, -held_out_months))
+    return months.where(is_training), months.where(~is_training)
