@@ -25,8 +25,8 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows), *keys)
 
 
-def spread_if_small(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Give every core a share of a small input. A large one is left to combine before a shuffle."""
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Give every core a share of few but costly rows. Many rows are spread out as they are."""
     if not fits_broadcast(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -69,13 +69,12 @@ def judged(responses: DataFrame) -> DataFrame:
 
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Each address's latest response, judged, even where an earlier one was better."""
-    pages = judged(spread_if_small(responses, "url"))
-    return latest_per_key(pages, ["url"], FETCH_ORDER)
+    return spread_if_small(latest_per_key(judged(responses), ["url"], FETCH_ORDER))
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """The responses without copies."""
-    return spread_if_small(responses, "response_id").dropDuplicates(["response_id"])
+    return spread_if_small(responses.dropDuplicates(["response_id"]))
 
 
 def read_counts(pages: DataFrame, sites: Sites) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from swingwatch.sources.schemas import SCHEMAS, conform, no_rows
+from swingwatch.sources.shared import scratch_scope
 from swingwatch.sources.stored import Mark
 from swingwatch.sources.tables import Source, as_source
 from swingwatch.sources.versions import current_version, new_version
@@ -53,8 +54,13 @@ class Feed:
         # Counted apart, so that a job can go on from a replay to an inbox.
         name = "inbox" if self.inbox else "replay"
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
+        def run_batch(rows: DataFrame, number: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                apply(rows, Mark(name, number))
+
         query = (
-            stream.writeStream.foreachBatch(lambda rows, number: apply(rows, Mark(name, number)))
+            stream.writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", f"{output}/checkpoints/{name}")
             .trigger(**trigger)
             .start()
@@ -64,7 +70,7 @@ class Feed:
         finally:
             query.stop()
         if not any(progress.numInputRows for progress in query.recentProgress):
-            apply(no_rows(stream.sparkSession, stream.schema), Mark(name, -1))
+            run_batch(no_rows(stream.sparkSession, stream.schema), -1)
 
 
 def _as_files(spark: SparkSession, source: Source, table: str, copies: str) -> str:

@@ -5,13 +5,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``, which is removed again when the application ends."""
-    name = f"{parent}/scratch-{uuid.uuid4().hex}"
-    files, path = _open(spark, name)
-    files.mkdirs(path)
-    files.deleteOnExit(path)
-    return name
+class Scratch:
+    """A newly made folder for interim results. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._files, self._made = _open(spark, self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._made)
+        self._files.delete(self._made, True)
 
 
 class Folder:

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swingwatch.sources.files import scratch_folder
+from swingwatch.sources.files import Scratch
+
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     result is broadcast at once and a wide one is never read whole.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, shared_folder(spark))}/rows"
+    path = f"{_SCOPE.get() or Scratch(spark, shared_folder(spark)).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Rows materialized in this block last only until it ends, not as long as the application."""
+    scratch = Scratch(spark, shared_folder(spark))
+    outer = _SCOPE.set(scratch.path)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        scratch.discard()

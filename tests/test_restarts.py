@@ -1,6 +1,8 @@
 """Incremental and streaming jobs end with the same rows however they are stopped and fed."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -99,6 +101,26 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward, tmp_path):
     assert not (tmp_path / "out" / "replay").exists()
 
 
+def test_with_an_interval_a_job_keeps_taking_in_files(spark, awkward, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    write_rows(tmp_path / "late.parquet", FACT, read_rows(awkward, FACT))
+    options = {"output": tmp_path, "feed": Feed(str(tmp_path / "inbox"), interval="1 second")}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(claims.stream_claim_dedup, spark, awkward, **options)
+
+        def wait_for(condition):
+            deadline = time.monotonic() + 120
+            while not (condition() or running.done() or time.monotonic() > deadline):
+                time.sleep(0.1)
+
+        wait_for(lambda: any("Waiting" in one.status["message"] for one in spark.streams.active))
+        (tmp_path / "late.parquet").rename(tmp_path / "inbox" / "late.parquet")
+        (query,) = spark.streams.active
+        wait_for(lambda: any(progress.numInputRows for progress in query.recentProgress))
+        query.stop()
+    assert_matches_sql(running.result(), awkward, "stream_claim_dedup")
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Puts rows into an inbox as one more file, dated a year before the last, and runs a job."""
