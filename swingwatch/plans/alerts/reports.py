@@ -31,6 +31,7 @@ from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, last_week_end
 from swingwatch.sources.shared import materialize, output_folder
 from swingwatch.sources.stored import publish
 from swingwatch.sources.tables import Source
+from swingwatch.sources.versions import new_version
 
 
 def project(series: DataFrame, run_date: date) -> DataFrame:
@@ -141,15 +142,14 @@ def daily_alert_report(
 ) -> DataFrame:
     """Store the daily alerts by line of business, together with the weekly totals of all days.
 
-    They go to ``sections`` and ``weekly_totals`` in the output folder, each replacing its
-    predecessor as a whole. The claims are read once. Returns the sections as read back.
+    They are the parts ``sections`` and ``weekly_totals`` of the output, and replace the previous
+    run's together. The claims are read once. Returns the sections as read back.
     """
-    path = output_folder(spark, output, "daily_alert_report")
     daily = materialize(total_by_day(window_claims(spark, source, run_date, window_days)))
-    weekly = weekly_totals(daily, MEASURES)
-    publish(weekly, f"{path}/weekly_totals", order_by=["week_id"], file_format=file_format)
-    flags = daily_flags(daily, run_date, threshold)
-    return write_sections(flags, f"{path}/sections", [*PAIR, "day"], file_format=file_format)
+    weekly, flags = weekly_totals(daily, MEASURES), daily_flags(daily, run_date, threshold)
+    with new_version(spark, output_folder(spark, output, "daily_alert_report")) as folder:
+        publish(weekly, f"{folder}/weekly_totals", order_by=["week_id"], file_format=file_format)
+        return write_sections(flags, f"{folder}/sections", [*PAIR, "day"], file_format=file_format)
 
 
 def day_over_day_alerts(

@@ -107,8 +107,9 @@ def latest_claim_upsert(
     table = StoredTable(spark, output_folder(spark, output, "latest_claim_upsert"), "load_month")
     batches = [(batch, Mark(_COMPLETE, end)) for batch, end in pending_loads(facts, table, cuts)]
     if len(batches) > 1:
-        (overtaken, _), (recent, complete) = batches[-2:]
-        batches[-2:] = (recent, Mark("loaded ahead", complete.position)), (overtaken, complete)
+        (overtaken, cut), (recent, complete) = batches[-2:]
+        ahead = Mark(f"loaded from {cut.position} and before", complete.position)
+        batches[-2:] = (recent, ahead), (overtaken, complete)
     for batch, mark in batches:
         merge_claim_versions(table, batch, mark)
     return table.read().drop("load_month")

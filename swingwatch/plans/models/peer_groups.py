@@ -15,6 +15,7 @@ NAMED_PRODUCTS = tuple(product for products in SEGMENTS.values() for product in
 
 # K-means can settle on a poor grouping, so the best of several seeded attempts is kept.
 ATTEMPTS = 3
+MIN_TASKS = 4
 CLIENTS_PER_TASK = 250_000
 
 
@@ -52,7 +53,7 @@ def _centres(clients: DataFrame, groups: int) -> list[list[float]]:
     count = clients.count()
     # Seeding samples each partition; a layout that follows from the data makes it repeatable.
     points = (
-        clients.repartition(count // CLIENTS_PER_TASK + 1, "client")
+        clients.repartition(max(count // CLIENTS_PER_TASK, MIN_TASKS), "client")
         .sortWithinPartitions("client")
         .select(array_to_vector(F.col("mix")).alias("features"))
     )

@@ -10,6 +10,7 @@ from swingwatch.plans.pages.fetch_log import FetchLog, Sites
 from swingwatch.sources.shared import materialize, output_folder
 from swingwatch.sources.stored import publish
 from swingwatch.sources.tables import Source
+from swingwatch.sources.versions import new_version
 
 # The score of a name whose lookup failed. It stays in the ranking, as a miss.
 MISSING = -1
@@ -84,18 +85,19 @@ def popularity_ranking(
 ) -> DataFrame:
     """Report the most viewed of the listed names, and how many names have no count.
 
-    The output folder gets a text ``report`` and a table of ``errors`` with one row per failed
-    lookup; both replace the previous run's. Raises ``NoListPageError`` without a usable list page.
+    The output has two parts, which replace the previous run's together: a text ``report`` and a
+    table of ``errors`` with one row per failed lookup. Raises ``NoListPageError`` if no list page
+    is usable.
     """
     log = FetchLog.open(spark, source, sites)
     lookups = materialize(log.lookups())
     ranking = materialize(leaders(scores(lookups), k))
     if ranking.isEmpty() and log.list_pages().isEmpty():
         raise NoListPageError(f"no list page under {sites.list_address} has an accepted response")
-    path = output_folder(spark, output, "popularity_ranking")
-    publish(failed_lookups(lookups), f"{path}/errors")
     text = report_lines(ranking).coalesce(1).sortWithinPartitions("line_no").select("line")
-    publish(text, f"{path}/report", file_format="text")
+    with new_version(spark, output_folder(spark, output, "popularity_ranking")) as folder:
+        publish(failed_lookups(lookups), f"{folder}/errors")
+        publish(text, f"{folder}/report", file_format="text")
     return ranking.select("place", "name", "hits", ranking_line().alias("line"), "misses")
 
 

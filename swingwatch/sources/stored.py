@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from swingwatch.operators.joins import join_on_labels
 from swingwatch.sources.files import Folder
 from swingwatch.sources.shared import materialize
-from swingwatch.sources.versions import WRITE_COLUMN, Versions, new_write
+from swingwatch.sources.versions import WRITE_COLUMN, Versions, current_version, new_write
 
 # Options with which CSV opens in a spreadsheet and still tells null from empty text.
 _FORMAT_OPTIONS = {
@@ -99,7 +99,7 @@ class StoredTable:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows: all of them, or those of the given partition values."""
         version = self._current()
-        if not version.number:
+        if version.schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return self._load(version if partitions is None else version.only(partitions))
 
@@ -251,6 +251,11 @@ def publish(
     return table.read()
 
 
+def read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """One of several tables that were published together in a ``new_version`` of ``path``."""
+    return StoredTable(spark, f"{current_version(spark, path)}/{part}").read()
+
+
 def check_row_count(table: str, written: int, read: int) -> None:
     """Raise ``IncompleteWriteError`` unless as many rows were written as read."""
     if written != read:

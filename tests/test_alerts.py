@@ -13,7 +13,7 @@ from swingwatch.plans.trends.daily import volume_level_shifts, volume_trend_line
 from swingwatch.plans.volume import series
 from swingwatch.plans.warehouse import Warehouse
 from swingwatch.run_dates import days_from
-from swingwatch.sources.stored import StoredTable
+from swingwatch.sources.stored import StoredTable, read_part
 from tests.support.compare import (
     assert_matches_sql,
     assert_same_rows,
@@ -22,6 +22,7 @@ from tests.support.compare import (
     run_sql,
     settings,
 )
+from tests.support.stops import stopped_at_commit
 from tests.support.tables import Claim, write_claims
 
 # On this run date the projection doubles the month, and the window starts on 16 February.
@@ -109,10 +110,18 @@ def test_each_stored_section_is_in_order(spark, sample, tmp_path):
 def test_other_formats_read_back_exactly(spark, awkward, tmp_path, file_format):
     report = reports.daily_alert_report(spark, awkward, output=tmp_path, file_format=file_format)
     assert_matches_sql(report, awkward, "daily_alert_report")
-    weekly = StoredTable(spark, tmp_path / "weekly_totals").read()
+    weekly = read_part(spark, tmp_path, "weekly_totals")
     assert_matches_sql(weekly, awkward, "weekly_volume")
 
 
+def test_a_stopped_daily_report_leaves_both_previous_parts(spark, awkward, empty, tmp_path):
+    reports.daily_alert_report(spark, awkward, output=tmp_path)
+    with stopped_at_commit(2):
+        reports.daily_alert_report(spark, empty, output=tmp_path)
+    assert_matches_sql(read_part(spark, tmp_path, "weekly_totals"), awkward, "weekly_volume")
+    assert_matches_sql(read_part(spark, tmp_path, "sections"), awkward, "daily_alert_report")
+
+
 def test_series_are_delivered_in_order(spark, awkward):
     months = rows(series.monthly_volume(spark, awkward), "client", "product", "month_id")
     assert months == sorted(months, key=nulls_first)

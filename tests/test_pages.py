@@ -3,7 +3,7 @@ import pytest
 from swingwatch.catalog import all_jobs
 from swingwatch.plans.pages import links, ranking, stages
 from swingwatch.plans.pages.fetch_log import Sites
-from swingwatch.sources.stored import StoredTable
+from swingwatch.sources.stored import read_part
 from tests.support.compare import assert_same_rows, by_key, rows
 from tests.support.plain_pages import PlainLog
 from tests.support.tables import STATS, Response, list_page, stats_page, write_responses
@@ -63,8 +63,8 @@ def test_a_rerun_replaces_the_report_and_the_error_log(spark, tmp_path):
     def run(*responses):
         source = write_responses(tmp_path / str(len(responses)), list(responses))
         ranking.popularity_ranking(spark, source, output=tmp_path / "out")
-        report = StoredTable(spark, tmp_path / "out" / "report").read()
-        errors = StoredTable(spark, tmp_path / "out" / "errors").read()
+        report = read_part(spark, tmp_path / "out", "report")
+        errors = read_part(spark, tmp_path / "out", "errors")
         return [line for (line,) in rows(report)], rows(errors, "name", "status")
 
     counts = stats_page("Ada", "5,000"), stats_page("Emmy", 5000)

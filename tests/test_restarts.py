@@ -82,6 +82,13 @@ def test_a_later_run_with_other_cuts_takes_in_only_new_loads(spark, awkward, tmp
     assert_matches_sql(result, awkward, job.__name__)
 
 
+def test_no_claim_is_lost_if_the_cuts_change_after_a_batch_went_ahead(spark, awkward, tmp_path):
+    with stopped_at_commit(2):
+        latest_claim_upsert(spark, awkward, output=tmp_path, cuts=[date(2024, 6, 1)])
+    result = latest_claim_upsert(spark, awkward, output=tmp_path, cuts=[date(2024, 1, 1)])
+    assert_matches_sql(result, awkward, "latest_claim_upsert")
+
+
 def test_the_register_catches_up_on_missed_runs(spark, awkward, tmp_path):
     first = alert_register_merge(
         spark, awkward, output=tmp_path, run_date=date(2024, 6, 14), initial_runs=1
