@@ -1,7 +1,7 @@
 """List items, links and view counts of the HTML pages in a column.
 
 Python only locates the elements, one Arrow batch at a time. Splitting, filtering and number
-parsing stay in the JVM. A null page has no elements.
+parsing stay in the JVM. A null page has no elements, and broken UTF-8 reads as U+FFFD.
 """
 
 from collections.abc import Callable
@@ -75,4 +75,4 @@ def _scan(page: ColumnOrName, read: Callable[[str], object], result: pa.DataType
 
     # The result never varies. The flag keeps Catalyst from copying the call into the filters
     # that it infers or pushes down, which would scan every page a second time.
-    return scan_html.asNondeterministic()(page)
+    return scan_html.asNondeterministic()(F.make_valid_utf8(page))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from swingwatch.functions.measures import money, total
 from swingwatch.operators.joins import star_join
 from swingwatch.operators.ordering import with_predecessor
-from swingwatch.plans.warehouse import PAIR, Warehouse, as_dimension, current_versions
+from swingwatch.plans.warehouse import PAIR, Warehouse, current_versions, read_dimension
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS
 from swingwatch.sources.schemas import FACT
-from swingwatch.sources.tables import Source, read_tables
+from swingwatch.sources.tables import Source, read_table
 
 # Claims that agree in these columns are the same bill.
 BILL = ("dimclientkey", "dimproviderkey", "dimproductkey", "dimservicetypecategorykey", "cmallowed")
@@ -66,9 +66,9 @@ def repeat_inflation(
 
 def resubmitted_claims(spark: SparkSession, source: Source, *, max_gap_days: int = 7) -> DataFrame:
     """The bills that came again soon under a new claim key, each with the claim before it."""
-    tables = read_tables(spark, source, [FACT, "dim_date"])
-    facts = tables[FACT].select("claimkey", "loadedat", "dimdatereceivedkey", *BILL)
-    dated = star_join(current_versions(facts), [as_dimension("dim_date", tables["dim_date"])])
+    calendar = read_dimension(spark, source, "dim_date")
+    facts = read_table(spark, source, FACT).select("claimkey", "loadedat", calendar.key, *BILL)
+    dated = star_join(current_versions(facts), [calendar])
     bills = dated.select("claimkey", "day", *BILL).dropna().where(F.col("cmallowed") > 0)
     order = ["day", "claimkey"]
     stretch = F.struct("day", F.shiftright("claimkey", _STRETCH_BITS))

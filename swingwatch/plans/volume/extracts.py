@@ -12,7 +12,7 @@ from swingwatch.plans.warehouse import PAIR, Warehouse
 from swingwatch.sources.schemas import FACT, SCHEMAS, STAR_TABLES
 from swingwatch.sources.shared import output_folder
 from swingwatch.sources.stored import check_row_count, publish
-from swingwatch.sources.tables import FolderSource, Source, read_table, read_tables
+from swingwatch.sources.tables import FolderSource, Source, read_table
 from swingwatch.sources.versions import current_version, new_version
 
 
@@ -52,7 +52,8 @@ def warehouse_snapshot(
     the current snapshot only once every copy has as many rows as its source. Until then, and after
     a stop, ``open_snapshot`` finds the previous one.
     """
-    originals = read_tables(spark, source, STAR_TABLES)
+    opened = side_by_side(spark, lambda table: read_table(spark, source, table), STAR_TABLES)
+    originals = dict(zip(STAR_TABLES, opened))
     with new_version(spark, output_folder(spark, output, "warehouse_snapshot")) as folder:
         copies = FolderSource(folder)
 

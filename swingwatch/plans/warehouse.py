@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swingwatch.concurrency import side_by_side
 from swingwatch.functions.dates import in_trailing_window
 from swingwatch.functions.measures import MONEY
 from swingwatch.functions.products import product_group
@@ -16,8 +17,9 @@ from swingwatch.operators.joins import Dimension, lookup_join, star_join
 from swingwatch.operators.ordering import latest_per_key
 from swingwatch.operators.partitioning import fits_broadcast
 from swingwatch.run_dates import WINDOW_DAYS
-from swingwatch.sources.schemas import FACT, FACT_KEYS, SCHEMAS, STAR_TABLES
-from swingwatch.sources.tables import Source, read_tables
+from swingwatch.sources.schemas import FACT, FACT_KEYS, SCHEMAS
+from swingwatch.sources.shared import materialize
+from swingwatch.sources.tables import JdbcSource, Source, read_table
 
 # The eligibility label of the claims that count as volume.
 ELIGIBLE = "Eligible"
@@ -51,11 +53,15 @@ def current_versions(facts: DataFrame) -> DataFrame:
     return latest_per_key(facts, ["claimkey"], ["loadedat"])
 
 
-def as_dimension(table: str, rows: DataFrame) -> Dimension:
+def read_dimension(spark: SparkSession, source: Source, table: str) -> Dimension:
     """A dimension table with its key named as in the fact, and its labels as in reports."""
     names = {SCHEMAS[table].names[0]: FACT_KEYS[table], **LABELS[table]}
-    renamed = rows.selectExpr(*(f"{old} AS {new}" for old, new in names.items()))
-    return Dimension(renamed, FACT_KEYS[table])
+    rows = read_table(spark, source, table)
+    rows = rows.selectExpr(*(f"{old} AS {new}" for old, new in names.items()))
+    if isinstance(source, JdbcSource):
+        # A database tells Spark no size, and would compare labels by its own collation.
+        rows = materialize(rows)
+    return Dimension(rows, FACT_KEYS[table])
 
 
 @dataclass(frozen=True)
@@ -68,8 +74,12 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Warehouse:
         """Open the eleven tables. Raises ``SchemaError`` for a missing or mistyped column."""
-        tables = read_tables(spark, source, STAR_TABLES)
-        return cls(tables[FACT], {name: as_dimension(name, tables[name]) for name in LABELS})
+
+        def read(table: str) -> DataFrame | Dimension:
+            return (read_table if table == FACT else read_dimension)(spark, source, table)
+
+        facts, *dimensions = side_by_side(spark, read, [FACT, *LABELS])
+        return cls(facts, dict(zip(LABELS, dimensions)))
 
     def with_facts(self, facts: DataFrame) -> Warehouse:
         """The same dimensions around other facts, such as one batch of them."""
@@ -108,7 +118,8 @@ class Warehouse:
 
     def eligible_claims(self) -> Claims:
         """The claims that count as volume."""
-        return self.claims().where(is_eligible())
+        eligible = self.dimensions["dim_claim_eligible"].rows.where(is_eligible())
+        return self.with_dimension("dim_claim_eligible", eligible).claims()
 
 
 @dataclass(frozen=True)

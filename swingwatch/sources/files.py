@@ -10,7 +10,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self._files, self._made = _open(spark, self.path)
+        self._made = _path_type(spark)(self.path)
+        self._files = _file_system(spark, self._made)
         self._files.mkdirs(self._made)
         self._files.deleteOnExit(self._made)
 
@@ -24,7 +25,9 @@ class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._files, self._root = _open(spark, path)
+        self._path_type = _path_type(spark)
+        self._root = self._path_type(path)
+        self._files = _file_system(spark, self._root)
 
     def has(self, name: str) -> bool:
         """Whether the file or folder exists."""
@@ -55,9 +58,12 @@ class Folder:
             raise FileExistsError(f"{self._path(name).toString()} was written by another run")
 
     def _path(self, name: str):
-        return self._root.suffix(f"/{name}")
+        return self._path_type(self._root, name)
 
 
-def _open(spark: SparkSession, name: str) -> tuple:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+def _path_type(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _file_system(spark: SparkSession, path):
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

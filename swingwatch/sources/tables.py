@@ -1,19 +1,14 @@
 """Where the input tables come from: a folder of files or a relational database."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
-from swingwatch.concurrency import side_by_side
-from swingwatch.sources.schemas import FACT_KEYS, SCHEMAS, conform
+from swingwatch.sources.files import Folder
+from swingwatch.sources.schemas import SCHEMAS, conform
 from swingwatch.sources.stored import StoredTable
 
-# A database gives Spark no table sizes. Dimensions of at most this many rows are broadcast.
-SMALL_DIMENSION_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class FolderSource:
@@ -32,11 +27,8 @@ class FolderSource:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as it is stored."""
-        try:
+        if Folder(spark, self.path).has(f"{table}.{self.file_format}"):
             return spark.read.load(self.location(table), format=self.file_format)
-        except AnalysisException as failure:
-            if failure.getCondition() != "PATH_NOT_FOUND":
-                raise
         stored = StoredTable(spark, f"{self.path}/{table}")
         if not stored.exists():
             raise FileNotFoundError(f"{self.path} has no table {table}")
@@ -48,7 +40,8 @@ class JdbcSource:
     """A relational warehouse, read in parallel ranges of each table's first column.
 
     ``options`` go to Spark's JDBC reader and carry the credentials. ``table_names`` gives the
-    warehouse's own name for each table that it calls differently.
+    warehouse's own name for each table that it calls differently, or an aliased subquery where
+    columns need other names or types.
     """
 
     url: str = field(repr=False)
@@ -61,11 +54,7 @@ class JdbcSource:
         """The table as the database has it."""
         name = self.table_names.get(table, table)
         reader = self._reader(spark).option("dbtable", name)
-        rows = reader.load()
-        if table in FACT_KEYS and rows.offset(SMALL_DIMENSION_ROWS).isEmpty():
-            # Spark filters these itself, so labels compare exactly whatever the collation.
-            return F.broadcast(reader.option("pushDownPredicate", False).load())
-        for column in rows.columns:
+        for column in reader.load().columns:
             if column.lower() == SCHEMAS[table].names[0]:
                 reader.options(**self._ranges(spark, name, column))
         return reader.load()
@@ -98,9 +87,3 @@ def as_source(source: Source) -> FolderSource | JdbcSource:
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table in its declared schema. Raises ``SchemaError`` if it does not fit."""
     return conform(as_source(source).read(spark, table), table)
-
-
-def read_tables(spark: SparkSession, source: Source, tables: Sequence[str]) -> dict[str, DataFrame]:
-    """Several input tables by name. Their schemas are fetched side by side."""
-    frames = side_by_side(spark, lambda table: read_table(spark, source, table), tables)
-    return dict(zip(tables, frames))

@@ -1,7 +1,7 @@
 import pytest
 
 from swingwatch.catalog import all_jobs
-from swingwatch.plans.pages import links, ranking, stages
+from swingwatch.plans.pages import extraction, links, ranking, stages
 from swingwatch.plans.pages.fetch_log import Sites
 from swingwatch.sources.stored import read_part
 from tests.support.compare import assert_same_rows, by_key, rows
@@ -86,6 +86,12 @@ def test_a_ranking_needs_an_accepted_list_page(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_page_cut_inside_a_character_does_not_stop_the_job(spark):
+    # Made up for the test: the body ends with the first of a character's two bytes.
+    page = spark.sql("SELECT concat('<li>Ad', string(X'C3')) AS body")
+    assert rows(extraction.list_items(page)) == [(0, "Ad\ufffd")]
+
+
 def test_other_sites(spark, tmp_path):
     sites = Sites("https://example.com/people", "https://example.com/{}/views", marker="month")
     responses = [
