@@ -6,7 +6,7 @@ from swingwatch import cli
 from swingwatch.catalog import all_jobs
 from swingwatch.plans.alerts.reports import monthly_alert_report
 from swingwatch.sources.stored import StoredTable
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows
 from tests.support.tables import STATS, Response, list_page, write_responses
 
 
@@ -29,3 +29,10 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_a_snapshot_serves_as_a_source(spark, awkward, tmp_path):
+    snapshot, output = str(tmp_path / "snapshot"), str(tmp_path / "out")
+    cli.main(["warehouse_snapshot", "--source", awkward, "--output", snapshot])
+    cli.main(["product_group_members", "--snapshot", snapshot, "--output", output])
+    assert_matches_sql(StoredTable(spark, output).read(), awkward, "product_group_members")
