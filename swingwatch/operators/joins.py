@@ -1,21 +1,22 @@
 """Star joins and lookups that a hot key cannot hold up.
 
 No broadcast is forced. Spark broadcasts a lookup whose size it finds below its threshold; a larger
-one is shuffled, with the most frequent keys spread over all tasks.
+one is shuffled, and each key is spread over as many tasks as its rows need.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swingwatch.operators.partitioning import fits_broadcast, shuffle_tasks
 
-# The most frequent keys of a sample are spread. Any other key has about 1% of the rows at most,
-# and is left to adaptive execution. The sample only places rows; it never changes a result.
-HOT_KEYS = 100
+# Hot keys are found in a sample, which only places rows and never changes a result. A key that
+# is drawn fewer times than this may be there by chance.
 SAMPLE_SHARE = 0.01
+LEAST_DRAWS = 3
 
 # Salts fall on tasks at random, so it takes several per task to load the tasks evenly.
 SALTS_PER_TASK = 4
@@ -48,10 +49,7 @@ def lookup_join(
     # A hash depends on the type, so both sides take it of the key in their common type.
     key_type = rows.select(key).union(lookup.select(key)).schema[0].dataType
     key_hash = F.xxhash64(F.col(key).cast(key_type))
-    sample = (rows if origin is None else origin).select(key).sample(SAMPLE_SHARE, seed=0)
-    frequent = sample.groupBy(key_hash).count().orderBy(F.desc("count")).take(HOT_KEYS)
-    is_hot = key_hash.isin([value for value, _ in frequent])
-    salts = F.when(is_hot, SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)
+    salts = _salt_count((rows if origin is None else origin).select(key), key_hash)
     # The partition's number separates even exact copies and, unlike a random salt, is the same
     # when a lost task runs again.
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
@@ -59,6 +57,20 @@ def lookup_join(
     return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 
+def _salt_count(keys: DataFrame, key_hash: Column) -> Column:
+    """The number of salts that cuts a key's rows into parts well below one task's even share."""
+    parts = SALTS_PER_TASK * shuffle_tasks(keys)
+    draws = keys.sample(SAMPLE_SHARE, seed=0).rollup(key_hash).count()
+    # The rollup's total has no key. Fewer than ``parts`` keys can be larger than a part.
+    frequent = dict(draws.orderBy(F.desc("count")).take(parts + 1))
+    total, by_salts = frequent.pop(None, 0), defaultdict(list)
+    for value, count in frequent.items():
+        if count >= LEAST_DRAWS and count * parts > total:
+            by_salts[1 << (count * parts // total).bit_length()].append(value)
+    choices = (F.when(key_hash.isin(values), salts) for salts, values in by_salts.items())
+    return F.coalesce(*choices, F.lit(1))
+
+
 def star_join(facts: DataFrame, dimensions: Sequence[Dimension], semi: bool = False) -> DataFrame:
     """Join the facts to each dimension in turn.
 
