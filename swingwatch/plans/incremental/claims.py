@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import midnight_micros, month_id, utc_month
@@ -12,38 +12,26 @@ from swingwatch.functions.measures import MONEY
 from swingwatch.operators.ordering import latest_per_key
 from swingwatch.plans.warehouse import PAIR, Warehouse
 from swingwatch.run_dates import DEFAULT_RUN_DATE, month_start
+from swingwatch.sources.deliveries import pending_deliveries
 from swingwatch.sources.schemas import FACT
 from swingwatch.sources.shared import output_folder
 from swingwatch.sources.stored import Mark, StoredTable
-from swingwatch.sources.tables import Source, read_table
+from swingwatch.sources.tables import Source
 
 # By default the history is one batch, and the running month follows ten days at a time.
 DEFAULT_CUTS = tuple(month_start(DEFAULT_RUN_DATE) + timedelta(days) for days in (0, 10, 20))
 
-# The load time before which every fact is in a table, in microseconds since 1970.
-_COMPLETE = "loaded before"
+# With those cuts, the most recent batch goes ahead of the one before it and is available sooner.
+DEFAULT_ORDER = (1, 2, 4, 3)
 
 
-def pending_loads(
-    facts: DataFrame, table: StoredTable, cuts: Sequence[date]
-) -> list[tuple[DataFrame, int]]:
-    """The facts that a table still lacks, in batches cut where the given UTC days start.
-
-    Each batch comes with the load time at which it ends. There is always at least one.
-    """
-
-    def since(micros: int) -> Column:
-        return F.col("loadedat") >= F.timestamp_micros(F.lit(micros))
-
-    reached = table.position(_COMPLETE)
-    pending = facts if reached is None else facts.where(since(reached))
-    loaded = F.unix_micros("loadedat")
-    first, last = pending.agg(F.min(loaded), F.max(loaded)).first()
-    if first is None:
-        return [(pending, reached or 0)]
-    inner = sorted({cut for cut in map(midnight_micros, cuts) if first < cut <= last})
-    spans = pairwise([first, *inner, last + 1])
-    return [(pending.where(since(start) & ~since(end)), end) for start, end in spans]
+def loaded_between(facts: DataFrame, start: int | None, end: int | None) -> DataFrame:
+    """The facts loaded from one time until before another, in microseconds. None is no limit."""
+    if start is not None:
+        facts = facts.where(F.col("loadedat") >= F.timestamp_micros(F.lit(start)))
+    if end is not None:
+        facts = facts.where(F.col("loadedat") < F.timestamp_micros(F.lit(end)))
+    return facts
 
 
 def daily_volume_upsert(
@@ -55,9 +43,10 @@ def daily_volume_upsert(
 ) -> DataFrame:
     """Add newly loaded claims, late ones too, to the stored daily totals per client and product.
 
-    The loads are applied in batches, split at ``cuts``. The table remembers the load time that it
-    has reached, so no claim is added twice even if the cuts change between runs. A batch rewrites
-    only the months that it touches.
+    What the source has gained since the last run is applied in batches, split at ``cuts``. The
+    table remembers how far it has come, so no claim is added twice even if the cuts change. A batch
+    rewrites only the months that it touches. If the source has changed in any other way than by new
+    files, the totals are computed anew.
     """
     keys = [*PAIR, "day", "month_id"]
     warehouse = Warehouse.open(spark, source)
@@ -71,10 +60,20 @@ def daily_volume_upsert(
             F.max("last_loaded").alias("last_loaded"),
         )
 
-    for facts, end in pending_loads(warehouse.facts, table, cuts):
+    def totals(facts: DataFrame) -> DataFrame:
         claims = warehouse.with_facts(facts).eligible_claims().where(F.isnotnull("day"))
-        totals = claims.with_columns(month_id=month_id("day")).totals(*keys)
-        table.merge(totals, keys, add_up, Mark(_COMPLETE, end))
+        return claims.with_columns(month_id=month_id("day")).totals(*keys)
+
+    for delivery in pending_deliveries(spark, source, FACT, table):
+        if delivery.starts_over:
+            table.replace(totals(delivery.rows), mark=delivery.mark())
+            continue
+        reached = delivery.reached(table)
+        ahead = [cut for cut in _instants(cuts) if reached is None or cut > reached]
+        for start, end in pairwise([reached, *ahead, None]):
+            batch = loaded_between(delivery.rows, start, end)
+            if end is None or not batch.isEmpty():
+                table.merge(totals(batch), keys, add_up, delivery.mark(end))
     return table.read().drop("month_id")
 
 
@@ -96,20 +95,26 @@ def latest_claim_upsert(
     *,
     output: str | None = None,
     cuts: Sequence[date] = DEFAULT_CUTS,
+    order: Sequence[int] = DEFAULT_ORDER,
 ) -> DataFrame:
     """Maintain a table with the current version of every claim, and when it was first loaded.
 
-    The loads are applied in batches, split at ``cuts``. An older version never replaces a newer,
-    so the most recent batch goes ahead of the one before it and is available sooner. The table is
-    split by month of loading, and a batch rewrites only the months whose claims it corrects.
+    What the source has gained since the last run is applied in batches, split at ``cuts`` and
+    numbered from 1. Those named in ``order`` go first. An older version never replaces a newer, so
+    any order gives the same table. It is split by month of loading, and a batch rewrites only the
+    months whose claims it corrects.
     """
-    facts = read_table(spark, source, FACT)
     table = StoredTable(spark, output_folder(spark, output, "latest_claim_upsert"), "load_month")
-    batches = [(batch, Mark(_COMPLETE, end)) for batch, end in pending_loads(facts, table, cuts)]
-    if len(batches) > 1:
-        (overtaken, cut), (recent, complete) = batches[-2:]
-        ahead = Mark(f"loaded from {cut.position} and before", complete.position)
-        batches[-2:] = (recent, ahead), (overtaken, complete)
-    for batch, mark in batches:
-        merge_claim_versions(table, batch, mark)
+    spans = dict(enumerate(pairwise([None, *_instants(cuts), None]), start=1))
+    *leading, last = (spans[number] for number in dict.fromkeys([*order, *spans]) if number in spans)
+    for delivery in pending_deliveries(spark, source, FACT, table):
+        for start, end in leading:
+            batch = loaded_between(delivery.rows, start, end)
+            if not batch.isEmpty():
+                merge_claim_versions(table, batch, Mark(f"{start} to {end}", delivery.number))
+        merge_claim_versions(table, loaded_between(delivery.rows, *last), delivery.mark())
     return table.read().drop("load_month")
+
+
+def _instants(cuts: Sequence[date]) -> list[int]:
+    return sorted(set(map(midnight_micros, cuts)))

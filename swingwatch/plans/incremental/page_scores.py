@@ -14,12 +14,11 @@ from swingwatch.plans.pages.fetch_log import (
     judged,
     read_counts,
 )
+from swingwatch.sources.deliveries import pending_deliveries
 from swingwatch.sources.schemas import RESPONSES
 from swingwatch.sources.shared import output_folder
 from swingwatch.sources.stored import Mark, StoredTable
-from swingwatch.sources.tables import Source, read_table
-
-_RESPONSE = "response id"
+from swingwatch.sources.tables import Source
 
 
 def merge_page_scores(table: StoredTable, responses: DataFrame, sites: Sites, mark: Mark) -> None:
@@ -49,20 +48,20 @@ def page_score_upsert(
 ) -> DataFrame:
     """Take newly stored responses into the table of page scores, in ranges of their ids.
 
-    Each page is scanned once, in its own batch. A failure does not erase the last good count.
+    New is what lies in new files, whatever its id. Each page is scanned once, in its own batch.
+    A failure does not erase the last good count.
     """
-    responses = read_table(spark, source, RESPONSES).where(sites.is_lookup())
     table = StoredTable(spark, output_folder(spark, output, "page_score_upsert"), "fetch_month")
-    reached = table.position(_RESPONSE)
-    pending = responses if reached is None else responses.where(F.col("response_id") > reached)
-    lowest, highest = pending.agg(F.min("response_id"), F.max("response_id")).first()
-    if lowest is not None:
-        ends = [lowest - 1 + (highest - lowest + 1) * n // batches for n in range(batches + 1)]
-        for before, last in pairwise(ends):
-            batch = pending.where(F.col("response_id").between(before + 1, last))
-            merge_page_scores(table, batch, sites, Mark(_RESPONSE, last))
-    elif not table.exists():
-        merge_page_scores(table, pending, sites, Mark("created", 0))
+    response = F.col("response_id")
+    for delivery in pending_deliveries(spark, source, RESPONSES, table):
+        pending, reached = delivery.rows.where(sites.is_lookup()), delivery.reached(table)
+        if reached is not None:
+            pending = pending.where(response > reached)
+        lowest, highest = pending.agg(F.min(response), F.max(response)).fillna(0).first()
+        ends = {lowest - 1 + (highest - lowest + 1) * n // batches for n in range(batches + 1)}
+        for before, last in pairwise(sorted(ends)):
+            mark = delivery.mark(last if last < highest else None)
+            merge_page_scores(table, pending.where(response.between(before + 1, last)), sites, mark)
     return table.read().selectExpr(
         "url",
         "response_id",

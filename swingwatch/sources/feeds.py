@@ -2,16 +2,17 @@
 
 import math
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swingwatch.sources.schemas import SCHEMAS, conform, no_rows
+from swingwatch.sources.deliveries import Delivery, deliveries
+from swingwatch.sources.files import Folder
+from swingwatch.sources.schemas import SCHEMAS, no_rows
 from swingwatch.sources.shared import scratch_scope
-from swingwatch.sources.stored import Mark
+from swingwatch.sources.stored import Mark, StoredTable
 from swingwatch.sources.tables import Source, as_source
-from swingwatch.sources.versions import current_version, new_version
 
 REPLAY_BATCHES = 3
 
@@ -21,13 +22,17 @@ NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 ApplyBatch = Callable[[DataFrame, Mark], None]
 
 
+class SourceChangedError(RuntimeError):
+    """Files that a stream has read in place were changed, so it cannot tell which rows are new."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """How the rows of a table reach a streaming job.
 
     They arrive as Parquet files in the folder ``inbox``. Without one, the source's own table is
-    replayed in a few batches, which is how a job is backfilled or tried out. A job takes in what is
-    there and stops; with an ``interval``, such as ``"5 minutes"``, it keeps looking for more.
+    replayed in a few batches, and later runs take in what it has gained. A job takes in what is
+    there and stops; with an ``interval``, such as ``"5 minutes"``, it keeps watching the inbox.
     """
 
     inbox: str | None = None
@@ -36,13 +41,31 @@ class Feed:
 
     def read(self, spark: SparkSession, source: Source, table: str, output: str) -> DataFrame:
         """The stream of a table's rows, in its declared schema, for the job in ``output``."""
-        inbox, files_per_batch = self.inbox, self.files_per_batch
-        if inbox is None:
-            inbox = _as_files(spark, source, table, f"{output}/replay")
-            files = spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles()
-            files_per_batch = min(files_per_batch, math.ceil(len(files) / REPLAY_BATCHES))
         reader = spark.readStream.schema(SCHEMAS[table]).options(**NO_FILE_IS_TOO_OLD)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+
+        def files_in(folder: str, count: float = math.inf) -> DataFrame:
+            per_batch = math.ceil(min(self.files_per_batch, count / REPLAY_BATCHES))
+            return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+
+        if self.inbox:
+            return files_in(self.inbox)
+        if self.interval:
+            raise ValueError("a job can only keep watching an inbox")
+        source, copy = as_source(source), StoredTable(spark, f"{output}/replay")
+        found, stored = deliveries(spark, source, table, output), source.read(spark, table)
+        # A table is read in place if its files suit a stream, else through a copy. The first run
+        # decides, and both ways give the same rows.
+        has_begun = Folder(spark, str(output)).has("checkpoints/replay")
+        if not copy.exists() and (has_begun or _suits_a_stream(stored, table)):
+            if found[0].starts_over:
+                raise SourceChangedError(f"files of {table} were changed; use a new output folder")
+            return files_in(source.location(table), len(stored.inputFiles()))
+        for delivery in found:
+            _extend(copy, delivery)
+        finished = [folder.rpartition("/")[2] for folder in copy.current_folders()]
+        write = F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1)
+        reader.option("recursiveFileLookup", "true")
+        return files_in(copy.path, len(copy.read().inputFiles())).where(write.isin(finished))
 
     def follow(self, stream: DataFrame, apply: ApplyBatch, output: str) -> None:
         """Hand each batch of a stream to ``apply``.
@@ -73,22 +96,19 @@ class Feed:
             run_batch(no_rows(stream.sparkSession, stream.schema), -1)
 
 
-def _as_files(spark: SparkSession, source: Source, table: str, copies: str) -> str:
-    """A folder that holds the table in enough Parquet files for several batches.
-
-    That is the table's own folder if it will do. Otherwise the table is copied, but only on the
-    first run, so that a restart sees the same files.
-    """
-    with suppress(FileNotFoundError):
-        return current_version(spark, copies)
-    source = as_source(source)
-    stored = source.read(spark, table)
+def _suits_a_stream(stored: DataFrame, table: str) -> bool:
+    """Whether a table lies in enough Parquet files for several batches, in its declared schema."""
     files = stored.inputFiles()
     is_plain_parquet = all(f"/{table}.parquet/" in name for name in files)
-    if len(files) > REPLAY_BATCHES and is_plain_parquet and stored.schema == SCHEMAS[table]:
-        return source.location(table)
-    rows = conform(stored, table)
-    with new_version(spark, copies) as folder:
-        per_file = math.ceil(rows.count() / REPLAY_BATCHES)
-        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
-    return folder
+    return len(files) >= REPLAY_BATCHES and is_plain_parquet and stored.schema == SCHEMAS[table]
+
+
+def _extend(copy: StoredTable, delivery: Delivery) -> None:
+    """Add the rows of a delivery that the copy lacks, in enough files for several batches."""
+    if copy.has_reached(delivery.mark()):
+        return
+    rows = delivery.rows
+    per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+    if delivery.starts_over and copy.exists():
+        rows = rows.exceptAll(copy.read())
+    copy.append(rows, delivery.mark(), rows_per_file=per_file)

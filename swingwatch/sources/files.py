@@ -1,31 +1,45 @@
 """Folders and small control files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
-class Scratch:
-    """A newly made folder for interim results. It is removed when the application ends."""
+class NewFolder:
+    """A folder under a name that this run makes up. The library removes nothing else."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = prefix + uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
         self._made = _path_type(spark)(self.path)
         self._files = _file_system(spark, self._made)
+
+    def discard(self, subfolder: str | None = None) -> None:
+        """Remove the folder now, or one that this run has written inside it."""
+        target = self._made.suffix(f"/{subfolder}") if subfolder else self._made
+        self._files.cancelDeleteOnExit(target)
+        self._files.delete(target, True)
+
+
+class Scratch(NewFolder):
+    """A newly made folder for interim results. It is removed when the application ends.
+
+    Readers of the parent folder skip a ``hidden`` one.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, hidden: bool = False):
+        super().__init__(spark, parent, "_scratch-" if hidden else "scratch-")
         self._files.mkdirs(self._made)
         self._files.deleteOnExit(self._made)
 
-    def discard(self) -> None:
-        """Remove the folder now."""
-        self._files.cancelDeleteOnExit(self._made)
-        self._files.delete(self._made, True)
-
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = _path_type(spark)
+        self._jvm, self._path_type = spark._jvm, _path_type(spark)
         self._root = self._path_type(path)
         self._files = _file_system(spark, self._root)
 
@@ -38,6 +52,11 @@ class Folder:
         entries = self._files.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self) -> list[str]:
+        """The names of the files directly inside."""
+        entries = self._files.listStatus(self._root)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._path(name))
@@ -57,10 +76,30 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"{self._path(name).toString()} was written by another run")
 
+    def hand_over(self, name: str, other: "Folder", new_name: str) -> None:
+        """Make one of these files the content of a file in another folder, in one step."""
+        draft, target = self._path(name), other._path(new_name)
+        # Some file systems replace a file only through the newer interface.
+        if not self._files.rename(draft, target):
+            context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename").OVERWRITE
+            options = self._jvm.java.lang.reflect.Array.newInstance(option.getClass(), 1)
+            options[0] = option
+            files = context.getFileContext(self._files.getUri(), self._files.getConf())
+            files.rename(draft, target, options)
+
     def _path(self, name: str):
         return self._path_type(self._root, name)
 
 
+def file_stamps(spark: SparkSession, addresses: Sequence[str]) -> dict[str, str]:
+    """The size and the time of last change of each of some files of one file system."""
+    paths = list(map(_path_type(spark), map(unquote, addresses)))
+    entries = map(_file_system(spark, paths[0]).getFileStatus, paths)
+    stamps = (f"{entry.getLen()} bytes at {entry.getModificationTime()}" for entry in entries)
+    return dict(zip(addresses, stamps))
+
+
 def _path_type(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 

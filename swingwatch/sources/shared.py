@@ -35,16 +35,32 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table tells Spark its true size and can be read by column, so a small
     result is broadcast at once and a wide one is never read whole.
     """
     spark = rows.sparkSession
-    path = f"{_SCOPE.get() or Scratch(spark, shared_folder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _SCOPE.get() or Scratch(spark, shared_folder(spark)).path
+    return _write_table(rows, folder, partition_by)
+
+
+class Generations:
+    """The state of a loop, stored anew by each pass. Storing one generation frees the last."""
+
+    def __init__(self):
+        self._last: Scratch | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize the rows. What the previous call returned can no longer be read."""
+        spark = rows.sparkSession
+        scratch = Scratch(spark, _SCOPE.get() or shared_folder(spark))
+        stored = _write_table(rows, scratch.path)
+        if self._last:
+            self._last.discard()
+        self._last = scratch
+        return stored
 
 
 @contextmanager
@@ -57,3 +73,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _SCOPE.reset(outer)
         scratch.discard()
+
+
+def _write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

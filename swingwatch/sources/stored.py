@@ -5,24 +5,25 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swingwatch.operators.joins import join_on_labels
-from swingwatch.sources.files import Folder
+from swingwatch.operators.partitioning import fits_broadcast
+from swingwatch.sources.files import Folder, NewFolder
 from swingwatch.sources.shared import materialize
 from swingwatch.sources.versions import WRITE_COLUMN, Versions, current_version, new_write
 
 # Options with which CSV opens in a spreadsheet and still tells null from empty text.
-_FORMAT_OPTIONS = {
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "nullValue": "#N/A",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": "#N/A",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+_FORMAT_OPTIONS = {"csv": CSV_OPTIONS}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], None]
@@ -37,7 +38,7 @@ class Mark(NamedTuple):
     """How far an input has been applied. It is stored in one step with the rows that it covers."""
 
     name: str
-    position: int
+    position: int | list[int]
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,7 @@ class _Version:
     schema: dict | None = None
     partition_by: str | None = None
     file_format: str | None = None
+    last_write: str = ""
 
     def only(self, partitions: Iterable) -> Self:
         values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
@@ -65,6 +67,9 @@ class StoredTable:
     A reader needs only the path; the layout and the schema are stored with each version. With
     ``rebalance``, rows are shuffled so that a small partition gets few files and a large one many
     tasks; without it, each task writes the rows that it has.
+
+    A run that applies batch after batch frees the folders that it wrote for earlier ones, once
+    neither the current version nor the one before needs them.
     """
 
     def __init__(
@@ -82,12 +87,13 @@ class StoredTable:
         self._partition_by = partition_by
         self._file_format = file_format
         self._rebalance = rebalance and partition_by is not None
+        self._own_batches: dict[NewFolder, set[str]] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._current().number > 0
 
-    def position(self, name: str) -> int | None:
+    def position(self, name: str) -> int | list[int] | None:
         """The position of the latest mark of that name."""
         return self._current().marks.get(name)
 
@@ -103,6 +109,12 @@ class StoredTable:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return self._load(version if partitions is None else version.only(partitions))
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest finished write brought."""
+        version = self._current()
+        folders = [folder for folder in version.folders if folder.startswith(version.last_write)]
+        return self._load(replace(version, folders=folders))
+
     def replace(
         self,
         rows: DataFrame,
@@ -121,9 +133,9 @@ class StoredTable:
         """Replace the given partitions by the rows. Those for which there is none become empty."""
         self._write(self._rebalanced(rows), self._current().without(partitions))
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add the rows."""
-        self._write(self._rebalanced(rows), self._current(), mark)
+    def append(self, rows: DataFrame, mark: Mark | None = None, rows_per_file: int = 0) -> None:
+        """Add the rows, in files of any length unless one is given."""
+        self._write(self._rebalanced(rows), self._current(), mark, maxRecordsPerFile=rows_per_file)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], mark: Mark) -> None:
         """Add one row for each key that the table lacks. A key always falls in one partition."""
@@ -185,18 +197,32 @@ class StoredTable:
             return join_on_labels(stored, changes, keys, "left_semi")
 
         version = self._current()
-        is_in_key = self._partition_by in keys
-        touched = self._partitions_in(changes if is_in_key else changed(self._load(version)))
+        if self._partition_by in keys:
+            touched = self._partitions_in(changes)
+        else:
+            # With this range, the probe skips all files whose statistics lie outside it.
+            key = F.col(keys[0])
+            low, high = changes.agg(F.min(key), F.max(key)).first()
+            near = self._load(version).where(key.between(F.lit(low), F.lit(high)) | key.isNull())
+            touched = self._partitions_in(changed(near))
         stored = self._load(version.only(touched))
-        merged = combine(changed(stored).unionByName(changes))
-        others = join_on_labels(stored, changes, keys, "left_anti")
-        self._write(others.unionByName(merged), version.without(touched), mark)
+        if fits_broadcast(changes):
+            others = join_on_labels(stored, changes, keys, "left_anti")
+            merged = others.unionByName(combine(changed(stored).unionByName(changes)))
+        else:
+            merged = combine(stored.unionByName(changes))
+        self._write(merged, version.without(touched), mark)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self._partition_by) if self._rebalance else rows
 
     def _write(
-        self, rows: DataFrame, base: _Version, mark: Mark | None = None, check: Check | None = None
+        self,
+        rows: DataFrame,
+        base: _Version,
+        mark: Mark | None = None,
+        check: Check | None = None,
+        **options: int,
     ) -> None:
         """Commit the version that holds the folders of ``base`` and the rows."""
         if mark and self.has_reached(mark):
@@ -205,10 +231,11 @@ class StoredTable:
             if (base.partition_by, base.file_format) != (self._partition_by, self._file_format):
                 raise ValueError(f"{self.path} holds a table with another layout")
             rows = rows.to(StructType.fromJson(base.schema))
-        write, options = new_write(), _FORMAT_OPTIONS.get(self._file_format, {})
+        write, previous = new_write(self._spark, self.path), self._current()
+        options |= _FORMAT_OPTIONS.get(self._file_format, {})
         writer = rows.write.format(self._file_format).options(**options)
-        writer.save(f"{self.path}/{write}", partitionBy=self._partition_by)
-        written = self._partitions_of(write) if self._partition_by else [write]
+        writer.save(write.path, partitionBy=self._partition_by)
+        written = self._partitions_of(write.name) if self._partition_by else [write.name]
         version = _Version(
             number=base.number + 1,
             folders=[*base.folders, *written],
@@ -216,10 +243,24 @@ class StoredTable:
             schema=rows.schema.toNullable().jsonValue(),
             partition_by=self._partition_by,
             file_format=self._file_format,
+            last_write=write.name,
         )
         if check:
             check(self._load(version))
         self._versions.commit(asdict(version))
+        if mark:
+            self._own_batches[write] = set(written)
+            self._free_own_batches(needed={*previous.folders, *version.folders})
+
+    def _free_own_batches(self, needed: set[str]) -> None:
+        for write, folders in list(self._own_batches.items()):
+            if folders & needed:
+                for folder in folders - needed:
+                    write.discard(folder.partition("/")[2])
+                folders &= needed
+            else:
+                write.discard()
+                del self._own_batches[write]
 
     def _partitions_in(self, rows: DataFrame) -> list:
         return [value for (value,) in rows.select(self._partition_by).distinct().collect()]

@@ -7,17 +7,17 @@ folders that count::
     <path>/write=<id>/...
     <path>/_versions/<number>.json
 
-Nothing is ever deleted. A path takes one writer at a time and any number of readers.
+No run deletes what another has written. A path takes one writer at a time and any number of
+readers.
 """
 
 import json
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from swingwatch.sources.files import Folder
+from swingwatch.sources.files import Folder, NewFolder
 
 WRITE_COLUMN = "write"
 
@@ -47,18 +47,26 @@ class Versions:
         self._latest = version
 
 
-def new_write() -> str:
-    """A folder name that no other write has."""
-    return f"{WRITE_COLUMN}={uuid.uuid4().hex}"
+def new_write(spark: SparkSession, path: str) -> NewFolder:
+    """A folder under ``path`` that no other write has."""
+    return NewFolder(spark, path, f"{WRITE_COLUMN}=")
+
+
+def settings_number(spark: SparkSession, path: str, **settings) -> int:
+    """A number that rises whenever a job runs in ``path`` with other settings than last time."""
+    versions, spelt = Versions(Folder(spark, f"{path}/_settings")), repr(settings)
+    if versions.latest().get("settings") != spelt:
+        versions.commit({"number": versions.latest()["number"] + 1, "settings": spelt})
+    return versions.latest()["number"]
 
 
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder to fill, which becomes the current version of ``path`` if the block succeeds."""
-    versions, write = Versions(Folder(spark, path)), new_write()
+    versions, write = Versions(Folder(spark, path)), new_write(spark, path)
     number = versions.latest()["number"] + 1
-    yield f"{path}/{write}"
-    versions.commit({"number": number, "folders": [write]})
+    yield write.path
+    versions.commit({"number": number, "folders": [write.name]})
 
 
 def current_version(spark: SparkSession, path: str) -> str:

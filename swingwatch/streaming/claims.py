@@ -1,22 +1,36 @@
 """Alerts, totals, de-duplication and silence detection on the stream of claims."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swingwatch.functions.dates import MICROSECOND, slot_start, utc_date, utc_month
+from swingwatch.functions.dates import (
+    MICROSECOND,
+    in_trailing_window,
+    month_id,
+    slot_start,
+    utc_month,
+)
 from swingwatch.functions.measures import SWING_THRESHOLD
+from swingwatch.operators.joins import join_on_labels
 from swingwatch.operators.periods import period_totals
 from swingwatch.plans.alerts.reports import monthly_flags
-from swingwatch.plans.volume.series import total_by_month
 from swingwatch.plans.warehouse import MEASURES, PAIR, Warehouse
-from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS
+from swingwatch.run_dates import (
+    DEFAULT_RUN_DATE,
+    WINDOW_DAYS,
+    days_from,
+    month_number,
+    window_start,
+)
 from swingwatch.sources.feeds import Feed
 from swingwatch.sources.schemas import FACT
-from swingwatch.sources.shared import output_folder
+from swingwatch.sources.shared import materialize, output_folder
 from swingwatch.sources.stored import Mark, StoredTable
 from swingwatch.sources.tables import Source
+from swingwatch.sources.versions import settings_number
 
 VERSION = ("claimkey", "loadedat")
 PASSED_ON = ("dimdatereceivedkey", "dimclientkey", "dimproductkey", "claimcount", "cmallowed")
@@ -32,19 +46,40 @@ def stream_monthly_alerts(
     window_days: int = WINDOW_DAYS,
     threshold: float = SWING_THRESHOLD,
 ) -> DataFrame:
-    """Keep a run date's monthly ``alerts`` current, raising and withdrawing them as claims come."""
-    keys = [*PAIR, "month_id"]
+    """Keep a run date's monthly ``alerts`` current, raising and withdrawing them as claims come.
+
+    Totals are kept by day and for all dates, so the job can go on with another run date, window or
+    threshold; it then first flags all pairs anew. A batch looks only at the pairs that it touches.
+    """
+    keys = ["month", *PAIR, "month_id", "day"]
     path = output_folder(spark, output, "stream_monthly_alerts")
-    totals = StoredTable(spark, f"{path}/monthly_totals")
+    totals = StoredTable(spark, f"{path}/daily_totals", "month")
     alerts = StoredTable(spark, f"{path}/alerts")
-    warehouse = Warehouse.open(spark, source).trailing(run_date, window_days)
+    warehouse = Warehouse.open(spark, source)
+    in_window = in_trailing_window("day", run_date, window_days)
+    months = set(map(month_number, days_from(window_start(run_date, window_days), run_date)))
+
+    def flags(daily: DataFrame) -> DataFrame:
+        monthly = period_totals(daily.where(in_window), [*PAIR, "month_id"], MEASURES)
+        flagged = monthly_flags(monthly, run_date, threshold)
+        return flagged.select(*PAIR, "charges", "charges_prev", "charges_change")
 
     def apply(facts: DataFrame, mark: Mark) -> None:
-        added = total_by_month(warehouse.with_facts(facts).eligible_claims())
+        if alerts.has_reached(mark):
+            return
+        claims = warehouse.with_facts(facts).eligible_claims().where(F.isnotnull("day"))
+        added = claims.with_columns(month=month_id("day")).totals(*keys).select(*keys, *MEASURES)
+        added = materialize(added)
         totals.merge(added, keys, lambda rows: period_totals(rows, keys, MEASURES), mark)
-        flags = monthly_flags(totals.read(), run_date, threshold)
-        alerts.replace(flags.select(*PAIR, "charges", "charges_prev", "charges_change"), mark=mark)
-
+        touched = added.where(in_window).select(*PAIR).distinct()
+        current = flags(join_on_labels(totals.read(months), touched, PAIR, "left_semi"))
+        if alerts.exists():
+            current = current.union(join_on_labels(alerts.read(), touched, PAIR, "left_anti"))
+        alerts.replace(current, mark=mark)
+
+    rules = settings_number(spark, path, run_date=run_date, days=window_days, threshold=threshold)
+    if totals.exists() and rules > 1:
+        alerts.replace(flags(totals.read(months)), mark=Mark("settings", rules))
     feed.follow(feed.read(spark, source, FACT, path), apply, path)
     return alerts.read()
 
@@ -93,38 +128,48 @@ def stream_feed_silences(
 ) -> DataFrame:
     """Keep a table of ``silences``: the times for which an account loaded nothing for too long.
 
-    A silence that still lasts at the latest load of any account has no ``resumed_at``. Time is cut
-    into slots too short to hold a silence, so the first and last load of each account and slot are
-    all that has to be kept, and a late row can still split or remove a silence.
+    A silence that still lasts at the latest load of any account has no ``resumed_at``. All that has
+    to be kept is each account's spells of activity, one more than it has silences. A late row can
+    still lengthen or join spells. The limit cannot be changed once a job has begun.
     """
     quiet = timedelta(hours=max_quiet_hours)
     path = output_folder(spark, output, "stream_feed_silences")
-    activity = StoredTable(spark, f"{path}/activity", "quarter")
+    spells = StoredTable(spark, f"{path}/spells_of_{max_quiet_hours}_hours")
     silences = StoredTable(spark, f"{path}/silences")
-
-    def by_slot(loads: DataFrame) -> DataFrame:
-        ends = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
-        slots = loads.groupBy("dimclientkey", "slot").agg(*ends)
-        return slots.withColumn("quarter", F.trunc(utc_date("slot"), "quarter"))
+    if silences.exists() and not spells.exists():
+        raise ValueError(f"the job in {path} has begun with another max_quiet_hours")
 
     def apply(facts: DataFrame, mark: Mark) -> None:
-        loads = facts.where(F.isnotnull("dimclientkey")).select(
-            "dimclientkey",
-            slot_start("loadedat", quiet).alias("slot"),
-            F.col("loadedat").alias("first_load"),
-            F.col("loadedat").alias("last_load"),
+        # A slot is too short to hold a silence, and shrinks the busiest account to a few rows.
+        loads = facts.where(F.isnotnull("dimclientkey"))
+        slots = loads.groupBy("dimclientkey", slot_start("loadedat", quiet)).agg(
+            F.min("loadedat").alias("first_load"), F.max("loadedat").alias("last_load")
         )
-        activity.merge(by_slot(loads), ["quarter", "dimclientkey", "slot"], by_slot, mark)
-        silences.replace(_silences(activity.read(), quiet), mark=mark)
+        spells.merge(_spells(slots, quiet), ["dimclientkey"], partial(_spells, quiet=quiet), mark)
+        silences.replace(_silences(spells.read(), quiet), mark=mark)
 
     feed.follow(feed.read(spark, source, FACT, path), apply, path)
     return silences.read()
 
 
-def _silences(activity: DataFrame, quiet: timedelta) -> DataFrame:
-    latest_load = activity.agg(F.max("last_load")).scalar()
-    next_load = F.lead("first_load").over(Window.partitionBy("dimclientkey").orderBy("slot"))
-    gaps = activity.select(
+def _spells(stretches: DataFrame, quiet: timedelta) -> DataFrame:
+    """Join each account's stretches of loads, which may overlap, wherever no silence parts them."""
+    account = Window.partitionBy("dimclientkey").orderBy("first_load", "last_load")
+    last_before = F.max("last_load").over(account.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_load") - F.unix_micros(last_before)
+    return (
+        stretches.withColumn("resumes", pause > quiet // MICROSECOND)
+        .withColumn("spell", F.count_if("resumes").over(account))
+        .groupBy("dimclientkey", "spell")
+        .agg(F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+        .drop("spell")
+    )
+
+
+def _silences(spells: DataFrame, quiet: timedelta) -> DataFrame:
+    latest_load = spells.agg(F.max("last_load")).scalar()
+    next_load = F.lead("first_load").over(Window.partitionBy("dimclientkey").orderBy("first_load"))
+    gaps = spells.select(
         "dimclientkey", F.col("last_load").alias("silent_since"), next_load.alias("resumed_at")
     )
     length = F.unix_micros(F.coalesce("resumed_at", latest_load)) - F.unix_micros("silent_since")

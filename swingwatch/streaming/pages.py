@@ -99,7 +99,7 @@ def stream_fetch_health(
             F.lit(batch).alias("batch"),
         )
         seen.append_new(outcomes, ["response_id"], mark)
-        added = seen.read().where(F.col("batch") == batch)
+        added = seen.read_last_write().where(F.col("batch") == batch)
         health.merge(add_up(added), keys, add_up, mark)
 
     feed.follow(feed.read(spark, source, RESPONSES, path), apply, path)

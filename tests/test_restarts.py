@@ -30,16 +30,16 @@ from tests.support.tables import (
 
 # Each job with a commit in its second batch; where a batch has two tables, the later one's.
 STOPS = {
-    daily_volume_upsert: 2,
-    latest_claim_upsert: 2,
+    daily_volume_upsert: 3,
+    latest_claim_upsert: 3,
     alert_register_merge: 2,
-    page_score_upsert: 2,
-    claims.stream_weekly_totals: 3,
-    claims.stream_claim_dedup: 3,
-    claims.stream_monthly_alerts: 5,
-    claims.stream_feed_silences: 5,
-    pages.stream_popularity_ranking: 5,
-    pages.stream_fetch_health: 5,
+    page_score_upsert: 3,
+    claims.stream_weekly_totals: 4,
+    claims.stream_claim_dedup: 4,
+    claims.stream_monthly_alerts: 7,
+    claims.stream_feed_silences: 6,
+    pages.stream_popularity_ranking: 6,
+    pages.stream_fetch_health: 6,
 }
 
 
@@ -83,8 +83,8 @@ def test_a_later_run_with_other_cuts_takes_in_only_new_loads(spark, awkward, tmp
 
 
 def test_no_claim_is_lost_if_the_cuts_change_after_a_batch_went_ahead(spark, awkward, tmp_path):
-    with stopped_at_commit(2):
-        latest_claim_upsert(spark, awkward, output=tmp_path, cuts=[date(2024, 6, 1)])
+    with stopped_at_commit(3):
+        latest_claim_upsert(spark, awkward, output=tmp_path, cuts=[date(2024, 6, 1)], order=[2, 1])
     result = latest_claim_upsert(spark, awkward, output=tmp_path, cuts=[date(2024, 1, 1)])
     assert_matches_sql(result, awkward, "latest_claim_upsert")
 

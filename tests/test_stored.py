@@ -96,3 +96,25 @@ def test_compaction_keeps_the_rows_and_the_marks(spark, table, frame):
 def test_rows_are_not_added_in_another_layout(spark, table, frame):
     with pytest.raises(ValueError, match="another layout"):
         StoredTable(spark, table.path).append(frame(FIRST))
+
+
+def test_a_run_frees_only_its_own_earlier_batches(spark, table, frame):
+    earlier_run, keys = table.current_folders(), ["key", "part"]
+    running = StoredTable(spark, table.path, "part")
+    for batch in range(6):
+        changes, mark = frame([("a", 1, 1), ("c", 3 + batch, 1)]), Mark("n", batch)
+        running.merge(changes, keys, lambda rows: period_totals(rows, keys, ["amount"]), mark)
+    assert_same_rows(running.read([1, 3]), [("a", 1, 16), ("c", 3, 1)])
+    assert all(Path(folder).exists() for folder in earlier_run)
+    assert len(list(Path(table.path).glob("*/part=1"))) == 3
+
+
+def test_a_small_batch_neither_reads_nor_writes_other_partitions(table, frame):
+    keys = ["key", "part"]
+    (unrelated,) = (folder for folder in table.current_folders() if folder.endswith("part=2"))
+    for file in Path(unrelated).glob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    changes = frame([("a", 1, 1)])
+    table.merge(changes, keys, lambda rows: period_totals(rows, keys, ["amount"]), Mark("n", 0))
+    assert_same_rows(table.read_last_write(), [("a", 1, 11)])
+    assert unrelated in table.current_folders()
