@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swingwatch.operators.joins import lookup_join
-from swingwatch.sources.shared import materialize
+from swingwatch.sources.shared import Generations, materialize
 
 STEPS_PER_JOB = 6
 
+# The results of so many jobs are read side by side before they are stored as one.
+JOBS_PER_PLAN = 16
+
 
 def chain_ends(edges: DataFrame, max_hops: int) -> DataFrame:
     """Where each ``source`` ends up if every node has at most one outgoing edge.
@@ -20,10 +23,11 @@ def chain_ends(edges: DataFrame, max_hops: int) -> DataFrame:
     Gives the last ``target`` and the number of ``hops``; both are null for a chain that loops or
     is longer than ``max_hops``. Each step doubles the distance covered.
     """
-    jumps = materialize(edges.select("source", "target", F.lit(1).alias("hops")))
+    generations = Generations()
+    jumps = generations.store(edges.select("source", "target", F.lit(1).alias("hops")))
     for _ in range(max_hops.bit_length()):
         onward = jumps.toDF("target", "next_target", "next_hops")
-        jumps = materialize(
+        jumps = generations.store(
             lookup_join(jumps, onward, "target", "left", spread_by=["source"]).select(
                 "source",
                 F.coalesce("next_target", "target").alias("target"),
@@ -38,15 +42,17 @@ def nearest_starts(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every reachable ``node`` with its ``depth`` and the smallest ``start`` at that distance."""
     edges = materialize(edges.selectExpr("source AS node", "target"))
     reached = frontier = starts.selectExpr("node", "0 AS depth", "node AS start")
-    depth = 0
+    depth, generations = 0, Generations()
     while not frontier.isEmpty():
         visited = reached.selectExpr("node AS target")
         unexplored = lookup_join(edges, visited, "target", "left_anti", spread_by=["node"])
         for _ in range(STEPS_PER_JOB):
             frontier = _one_hop_further(frontier, unexplored)
-        reached = materialize(reached.union(frontier.where(F.col("depth") > depth)))
+        added = materialize(frontier.where(F.col("depth") > depth))
         depth += STEPS_PER_JOB
-        frontier = reached.where(F.col("depth") == depth)
+        reached, frontier = reached.union(added), added.where(F.col("depth") == depth)
+        if depth % (STEPS_PER_JOB * JOBS_PER_PLAN) == 0:
+            reached = generations.store(reached)
     return reached
 
 
@@ -97,8 +103,9 @@ def page_rank(
         return F.struct(F.sum(F.abs(pending)), *spread, banked, F.lit(factor))
 
     ranks = degrees.selectExpr("node", "0D AS banked", "1D AS pending")
+    generations = Generations()
     while True:
-        ranks = materialize(_pass_on(ranks, flows))
+        ranks = generations.store(_pass_on(ranks, flows))
         _, least, most, banked, factor = min(ranks.agg(summary(1.0), summary(stretch)).first())
         ranks = ranks.select(
             "node",
