@@ -18,6 +18,8 @@ from swingwatch.functions.text import split_lines
 # The part of a link's address that marks it as showing the page views of the last 60 days.
 VIEWS_MARKER = "latest-60"
 
+_ITEM = pa.struct({"start": pa.int32(), "length": pa.int32()})
+_ITEMS = pa.struct({"text": pa.string(), "items": pa.list_(_ITEM)})
 _ANCHOR = pa.struct({"href": pa.string(), "start": pa.int32(), "length": pa.int32()})
 _LINKS = pa.struct({"text": pa.string(), "anchors": pa.list_(_ANCHOR)})
 
@@ -25,9 +27,13 @@ _LINKS = pa.struct({"text": pa.string(), "anchors": pa.list_(_ANCHOR)})
 cloudpickle.register_pickle_by_value(markup)
 
 
-def list_item_texts(page: ColumnOrName) -> Column:
-    """The text of every ``li`` element, in document order."""
-    return _scan(page, markup.item_texts, pa.list_(pa.string()))
+def page_items(page: ColumnOrName) -> Column:
+    """A struct whose ``items`` lists every ``li`` element, in document order.
+
+    Unclosed items nest, so their texts can be far longer than the page. Give each item a row
+    before ``element_text`` cuts out its text.
+    """
+    return _scan(page, markup.list_items, _ITEMS)
 
 
 def listed_names(page: ColumnOrName) -> Column:
@@ -38,14 +44,14 @@ def listed_names(page: ColumnOrName) -> Column:
 def page_links(page: ColumnOrName) -> Column:
     """A struct whose ``anchors`` lists every ``a`` element, in document order, with its ``href``.
 
-    ``anchor_text`` gives the text of those anchors that turn out to matter.
+    ``element_text`` gives the text of those anchors that turn out to matter.
     """
     return _scan(page, markup.links, _LINKS)
 
 
-def anchor_text(links: ColumnOrName, anchor: Column) -> Column:
-    """The text of one of the anchors in ``links``."""
-    return F.substring(as_column(links)["text"], anchor["start"], anchor["length"])
+def element_text(scanned: ColumnOrName, element: Column) -> Column:
+    """The text of one of the elements that ``page_items`` or ``page_links`` lists."""
+    return F.substring(as_column(scanned)["text"], element["start"], element["length"])
 
 
 def has_marker(href: ColumnOrName, marker: str = VIEWS_MARKER) -> Column:

@@ -69,10 +69,10 @@ def find_elements(page: str, tag: str) -> tuple[str, list[list]]:
     return "".join(pieces), elements
 
 
-def item_texts(page: str) -> list[str]:
-    """The whole text of each list item."""
+def list_items(page: str) -> tuple[str, list[tuple]]:
+    """The text inside all list items, and ``(start, length)`` for each, counting from 1."""
     text, items = find_elements(page, "li")
-    return [text[start:end] for _, start, end in items]
+    return text, [(start + 1, end - start) for _, start, end in items]
 
 
 def item_lines(page: str) -> str:

@@ -16,8 +16,10 @@ def stored_bodies(responses: DataFrame) -> DataFrame:
 
 def list_items(pages: DataFrame, body: str = "body") -> DataFrame:
     """In place of each body, one row per ``li`` element with its ``pos`` and ``text``."""
-    items = F.posexplode(html.list_item_texts(body)).alias("pos", "text")
-    return pages.select(*pages.drop(body).columns, items)
+    scanned = pages.withColumn("scanned", html.page_items(body))
+    items = scanned.select("*", F.posexplode("scanned.items").alias("pos", "item"))
+    text = html.element_text("scanned", F.col("item")).alias("text")
+    return items.select(*pages.drop(body).columns, "pos", text)
 
 
 def anchors(pages: DataFrame, body: str = "body") -> DataFrame:
@@ -27,7 +29,7 @@ def anchors(pages: DataFrame, body: str = "body") -> DataFrame:
         *pages.drop(body).columns,
         "pos",
         "anchor.href",
-        html.anchor_text("links", F.col("anchor")).alias("text"),
+        html.element_text("links", F.col("anchor")).alias("text"),
     )
 
 

@@ -88,7 +88,7 @@ def read_counts(pages: DataFrame, sites: Sites) -> DataFrame:
     scanned = (
         pages.withColumn("links", html.page_links("body"))
         .withColumn("link", link)
-        .withColumn("text", without_commas(html.anchor_text("links", F.col("link"))))
+        .withColumn("text", without_commas(html.element_text("links", F.col("link"))))
         .withColumn("count", parse_count("text"))
     )
     status = (

@@ -52,7 +52,7 @@ def first_view_links(spark: SparkSession, source: Source, *, sites: Sites = Site
         .withColumn("links", html.page_links("body"))
         .withColumn("link", link)
         .where(F.isnotnull("link"))
-        .select("response_id", "link.href", html.anchor_text("links", F.col("link")).alias("text"))
+        .select("response_id", "link.href", html.element_text("links", F.col("link")).alias("text"))
     )
 
 

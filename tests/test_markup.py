@@ -20,6 +20,11 @@ FRAGMENTS = [
 ]
 
 
+def item_texts(page):
+    text, found = markup.list_items(page)
+    return [text[start - 1 : start - 1 + length] for start, length in found]
+
+
 def anchors(page):
     text, found = markup.links(page)
     return [(href, text[start - 1 : start - 1 + length]) for href, start, length in found]
@@ -42,7 +47,7 @@ def anchors(page):
     ids=range(10),
 )
 def test_item_texts(page, texts):
-    assert markup.item_texts(page) == texts
+    assert item_texts(page) == texts
 
 
 def test_href_is_null_if_absent_and_empty_if_bare():
@@ -54,7 +59,7 @@ def test_href_is_null_if_absent_and_empty_if_bare():
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_agrees_with_a_tree_from_the_standard_parser(page):
     items = [item.text for item in plain_pages.elements(page, "li")]
-    assert markup.item_texts(page) == items
+    assert item_texts(page) == items
     assert anchors(page) == [(one.href, one.text) for one in plain_pages.elements(page, "a")]
     assert {*markup.item_lines(page).split("\n"), ""} == {*"\n".join(items).split("\n"), ""}
 
@@ -62,6 +67,7 @@ def test_agrees_with_a_tree_from_the_standard_parser(page):
 def test_unclosed_items_do_not_multiply_the_listed_text():
     page = "".join(f"<li>Name {number}\n" for number in range(20_000))
     assert len(markup.item_lines(page)) < 3 * len(page)
+    assert len(markup.list_items(page)[0]) < len(page)
 
 
 @pytest.mark.parametrize(
