@@ -2,19 +2,46 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampType
+
+from swingwatch.operators.joins import lookup_join
+from swingwatch.sources.shared import materialize
+
+# A whole date and time of ISO 8601, to the microsecond at most. Without an offset it is in UTC.
+_INSTANT = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d(?::?\d\d)?)?"
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns, read from the column ``line``, and ``is_valid``.
+    """Add the schema's columns and ``is_valid`` to each ``line`` of each ``file``.
 
     A line is valid if it has the right number of fields and each is empty, which means null, or
-    readable as its type. Fields may be quoted. Lines that repeat the header are dropped.
+    spells a value of its type exactly: nothing is rounded, completed or skipped. Fields may be
+    quoted. A file must have the schema's header, which is dropped, and no other. If not, its
+    columns could mean anything, and none of its lines is valid.
     """
-    header = "(?i)^" + ",".join(f'"?{name}"?' for name in schema.names) + "$"
-    fields = F.from_csv(
-        "line", f"{schema.toDDL()}, malformed STRING", {"columnNameOfCorruptRecord": "malformed"}
-    )
-    is_valid = F.isnull("fields.malformed") & (F.col("line") != "")
-    parsed = lines.where(~F.col("line").rlike(header)).withColumn("fields", fields)
+    line = F.col("line")
+    is_header = line.rlike("(?i)^" + ",".join(f'"?{name}"?' for name in schema.names) + r"\z")
+    names_a_column = line.rlike(rf"(?i)^(?=\D*\z).*\b(?:{'|'.join(schema.names)})\b")
+    headers = lines.where(names_a_column).groupBy("file").agg(F.every(is_header).alias("is_known"))
+    in_files = lookup_join(lines, materialize(headers), "file", "left", spread_by=["line"])
+    is_known = F.coalesce("is_known", F.lit(False))
+
+    spellings = (_spelling(field.dataType) for field in schema)
+    exact = "^" + ",".join(f'(?:{value}|"(?:{value})?")?' for value in spellings) + r"\z"
+    options = {"columnNameOfCorruptRecord": "malformed", "timeZone": "UTC"}
+    readable = F.when(is_known & line.rlike(exact), line)
+    fields = F.from_csv(readable, f"{schema.toDDL()}, malformed STRING", options)
+    is_valid = F.isnotnull("fields") & F.isnull("fields.malformed")
+    parsed = in_files.where(~(is_known & is_header)).withColumn("fields", fields)
     return parsed.select(*lines.columns, "fields.*", is_valid.alias("is_valid")).drop("malformed")
+
+
+def _spelling(data_type: DataType) -> str:
+    match data_type:
+        case IntegralType():
+            return r"[+-]?\d+"
+        case DecimalType(scale=scale):
+            return rf"[+-]?(?=\.?\d)\d*+(?:\.\d{{0,{scale}}}0*+)?"
+        case TimestampType():
+            return _INSTANT
+    raise TypeError(f"no exact spelling is defined for {data_type.simpleString()}")
