@@ -6,14 +6,14 @@ rows of a client.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swingwatch.functions.measures import money, ratio
 from swingwatch.operators.partitioning import spread
 from swingwatch.operators.periods import fill_gaps, with_trailing_sums
 from swingwatch.plans.warehouse import Claims, Warehouse
-from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, history_start, window_start
+from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, window_start
 from swingwatch.sources.tables import Source
 
 ASPECTS = ("count", "price", "mix")
@@ -34,12 +34,12 @@ def volume_anomaly_scores(
 ) -> DataFrame:
     """Score each client's days of the trailing window, empty ones too, by how unusual they are.
 
-    A client's normal is learned from its days since the start of last year. Three aspects are
+    What is normal on a day is learned from all the client's days before it. Three aspects are
     measured in standard deviations: the claim count against the recent level and the weekday, the
     charges per claim against the usual ones for the day's services, and the mix of those services
     against the usual mix. ``score`` is the length of that vector, ``main_cause`` its largest part.
     """
-    warehouse = Warehouse.open(spark, source).between(history_start(run_date), run_date)
+    warehouse = Warehouse.open(spark, source).received(F.col("day") <= run_date)
     active_days = _service_surprises(warehouse.eligible_claims())
     measures = ["claims", "charges", "price_surprise", "mix_surprise"]
     days = _with_count_surprise(fill_gaps(active_days, ["client"], "day", measures, run_date))
@@ -48,7 +48,7 @@ def volume_anomaly_scores(
         """Chance alone gives a surprise a spread of 1. A client with more is held to its own."""
         surprise = F.col(f"{aspect}_surprise")
         measured = surprise if aspect == "count" else F.when(F.col("observed"), surprise)
-        deviation = F.sqrt(F.avg(measured * measured).over(Window.partitionBy("client")))
+        deviation = F.sqrt(F.avg(measured * measured).over(_earlier_days("client")))
         return F.round(surprise / F.greatest(deviation, F.lit(1.0)), 6)
 
     scores = {f"{aspect}_score": standardized(aspect) for aspect in ASPECTS}
@@ -79,13 +79,14 @@ def _service_surprises(claims: Claims) -> DataFrame:
     sums = {"prices": is_priced.cast("int"), "logs": log_price, "squares": log_price * log_price}
     cells = claims.totals("client", "day", "servicetypecategory", **sums)
     rows, prices = F.col("fact_rows"), F.col("prices")
-    client = Window.partitionBy("client")
-    service = Window.partitionBy("client", "servicetypecategory")
+    client, service = _earlier_days("client"), _earlier_days("client", "servicetypecategory")
+    # Half a row more makes a service that the client has never had unlikely, not impossible.
+    rows_before = F.coalesce(F.sum(rows).over(service), F.lit(0)) + 0.5
     profiled = spread(cells, "client").withColumns(
         {
             "mean": ratio(F.sum("logs").over(service), F.sum(prices).over(service)),
             "mean_square": ratio(F.sum("squares").over(service), F.sum(prices).over(service)),
-            "share": F.sum(rows).over(service) / F.sum(rows).over(client),
+            "share": rows_before / (F.sum(rows).over(client) + 0.5),
         }
     )
     variance = F.greatest(F.col("mean_square") - F.col("mean") ** 2, F.lit(MIN_PRICE_VARIANCE))
@@ -105,7 +106,8 @@ def _service_surprises(claims: Claims) -> DataFrame:
 
 def _with_count_surprise(days: DataFrame) -> DataFrame:
     count = F.greatest("claims", F.lit(0))
-    usual = F.avg(count).over(Window.partitionBy("client", F.weekday("day")))
+    # In a client's first week nothing is known, so nothing surprises.
+    usual = F.coalesce(F.avg(count).over(_earlier_days("client", F.weekday("day"))), count)
     counted = days.withColumns({"count": count, "usual": usual})
     recent = with_trailing_sums(counted, ["client"], ["count", "usual"], [LEVEL_DAYS + 1])
 
@@ -117,3 +119,8 @@ def _with_count_surprise(days: DataFrame) -> DataFrame:
     # Twice the square root of a random count has a spread of about 1, whatever its mean.
     surprise = 2 * (F.sqrt(count + 1) - F.sqrt(expected + 1))
     return recent.withColumns({"expected_claims": expected, "count_surprise": surprise})
+
+
+def _earlier_days(*keys: Column | str) -> WindowSpec:
+    by_day = Window.partitionBy(*keys).orderBy(F.unix_date("day"))
+    return by_day.rangeBetween(Window.unboundedPreceding, -1)

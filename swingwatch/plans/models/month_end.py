@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from swingwatch.functions.measures import SWING_THRESHOLD, is_swing, relative_change
 from swingwatch.plans.models.month_features import months_at_cutoff
 from swingwatch.plans.warehouse import PAIR, Warehouse
-from swingwatch.run_dates import DEFAULT_RUN_DATE, history_start, month_end, month_number
+from swingwatch.run_dates import DEFAULT_RUN_DATE, month_end, month_number
 from swingwatch.sources.shared import materialize, output_folder
 from swingwatch.sources.tables import Source
 from swingwatch.sources.versions import new_version
@@ -168,7 +168,7 @@ def _swing_features(threshold: float) -> list[Column]:
 
 
 def _cases(spark: SparkSession, source: Source, run_date: date, last_day: date) -> DataFrame:
-    warehouse = Warehouse.open(spark, source).between(history_start(run_date), last_day)
+    warehouse = Warehouse.open(spark, source).received(F.col("day") <= last_day)
     return materialize(months_at_cutoff(warehouse.eligible_claims(), run_date.day))
 
 

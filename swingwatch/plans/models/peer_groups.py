@@ -15,6 +15,10 @@ NAMED_PRODUCTS = tuple(product for products in SEGMENTS.values() for product in
 
 # K-means can settle on a poor grouping, so the best of several seeded attempts is kept.
 ATTEMPTS = 3
+
+# K-means ends by itself when no client moves. This only guards against endless rounding trouble.
+MAX_ITERATIONS = 100_000
+
 MIN_TASKS = 4
 CLIENTS_PER_TASK = 250_000
 
@@ -59,7 +63,11 @@ def _centres(clients: DataFrame, groups: int) -> list[list[float]]:
     )
 
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, initSteps=groups, tol=0.0, maxIter=300).fit(points)
+        learner = KMeans(k=groups, seed=seed, initSteps=groups, tol=1e-12, maxIter=MAX_ITERATIONS)
+        model = learner.fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"the groups have not settled after {MAX_ITERATIONS} iterations")
+        return model
 
     models = side_by_side(clients.sparkSession, attempt, range(ATTEMPTS))
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
