@@ -1,10 +1,14 @@
 """Finds, for each text, the best candidate at most one edit away."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The position under which a text is filed whole.
-_WHOLE = 0
+from swingwatch.operators.joins import lookup_join
+from swingwatch.operators.ordering import with_place
+from swingwatch.sources.shared import materialize
+
+# A key has one 64-bit hash for each of these. At 128 bits, no two keys agree by chance.
+_SEEDS = (0, 1)
 
 
 def best_within_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -12,46 +16,58 @@ def best_within_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame
 
     Candidates have a ``text`` and a ``candidate`` value; among equally near ones the smallest wins.
 
-    Texts are filed under keys that say "some character stands at this position of this rest". Two
+    Texts are filed under keys that say "some character stands between this start and this end". Two
     texts share a key exactly if one insertion, deletion or substitution makes them equal. Each key
-    keeps only its best candidate, so none is overlooked and no pairs of texts are ever listed.
+    keeps only its best candidate, so none is overlooked and no pairs of texts are ever listed. Keys
+    are hashes and texts travel as numbers, so the work is linear in the length of a text.
     """
-    best = (
-        _filed(_short_enough(candidates, queries))
-        .groupBy("position", "rest")
-        .agg(
-            F.min("candidate").alias("of_all"),
-            F.min(F.when(~F.col("is_shorter"), F.col("candidate"))).alias("of_longer"),
-        )
+    asked = with_place(queries.select("text").distinct(), ["text"])
+    offered = with_place(candidates.select("text", "candidate"), ["candidate"])
+    best = _filed(offered).groupBy("distance", "key").agg(
+        F.min("place").alias("of_all"),
+        F.min(F.when(~F.col("is_shorter"), F.col("place"))).alias("of_longer"),
     )
     # Two texts that both lack the character are equal, which the key of the whole text reports.
-    candidate = F.when(F.col("is_shorter"), F.col("of_longer")).otherwise(F.col("of_all"))
-    distance = (F.col("position") != _WHOLE).cast("int")
-    match = F.struct(distance.alias("distance"), candidate.alias("candidate"))
-    return (
-        _filed(_short_enough(queries, candidates).select("text").distinct())
-        .join(best, ["position", "rest"])
-        .where(candidate.isNotNull())
-        .groupBy("text")
-        .agg(F.min(match).alias("best"))
-        .select("text", "best.*")
-    )
+    choice = F.when(F.col("is_shorter"), F.col("of_longer")).otherwise(F.col("of_all"))
+    is_equal = F.col("distance") == 0
+    nearest = F.coalesce(F.min(F.when(is_equal, choice)), F.min(choice)).alias("choice")
+    met = _filed(asked).join(best, ["distance", "key"]).where(choice.isNotNull())
+    chosen = materialize(met.groupBy("place").agg(F.min("distance").alias("distance"), nearest))
+    values = offered.selectExpr("place AS choice", "candidate")
+    found = lookup_join(chosen, values, "choice", spread_by=["place"])
+    return found.join(asked, "place").select("text", "distance", "candidate")
+
+
+def _filed(texts: DataFrame) -> DataFrame:
+    """The keys of the text in each ``place``, with the ``distance`` that sharing one stands for.
 
+    A key is the XOR of one hash per character. Those before the gap are hashed with their position
+    from the start, and those behind it with their position from the end.
+    """
+    at, length = F.col("at"), F.col("length")
+    text = Window.partitionBy("place").orderBy("at")
+    earlier = text.rowsBetween(Window.unboundedPreceding, -1)
+    whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-def _short_enough(texts: DataFrame, others: DataFrame) -> DataFrame:
-    """Drops the texts that are too long to match any other, which spares them their many keys."""
-    longest = others.agg(F.max(F.length("text"))).first()[0] or 0
-    return texts.where(F.length("text") <= longest + 1)
+    def part(seed: int, drops_character: bool) -> Column:
+        leading = F.xxhash64(F.lit(seed), "character", at)
+        trailing = F.xxhash64(F.lit(seed), "character", at - length - 1)
+        passed = F.coalesce(F.bit_xor(leading.bitwiseXOR(trailing)).over(earlier), F.lit(0))
+        around_gap = F.bit_xor(trailing).over(whole).bitwiseXOR(passed)
+        return around_gap.bitwiseXOR(trailing) if drops_character else around_gap
 
+    def entry(key: str, distance: Column, is_shorter: bool) -> Column:
+        flag = F.lit(is_shorter).alias("is_shorter")
+        return F.struct(F.col(key).alias("key"), distance.cast("int").alias("distance"), flag)
 
-def _filed(texts: DataFrame) -> DataFrame:
-    def key(rest: Column, is_shorter: Column) -> Column:
-        return F.struct(rest.alias("rest"), is_shorter.alias("is_shorter"))
-
-    text, position = F.col("text"), F.col("position")
-    unchanged = key(text, position != _WHOLE)
-    shortened = key(F.overlay(text, F.lit(""), position, 1), F.lit(False))
-    keys = F.when(position.between(1, F.length(text)), F.array(unchanged, shortened))
-    return texts.withColumn(
-        "position", F.explode(F.sequence(F.lit(_WHOLE), F.length(text) + 1))
-    ).select("*", F.inline(keys.otherwise(F.array(unchanged))))
+    # One more character gives the gap at the very end a row. Without it, the text is whole.
+    characters = F.posexplode(F.split(F.concat("text", F.lit("$")), "")).alias("at", "character")
+    measured = texts.select("place", "text", F.length("text").alias("length"))
+    keyed = measured.select("place", "length", characters).withColumns(
+        {
+            "with_gap": F.struct(*(part(seed, False) for seed in _SEEDS)),
+            "without_character": F.struct(*(part(seed, True) for seed in _SEEDS)),
+        }
+    )
+    entries = entry("with_gap", F.lit(1), True), entry("without_character", at < length, False)
+    return keyed.select("place", F.inline(F.array(*entries)))

@@ -80,6 +80,16 @@ def test_one_edit_matching_overlooks_no_candidate(spark):
     assert by_key(matches, "text", "distance", "candidate") == expected
 
 
+def test_very_long_texts_match(spark):
+    text = "".join(random.Random(2).choices("abc", k=100_000))
+    edited = text[:500] + "x" + text[501:]
+    matches = best_within_one_edit(
+        spark.createDataFrame([(edited,), (edited + "x",)], "text string"),
+        spark.createDataFrame([(text, 7)], "text string, candidate int"),
+    )
+    assert by_key(matches, "text", "distance", "candidate") == {edited: (1, 7)}
+
+
 def test_chains_end_at_the_hop_limit_and_loops_never(spark):
     links = [(node, node - 1) for node in range(1, 41)] + [(50, 51), (51, 50), (52, 52), (53, 50)]
     ends = chain_ends(spark.createDataFrame(links, "source int, target int"), max_hops=30)
