@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swingwatch.operators.partitioning import fits_broadcast, shuffle_tasks
+from swingwatch.sources.shared import materialize
 
 # Hot keys are found in a sample, which only places rows and never changes a result. A key that
 # is drawn fewer times than this may be there by chance.
@@ -76,14 +77,32 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension], semi: bool = Fa
 
     A null or unknown key drops a fact, even if the dimension supplies no column, and a repeated
     dimension key multiplies it. With ``semi``, dimensions that supply no column never multiply.
+
+    A dimension without columns leaves most facts as they are. If it is too large to broadcast, the
+    facts are joined only to the few keys for which it does not, and so need no shuffle.
     """
     joined, keys = facts, [key for _, key in dimensions]
     for rows, key in dimensions:
-        how = "left_semi" if semi and rows.columns == [key] else "inner"
-        joined = lookup_join(joined, rows, key, how, spread_by=keys, origin=facts)
+        if rows.columns == [key] and not fits_broadcast(rows):
+            odd = materialize(_odd_keys(facts, rows.distinct() if semi else rows, key))
+            counted = lookup_join(joined, odd, key, "left", spread_by=keys, origin=facts)
+            copies = F.explode(F.array_repeat(F.lit(0), F.coalesce("matches", F.lit(1))))
+            joined = counted.where(F.isnotnull(key)).withColumn("copy", copies).select(joined.columns)
+        else:
+            how = "left_semi" if semi and rows.columns == [key] else "inner"
+            joined = lookup_join(joined, rows, key, how, spread_by=keys, origin=facts)
     return joined
 
 
+def _odd_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The facts' keys that the dimension lacks or repeats, with their number of ``matches``."""
+    used = facts.select(key, F.lit(False).alias("is_listed")).where(F.isnotnull(key))
+    both = used.union(dimension.select(key, F.lit(True))).groupBy(key)
+    matches = F.count_if("is_listed").cast("int").alias("matches")
+    counted = both.agg(matches, F.every("is_listed").alias("is_unused"))
+    return counted.where("matches != 1 AND NOT is_unused").drop("is_unused")
+
+
 def with_unknown_keys(facts: DataFrame, dimensions: Sequence[Dimension], name: str) -> DataFrame:
     """Add the names of each fact's null and unknown keys, sorted and joined by commas."""
     checked, keys = facts, sorted(key for _, key in dimensions)

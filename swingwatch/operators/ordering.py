@@ -3,15 +3,22 @@
 None of these brings all rows of a group into one task.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swingwatch.functions import ColumnOrName
+from swingwatch.operators.partitioning import shuffle_tasks
 from swingwatch.sources.shared import materialize
 
+# Ranges fall on tasks at random, so it takes many per task to load the tasks evenly.
+RANGES_PER_TASK = 32
+MAX_RANGES = 16_384
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -65,6 +72,14 @@ def with_place(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return numbered.select((F.col("serial") + offset).alias("place"), *rows.columns)
 
 
+def with_range(rows: DataFrame, column: str, like: DataFrame) -> DataFrame:
+    """Add ``range``, which rises with a non-null number and parts ``like`` into many equal shares."""
+    count = min(RANGES_PER_TASK * shuffle_tasks(rows), MAX_RANGES)
+    cuts = like.approxQuantile(column, [part / count for part in range(1, count)], 0.25 / count)
+    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    return Bucketizer(splits=splits, inputCol=column, outputCol="range").transform(rows)
+
+
 def with_predecessor(
     events: DataFrame,
     keys: Sequence[str],

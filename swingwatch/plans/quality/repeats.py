@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.functions.measures import money, total
 from swingwatch.operators.joins import star_join
-from swingwatch.operators.ordering import with_predecessor
+from swingwatch.operators.ordering import with_predecessor, with_range
 from swingwatch.plans.warehouse import PAIR, Warehouse, current_versions, read_dimension
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS
 from swingwatch.sources.schemas import FACT
@@ -16,9 +16,6 @@ from swingwatch.sources.tables import Source, read_table
 # Claims that agree in these columns are the same bill.
 BILL = ("dimclientkey", "dimproviderkey", "dimproductkey", "dimservicetypecategorykey", "cmallowed")
 
-# A bill's claims of one day are ordered in stretches of at most 2^20 claim keys.
-_STRETCH_BITS = 20
-
 
 def without_repeats(warehouse: Warehouse) -> Warehouse:
     """The star with one version of each claim and one row for each account and provider.
@@ -71,10 +68,10 @@ def resubmitted_claims(spark: SparkSession, source: Source, *, max_gap_days: int
     dated = star_join(current_versions(facts), [calendar])
     bills = dated.select("claimkey", "day", *BILL).dropna().where(F.col("cmallowed") > 0)
     order = ["day", "claimkey"]
-    stretch = F.struct("day", F.shiftright("claimkey", _STRETCH_BITS))
+    ranged, stretch = with_range(bills, "claimkey", like=facts), F.struct("day", "range")
     gap_days = F.date_diff("day", "previous.day")
     return (
-        with_predecessor(bills, BILL, order, order, stretch)
+        with_predecessor(ranged, BILL, order, order, stretch)
         .where(gap_days <= max_gap_days)
         .select(
             "claimkey",

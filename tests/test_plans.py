@@ -1,5 +1,6 @@
 """The properties of the physical plans on which running at scale depends."""
 
+import random
 import re
 
 import pytest
@@ -10,10 +11,12 @@ from swingwatch.plans.alerts import explanations, history, reports
 from swingwatch.plans.estimates.claims import approx_heavy_providers
 from swingwatch.plans.pages import changes, extraction, ranking, stages
 from swingwatch.plans.quality.keys import dimension_key_audit
+from swingwatch.plans.quality.repeats import resubmitted_claims
 from swingwatch.plans.volume import breakdowns
 from swingwatch.plans.warehouse import Warehouse
 from swingwatch.sources.feeds import Feed
 from tests.support.compare import assert_matches_sql, assert_same_rows, final_plan, rows, settings
+from tests.support.tables import Claim, Response, write_claims, write_responses
 
 # Small tables then behave like large ones: they are neither broadcast nor merged into one task.
 AS_IF_LARGE = {
@@ -43,6 +46,22 @@ def test_accounts_too_many_to_broadcast_are_joined_to_totals(spark, awkward):
     assert "HashAggregate(keys=[dimclientkey" in below_the_join
 
 
+def test_providers_too_many_to_broadcast_cost_no_shuffle_of_facts(spark, tmp_path):
+    providers = {1: 100, 2: 10, 99: 1000, None: 1000}
+    claims = [Claim("A", None, "2024-05-10", 60)] + [
+        Claim("A", None, "2024-06-10", amount, keys={"dimproviderkey": key})
+        for key, amount in providers.items()
+    ]
+    unused = [(random.Random(number).getrandbits(62), None) for number in range(100_000)]
+    source = write_claims(tmp_path, claims, dim_provider=[(2, "listed twice"), *unused])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        alerts = reports.monthly_alerts(spark, source)
+        assert rows(alerts, "charges", "charges_change") == [(120, 2.0)]
+        _, _, below_first_sum = final_plan(alerts).rpartition("partial_sum")
+    assert below_first_sum.count("BroadcastHashJoin") == 10
+    assert "hashpartitioning" not in below_first_sum and "dim_provider" not in below_first_sum
+
+
 def largest_share(frame) -> float:
     sizes = [size for (size,) in rows(frame.groupBy(F.spark_partition_id()).count(), "count")]
     return max(sizes) / sum(sizes)
@@ -54,6 +73,21 @@ def test_a_hot_account_and_provider_are_spread_when_single_rows_are_joined(spark
         assert largest_share(claims.by_account) < 0.2 and largest_share(claims.rows()) < 0.2
 
 
+def test_a_hot_bill_is_spread_whatever_its_claim_keys(spark, tmp_path):
+    draw = random.Random(4)
+    claims = [Claim("A", None, "2024-06-10", 5, key=draw.getrandbits(63)) for _ in range(20_000)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        again = resubmitted_claims(spark, write_claims(tmp_path, claims))
+        assert again.count() == 19_999 and largest_share(again) < 0.2
+
+
+def test_a_page_of_unclosed_items_gives_all_of_them_uncut(spark, tmp_path):
+    page = "".join(f"<li>Name {number:05d}\n" for number in range(19_999))
+    items = extraction.html_list_items(spark, write_responses(tmp_path, [Response("a", page)]))
+    lengths = rows(items.select("pos", F.octet_length("text")))
+    assert sorted(lengths) == [(pos, 11 * (19_999 - pos)) for pos in range(19_999)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
     facts = spark.range(9000).selectExpr("id", "array(7, NULL, id)[id % 3] AS key")
