@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.functions.measures import SWING_THRESHOLD, is_swing
 from swingwatch.functions.products import SEGMENTS, Classes, segment
-from swingwatch.sources.stored import publish
+from swingwatch.sources.stored import StoredTable
 
 # The section that holds every flag.
 ALL_FLAGS = "all"
@@ -39,7 +39,11 @@ def write_sections(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Replace the report at ``path`` with a sorted folder per section, and return it read back."""
-    return publish(with_sections(flags, segments), path, "section", order_by, file_format)
+    report = StoredTable(flags.sparkSession, path, "section", file_format, rebalance=False)
+    # Each flag crosses the shuffle once, and is put into its sections only behind it.
+    sections = with_sections(flags.repartitionByRange(*order_by), segments)
+    report.replace(sections.sortWithinPartitions("section", *order_by))
+    return report.read()
 
 
 def reconcile(flags: DataFrame, segments: Classes = SEGMENTS) -> DataFrame:

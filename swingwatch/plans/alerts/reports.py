@@ -5,10 +5,12 @@ Only charges raise an alert. The change in the number of claims is there for inf
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swingwatch.concurrency import side_by_side
 from swingwatch.functions.measures import SWING_THRESHOLD, is_swing
 from swingwatch.operators.alerts import assign_segment, flag_swings, reconcile, write_sections
 from swingwatch.operators.periods import (
@@ -148,8 +150,12 @@ def daily_alert_report(
     daily = materialize(total_by_day(window_claims(spark, source, run_date, window_days)))
     weekly, flags = weekly_totals(daily, MEASURES), daily_flags(daily, run_date, threshold)
     with new_version(spark, output_folder(spark, output, "daily_alert_report")) as folder:
-        publish(weekly, f"{folder}/weekly_totals", order_by=["week_id"], file_format=file_format)
-        return write_sections(flags, f"{folder}/sections", [*PAIR, "day"], file_format=file_format)
+        parts = [
+            partial(publish, weekly, f"{folder}/weekly_totals", order_by=["week_id"]),
+            partial(write_sections, flags, f"{folder}/sections", [*PAIR, "day"]),
+        ]
+        _, sections = side_by_side(spark, lambda write: write(file_format=file_format), parts)
+    return sections
 
 
 def day_over_day_alerts(
