@@ -1,5 +1,6 @@
 """Keeps the response log fresh: what to fetch next, and the fetch itself."""
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -7,10 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import HOUR, slot_start, utc_midnight
-from swingwatch.functions.responses import entity_url, escaped, is_accepted
-from swingwatch.operators.ordering import with_place
-from swingwatch.plans.pages.fetch_log import FETCH_ORDER, FetchLog, Sites
-from swingwatch.sources.http import IDS_PER_REQUEST, HttpFetcher
+from swingwatch.functions.html import listed_names
+from swingwatch.functions.responses import (
+    MAX_REDIRECTS,
+    entity_url,
+    escaped,
+    is_accepted,
+    is_redirect,
+)
+from swingwatch.operators.graphs import chain_ends
+from swingwatch.operators.ordering import latest_per_key, with_place
+from swingwatch.plans.pages.fetch_log import FETCH_ORDER, FetchLog, Sites, latest_responses
+from swingwatch.sources.http import (
+    FIRST_SERVER_ERROR,
+    IDS_PER_REQUEST,
+    TOO_MANY_REQUESTS,
+    HttpFetcher,
+)
 from swingwatch.sources.schemas import RESPONSES, SCHEMAS, no_rows
 from swingwatch.sources.shared import materialize, output_folder
 from swingwatch.sources.stored import Mark, StoredTable, publish
@@ -19,9 +33,6 @@ from swingwatch.sources.tables import Source, read_table
 # The day of the planned fetch in library calls that name none. The command line passes today's.
 DEFAULT_FETCH_DATE = date(2024, 7, 1)
 
-TOO_MANY_REQUESTS = 429
-FIRST_SERVER_ERROR = 500
-
 
 def refetch_queue(
     spark: SparkSession,
@@ -109,8 +120,9 @@ def fetch_pages(
 ) -> DataFrame:
     """Fetch the list pages anew, then the statistics page of every name that they show.
 
-    The list pages are ``new_lists`` and those in the source's log, if it has one yet. With
-    ``max_age_days``, only the pages that ``refetch_queue`` would call for are requested.
+    The list pages are ``new_lists`` and those in the source's log, if it has one yet. One that has
+    moved is read at its new address, wherever that is. With ``max_age_days``, only the pages that
+    ``refetch_queue`` would call for are requested.
 
     Every outcome is appended, under a higher id than any before, to the log ``responses`` in the
     output folder, which is usually the source itself. Outcomes are stored batch by batch, and a
@@ -139,16 +151,30 @@ def fetch_pages(
         wanted = pages.toDF("url", "address").distinct().join(fresh, "url", "left_anti")
         missing = materialize(wanted.join(of_this_run(), "url", "left_anti"))
         response_id = (last_id() + F.col("place") * IDS_PER_REQUEST).alias("response_id")
-        requests = with_place(missing, ["url"])
-        for done in range(0, missing.count(), requests_per_batch):
-            batch = requests.where(F.col("place").between(done + 1, done + requests_per_batch))
-            log.append(fetcher(batch.select(response_id, "url", "address")))
+        number = F.floor((F.col("place") - 1) / requests_per_batch).alias("batch")
+        requests = with_place(missing, ["url"]).select(response_id, "url", "address", number)
+        requests = materialize(requests, partition_by="batch")
+        for batch in range(math.ceil(missing.count() / requests_per_batch)):
+            log.append(fetcher(requests.where(F.col("batch") == batch).drop("batch")))
 
     run = f"last id before {run_date}"
     if log.position(run) is None:
         log.append(nothing, Mark(run, last_id()))
     added = spark.range(1).select(F.explode(F.lit(list(new_lists)).cast("array<string>")))
     fetch(known.where(sites.is_list()).select("url").union(added).selectExpr("url", "url"))
-    names = FetchLog(reused.union(of_this_run()), sites).names()
+    names = _names_behind_redirects(reused.union(of_this_run()), sites)
     fetch(names.select(sites.lookup_url(), entity_url(escaped("name"), sites.lookup_template)))
     return of_this_run()
+
+
+def _names_behind_redirects(responses: DataFrame, sites: Sites) -> DataFrame:
+    """Each ``name`` on a current list page, or on the page to which one now leads."""
+    target = F.when(is_redirect(), F.col("redirect_url")).alias("target")
+    latest = latest_per_key(responses.select("url", *FETCH_ORDER, target), ["url"], FETCH_ORDER)
+    moves = materialize(latest.select("url", "target").dropna())
+    lists = responses.where(sites.is_list())
+    if not moves.where(sites.is_list()).isEmpty():
+        ends = chain_ends(moves.toDF("source", "target"), MAX_REDIRECTS)
+        homes = ends.withColumnRenamed("source", "url").where(sites.is_list()).select("target")
+        lists = lists.unionByName(responses.join(homes.toDF("url"), "url", "left_semi"))
+    return latest_responses(lists).select(F.explode(listed_names("body")).alias("name")).distinct()

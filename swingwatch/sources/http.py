@@ -1,6 +1,7 @@
 """Fetches web pages from inside Spark tasks."""
 
 import sys
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -24,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Requests carry an id and are spaced this far apart, which leaves an id for each redirect.
 IDS_PER_REQUEST = MAX_REDIRECTS + 1
 
+TOO_MANY_REQUESTS = 429
+FIRST_SERVER_ERROR = 500
+
 
 def web_opener() -> request.OpenerDirector:
     """An opener for HTTP and HTTPS only, which returns error pages and redirects as they come."""
@@ -45,11 +49,16 @@ class HttpFetcher:
     A request has a ``response_id``, the ``url`` to log it under and the ``address`` to send.
     At most ``tasks * connections`` requests are open at a time, however large the cluster is.
     Redirects are followed, each as a row of its own. A failure is a row too, never an exception.
+
+    A transport failure or a busy server is tried again after a pause that doubles each time, and
+    the last of the ``attempts`` is logged. A body is downloaded only if its headers announce HTML.
     """
 
     tasks: int = 4
     connections: int = 4
     timeout_seconds: float = 30
+    attempts: int = 3
+    pause_seconds: float = 1
     opener: Callable[[], request.OpenerDirector] = web_opener
 
     def __call__(self, requests: DataFrame) -> DataFrame:
@@ -73,22 +82,41 @@ class HttpFetcher:
     ) -> list[dict]:
         rows = []
         for hop in range(IDS_PER_REQUEST):
-            row = {"response_id": response_id + hop, "url": url, "fetched_at": datetime.now(UTC)}
-            rows.append(row)
-            try:
-                address = quote(address, safe=punctuation)
-                with opener.open(address, timeout=self.timeout_seconds) as reply:
-                    row.update(status_code=reply.status, content_type=reply.headers["Content-Type"])
-                    row["body"] = _decode(reply.read(), reply.headers.get_content_charset())
-                    if reply.status not in REDIRECT_STATUSES or not reply.headers["Location"]:
-                        break
-                    address = urljoin(address, reply.headers["Location"])
-                    row["redirect_url"] = url = unquote(address)
-            except (OSError, HTTPException, ValueError) as failure:
-                row["error"] = str(failure) or type(failure).__name__
+            outcome = self._persist(opener, address)
+            address = outcome.pop("location", None)
+            target = address and unquote(address)
+            rows.append({"response_id": response_id + hop, "url": url, "redirect_url": target})
+            rows[-1].update(outcome)
+            if not (url := target):
                 break
         return rows
 
+    def _persist(self, opener: request.OpenerDirector, address: str) -> dict:
+        outcome = self._request(opener, address)
+        for retry in range(self.attempts - 1):
+            status = outcome.get("status_code", 0)
+            is_busy = status == TOO_MANY_REQUESTS or status >= FIRST_SERVER_ERROR
+            if not (is_busy or "error" in outcome):
+                break
+            time.sleep(self.pause_seconds * 2**retry)
+            outcome = self._request(opener, address)
+        return outcome
+
+    def _request(self, opener: request.OpenerDirector, address: str) -> dict:
+        outcome = {"fetched_at": datetime.now(UTC)}
+        try:
+            address = quote(address, safe=punctuation)
+            with opener.open(address, timeout=self.timeout_seconds) as reply:
+                headers = reply.headers
+                outcome.update(status_code=reply.status, content_type=headers["Content-Type"])
+                if "html" in headers.get("Content-Type", "").lower():
+                    outcome["body"] = _decode(reply.read(), headers.get_content_charset())
+                if reply.status in REDIRECT_STATUSES and headers["Location"]:
+                    outcome["location"] = urljoin(address, headers["Location"])
+        except (OSError, HTTPException, ValueError) as failure:
+            outcome["error"] = str(failure) or type(failure).__name__
+        return outcome
+
 
 def _decode(body: bytes, charset: str | None) -> str:
     for encoding in (charset or "utf-8", "utf-8"):

@@ -19,18 +19,21 @@ from tests.support.tables import LISTS, STATS, list_page, stats_page, write_resp
 HTML = {"Content-Type": "text/html"}
 
 
-def fetcher_of(replies: dict[str, tuple[int, dict, bytes]]) -> HttpFetcher:
+def fetcher_of(replies: dict[str, tuple | list[tuple]]) -> HttpFetcher:
+    """Each address answers with a status, headers and a body, or with several in turn."""
+
     class Opener:
         def open(self, address, timeout):
             if address not in replies:
                 raise URLError("no such host")
-            status, fields, body = replies[address]
+            reply = replies[address]
+            status, fields, body = reply.pop(0) if isinstance(reply, list) else reply
             headers = Message()
             for name, value in fields.items():
                 headers[name] = value
             return addinfourl(io.BytesIO(body), headers, address, status)
 
-    return HttpFetcher(tasks=2, opener=Opener)
+    return HttpFetcher(tasks=2, pause_seconds=0, opener=Opener)
 
 
 def requests(spark, *urls):
@@ -50,7 +53,7 @@ def test_every_outcome_becomes_a_row(spark):
     wanted = requests(spark, *(STATS + name for name in ("É L?x=%25", "moved", "gone", "down")))
     assert by_key(fetcher(wanted), "url", "status_code", "body", "redirect_url", "error") == {
         STATS + "É L?x=%25": (200, "é", None, None),
-        STATS + "moved": (301, "", STATS + "new home?x=1", None),
+        STATS + "moved": (301, None, STATS + "new home?x=1", None),
         STATS + "new home?x=1": (200, "я", None, None),
         STATS + "gone": (404, "é", None, None),
         STATS + "down": (None, None, None, "<urlopen error no such host>"),
@@ -65,7 +68,7 @@ def test_a_redirect_loop_ends(spark):
 
 def test_only_web_addresses_are_opened(spark, tmp_path):
     (tmp_path / "private").write_text("not for the log")
-    fetched = HttpFetcher()(requests(spark, f"file://{tmp_path}/private"))
+    fetched = HttpFetcher(attempts=1)(requests(spark, f"file://{tmp_path}/private"))
     ((body, error),) = rows(fetched, "body", "error")
     assert body is None and "unknown url type" in error
 
@@ -122,3 +125,29 @@ def test_a_fetch_can_leave_out_pages_that_are_still_fresh(spark, tmp_path):
     fetched = fetch_pages(spark, source, max_age_days=60, fetcher=fetcher_of({}))
     names = [url.removeprefix(STATS) for (url,) in rows(fetched, "url")]
     assert sorted(names) == ["busy", "stale", "unknown"]
+
+
+def test_passing_failures_are_tried_again_and_other_files_not_downloaded(spark):
+    busy, page = (503, {}, b""), (200, HTML, b"page")
+    replies = {
+        "recovers": [busy, (429, {}, b""), page],
+        "down": [busy, busy, busy, page],
+        "missing": [(404, {}, b""), page],
+        "film": (200, {"Content-Type": "video/mp4"}, b"very long"),
+    }
+    fetched = fetcher_of(replies)(requests(spark, *replies))
+    assert by_key(fetched, "url", "status_code", "body") == {
+        "recovers": (200, "page"),
+        "down": (503, None),
+        "missing": (404, None),
+        "film": (200, None),
+    }
+
+
+def test_the_names_of_a_moved_list_page_are_fetched(spark, tmp_path):
+    new_home = "https://elsewhere.example.org/names"
+    web = fetcher_of(
+        {LISTS + "a": (301, {"Location": new_home}, b""), new_home: (200, HTML, b"<li>Ada</li>")}
+    )
+    fetched = fetch_pages(spark, tmp_path, output=tmp_path, new_lists=[LISTS + "a"], fetcher=web)
+    assert sorted(rows(fetched, "url")) == [(new_home,), (LISTS + "a",), (STATS + "Ada",)]
