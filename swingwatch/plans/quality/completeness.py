@@ -1,16 +1,17 @@
 """How much of the raw volume reaches a report, and how soon."""
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swingwatch.functions.dates import in_trailing_window, utc_date
+from swingwatch.functions.dates import in_trailing_window, utc_date, utc_midnight
 from swingwatch.functions.measures import SWING_THRESHOLD, is_swing, money, ratio, total
 from swingwatch.plans.alerts.reports import project
 from swingwatch.plans.volume.series import compare_months
-from swingwatch.plans.warehouse import PAIR, Warehouse, is_eligible
-from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, month_number
+from swingwatch.plans.warehouse import MEASURES, PAIR, Claims, Warehouse, is_eligible
+from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, month_number, window_start
 from swingwatch.sources.tables import Source
 
 FUNNEL_STAGES = ("raw", "joined", "eligible", "window", "running_month", "flagged")
@@ -84,3 +85,37 @@ def late_arrival_triangle(spark: SparkSession, source: Source) -> DataFrame:
         money(F.sum("charges").over(so_far)).alias("cumulative_charges"),
         ratio(rows.over(so_far), rows.over(month)).alias("completeness"),
     )
+
+
+def unloaded_volume_estimate(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    window_days: int = WINDOW_DAYS,
+) -> DataFrame:
+    """The window's monthly totals as loaded by the run date, and as expected once all is loaded.
+
+    Each day is scaled up by how complete the days before the window were at the same age, so that
+    slow loading is not taken for a drop. Claims loaded after the run date change nothing.
+    """
+    warehouse = Warehouse.open(spark, source)
+    is_loaded = F.col("loadedat") < utc_midnight(run_date + timedelta(1))
+    known = warehouse.with_facts(warehouse.facts.where(is_loaded))
+    history = known.received(F.col("day") < window_start(run_date, window_days)).eligible_claims()
+    share = F.get(F.lit(_loaded_shares(history, window_days)), F.date_diff(F.lit(run_date), "day"))
+    daily = known.trailing(run_date, window_days).eligible_claims().totals(*PAIR, "month_id", "day")
+    return daily.groupBy(*PAIR, "month_id").agg(
+        total("claims").alias("claims"),
+        money(F.sum("charges")).alias("charges"),
+        *(total(ratio(name, share)).alias(f"{name}_expected") for name in MEASURES),
+    )
+
+
+def _loaded_shares(history: Claims, oldest: int) -> list[float]:
+    """For each age in days up to the oldest, the share of rows loaded by then, or 1 if none is."""
+    lag = F.date_diff(utc_date("loadedat"), "day")
+    age = F.least(F.greatest(lag, F.lit(0)), F.lit(oldest + 1))
+    rows = dict(history.with_columns(age=age).totals("age").select("age", "fact_rows").collect())
+    *loaded, everything = accumulate(rows.get(age, 0) for age in range(oldest + 2))
+    return [count / everything if count else 1.0 for count in loaded]
