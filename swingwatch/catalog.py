@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,11 @@ def all_jobs() -> dict[str, Job]:
         for package in (plans, streaming)
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_of(*modules)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that some modules define, by name."""
     return {
         name: function
         for module in modules
