@@ -1,6 +1,9 @@
 """The monthly, daily and weekly alerts, and the reports that carry them.
 
 Only charges raise an alert. The change in the number of claims is there for information.
+
+A report that is given an ``output`` also keeps its rows at ``<output>/current.<file_format>``,
+where any reader finds the latest finished report and nothing else.
 """
 
 from collections.abc import Sequence
@@ -31,6 +34,7 @@ from swingwatch.plans.volume.series import (
 from swingwatch.plans.warehouse import MEASURES, PAIR, Warehouse
 from swingwatch.run_dates import DEFAULT_RUN_DATE, WINDOW_DAYS, last_week_end
 from swingwatch.sources.shared import materialize, output_folder
+from swingwatch.sources.sheets import write_sheet
 from swingwatch.sources.stored import publish
 from swingwatch.sources.tables import Source
 from swingwatch.sources.versions import new_version
@@ -112,7 +116,9 @@ def monthly_alert_report(
     monthly = total_by_month(window_claims(spark, source, run_date, window_days))
     flags = monthly_flags(monthly, run_date, threshold)
     path = output_folder(spark, output, "monthly_alert_report")
-    return write_sections(flags, path, PAIR, file_format=file_format)
+    sections = write_sections(flags, path, PAIR, file_format=file_format)
+    _keep_current(sections, output, PAIR, file_format)
+    return sections
 
 
 def daily_alerts(
@@ -155,6 +161,7 @@ def daily_alert_report(
             partial(write_sections, flags, f"{folder}/sections", [*PAIR, "day"]),
         ]
         _, sections = side_by_side(spark, lambda write: write(file_format=file_format), parts)
+    _keep_current(sections, output, [*PAIR, "day"], file_format)
     return sections
 
 
@@ -208,6 +215,14 @@ def segment_reconciliation(
     )
 
 
+def _keep_current(
+    sections: DataFrame, output: str | None, order_by: Sequence[str], file_format: str
+) -> None:
+    if output is not None:
+        path = f"{output}/current.{file_format}"
+        write_sheet(sections, path, ["section", *order_by], file_format)
+
+
 def _actual_swings(
     totals: DataFrame, keys: Sequence[str], period: str, threshold: float
 ) -> DataFrame:

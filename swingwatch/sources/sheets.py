@@ -1,7 +1,7 @@
-"""Sheets: comma-separated files at fixed paths, for people and tools that know no version files.
+"""Sheets: results at fixed paths, for people and tools that know no version files.
 
-A sheet is a folder of ``part-00000.csv``, ``part-00001.csv`` and so on, in the order of its rows.
-Each has the header and fits a spreadsheet, and a sheet of ordinary size has just the first.
+A sheet is a folder of the files ``part-00000``, ``part-00001`` and so on, in the order of its rows.
+As comma-separated text, each has the header and fits a spreadsheet.
 """
 
 import re
@@ -9,42 +9,47 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from swingwatch.sources.files import Folder, Scratch
-from swingwatch.sources.stored import CSV_OPTIONS
+from swingwatch.sources.stored import FORMAT_OPTIONS
 
 ROWS_PER_FILE = 1_000_000
 
 # A text that spells the null marker, after any apostrophes, is written with one apostrophe more.
-_LIKE_NULL = f"'*{re.escape(CSV_OPTIONS['nullValue'])}\\z"
+_LIKE_NULL = rf"'*{re.escape(FORMAT_OPTIONS['csv']['nullValue'])}\z"
 
 
-def write_sheet(rows: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:
+def write_sheet(
+    rows: DataFrame, path: str, order_by: Sequence[str], file_format: str = "csv"
+) -> DataFrame:
     """Make the rows the sheet at ``path``, and return all that is there now, as read back.
 
     The files are written aside and then take the old ones' places, each in one step. Old files
-    beyond the new last one are left with only the header.
+    beyond the new last one are left without rows.
     """
-    spark, sheet = rows.sparkSession, Folder(rows.sparkSession, path)
-    texts = [field.name for field in rows.schema if field.dataType == StringType()]
+    spark, options = rows.sparkSession, FORMAT_OPTIONS.get(file_format, {})
+    texts = [name for name, kind in rows.dtypes if kind == "string" and file_format == "csv"]
     escaped = {name: F.regexp_replace(name, f"^({_LIKE_NULL})", "'$1") for name in texts}
     unescaped = {name: F.regexp_replace(name, f"^'({_LIKE_NULL})", "$1") for name in texts}
-    aside = Scratch(spark, path, hidden=True)
+    sheet, aside = Folder(spark, path), Scratch(spark, path, hidden=True)
+
+    def draft(content: DataFrame, name: str) -> list[tuple[Folder, str]]:
+        writer = content.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.save(f"{aside.path}/{name}", file_format, **options)
+        folder = Folder(spark, f"{aside.path}/{name}")
+        return [(folder, part) for part in _parts(folder, ".*")]
+
     try:
-        writer = rows.orderBy(*order_by).withColumns(escaped).write.options(**CSV_OPTIONS)
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(f"{aside.path}/rows")
-        drafts = Folder(spark, f"{aside.path}/rows")
-        names = sorted(_parts(drafts), key=lambda name: (len(name), name))
-        for surplus in range(len(names), max(len(_parts(sheet)), 1)):
-            names.append(f"empty-{surplus}")
-            drafts.create_text(names[-1], ",".join(rows.columns) + "\n")
-        for number, name in enumerate(names):
-            drafts.hand_over(name, sheet, f"part-{number:05d}.csv")
+        drafts = draft(rows.orderBy(*order_by).withColumns(escaped), "rows")
+        for surplus in range(len(drafts), len(_parts(sheet, rf"\.{file_format}"))):
+            drafts += draft(rows.limit(0), f"none-{surplus}")
+        for number, (folder, part) in enumerate(drafts):
+            folder.hand_over(part, sheet, f"part-{number:05d}.{file_format}")
     finally:
         aside.discard()
-    return spark.read.options(**CSV_OPTIONS).csv(path, rows.schema).withColumns(unescaped)
+    return spark.read.load(path, file_format, rows.schema, **options).withColumns(unescaped)
 
 
-def _parts(folder: Folder) -> list[str]:
-    return [name for name in folder.files() if re.fullmatch(r"part-.*\.csv", name)]
+def _parts(folder: Folder, ending: str) -> list[str]:
+    parts = [name for name in folder.files() if re.fullmatch(rf"part-\d+{ending}", name)]
+    return sorted(parts, key=len)

@@ -15,15 +15,16 @@ from swingwatch.sources.shared import materialize
 from swingwatch.sources.versions import WRITE_COLUMN, Versions, current_version, new_write
 
 # Options with which CSV opens in a spreadsheet and still tells null from empty text.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "nullValue": "#N/A",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+FORMAT_OPTIONS = {
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "nullValue": "#N/A",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
 }
-_FORMAT_OPTIONS = {"csv": CSV_OPTIONS}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], None]
@@ -151,8 +152,9 @@ class StoredTable:
         """Fold changes, in the table's columns and one per key, into the table.
 
         ``combine`` gets them together with the stored rows of the same keys, and reduces the two to
-        one row per key again. Only partitions that hold such rows are rewritten. Their other rows
-        are copied, without a shuffle if the changes are few enough to broadcast.
+        one row per key again; it must leave a row that has no namesake as it is. Only partitions
+        that hold such rows are rewritten: without a shuffle if the changes can be broadcast, and
+        else with one.
         """
         if self.has_reached(mark):
             return
@@ -232,7 +234,7 @@ class StoredTable:
                 raise ValueError(f"{self.path} holds a table with another layout")
             rows = rows.to(StructType.fromJson(base.schema))
         write, previous = new_write(self._spark, self.path), self._current()
-        options |= _FORMAT_OPTIONS.get(self._file_format, {})
+        options |= FORMAT_OPTIONS.get(self._file_format, {})
         writer = rows.write.format(self._file_format).options(**options)
         writer.save(write.path, partitionBy=self._partition_by)
         written = self._partitions_of(write.name) if self._partition_by else [write.name]
@@ -275,7 +277,7 @@ class StoredTable:
             version.file_format,
             StructType(list(schema)).add(WRITE_COLUMN, "string"),
             basePath=self.path,
-            **_FORMAT_OPTIONS.get(version.file_format, {}),
+            **FORMAT_OPTIONS.get(version.file_format, {}),
         ).select(*schema.names)
 
 

@@ -1,10 +1,14 @@
 import csv
 import math
+from datetime import date
+
+import pytest
 
 from swingwatch.plans.alerts.export import alert_report_export
-from swingwatch.plans.alerts.reports import monthly_alerts
+from swingwatch.plans.alerts.reports import daily_alert_report, monthly_alert_report, monthly_alerts
 from swingwatch.sources import sheets
 from tests.support.compare import assert_same_rows, rows
+from tests.support.stops import stopped_at_commit
 
 COLUMNS = "place int, client string, change double"
 
@@ -45,3 +49,12 @@ def test_empty_sheets_are_written_too(spark, empty, tmp_path):
     totals = alert_report_export(spark, empty, output=tmp_path, earlier_runs=0)
     assert_same_rows(totals.drop("report", "sheet"), [(0,) * 6] * 8)
     assert [len(opened(sheet)) for sheet in tmp_path.glob("*/*/*.csv")] == [1] * 8
+
+
+@pytest.mark.parametrize("report", [monthly_alert_report, daily_alert_report])
+def test_the_current_report_outlasts_earlier_and_stopped_runs(spark, awkward, tmp_path, report):
+    report(spark, awkward, output=tmp_path, run_date=date(2024, 5, 10))
+    latest = rows(report(spark, awkward, output=tmp_path))
+    with stopped_at_commit(1):
+        report(spark, awkward, output=tmp_path, threshold=5)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/current.parquet"), latest)
