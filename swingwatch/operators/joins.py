@@ -87,7 +87,7 @@ def star_join(facts: DataFrame, dimensions: Sequence[Dimension], semi: bool = Fa
             odd = materialize(_odd_keys(facts, rows.distinct() if semi else rows, key))
             counted = lookup_join(joined, odd, key, "left", spread_by=keys, origin=facts)
             copies = F.explode(F.array_repeat(F.lit(0), F.coalesce("matches", F.lit(1))))
-            joined = counted.where(F.isnotnull(key)).withColumn("copy", copies).select(joined.columns)
+            joined = counted.where(F.isnotnull(key)).select("*", copies).select(joined.columns)
         else:
             how = "left_semi" if semi and rows.columns == [key] else "inner"
             joined = lookup_join(joined, rows, key, how, spread_by=keys, origin=facts)

@@ -73,7 +73,7 @@ def with_place(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def with_range(rows: DataFrame, column: str, like: DataFrame) -> DataFrame:
-    """Add ``range``, which rises with a non-null number and parts ``like`` into many equal shares."""
+    """Add ``range``, which rises with a non-null number and cuts ``like`` into many equal parts."""
     count = min(RANGES_PER_TASK * shuffle_tasks(rows), MAX_RANGES)
     cuts = like.approxQuantile(column, [part / count for part in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]

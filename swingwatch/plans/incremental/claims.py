@@ -106,7 +106,8 @@ def latest_claim_upsert(
     """
     table = StoredTable(spark, output_folder(spark, output, "latest_claim_upsert"), "load_month")
     spans = dict(enumerate(pairwise([None, *_instants(cuts), None]), start=1))
-    *leading, last = (spans[number] for number in dict.fromkeys([*order, *spans]) if number in spans)
+    turns = dict.fromkeys([*order, *spans])
+    *leading, last = (spans[number] for number in turns if number in spans)
     for delivery in pending_deliveries(spark, source, FACT, table):
         for start, end in leading:
             batch = loaded_between(delivery.rows, start, end)

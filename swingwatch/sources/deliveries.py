@@ -45,7 +45,8 @@ class Delivery(NamedTuple):
 
 def deliveries(spark: SparkSession, source: Source, table: str, output: str) -> list[Delivery]:
     """Enter what is new into the ledger, and give the deliveries that make up the table now."""
-    stored, ledger = as_source(source).read(spark, table), Versions(Folder(spark, f"{output}/_seen"))
+    stored = as_source(source).read(spark, table)
+    ledger = Versions(Folder(spark, f"{output}/_seen"))
     whole, paths = conform(stored, table), stored.inputFiles()
     stamps = file_stamps(spark, paths) if paths else {"": _checksum(whole)}
     latest = ledger.latest()

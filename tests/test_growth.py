@@ -70,7 +70,9 @@ def test_a_rewritten_file_counts_no_row_twice(spark, awkward, tmp_path, job):
     assert_complete(job(spark, source.path, output=tmp_path / "out"), awkward, job)
 
 
-@pytest.mark.parametrize("job, commit", [(daily_volume_upsert, 3), (claims.stream_weekly_totals, 2)])
+@pytest.mark.parametrize(
+    "job, commit", [(daily_volume_upsert, 3), (claims.stream_weekly_totals, 2)]
+)
 def test_a_source_may_grow_while_a_job_is_stopped(spark, awkward, tmp_path, job, commit):
     source = GrowingSource(awkward, tmp_path, 1)
     with stopped_at_commit(commit):

@@ -197,7 +197,11 @@ def test_late_arrival_triangle(check):
         [dental("2024-01-10", amount, loaded=f"2024-{when}") for when, amount in loads.items()],
         f"month_id int, lag_days int, fact_rows bigint, charges {MONEY}, cumulative_rows bigint,"
         f"cumulative_charges {MONEY}, completeness double",
-        [(202401, -1, 1, 1, 1, 1, 0.25), (202401, 0, 2, 2, 3, 3, 0.75), (202401, 22, 1, 4, 4, 7, 1)],
+        [
+            (202401, -1, 1, 1, 1, 1, 0.25),
+            (202401, 0, 2, 2, 3, 3, 0.75),
+            (202401, 22, 1, 4, 4, 7, 1.0),
+        ],
     )
 
 
@@ -225,7 +229,8 @@ def test_dimension_key_audit(check):
         keys.dimension_key_audit,
         [dental("2024-01-01", sum_, keys={"dimproviderkey": key}) for key, sum_ in amounts.items()],
         "dimension string, dim_rows bigint, repeated_keys bigint, unused_keys bigint,"
-        f"null_key_facts bigint, orphan_facts bigint, multiplied_facts bigint, lost_charges {MONEY}",
+        "null_key_facts bigint, orphan_facts bigint, multiplied_facts bigint,"
+        f"lost_charges {MONEY}",
         [("dim_provider", 22, 1, 18, 1, 1, 1, 3), ("dim_product", 1, 0, 0, 0, 0, 0, 0)],
         where="dimension LIKE 'dim_pro%'",
         dim_provider=[(2, "again"), (2, "and again")],
@@ -278,7 +283,8 @@ def test_smoothed_daily_volume(check):
 
 
 def test_same_period_comparison(check):
-    amounts = {"2024-06-20": 30, "2024-06-21": 1, "2024-05-20": 20, "2024-05-21": 1, "2023-06-21": 1}
+    too_late = dict.fromkeys(["2024-06-21", "2024-05-21", "2023-06-21"], 1)
+    amounts = {"2024-06-20": 30, "2024-05-20": 20, **too_late}
     check(
         running_month.same_period_comparison,
         [*(dental(*claim) for claim in amounts.items()), Claim("B", None, "2023-06-01", 9)],
