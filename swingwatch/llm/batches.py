@@ -107,8 +107,11 @@ def word_bounds(is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of each word, from code points that are 0 outside words."""
-    return np.add.reduceat(gram_hashes(codes, 3) * (codes[1:-1] != 0), starts - 1)
+    """For each word, the sum of its trigrams' hashes times their places. Gaps have the code 0."""
+    trigrams, firsts = gram_hashes(codes, 3) * (codes[1:-1] != 0), starts - 1
+    placed = trigrams * np.arange(1, len(trigrams) + 1, dtype=np.uint64)
+    shifts = np.add.reduceat(trigrams, firsts) * firsts.astype(np.uint64)
+    return np.add.reduceat(placed, firsts) - shifts
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -35,13 +35,19 @@ GRAM_SIZE, GRAM_BUCKETS = 4, 1 << 15
 # The log-odds of a text without any evidence.
 CLEAN_LOGIT = -6.0
 
-# A word gets a vector of its own if it is in so many training texts.
+# Among many windows, several look bad by chance. The logits of all but the very worst are lowered
+# by this times the logarithm of the text's number of windows.
+CHANCE_DISCOUNT = 1.0
+
+# A word gets a vector of its own if it is in so many training texts. It starts out as suspect if
+# it is in more toxic ones than this many standard deviations would explain.
 LEAST_TEXTS = 3
+LEAST_DEVIATIONS = 3.0
 
 BATCH_TEXTS = 32
 NETWORK_RATE, VECTOR_RATE = 0.01, 0.3
 
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE, _WINDOW_MULTIPLE = 512, 64
 
 
 class ToxicityModel(NamedTuple):
@@ -87,13 +93,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def toxicity(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """The score of each text, rounded to the digits that do not depend on its neighbours."""
+    """The score of each text."""
     owners, logits = np.zeros(0, np.int64), np.zeros(0)
     for block in blocks(pc.utf8_lower(texts)) if model.network else ():
         reading = Reading(block, model)
         owners, logits = np.append(owners, reading.owners), np.append(logits, reading.logits())
-    worst = _worst_windows(owners, logits)
-    return _scores(owners[worst], logits[worst], len(texts)).round(5)
+    worst, logits = _worst_windows(owners, logits)
+    return _scores(owners[worst], logits, len(texts))
 
 
 class Reading:
@@ -116,11 +122,13 @@ class Reading:
 
     def logits(self) -> np.ndarray:
         """The network's logit of every window."""
-        firsts = range(0, len(self.owners), _WINDOWS_AT_ONCE)
-        passes = (self.run(slice(first, first + _WINDOWS_AT_ONCE)) for first in firsts)
-        return np.concatenate([np.zeros(0), *(done.logits for done in passes)])
+        # Matrix products round odd columns differently, so the count is filled up with repeats.
+        count = len(self.owners)
+        windows = np.minimum(np.arange(count + -count % _WINDOW_MULTIPLE), count - 1)
+        groups = np.split(windows, range(_WINDOWS_AT_ONCE, len(windows), _WINDOWS_AT_ONCE))
+        return np.concatenate([self.run(group).logits for group in groups])[:count]
 
-    def run(self, windows: slice | np.ndarray, *, for_training: bool = False) -> Pass:
+    def run(self, windows: np.ndarray, *, for_training: bool = False) -> Pass:
         """The network's pass over some of the windows."""
         inputs = self._inputs.take(self._windows[:, windows], axis=0)
         return Pass(self._model.network, inputs, for_training=for_training)
@@ -175,10 +183,10 @@ def _learn(
     readings = [Reading(block, model) for block in blocks(pc.utf8_lower(texts))]
     owners = np.concatenate([reading.owners for reading in readings])
     logits = np.concatenate([reading.logits() for reading in readings])
-    worst = _worst_windows(owners, logits)
-    errors = _scores(owners[worst], logits[worst], len(texts)) - labels
-    of_logits = np.zeros(len(logits), np.float32)
-    of_logits[worst] = errors[owners[worst]] * sigmoid(logits[worst]) / len(texts)
+    worst, logits = _worst_windows(owners, logits)
+    errors = _scores(owners[worst], logits, len(texts)) - labels
+    of_logits = np.zeros(len(owners), np.float32)
+    of_logits[worst] = errors[owners[worst]] * sigmoid(logits) / len(texts)
     cuts = np.cumsum([len(reading.owners) for reading in readings])
     total = dict.fromkeys(model.network, 0.0)
     for reading, own in zip(readings, np.split(of_logits, cuts)):
@@ -204,12 +212,13 @@ def _vocabulary(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.nda
                 _, once = np.unique(hashes + block.owners(starts).astype(np.uint64), True)
                 words.append(hashes[once])
                 marks.append(np.full(len(once), label))
-    hashes, word_at, uses = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
-    toxic_uses = np.bincount(word_at, np.concatenate(marks), len(hashes))
+    hashes, word_at = np.unique(np.concatenate(words), return_inverse=True)
+    uses, toxic_uses = np.bincount(word_at), np.bincount(word_at, np.concatenate(marks))
     usual = (toxic_uses.sum() + 1) / (uses.sum() + 2)
-    deviations = (toxic_uses - uses * usual) / np.sqrt(uses * usual * (1 - usual))
-    log_odds = np.log((toxic_uses + usual) / (uses - toxic_uses + 1 - usual) * (1 - usual) / usual)
-    leaning = np.clip(np.minimum(deviations - 2, log_odds), 0, None)
+    rate = (toxic_uses + usual) / (uses + 1)
+    for_toxic, for_clean = np.log(rate / usual), np.log((1 - rate) / (1 - usual))
+    deviations = np.sqrt(2 * np.abs(toxic_uses * for_toxic + (uses - toxic_uses) * for_clean))
+    leaning = np.maximum(np.minimum(deviations - LEAST_DEVIATIONS, for_toxic - for_clean), 0)
     return hashes[uses >= LEAST_TEXTS], leaning[uses >= LEAST_TEXTS]
 
 
@@ -234,10 +243,12 @@ def _windows(sizes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.where(places < ends[part], places, -1), owners[part]
 
 
-def _worst_windows(owners: np.ndarray, logits: np.ndarray) -> np.ndarray:
-    """The numbers of each text's windows with the highest logits. The owners never fall."""
+def _worst_windows(owners: np.ndarray, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of each text's worst windows, and their discounted logits. Owners never fall."""
     place = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    return np.lexsort((-logits, owners))[place < WORST_WINDOWS]
+    worst = np.lexsort((-logits, owners))[place < WORST_WINDOWS]
+    discount = CHANCE_DISCOUNT * np.log(np.bincount(owners)[owners]) * (place > 0)
+    return worst, logits[worst] - discount[place < WORST_WINDOWS]
 
 
 def _scores(owners: np.ndarray, logits: np.ndarray, texts: int) -> np.ndarray:
