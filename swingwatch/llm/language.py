@@ -54,7 +54,7 @@ def fit_language_filters(
     ``2 ** slot_bits`` bytes per eight languages.
     """
     spark = examples.sparkSession
-    texts = spread_texts(examples).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    texts = spread_texts(examples).where(F.isnotnull("lang") & _has_letter())
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     texts = texts.select("lang", whole_text().alias("text"), draw.alias("draw"))
     census = texts.groupBy("lang").agg(F.count("*").alias("texts"), F.min("draw").alias("least"))
@@ -91,9 +91,14 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 
 def keep_known_languages(
-    documents: DataFrame, filters: LanguageFilters, min_score: float = 0.2
+    documents: DataFrame, filters: LanguageFilters, min_score: float = 0.1
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the filters' languages by at least the score."""
+    """The rows, unchanged, whose text is in one of the filters' languages by at least the score.
+
+    Null texts and texts without letters always go. Filters without languages reject nothing else.
+    """
+    if not filters.languages:
+        return documents.where(_has_letter())
     verdict = unused_name()
     judged = spread_texts(documents).withColumn(verdict, _verdict(documents, filters))
     is_known = F.col(verdict)["lang_pred"] != UNDETERMINED
@@ -112,6 +117,10 @@ def letter_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield hashes[starts].view(np.int64), block.owners(starts)
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _typical_grams(sample: DataFrame) -> DataFrame:
     counts = sample.mapInArrow(_count_grams, "language long, gram long, uses long")
     counts = materialize(counts.groupBy("language", "gram").agg(F.sum("uses").alias("uses")))
