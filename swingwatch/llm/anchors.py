@@ -68,7 +68,7 @@ def _syndrome(half: Column) -> Column:
 
 
 def _flips_by_syndrome(reach: int) -> list[list[int]]:
-    """For each syndrome, all ways to a code word by flipping at most so many bits, nearest first."""
+    """For each syndrome, all ways to a code word in at most so many flips, nearest first."""
     flips = [[] for _ in range(HALF_BITS)]
     for count in range(reach + 1):
         for bits in combinations(range(HALF_BITS), count):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swingwatch.operators.joins import lookup_join
-from swingwatch.sources.shared import materialize
+from swingwatch.sources.shared import Generations
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -35,14 +35,16 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Every pass is stored in the shared folder, so a lost executor costs at most that pass.
     """
-    links = pending = materialize(links)
+    generations = Generations()
+    links = pending = generations.store(links)
     while not pending.isEmpty():
         onward = links.groupBy("node").agg(F.min("parent")).toDF("parent", "onward")
         moved = lookup_join(links, onward, "parent", "left", spread_by=["node"]).groupBy("node")
         parents = F.collect_set(F.coalesce("onward", "parent"))
         is_pending = (F.count("onward") > 0) | (F.size(parents) > 1)
-        merged = moved.agg(parents.alias("parents"), is_pending.alias("is_pending"))
-        links = materialize(merged.mapInArrow(_merge, "node long, parent long, is_pending boolean"))
+        grouped = moved.agg(parents.alias("parents"), is_pending.alias("is_pending"))
+        merged = grouped.mapInArrow(_merge, "node long, parent long, is_pending boolean")
+        links = generations.store(merged)
         pending = links.where("is_pending")
     return links.select("node", F.col("parent").alias("root"))
 

@@ -133,10 +133,10 @@ def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataF
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def _digest(spans: Column, pattern_kinds: Sequence[str]) -> list[Column]:
-    """Counts and a checksum of the spans that patterns found, and a listing of all spans."""
+def _digest(spans: Column, kinds: Sequence[str]) -> list[Column]:
+    """Counts and a checksum of the spans of some kinds, and a listing of all spans."""
     return [
-        *(F.size(of_kinds(spans, [kind])).cast("long").alias(f"n_{kind}") for kind in pattern_kinds),
-        F.sha2(span_listing(of_kinds(spans, pattern_kinds)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(spans, [kind])).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(span_listing(of_kinds(spans, kinds)), 256).alias("base_sha256"),
         span_listing(spans).alias("spans"),
     ]

@@ -27,15 +27,23 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 def named_weights(weights: Mapping[str | None, float]) -> Weighting:
     """Weights by the name of the source. A source that is not named is left out of the mix."""
-    choices = [F.when(F.col("source").eqNullSafe(name), share) for name, share in weights.items()]
-    return lambda sources: sources.withColumn("weight", F.coalesce(*choices, F.lit(0.0)))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = (F.when(sources.source.eqNullSafe(name), share) for name, share in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+
+    return weigh
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weighting:
     """Weights dealt out in turn to the sources in the order of their names, with null last."""
-    weight = F.get(F.lit(list(cycle)), ((F.col("place") - 1) % len(cycle)).cast("int"))
-    order = [F.asc_nulls_last("source")]
-    return lambda sources: with_place(sources, order).withColumn("weight", weight).drop("place")
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+        placed = with_place(sources, [F.asc_nulls_last("source")])
+        return placed.withColumn("weight", F.get(F.lit(list(cycle)), turn)).drop("place")
+
+    return weigh
 
 
 class Mixture:
@@ -77,7 +85,7 @@ class Mixture:
         return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
 
     def documents(self, budget: float) -> DataFrame:
-        """The mix itself: each row as often as it is taken, with ``epoch`` set to 1, 2 and so on."""
+        """The mix itself: each row as often as it is taken, with ``epoch`` counting from 1."""
         rows = self._documents.select(F.struct("*").alias("row"), _origin(), self._draw)
         taken = self._with_copies(rows, budget).where("copies > 0")
         epoch = F.explode(F.sequence(F.lit(1), "copies")).alias("epoch")

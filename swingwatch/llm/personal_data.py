@@ -80,7 +80,7 @@ def sanitise_personal_data(documents: DataFrame, limits: Disclosure = Disclosure
 
 
 def _entities(text: Column, context_terms: int) -> Column:
-    """The valid matches as spans, with a hash of the ``entity`` and the terms of its ``context``."""
+    """The valid matches as spans, with a hash of the ``entity`` and its ``context`` terms."""
 
     def of_kind(kind: str) -> Column:
         def describe(match: Column) -> Column:

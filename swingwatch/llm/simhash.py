@@ -68,8 +68,13 @@ def drop_near_duplicates(
     keepers = members.groupBy("root").agg(first.alias(key)).select(key)
     content = F.struct(*(documents[f"`{name}`"] for name in documents.columns if name != "text"))
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(content.cast("string")))
-    single = documents.withColumn(key, document_key()).withColumn(place, F.row_number().over(repeats))
-    return single.where(F.col(place) == 1).join(keepers, key, "left_semi").drop(key, place)
+    return (
+        documents.withColumn(key, document_key())
+        .withColumn(place, F.row_number().over(repeats))
+        .where(F.col(place) == 1)
+        .join(keepers, key, "left_semi")
+        .drop(key, place)
+    )
 
 
 def _members(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:

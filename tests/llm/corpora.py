@@ -72,7 +72,7 @@ def stored_rows(folder: str, name: str, *columns: str) -> list[tuple]:
 
 
 def write_odd_corpus(folder: Path) -> str:
-    """Nulls everywhere, empty and very long texts, repeated rows and ids, and strange characters."""
+    """Nulls, empty and very long texts, repeated rows and ids, and strange characters."""
     item = prose(900, 25)
     tail = f" {item} mail zed@mail.example token = 'Zq81xT0pLm45vB' the end"
     texts = [
@@ -83,8 +83,8 @@ def write_odd_corpus(folder: Path) -> str:
         "x",
         "Two WORDS",
         "two words",
-        "ÉCOLE İstanbul ΟΔΟΣ \U0001f600 \U00010400 x\x00y \x1c ﻿",
-        "\U0001f600 a@b.example,﻿ 10.0.0.1 \U0001f600 PASSWD:\"9f8e7d6c5b4a\" ſecret=12345678",
+        "ÉCOLE İstanbul ΟΔΟΣ \U0001f600\xa0\U00010400\u2028x\x00y \x1c \ufeff",
+        "\U0001f600 a@b.example,\ufeff 10.0.0.1 \U0001f600 PASSWD:\"9f8e7d6c5b4a\" ſecret=12345678",
         "one line\none line\n\n\none line \none line",
         prose(901, 60_000) + tail,
         item.upper().replace(" ", ", "),

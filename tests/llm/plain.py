@@ -68,7 +68,8 @@ def windows(items: list[str], size: int) -> list[tuple[str, ...]]:
 def fingerprint(text: str | None) -> int:
     found = words(ascii_lower(text))
     shingles = windows(found, min(3, len(found))) if found else []
-    hashes = [f"{xxhash.xxh64_intdigest(' '.join(shingle).encode(), 42):064b}" for shingle in shingles]
+    encoded = (" ".join(shingle).encode() for shingle in shingles)
+    hashes = [f"{xxhash.xxh64_intdigest(shingle, 42):064b}" for shingle in encoded]
     bits = ["01"[2 * column.count("1") > len(column)] for column in zip(*hashes)]
     return int("0" + "".join(bits), 2)
 
@@ -108,7 +109,8 @@ def overlaps(texts: list, items: list[tuple], size: int = 10) -> list[tuple]:
                 if window in owners:
                     hit |= set(range(start, start + length))
                     named |= {str(item) for item in owners[window] if item is not None}
-        results.append((len(found), len(hit), len(named), sha256(",".join(sorted(named))), bool(hit)))
+        checksum = sha256(",".join(sorted(named)))
+        results.append((len(found), len(hit), len(named), checksum, bool(hit)))
     return results
 
 
