@@ -23,7 +23,7 @@ from swingwatch.sources.shared import materialize
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are in one of the languages which the rows with a ``lang`` teach.
 
-    Null texts and texts without letters go. If no row has a language, none is known and all go.
+    Null texts and texts without letters go. If no row has a language, all others stay.
     """
     return keep_known_languages(docs, fit_language_filters(docs))
 
