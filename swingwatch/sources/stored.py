@@ -161,7 +161,7 @@ class StoredTable:
         if not self.exists():
             self.replace(changes, mark=mark)
         elif self._partition_by is None:
-            self.replace(combine(self.read().unionByName(changes)), mark=mark)
+            self.replace(_merged(self.read(), changes, keys, combine), mark=mark)
         else:
             self._merge_partitions(materialize(changes), keys, combine, mark)
 
@@ -195,9 +195,6 @@ class StoredTable:
     def _merge_partitions(
         self, changes: DataFrame, keys: Sequence[str], combine: Combine, mark: Mark
     ) -> None:
-        def changed(stored: DataFrame) -> DataFrame:
-            return join_on_labels(stored, changes, keys, "left_semi")
-
         version = self._current()
         if self._partition_by in keys:
             touched = self._partitions_in(changes)
@@ -206,13 +203,8 @@ class StoredTable:
             key = F.col(keys[0])
             low, high = changes.agg(F.min(key), F.max(key)).first()
             near = self._load(version).where(key.between(F.lit(low), F.lit(high)) | key.isNull())
-            touched = self._partitions_in(changed(near))
-        stored = self._load(version.only(touched))
-        if fits_broadcast(changes):
-            others = join_on_labels(stored, changes, keys, "left_anti")
-            merged = others.unionByName(combine(changed(stored).unionByName(changes)))
-        else:
-            merged = combine(stored.unionByName(changes))
+            touched = self._partitions_in(join_on_labels(near, changes, keys, "left_semi"))
+        merged = _merged(self._load(version.only(touched)), changes, keys, combine)
         self._write(merged, version.without(touched), mark)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
@@ -281,6 +273,16 @@ class StoredTable:
         ).select(*schema.names)
 
 
+def _merged(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], combine: Combine
+) -> DataFrame:
+    if fits_broadcast(stored) or not fits_broadcast(changes):
+        return combine(stored.unionByName(changes))
+    changed = join_on_labels(stored, changes, keys, "left_semi")
+    others = join_on_labels(stored, changes, keys, "left_anti")
+    return others.unionByName(combine(changed.unionByName(changes)))
+
+
 def publish(
     rows: DataFrame,
     path: str,

@@ -9,13 +9,7 @@ from swingwatch.functions.measures import ratio
 from swingwatch.functions.responses import fetch_outcome, url_host
 from swingwatch.operators.ordering import latest_per_key
 from swingwatch.operators.periods import period_totals
-from swingwatch.plans.pages.fetch_log import (
-    FETCH_ORDER,
-    Sites,
-    latest_responses,
-    look_up,
-    read_counts,
-)
+from swingwatch.plans.pages.fetch_log import FETCH_ORDER, Sites, latest_responses, read_counts
 from swingwatch.plans.pages.ranking import TOP_NAMES, leaders, scores
 from swingwatch.sources.feeds import Feed
 from swingwatch.sources.schemas import RESPONSES
@@ -38,38 +32,62 @@ def stream_popularity_ranking(
 ) -> DataFrame:
     """Keep the ``ranking`` of the most viewed names current as list and statistics pages come in.
 
-    A page is scanned when it arrives, and only its names or its count are kept. Lists and counts
-    may come in any order, and a name drops out when no current list shows it.
+    A page is scanned when it arrives. Each name keeps its latest count and the number of lists that
+    show it, and a batch changes only the names on its own pages. Lists and counts may come in any
+    order, and a name drops out when no current list shows it.
     """
     path = output_folder(spark, output, "stream_popularity_ranking")
-    pages = StoredTable(spark, f"{path}/pages", "month")
+    lists = StoredTable(spark, f"{path}/lists", "month")
+    names = StoredTable(spark, f"{path}/names")
     ranking = StoredTable(spark, f"{path}/ranking")
 
-    def newest(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, ["url"], FETCH_ORDER)
-
     def apply(responses: DataFrame, mark: Mark) -> None:
-        if ranking.has_reached(mark):
-            return
-        latest = latest_responses(responses.where(sites.is_list() | sites.is_lookup())).withColumns(
-            {
-                "names": listed_names(F.when(sites.is_list(), F.col("body"))),
-                "body": F.when(sites.is_lookup(), F.col("body")),
-            }
-        )
-        scanned = read_counts(latest, sites).select(
-            "url", *FETCH_ORDER, "names", "status", "hits", utc_month("fetched_at").alias("month")
-        )
-        pages.merge(scanned, ["url"], newest, mark)
-        current = pages.read()
-        names = current.select(F.explode("names").alias("name")).distinct()
-        scored = materialize(scores(look_up(names, current.where(sites.is_lookup()), sites)))
-        ranking.replace(leaders(scored, k), mark=mark)
+        # The names go first, so that a repeated batch still finds the lists as they were.
+        if not lists.has_reached(mark):
+            pages = materialize(_scanned(responses, sites))
+            month = utc_month("fetched_at").alias("month")
+            fresh = pages.where(sites.is_list()).select("url", *FETCH_ORDER, "names", month)
+            stored = lists.read() if lists.exists() else fresh.limit(0)
+            name, reading = sites.looked_up_name(), F.struct(*FETCH_ORDER, "hits")
+            counts = pages.where(sites.is_lookup()).select(name, reading).toDF("name", "reading")
+            changes = _listing_changes(stored, fresh).unionByName(counts, allowMissingColumns=True)
+            names.merge(materialize(_by_name(changes)), ["name"], _by_name, mark)
+            lists.merge(fresh, ["url"], _newest, mark)
+        listed = names.read().where("lists > 0").select("name", "reading.hits")
+        ranking.replace(leaders(scores(listed), k), mark=mark)
 
     feed.follow(feed.read(spark, source, RESPONSES, path), apply, path)
     return ranking.read()
 
 
+def _scanned(responses: DataFrame, sites: Sites) -> DataFrame:
+    """The latest of each list page with its ``names``, and of each other with its ``hits``."""
+    latest = latest_responses(responses.where(sites.is_list() | sites.is_lookup())).withColumns(
+        {
+            "names": listed_names(F.when(sites.is_list(), F.col("body"))),
+            "body": F.when(sites.is_lookup(), F.col("body")),
+        }
+    )
+    return read_counts(latest, sites).select("url", *FETCH_ORDER, "names", "hits")
+
+
+def _listing_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """A ``lists`` of -1 for each ``name`` that the fetched pages had, and of 1 if they have it."""
+    before = stored.join(fresh, "url", "left_semi")
+    after = _newest(before.unionByName(fresh))
+    lost = before.selectExpr("explode(names) AS name", "-1 AS lists")
+    return lost.union(after.selectExpr("explode(names)", "1"))
+
+
+def _newest(pages: DataFrame) -> DataFrame:
+    return latest_per_key(pages, ["url"], FETCH_ORDER)
+
+
+def _by_name(changes: DataFrame) -> DataFrame:
+    totals = F.sum("lists").alias("lists"), F.max("reading").alias("reading")
+    return changes.groupBy("name").agg(*totals)
+
+
 def stream_fetch_health(
     spark: SparkSession, source: Source, *, output: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:

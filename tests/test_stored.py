@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.operators.periods import period_totals
 from swingwatch.sources.stored import IncompleteWriteError, Mark, StoredTable, check_row_count
-from tests.support.compare import assert_same_rows, final_plan
+from tests.support.compare import assert_same_rows, final_plan, settings
 
 FIRST = [("a", 1, 10), ("b", 2, 20), (None, None, 30)]
 
@@ -118,3 +118,18 @@ def test_a_small_batch_neither_reads_nor_writes_other_partitions(table, frame):
     table.merge(changes, keys, lambda rows: period_totals(rows, keys, ["amount"]), Mark("n", 0))
     assert_same_rows(table.read_last_write(), [("a", 1, 11)])
     assert unrelated in table.current_folders()
+
+
+def test_few_changes_are_combined_only_with_their_own_rows(spark, tmp_path):
+    table, sizes = StoredTable(spark, tmp_path), []
+    table.replace(spark.range(100_000).selectExpr("xxhash64(id) AS key", "1L AS amount"))
+
+    def add_up(rows):
+        sizes.append(rows.count())
+        return period_totals(rows, ["key"], ["amount"])
+
+    changes = spark.range(-1, 1).selectExpr("xxhash64(id) AS key", "5L AS amount")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        table.merge(changes, ["key"], add_up, Mark("n", 0))
+    assert sizes == [3]
+    assert_same_rows(table.read().groupBy("amount").count(), [(1, 99_999), (5, 1), (6, 1)])
