@@ -54,11 +54,14 @@ def pieces(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[first:stop]
 
 
-def blocks(texts: pa.Array) -> Iterator[Block]:
-    """All characters of the texts. A long text is cut at white space and fills several blocks."""
+def blocks(texts: pa.Array, overlap: int = 0) -> Iterator[Block]:
+    """All characters of the texts. A long text is cut at white space and fills several blocks.
+
+    Its parts share at least ``overlap`` characters.
+    """
     parts, owners, size = [], [], 0
     for owner, text in enumerate(texts.to_pylist()):
-        for part in _parts(text):
+        for part in _parts(text, overlap):
             if size > PIECE_SIZE:
                 yield _block(parts, owners)
                 parts, owners, size = [], [], 0
@@ -69,13 +72,16 @@ def blocks(texts: pa.Array) -> Iterator[Block]:
         yield _block(parts, owners)
 
 
-def _parts(text: str) -> Iterator[str]:
+def _parts(text: str, overlap: int) -> Iterator[str]:
+    def cut(latest: int) -> int:
+        words = _UP_TO_LAST_SPACE.match(text, latest - PIECE_SIZE // 4, latest)
+        return words.end() if words else latest
+
     start = 0
     while len(text) - start > PIECE_SIZE:
-        words = _UP_TO_LAST_SPACE.match(text, start, start + PIECE_SIZE)
-        end = words.end() if words else start + PIECE_SIZE
+        end = cut(start + PIECE_SIZE)
         yield text[start:end]
-        start = end
+        start = cut(end - overlap)
     yield text[start:]
 
 

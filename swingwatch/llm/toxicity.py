@@ -6,6 +6,7 @@ never negative. A text's score rises with the evidence of its few worst windows:
 passage is not diluted by a long text, and faint hints do not add up without end.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +45,11 @@ CHANCE_DISCOUNT = 1.0
 LEAST_TEXTS = 3
 LEAST_DEVIATIONS = 3.0
 
-BATCH_TEXTS = 32
+# A text longer than this is drawn less often, and a batch of such texts counts as several steps.
+LONG_TEXT_BYTES = 1 << 14
+
+# The numbers of clean and of toxic texts that a batch draws, however rare toxic ones are.
+BATCH_TEXTS = (24, 8)
 NETWORK_RATE, VECTOR_RATE = 0.01, 0.3
 
 _WINDOWS_AT_ONCE, _WINDOW_MULTIPLE = 512, 64
@@ -65,7 +70,7 @@ def fit_toxicity_model(
     *,
     sample_size: int = 4000,
     sample_characters: int = 1 << 24,
-    steps: int = 300,
+    steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on a bounded sample of the documents that ``labels`` marks, 1 being toxic.
@@ -95,7 +100,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def toxicity(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """The score of each text."""
     owners, logits = np.zeros(0, np.int64), np.zeros(0)
-    for block in blocks(pc.utf8_lower(texts)) if model.network else ():
+    for block in _blocks(texts) if model.network else ():
         reading = Reading(block, model)
         owners, logits = np.append(owners, reading.owners), np.append(logits, reading.logits())
     worst, logits = _worst_windows(owners, logits)
@@ -159,7 +164,7 @@ class Reading:
 
 
 def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> ToxicityModel:
-    """Minimise the log loss of the texts' scores, in batches with both labels in equal parts."""
+    """Minimise the log loss of the texts' scores, by steps that shrink to nothing."""
     random = np.random.default_rng(seed)
     vocabulary, leaning = _vocabulary(texts, labels)
     word_vectors = np.zeros((len(vocabulary) + 1, WORD_FEATURES), np.float32)
@@ -169,24 +174,36 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Toxicit
         return ToxicityModel(vocabulary, word_vectors, gram_vectors, {})
     network = initial_weights(WORD_FEATURES + GRAM_FEATURES, UNITS, random)
     model, optimiser = ToxicityModel(vocabulary, word_vectors, gram_vectors, network), Adam(network)
-    groups = [np.flatnonzero(labels == label) for label in np.unique(labels)]
-    for step in range(steps):
-        batch = np.concatenate([random.choice(group, BATCH_TEXTS // 2) for group in groups])
-        _learn(model, optimiser, texts.take(batch), labels[batch], pace=1 - step / steps)
+    sizes = pc.binary_length(texts).to_numpy()
+    odds = {mark: (labels == mark) / np.maximum(sizes, LONG_TEXT_BYTES) for mark in set(labels)}
+    done = 0
+    while done < steps:
+        draws = sum(
+            random.multinomial(BATCH_TEXTS[mark], own / own.sum()) for mark, own in odds.items()
+        )
+        batch = np.flatnonzero(draws)
+        shares = draws[batch] / draws.sum()
+        _learn(model, optimiser, texts.take(batch), labels[batch], shares, pace=1 - done / steps)
+        done += max(sizes[batch].sum() / (sum(BATCH_TEXTS) * LONG_TEXT_BYTES), 1)
     return model
 
 
 def _learn(
-    model: ToxicityModel, optimiser: Adam, texts: pa.Array, labels: np.ndarray, pace: float
+    model: ToxicityModel,
+    optimiser: Adam,
+    texts: pa.Array,
+    labels: np.ndarray,
+    shares: np.ndarray,
+    pace: float,
 ) -> None:
     """One step. All windows are read, but only each text's worst reach its score and so learn."""
-    readings = [Reading(block, model) for block in blocks(pc.utf8_lower(texts))]
+    readings = [Reading(block, model) for block in _blocks(texts)]
     owners = np.concatenate([reading.owners for reading in readings])
     logits = np.concatenate([reading.logits() for reading in readings])
     worst, logits = _worst_windows(owners, logits)
-    errors = _scores(owners[worst], logits, len(texts)) - labels
+    errors = (_scores(owners[worst], logits, len(texts)) - labels) * shares
     of_logits = np.zeros(len(owners), np.float32)
-    of_logits[worst] = errors[owners[worst]] * sigmoid(logits) / len(texts)
+    of_logits[worst] = errors[owners[worst]] * sigmoid(logits)
     cuts = np.cumsum([len(reading.owners) for reading in readings])
     total = dict.fromkeys(model.network, 0.0)
     for reading, own in zip(readings, np.split(of_logits, cuts)):
@@ -206,7 +223,7 @@ def _vocabulary(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     words, marks = [np.zeros(0, np.uint64)], [np.zeros(0)]
     for label in (0, 1):
         for piece in pieces(texts.filter(labels == label)):
-            for block in blocks(pc.utf8_lower(piece)):
+            for block in _blocks(piece):
                 codes, starts, _ = _words(block)
                 hashes = word_hashes(codes, starts)
                 _, once = np.unique(hashes + block.owners(starts).astype(np.uint64), True)
@@ -227,6 +244,11 @@ def _vocabulary_rows(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return rows * (np.append(np.uint64(0), vocabulary)[rows] == hashes)
 
 
+def _blocks(texts: pa.Array) -> Iterator[Block]:
+    """The lower-cased texts. The parts of a very long one overlap by far more than a window."""
+    return blocks(pc.utf8_lower(texts), overlap=32 * WINDOW_WORDS)
+
+
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code points with 0 for all but letters and digits, and where words start and end."""
     is_word = np.strings.isalnum(characters(block.codes))
