@@ -70,13 +70,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     most_labels, most_segments = intervals.agg(*longest).first()
     key = F.struct("url", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
     covering = _covering_rules(captures.select(key.alias("key")), most_labels, most_segments)
-    fetched_at = F.col("key.fetched_at")
-    has_ended = F.coalesce(fetched_at >= F.col("valid_until"), F.lit(False))
     shown = ["list_name", "rule", "action", "valid_from"]
     precedence = F.struct("labels", "segments", F.col("action") == "block", *shown)
     decided = (
-        lookup_join(covering, intervals, "rule", spread_by=["key"])
-        .where((fetched_at >= F.col("valid_from")) & ~has_ended)
+        _as_of(covering, intervals)
         .groupBy("key")
         .agg(F.max(precedence).alias("best"))
         .select("key", *(F.col("best")[name].alias(name) for name in shown))
@@ -85,6 +82,36 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return judged.withColumn("kept", ~F.col("action").eqNullSafe("block"))
 
 
+def _as_of(covering: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each capture's ``rule`` with its intervals that hold the time of the fetch.
+
+    A rule's history is cut into as many equal eras as it has intervals, and a capture meets only
+    those of its own era. So a busy host's rule may have changed any number of times.
+    """
+    start, end = F.unix_micros("valid_from"), F.unix_micros("valid_until")
+    fetched = F.unix_micros("key.fetched_at")
+
+    def era(instant: Column) -> Column:
+        """An instant that is null, or later than the rule's last start, is in its last era."""
+        return F.least(F.floor((instant - F.col("first")) / F.col("era_length")), "last_era")
+
+    histories = intervals.groupBy("rule").agg(
+        F.min(start).alias("first"),
+        ((F.max(start) - F.min(start) + 1) / F.count("*")).alias("era_length"),
+        (F.count("*") - 1).alias("last_era"),
+    )
+    rule_era = F.struct("rule", "era").alias("rule_era")
+    by_era = intervals.join(histories, "rule").withColumn(
+        "era", F.explode(F.sequence(era(start), era(end)))
+    )
+    by_era = materialize(by_era.select(rule_era, *intervals.columns))
+    listed = lookup_join(covering, histories, "rule", spread_by=["key"])
+    listed = listed.where(fetched >= F.col("first")).withColumn("era", era(fetched))
+    listed = materialize(listed.select(rule_era, *covering.drop("rule").columns))
+    met = lookup_join(listed, by_era, "rule_era", spread_by=["key"])
+    return met.where((fetched >= start) & F.coalesce(fetched < end, F.lit(True)))
+
+
 def _covering_rules(keys: DataFrame, labels: int | None, segments: int | None) -> DataFrame:
     """Every rule that would cover each capture, up to the longest that any list holds."""
 

@@ -93,3 +93,15 @@ def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     twice = captures(spark, [("x", 1)] * 2).drop("id").withColumns(extras)
     judged = judge_captures(twice, entries(spark, listed).withColumns(extras))
     assert rows(judged, *extras) == [("extra", "extra", "extra", "x", False)] * 2
+
+
+def test_a_busy_host_whose_rule_changes_all_the_time(spark):
+    listed = spark.range(100_000).selectExpr(
+        "'a' AS list_name",
+        "'x' AS pattern",
+        "if(id % 2 = 0, 'block', 'remove') AS action",
+        "timestamp_seconds(3 * id) AS dated_at",
+    )
+    fetched = spark.range(300_000).selectExpr("id", "'x' url", "timestamp_seconds(id) fetched_at")
+    agreed = judge_captures(fetched, listed).where("kept = (id % 6 >= 3)")
+    assert agreed.count() == 300_000
