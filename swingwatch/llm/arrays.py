@@ -1,6 +1,7 @@
 """Array expressions whose cost stays close to linear in the length of the array."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +27,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(steps, elements, widen)
 
     return let(values, scan)
+
+
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every ``width`` consecutive elements combined, of an array that has at least so many.
+
+    Each pass combines two stretches, which may overlap, so ``combine`` may see an element twice.
+    """
+
+    def widen(step: int, totals: Column) -> Column:
+        count = F.size(totals) - step
+        return F.zip_with(F.slice(totals, 1, count), F.slice(totals, step + 1, count), combine)
+
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = let(values, partial(widen, step)), covered + step
+    return values

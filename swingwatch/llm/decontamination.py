@@ -14,15 +14,19 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swingwatch.llm.arrays import let
+from swingwatch.llm.arrays import sliding
 from swingwatch.llm.corpus import document_key, spread_texts, whole_text, with_results
 from swingwatch.operators.joins import lookup_join
 from swingwatch.sources.shared import materialize
 
 WINDOW_WORDS = 10
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Java looks single characters up in a table,
+# which is three times as fast as testing ranges.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
+
+# A window chooses its fingerprint among at most so many k-grams.
+_CHOICES = 4
 
 # A mark is a k-gram's hash in the upper half of a long, and its position in the lower half.
 _POSITION = (1 << 32) - 1
@@ -48,11 +52,16 @@ def benchmark_overlap(
         F.collect_set(F.struct("start", "length")),
         lambda window: F.sequence(window.start, window.start + window.length - 1),
     )
-    overlaps = _shared_windows(documents, benchmark, window_words).groupBy("key")
-    overlaps = overlaps.agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    ).select("key", F.size("hit").alias("n_hit"), _runs(F.col("hit")).alias("hit_spans"), "item_ids")
+    hit = F.col("hit")
+    overlaps = (
+        _shared_windows(documents, benchmark, window_words)
+        .groupBy("key")
+        .agg(
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+        .select("key", F.size(hit).alias("n_hit"), _runs(hit).alias("hit_spans"), "item_ids")
+    )
     counted = spread_texts(documents).withColumn(
         "n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
     )
@@ -76,23 +85,16 @@ def drop_contaminated(
 def winnow(words: Column, length: int) -> Column:
     """The distinct marks that the windows of ``length`` words choose, or null if there is none.
 
-    ``words`` must be a plain column. Of equal hashes, a window chooses the leftmost.
+    Of equal hashes, a window chooses the leftmost.
     """
-    gram_words = length // 2 + 1
-
-    def mark(first: Column) -> Column:
-        gram = F.xxhash64(*(words[first + offset] for offset in range(gram_words)))
-        return gram.bitwiseAND(~_POSITION).bitwiseOR(first)
-
-    def chosen(marks: Column) -> Column:
-        def smallest(first: Column) -> Column:
-            inside = [marks[first + offset] for offset in range(length - gram_words + 1)]
-            return F.least(*inside) if len(inside) > 1 else inside[0]
 
-        return F.array_distinct(F.transform(_starts(words, length), smallest))
+    def mark(gram: Column, position: Column) -> Column:
+        return F.xxhash64(gram).bitwiseAND(~_POSITION).bitwiseOR(position)
 
-    marks = F.transform(_starts(words, gram_words), mark)
-    return F.when(F.size(words) >= length, let(marks, chosen))
+    choices = min(_CHOICES, (length + 1) // 2)
+    grams = sliding(words, length - choices + 1, lambda left, right: F.xxhash64(left, right))
+    chosen = sliding(F.transform(grams, mark), choices, lambda left, right: F.least(left, right))
+    return F.when(F.size(words) >= length, F.array_distinct(chosen))
 
 
 def _shared_windows(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -136,7 +138,7 @@ def _extended_hits(documents: DataFrame, windows: DataFrame, lengths: list[int])
         .where(F.col("bits").bitwiseAND(bit("mark")) != 0)
     )
     position = F.col("mark").bitwiseAND(_POSITION).cast("int")
-    earliest = F.greatest(position - F.shiftright(F.col("length") - 1, 1), F.lit(0))
+    earliest = F.greatest(position - _CHOICES + 1, F.lit(0))
     latest = F.least(position, F.size("words") - F.col("length"))
     extended = hits.withColumn("start", F.explode(F.sequence(earliest, latest)))
     window = _window(F.col("mark") - F.col("start"), _window_words())
