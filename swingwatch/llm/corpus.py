@@ -1,6 +1,5 @@
 """Tables of documents: reading them, telling their rows apart, and drawing training samples."""
 
-import uuid
 from itertools import accumulate
 
 import pyarrow as pa
@@ -40,19 +39,6 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def with_results(rows: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of ``results``, which has one row per ``key``, replacing any namesakes."""
-    added = [name for name in results.columns if name != "key"]
-    joined_on = unused_name()
-    keyed = rows.withColumn(joined_on, key).drop(*added)
-    return keyed.join(results.withColumnRenamed("key", joined_on), joined_on, how).drop(joined_on)
-
-
-def unused_name() -> str:
-    """A name for a working column that no input column has."""
-    return f"working_{uuid.uuid4().hex}"
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document falls into one of several stable folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swingwatch.llm.batches import per_piece
-from swingwatch.llm.corpus import document_key, spread_texts, unused_name, whole_text, with_results
+from swingwatch.llm.corpus import document_key, spread_texts, whole_text
+from swingwatch.llm.findings import unused_name, with_findings
 from swingwatch.llm.spans import in_order, replace_spans
 from swingwatch.operators.joins import lookup_join
 from swingwatch.sources.shared import materialize
@@ -83,7 +84,7 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     copied, else ``live`` if it looks generated, else ``weak``. Null and empty texts have no spans.
     Repeated rows get the same spans and count once. A column of that name is replaced.
     """
-    scanned = with_results(documents, document_key(), _secrets(documents, ownership))
+    scanned = with_findings(documents, document_key(), _secrets(documents, ownership))
     return scanned.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
@@ -98,7 +99,7 @@ def redact_secrets(
     spans = unused_name()
     found = _secrets(documents, ownership).withColumnRenamed("secrets", spans)
     private = F.transform(F.filter(spans, lambda span: span.verdict != "example"), masked)
-    scanned = with_results(documents, document_key(), found)
+    scanned = with_findings(documents, document_key(), found)
     return scanned.withColumn("text", replace_spans(F.col("text"), private)).drop(spans)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swingwatch.llm.arrays import sliding
-from swingwatch.llm.corpus import document_key, spread_texts, whole_text, with_results
+from swingwatch.llm.corpus import document_key, spread_texts, whole_text
+from swingwatch.llm.findings import sieve, with_findings, without_keys
 from swingwatch.operators.joins import lookup_join
 from swingwatch.sources.shared import materialize
 
@@ -31,9 +32,6 @@ _CHOICES = 4
 # A mark is a k-gram's hash in the upper half of a long, and its position in the lower half.
 _POSITION = (1 << 32) - 1
 
-# The bit set has at most 2 ** 20 cells of 64 bits.
-_LAST_CELL = (1 << 20) - 1
-
 
 def benchmark_overlap(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
@@ -62,11 +60,9 @@ def benchmark_overlap(
         )
         .select("key", F.size(hit).alias("n_hit"), _runs(hit).alias("hit_spans"), "item_ids")
     )
-    counted = spread_texts(documents).withColumn(
-        "n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
-    )
-    return with_results(counted, document_key(), overlaps).withColumns(
+    return with_findings(spread_texts(documents), document_key(), overlaps).withColumns(
         {
+            "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
             "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"),
             "hit_spans": F.coalesce("hit_spans", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
@@ -78,8 +74,8 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows, unchanged, in which ``benchmark_overlap`` would hit no word."""
-    contaminated = _shared_windows(documents, benchmark, window_words).select("key").distinct()
-    return with_results(documents, document_key(), materialize(contaminated), "left_anti")
+    shared = _shared_windows(documents, benchmark, window_words)
+    return without_keys(documents, document_key(), shared)
 
 
 def winnow(words: Column, length: int) -> Column:
@@ -117,26 +113,18 @@ def _item_windows(items: DataFrame, lengths: list[int]) -> DataFrame:
 
 def _extended_hits(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """All windows of the documents around a fingerprint that the benchmark's bit set holds."""
-
-    def cell(mark: str) -> Column:
-        return F.shiftright(mark, 38).bitwiseAND(_LAST_CELL).alias("cell")
-
-    def bit(mark: str) -> Column:
-        return F.expr(f"shiftleft(1L, CAST(shiftright({mark}, 32) & 63 AS INT))")
-
-    bit_set = windows.groupBy(cell("window.mark")).agg(F.bit_or(bit("window.mark")).alias("bits"))
     by_length = (
         F.struct(F.lit(length).alias("length"), winnow(F.col("words"), length).alias("marks"))
         for length in lengths
     )
-    hits = (
+    fingerprints = (
         spread_texts(documents)
         .select(document_key(), _words().alias("words"))
         .select("key", "words", F.inline(F.array(*by_length)))
         .select("key", "words", "length", F.explode_outer("marks").alias("mark"))
-        .join(F.broadcast(bit_set), cell("mark") == F.col("cell"))
-        .where(F.col("bits").bitwiseAND(bit("mark")) != 0)
     )
+    of_benchmark = windows.select(F.shiftright("window.mark", 32))
+    hits, _ = sieve(fingerprints, F.shiftright("mark", 32), of_benchmark)
     position = F.col("mark").bitwiseAND(_POSITION).cast("int")
     earliest = F.greatest(position - _CHOICES + 1, F.lit(0))
     latest = F.least(position, F.size("words") - F.col("length"))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swingwatch.llm.batches import blocks, characters, gram_hashes, per_piece, pieces
-from swingwatch.llm.corpus import spread_texts, unused_name, whole_text
+from swingwatch.llm.corpus import spread_texts, whole_text
+from swingwatch.llm.findings import unused_name
 from swingwatch.sources.shared import materialize
 
 UNDETERMINED = "und"

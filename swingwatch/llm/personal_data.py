@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swingwatch.llm.corpus import document_key, spread_texts, whole_text, with_results
+from swingwatch.llm.corpus import document_key, spread_texts, whole_text
+from swingwatch.llm.findings import with_findings
 from swingwatch.llm.spans import in_order, matches, replace_spans
 from swingwatch.operators.joins import lookup_join
 from swingwatch.sources.shared import materialize
@@ -73,7 +74,7 @@ def sanitise_personal_data(documents: DataFrame, limits: Disclosure = Disclosure
     listed = F.collect_set(F.struct("kind", "start", "end", "replacement"))
     results = spans.agg(in_order(listed, [*ENTITY_KINDS, TERM]).alias("personal_spans"))
     return (
-        with_results(documents, document_key(), results)
+        with_findings(documents, document_key(), results)
         .withColumn("personal_spans", F.coalesce("personal_spans", F.array()))
         .withColumn("sanitised_text", replace_spans(F.col("text"), F.col("personal_spans")))
     )

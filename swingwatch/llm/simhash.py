@@ -18,7 +18,8 @@ from swingwatch.functions import ColumnOrName
 from swingwatch.llm.anchors import close_links
 from swingwatch.llm.batches import per_piece
 from swingwatch.llm.components import component_roots
-from swingwatch.llm.corpus import document_key, spread_texts, unused_name
+from swingwatch.llm.corpus import document_key, spread_texts
+from swingwatch.llm.findings import sieve, unused_name, without_keys
 from swingwatch.operators.joins import lookup_join
 from swingwatch.operators.partitioning import spread
 from swingwatch.sources.shared import materialize
@@ -63,18 +64,20 @@ def drop_near_duplicates(
     Among rows of the same id, a hash of the text and then of the whole row decides.
     """
     members = _members(documents, shingle_words, max_bits)
-    first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
-    key, place = unused_name(), unused_name()
-    keepers = members.groupBy("root").agg(first.alias(key)).select(key)
-    content = F.struct(*(documents[f"`{name}`"] for name in documents.columns if name != "text"))
-    repeats = Window.partitionBy(key).orderBy(F.xxhash64(content.cast("string")))
-    return (
-        documents.withColumn(key, document_key())
-        .withColumn(place, F.row_number().over(repeats))
-        .where(F.col(place) == 1)
-        .join(keepers, key, "left_semi")
-        .drop(key, place)
-    )
+    first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first")
+    groups = members.groupBy("root").agg(first, F.count("*").alias("size")).where("size > 1")
+    copies = materialize(lookup_join(members, materialize(groups), "root", spread_by=["key"]))
+    kept = without_keys(documents, document_key(), copies.where("key != first"))
+    repeated = copies.where("key = first").groupBy("key").count().where("count > 1")
+    return kept if repeated.isEmpty() else _one_per_key(kept, repeated)
+
+
+def _one_per_key(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    hashes, place = repeated.select(F.xxhash64("key")), unused_name()
+    suspects, others = sieve(documents, F.xxhash64(document_key()), hashes)
+    repeats = Window.partitionBy(document_key()).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    numbered = suspects.withColumn(place, F.row_number().over(repeats))
+    return numbered.where(F.col(place) == 1).drop(place).union(others)
 
 
 def _members(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swingwatch.functions import ColumnOrName
-from swingwatch.llm.corpus import with_results
+from swingwatch.llm.findings import with_findings
 from swingwatch.operators.joins import lookup_join
 from swingwatch.sources.shared import materialize
 
@@ -78,7 +78,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.max(precedence).alias("best"))
         .select("key", *(F.col("best")[name].alias(name) for name in shown))
     )
-    judged = with_results(captures, key, decided)
+    judged = with_findings(captures, key, decided)
     return judged.withColumn("kept", ~F.col("action").eqNullSafe("block"))
 
 
