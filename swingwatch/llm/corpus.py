@@ -47,18 +47,19 @@ def in_fold(fold: int, folds: int) -> Column:
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, size: int, characters: int, *, per_label: bool = False
 ) -> DataFrame:
-    """``text``, ``label`` and a stable sort key ``draw`` of a bounded sample of whole documents.
+    """``text``, ``label`` and a stable sort key ``draw`` of a bounded sample of whole texts.
 
-    ``labels`` has ``doc_id`` and ``label``. Only 0 and 1 count, and 1 wins where a document has
-    both. Documents are taken in the order of a hash, until there are ``size`` of them or they hold
-    ``characters``. With ``per_label``, each label has these bounds to itself.
+    ``labels`` has ``doc_id`` and ``label``. Only 0 and 1 count. Copies of a text count once, with
+    the label that most of them have, or 1 in a tie. Texts are taken in the order of a hash, until
+    there are ``size`` of them or they hold ``characters``. With ``per_label``, each label has these
+    bounds to itself.
     """
     marks = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
-    marks = marks.agg(F.max(F.col("label").cast("int")).alias("label"))
-    draw = F.xxhash64("doc_id", "text").alias("draw")
-    texts = documents.select("doc_id", draw, whole_text().alias("text"))
+    marks = marks.agg(F.avg("label").alias("label"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("draw"), whole_text().alias("text"))
     lengths = texts.select("doc_id", "draw", F.length("text").alias("length")).distinct()
-    offered = materialize(lengths.join(marks, "doc_id"))
+    distinct = lengths.join(marks, "doc_id").groupBy("draw", "length")
+    offered = materialize(distinct.agg((F.avg("label") >= 0.5).cast("int").alias("label")))
     chosen = []
     for wanted in [[0], [1]] if per_label else [[0, 1]]:
         first = offered.where(F.col("label").isin(wanted)).orderBy("draw").take(size)

@@ -71,9 +71,9 @@ def test_tied_neighbours_all_vote_and_dissimilar_ones_never():
     assert list(vote(np.array([[1.0, 0], [0, 1], [0, 0]]), voters, 1)) == [0.75, 0, 0]
 
 
-def test_a_training_sample_keeps_its_bounds(spark):
-    documents = numbered(spark, ["ten chars."] * 100)
-    marks = labels(spark, [int(n < 10) for n in range(100)])
+def test_a_training_sample_keeps_its_bounds_and_takes_copies_once(spark):
+    documents = numbered(spark, [f"text {n % 100:05d}" for n in range(300)])
+    marks = labels(spark, [int(n % 100 < 10) for n in range(300)])
 
     def sizes(*bounds, **options):
         sample = labelled_sample(documents.union(documents), marks, *bounds, **options)
