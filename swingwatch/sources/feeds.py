@@ -63,7 +63,7 @@ class Feed:
         for delivery in found:
             _extend(copy, delivery)
         finished = [folder.rpartition("/")[2] for folder in copy.current_folders()]
-        write = F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1)
+        write = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         reader.option("recursiveFileLookup", "true")
         return files_in(copy.path, len(copy.read().inputFiles())).where(write.isin(finished))
 
