@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.functions import ColumnOrName
 from swingwatch.operators.partitioning import shuffle_tasks
-from swingwatch.sources.shared import materialize
+from swingwatch.sources.shared import checkpoint, materialize
 
 # Ranges fall on tasks at random, so it takes many per task to load the tasks evenly.
 RANGES_PER_TASK = 32
@@ -52,13 +52,17 @@ def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
-def with_place(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def with_place(
+    rows: DataFrame, order: Sequence[ColumnOrName], *, keep_order: bool = False
+) -> DataFrame:
     """Number all rows from 1 in the given order, as ``place``.
 
     The rows are sorted into ranges and each range numbers its own. Only one count per range is
     collected, to give the offsets. The ranges are sampled, so they are stored before being counted.
+    With ``keep_order`` the result comes in order of place, and needs no second sort to be written.
     """
-    numbered = materialize(
+    store = checkpoint if keep_order else materialize
+    numbered = store(
         rows.orderBy(*order).withColumns(
             {"range_id": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         )

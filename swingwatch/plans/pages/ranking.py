@@ -121,8 +121,9 @@ def full_ranking(
     """Store the ranking of all listed names, misses included, in order of place."""
     # Sorting samples its input first, which would scan the pages a second time.
     scored = materialize(scores(FetchLog.open(spark, source, sites).lookups()))
-    ranking = with_place(scored, by_popularity()).withColumn("missing", F.col("hits") == MISSING)
-    return publish(ranking, output_folder(spark, output, "full_ranking"), order_by=["place"])
+    placed = with_place(scored, by_popularity(), keep_order=True)
+    ranking = placed.withColumn("missing", F.col("hits") == MISSING)
+    return publish(ranking, output_folder(spark, output, "full_ranking"))
 
 
 def top_names_per_list(

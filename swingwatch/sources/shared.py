@@ -46,6 +46,14 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return _write_table(rows, folder, partition_by)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the partitions and the order of their rows stay as they are."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 class Generations:
     """The state of a loop, stored anew by each pass. Storing one generation frees the last."""
 
