@@ -1,6 +1,7 @@
 """Fetches web pages from inside Spark tasks."""
 
 import sys
+import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +10,7 @@ from datetime import UTC, datetime
 from http.client import HTTPException
 from string import punctuation
 from urllib import request
-from urllib.parse import quote, unquote, urljoin
+from urllib.parse import quote, unquote, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -42,12 +43,32 @@ def web_opener() -> request.OpenerDirector:
     return opener
 
 
+class PacedOpener:
+    """Lets the threads that share it ask each host only once in so many seconds."""
+
+    def __init__(self, opener: request.OpenerDirector, seconds: float):
+        self._opener, self._seconds = opener, seconds
+        self._next_turns: dict[str | None, float] = {}
+        self._lock = threading.Lock()
+
+    def open(self, address: str, timeout: float):
+        """Wait for the host's next free turn, and then open the address."""
+        host = urlsplit(address).hostname
+        with self._lock:
+            now = time.monotonic()
+            turn = max(now, self._next_turns.get(host, now))
+            self._next_turns[host] = turn + self._seconds
+        time.sleep(turn - now)
+        return self._opener.open(address, timeout=timeout)
+
+
 @dataclass(frozen=True)
 class HttpFetcher:
     """Turns requests into rows of the response log.
 
     A request has a ``response_id``, the ``url`` to log it under and the ``address`` to send.
     At most ``tasks * connections`` requests are open at a time, however large the cluster is.
+    The tasks share ``host_rate`` equally: the requests per second that any one host may get.
     Redirects are followed, each as a row of its own. A failure is a row too, never an exception.
 
     A transport failure or a busy server is tried again after a pause that doubles each time, and
@@ -56,6 +77,7 @@ class HttpFetcher:
 
     tasks: int = 4
     connections: int = 4
+    host_rate: float = 50
     timeout_seconds: float = 30
     attempts: int = 3
     pause_seconds: float = 1
@@ -65,7 +87,8 @@ class HttpFetcher:
         schema = to_arrow_schema(SCHEMAS[RESPONSES])
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            opener, at_once = self.opener(), 16 * self.connections
+            opener = PacedOpener(self.opener(), self.tasks / self.host_rate)
+            at_once = 16 * self.connections
             with ThreadPoolExecutor(self.connections) as pool:
                 for batch in batches:
                     for start in range(0, len(batch), at_once):
@@ -77,9 +100,7 @@ class HttpFetcher:
         spread = requests.repartition(self.tasks, "response_id")
         return spread.mapInArrow(fetch, SCHEMAS[RESPONSES])
 
-    def _follow(
-        self, opener: request.OpenerDirector, response_id: int, url: str, address: str
-    ) -> list[dict]:
+    def _follow(self, opener: PacedOpener, response_id: int, url: str, address: str) -> list[dict]:
         rows = []
         for hop in range(IDS_PER_REQUEST):
             outcome = self._persist(opener, address)
@@ -91,7 +112,7 @@ class HttpFetcher:
                 break
         return rows
 
-    def _persist(self, opener: request.OpenerDirector, address: str) -> dict:
+    def _persist(self, opener: PacedOpener, address: str) -> dict:
         outcome = self._request(opener, address)
         for retry in range(self.attempts - 1):
             status = outcome.get("status_code", 0)
@@ -102,7 +123,7 @@ class HttpFetcher:
             outcome = self._request(opener, address)
         return outcome
 
-    def _request(self, opener: request.OpenerDirector, address: str) -> dict:
+    def _request(self, opener: PacedOpener, address: str) -> dict:
         outcome = {"fetched_at": datetime.now(UTC)}
         try:
             address = quote(address, safe=punctuation)

@@ -1,7 +1,9 @@
 """Fetching, with made-up replies in place of the network."""
 
 import io
-from datetime import date
+import time
+from dataclasses import replace
+from datetime import date, timedelta
 from email.message import Message
 from urllib.error import URLError
 from urllib.response import addinfourl
@@ -10,7 +12,7 @@ import pytest
 
 from swingwatch.plans.pages.fetching import fetch_pages
 from swingwatch.plans.pages.stages import top_scores
-from swingwatch.sources.http import HttpFetcher
+from swingwatch.sources.http import HttpFetcher, PacedOpener
 from swingwatch.sources.schemas import RESPONSES
 from swingwatch.sources.tables import read_table
 from tests.support.compare import by_key, rows
@@ -151,3 +153,19 @@ def test_the_names_of_a_moved_list_page_are_fetched(spark, tmp_path):
     )
     fetched = fetch_pages(spark, tmp_path, output=tmp_path, new_lists=[LISTS + "a"], fetcher=web)
     assert sorted(rows(fetched, "url")) == [(new_home,), (LISTS + "a",), (STATS + "Ada",)]
+
+
+def test_each_host_has_turns_of_its_own(monkeypatch):
+    addresses, waits = [STATS + "a", STATS + "b", LISTS + "a", STATS.upper(), LISTS + "b"], []
+    opener = PacedOpener(fetcher_of(dict.fromkeys(addresses, (200, HTML, b""))).opener(), 2)
+    monkeypatch.setattr(time, "sleep", waits.append)
+    for address in addresses:
+        opener.open(address, timeout=1)
+    assert list(map(round, waits)) == [0, 2, 0, 4, 2]
+
+
+def test_redirects_keep_to_the_rate_of_their_host(spark):
+    fetcher = replace(fetcher_of({STATS + "loop": (302, {"Location": "loop"}, b"")}), host_rate=40)
+    times = [at for (at,) in rows(fetcher(requests(spark, STATS + "loop")), "fetched_at")]
+    # Each of the two tasks may ask 20 times a second, and the last of 31 requests follows turn 30.
+    assert max(times) - min(times) >= timedelta(seconds=29 / 20)
