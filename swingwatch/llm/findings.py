@@ -5,21 +5,30 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swingwatch.operators.joins import lookup_join
 from swingwatch.sources.shared import materialize
 
 # The bit set has at most this many cells of 64 bits, so it can always be broadcast.
 MAX_CELLS = 1 << 20
 
 
-def with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
-    """Add the columns of ``findings``, which has one row per ``key``, replacing any namesakes."""
+def with_findings(
+    rows: DataFrame, key: Column, findings: DataFrame, *, salted: bool = False
+) -> DataFrame:
+    """Add the columns of ``findings``, which has one row per ``key``, replacing any namesakes.
+
+    ``salted`` is for keys that many rows may share. Finding those computes the key once more.
+    """
     added = {field.name: F.lit(None).cast(field.dataType) for field in findings.drop("key").schema}
     joined_on = unused_name()
     keyed = rows.withColumn(joined_on, key).drop(*added)
     findings = materialize(findings.withColumnRenamed("key", joined_on))
     suspects, others = sieve(keyed, F.xxhash64(joined_on), findings.select(F.xxhash64(joined_on)))
-    joined = suspects.join(findings, joined_on, "left").drop(joined_on)
-    return joined.union(others.drop(joined_on).withColumns(added))
+    if salted:
+        joined = lookup_join(suspects, findings, joined_on, "left", spread_by=[joined_on])
+    else:
+        joined = suspects.join(findings, joined_on, "left")
+    return joined.drop(joined_on).union(others.drop(joined_on).withColumns(added))
 
 
 def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:

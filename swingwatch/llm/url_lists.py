@@ -78,7 +78,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.max(precedence).alias("best"))
         .select("key", *(F.col("best")[name].alias(name) for name in shown))
     )
-    judged = with_findings(captures, key, decided)
+    judged = with_findings(captures, key, decided, salted=True)
     return judged.withColumn("kept", ~F.col("action").eqNullSafe("block"))
 
 

@@ -24,3 +24,14 @@ def test_only_suspects_are_shuffled(spark):
         kept = findings.without_keys(spark.range(300), F.col("id"), spark.range(9).toDF("key"))
         above_the_shuffled_join, _ = final_plan(kept).split("SortMergeJoin")
     assert "BroadcastHashJoin" not in above_the_shuffled_join
+
+
+def test_a_key_that_a_third_of_the_rows_share_is_spread_over_the_tasks(spark):
+    rows = spark.range(0, 90_000, numPartitions=60).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    found = spark.range(90_000).selectExpr("id AS key", "id + 1 AS value")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        joined = findings.with_findings(rows, F.col("id"), found, salted=True)
+        tasks = joined.select("*", F.spark_partition_id().alias("task")).groupBy("task")
+        loads = [load for _, load in tasks.agg(F.expr("count_if(value = id + 1)")).collect()]
+    assert sum(loads) == 90_000 and max(loads) < 22_500
