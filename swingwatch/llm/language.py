@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from swingwatch.llm.batches import blocks, characters, gram_hashes, per_piece, pieces
 from swingwatch.llm.corpus import spread_texts, whole_text
 from swingwatch.llm.findings import unused_name
+from swingwatch.operators.partitioning import spread
 from swingwatch.sources.shared import materialize
 
 UNDETERMINED = "und"
@@ -50,15 +51,19 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Build the filters from ``text`` and ``lang``, ignoring rows without a language or a letter.
 
-    A language with more than ``sample_size`` texts is thinned to about that many by a hash of the
-    text. Counting and filling run on the executors. Only the filters are collected, and they take
-    ``2 ** slot_bits`` bytes per eight languages.
+    A language with more than ``sample_size`` different texts is thinned to about that many by a
+    hash of the text, and copies teach only once. Counting and filling run on the executors. Only
+    the filters are collected, and they take ``2 ** slot_bits`` bytes per eight languages.
     """
     spark = examples.sparkSession
     texts = spread_texts(examples).where(F.isnotnull("lang") & _has_letter())
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     texts = texts.select("lang", whole_text().alias("text"), draw.alias("draw"))
-    census = texts.groupBy("lang").agg(F.count("*").alias("texts"), F.min("draw").alias("least"))
+    census = texts.groupBy("lang").agg(
+        F.count("*").alias("texts"),
+        F.approx_count_distinct("draw").alias("different"),
+        F.min("draw").alias("least"),
+    )
     found = census.orderBy(F.desc("texts"), "lang").take(MAX_LANGUAGES + 1)
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -68,11 +73,12 @@ def fit_language_filters(
             {
                 "lang": [row.lang for row in found],
                 "language": range(len(found)),
-                "quota": [max(sample_size / row.texts, row.least) for row in found],
+                "quota": [max(sample_size / row.different, row.least) for row in found],
             }
         )
-        sample = texts.join(F.broadcast(spark.createDataFrame(quotas)), "lang")
-        typical = _typical_grams(sample.where("draw <= quota").select("language", "text"))
+        offered = texts.join(F.broadcast(spark.createDataFrame(quotas)), "lang")
+        sample = offered.where("draw <= quota").select("language", "text").distinct()
+        typical = _typical_grams(spread(sample, F.xxhash64("text")))
         cells = _filter_cells(typical, slot_bits).toArrow()
         masks.reshape(-1).view("<i8")[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return LanguageFilters(tuple(row.lang for row in found), masks)

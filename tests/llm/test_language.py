@@ -56,3 +56,16 @@ def test_a_tie_goes_to_the_better_taught_language_and_then_by_name(spark):
     filters = fit_language_filters(frame(spark, taught))
     found = identify_languages(numbered(spark, ["same"]), filters)
     assert rows(found, "lang_pred", "score") == [("b", 1.0)]
+
+
+@pytest.mark.parametrize("sample_size", [20, 10_000])
+def test_a_much_copied_text_does_not_crowd_out_the_rest_of_its_language(
+    spark, examples, sample_size
+):
+    def filters(copies: int):
+        notices = frame(spark, [document(100 + n, "kalo mitu " * 50) for n in range(copies)])
+        return fit_language_filters(examples.union(notices), sample_size=sample_size)
+
+    flooded = filters(3000)
+    assert keep_known_languages(numbered(spark, [prose(60)]), flooded, min_score=0.8).count() == 1
+    assert np.array_equal(flooded.masks, filters(1).masks)
