@@ -74,7 +74,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows, unchanged, in which ``benchmark_overlap`` would hit no word."""
-    shared = _shared_windows(documents, benchmark, window_words)
+    shared = _shared_windows(documents, benchmark, window_words, "left_semi")
     return without_keys(documents, document_key(), shared)
 
 
@@ -93,14 +93,19 @@ def winnow(words: Column, length: int) -> Column:
     return F.when(F.size(words) >= length, F.array_distinct(chosen))
 
 
-def _shared_windows(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The document ``key``, ``start``, ``length`` and ``item_id`` of each window that occurs."""
+def _shared_windows(
+    documents: DataFrame, benchmark: DataFrame, window_words: int, how: str = "inner"
+) -> DataFrame:
+    """The document ``key``, ``start``, ``length`` and ``item_id`` of each window that occurs.
+
+    A semi join names no item, and so gives a window once however many items hold it.
+    """
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
     lengths = sorted(row.length for row in items.select("length").distinct().collect())
     windows = materialize(_item_windows(items, lengths or [window_words]))
     candidates = materialize(_extended_hits(documents, windows, lengths or [window_words]))
-    return lookup_join(candidates, windows, "window", spread_by=["key", "start"])
+    return lookup_join(candidates, windows, "window", how, spread_by=["key", "start"])
 
 
 def _item_windows(items: DataFrame, lengths: list[int]) -> DataFrame:
