@@ -7,6 +7,9 @@ windows choose the same one, so no shared window escapes (Schleimer, Wilkerson a
 The documents' fingerprints are first joined to a bit set of the benchmark's, which is small enough
 to broadcast however large the benchmark is. Each hit is extended to the windows around it, and
 only those leave the scan to be joined, word for word, to the windows with that fingerprint.
+
+Many items may share a preamble that many documents quote. A window therefore carries one digest of
+all its items, and documents with the same digests have their list of items made only once.
 """
 
 import string
@@ -50,16 +53,21 @@ def benchmark_overlap(
         F.collect_set(F.struct("start", "length")),
         lambda window: F.sequence(window.start, window.start + window.length - 1),
     )
-    hit = F.col("hit")
-    overlaps = (
-        _shared_windows(documents, benchmark, window_words)
+    candidates, windows = _candidates_and_windows(documents, benchmark, window_words)
+    holders = materialize(windows.groupBy("window").agg(_set_digest("item_id").alias("holders")))
+    hit, quoted = F.col("hit"), F.sha2(F.col("holders").cast("string"), 256).alias("quoted")
+    found = materialize(
+        lookup_join(candidates, holders, "window", spread_by=["key", "start"])
         .groupBy("key")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.sort_array(F.collect_set("holders")).alias("holders"),
         )
-        .select("key", F.size(hit).alias("n_hit"), _runs(hit).alias("hit_spans"), "item_ids")
+        .withColumns({"n_hit": F.size(hit), "hit_spans": _runs(hit)})
+        .select("key", "n_hit", "hit_spans", "holders", quoted)
     )
+    listed = lookup_join(found, _item_lists(found, holders, windows), "quoted", spread_by=["key"])
+    overlaps = listed.select("key", "n_hit", "hit_spans", "item_ids")
     return with_findings(spread_texts(documents), document_key(), overlaps).withColumns(
         {
             "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"),
@@ -74,7 +82,8 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows, unchanged, in which ``benchmark_overlap`` would hit no word."""
-    shared = _shared_windows(documents, benchmark, window_words, "left_semi")
+    candidates, windows = _candidates_and_windows(documents, benchmark, window_words)
+    shared = lookup_join(candidates, windows, "window", "left_semi", spread_by=["key", "start"])
     return without_keys(documents, document_key(), shared)
 
 
@@ -93,19 +102,33 @@ def winnow(words: Column, length: int) -> Column:
     return F.when(F.size(words) >= length, F.array_distinct(chosen))
 
 
-def _shared_windows(
-    documents: DataFrame, benchmark: DataFrame, window_words: int, how: str = "inner"
-) -> DataFrame:
-    """The document ``key``, ``start``, ``length`` and ``item_id`` of each window that occurs.
+def _candidates_and_windows(
+    documents: DataFrame, benchmark: DataFrame, window_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``window`` of a document that may be an item's, and each one of an ``item_id``.
 
-    A semi join names no item, and so gives a window once however many items hold it.
+    The former come with their document's ``key``, their ``start`` and their ``length``.
     """
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
     lengths = sorted(row.length for row in items.select("length").distinct().collect())
     windows = materialize(_item_windows(items, lengths or [window_words]))
-    candidates = materialize(_extended_hits(documents, windows, lengths or [window_words]))
-    return lookup_join(candidates, windows, "window", how, spread_by=["key", "start"])
+    return materialize(_extended_hits(documents, windows, lengths or [window_words])), windows
+
+
+def _item_lists(found: DataFrame, holders: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` behind each combination of holders that some document has ``quoted``."""
+    members = lookup_join(windows, holders, "window", spread_by=["item_id"])
+    members = materialize(members.select("holders", "item_id").distinct())
+    parts = found.select("quoted", F.explode("holders").alias("holders")).distinct()
+    items = lookup_join(parts, members, "holders", spread_by=["quoted"]).groupBy("quoted")
+    return materialize(items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+
+
+def _set_digest(distinct_values: str) -> Column:
+    """An aggregate of 128 bits that stands for a group's values, in whatever order they come."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), distinct_values)) for seed in (0, 1))
+    return F.array(*halves)
 
 
 def _item_windows(items: DataFrame, lengths: list[int]) -> DataFrame:
