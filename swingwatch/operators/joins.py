@@ -51,11 +51,20 @@ def lookup_join(
     key_type = rows.select(key).union(lookup.select(key)).schema[0].dataType
     key_hash = F.xxhash64(F.col(key).cast(key_type))
     salts = _salt_count((rows if origin is None else origin).select(key), key_hash)
+    salt = _free_name("salt", rows, lookup)
     # The partition's number separates even exact copies and, unlike a random salt, is the same
     # when a lost task runs again.
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
+
+
+def _free_name(name: str, *tables: DataFrame) -> str:
+    """The name, lengthened until none of the tables has such a column in any case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def _salt_count(keys: DataFrame, key_hash: Column) -> Column:
