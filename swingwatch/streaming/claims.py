@@ -130,7 +130,9 @@ def stream_feed_silences(
 
     A silence that still lasts at the latest load of any account has no ``resumed_at``. All that has
     to be kept is each account's spells of activity, one more than it has silences. A late row can
-    still lengthen or join spells. The limit cannot be changed once a job has begun.
+    still lengthen or join spells. Each spell notes when the next begins, so a batch works out only
+    its own accounts and the silences are a plain filter. The limit cannot be changed once a job has
+    begun.
     """
     quiet = timedelta(hours=max_quiet_hours)
     path = output_folder(spark, output, "stream_feed_silences")
@@ -153,7 +155,10 @@ def stream_feed_silences(
 
 
 def _spells(stretches: DataFrame, quiet: timedelta) -> DataFrame:
-    """Join each account's stretches of loads, which may overlap, wherever no silence parts them."""
+    """Join each account's stretches of loads, which may overlap, wherever no silence parts them.
+
+    ``resumed_at`` is the first load of the account's next spell, or null after its last.
+    """
     account = Window.partitionBy("dimclientkey").orderBy("first_load", "last_load")
     last_before = F.max("last_load").over(account.rowsBetween(Window.unboundedPreceding, -1))
     pause = F.unix_micros("first_load") - F.unix_micros(last_before)
@@ -162,15 +167,13 @@ def _spells(stretches: DataFrame, quiet: timedelta) -> DataFrame:
         .withColumn("spell", F.count_if("resumes").over(account))
         .groupBy("dimclientkey", "spell")
         .agg(F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
+        .withColumn("resumed_at", F.lead("first_load").over(account))
         .drop("spell")
     )
 
 
 def _silences(spells: DataFrame, quiet: timedelta) -> DataFrame:
     latest_load = spells.agg(F.max("last_load")).scalar()
-    next_load = F.lead("first_load").over(Window.partitionBy("dimclientkey").orderBy("first_load"))
-    gaps = spells.select(
-        "dimclientkey", F.col("last_load").alias("silent_since"), next_load.alias("resumed_at")
-    )
+    gaps = spells.select("dimclientkey", F.col("last_load").alias("silent_since"), "resumed_at")
     length = F.unix_micros(F.coalesce("resumed_at", latest_load)) - F.unix_micros("silent_since")
     return gaps.where(length > quiet // MICROSECOND)

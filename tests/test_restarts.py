@@ -167,6 +167,16 @@ def test_a_late_load_shortens_and_then_removes_a_silence(deliver, tmp_path):
     assert rows(deliver(job, source, FACT, facts[3:])) == []
 
 
+def test_an_account_outside_the_batch_keeps_its_silence_and_gains_one(deliver, tmp_path):
+    loads = [("A", "2024-01-01"), ("A", "2024-01-10"), ("B", "2024-01-17"), ("B", "2024-01-18")]
+    loaded = [Claim(client, None, day, 1, loaded=day) for client, day in loads]
+    source = write_claims(tmp_path / "star", loaded)
+    facts, job = read_rows(source, FACT), claims.stream_feed_silences
+    ended, lasting = (1, utc("2024-01-01"), utc("2024-01-10")), (1, utc("2024-01-10"), None)
+    assert_same_rows(deliver(job, source, FACT, facts[:3]), [ended])
+    assert_same_rows(deliver(job, source, FACT, facts[3:]), [ended, lasting])
+
+
 def test_the_ranking_follows_lists_and_counts_in_any_order(deliver, empty):
     def ranking(*responses):
         new_rows = [response.row(0) for response in responses]
