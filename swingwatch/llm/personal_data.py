@@ -1,7 +1,7 @@
 """Sanitising personal data and the terms that give it away, with built-in functions only.
 
-Patterns find the protected entities. Masking them is not enough where a term next to one, such as
-a surname, occurs hardly anywhere else. The corpus tells how much a term reveals: the pointwise
+Patterns find the protected entities. Masking them is not enough where a term of the same text, such
+as a surname, occurs hardly anywhere else. The corpus tells how much a term reveals: the pointwise
 mutual information of term and entity, as a share of the entity's own information content. A term
 at or above the threshold is generalised to a prefix that is too common to reveal as much, or else
 removed (Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization",
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swingwatch.llm.arrays import let, running
 from swingwatch.llm.corpus import document_key, spread_texts, whole_text
 from swingwatch.llm.findings import with_findings
 from swingwatch.llm.spans import in_order, matches, replace_spans
@@ -41,13 +42,12 @@ _SUSPECT = "[0-9@]"
 class Disclosure:
     """When a term counts as revealing an entity.
 
-    It must stand within ``context_terms`` of the entity in ``min_texts`` different texts, and
-    carry at least the share ``threshold`` of the entity's information. One text is enough by
-    default, since most people are named only once.
+    It must share ``min_texts`` different texts with the entity, at any distance, and carry at
+    least the share ``threshold`` of the entity's information. One text is enough by default, since
+    most people are named only once.
     """
 
     threshold: float = 0.9
-    context_terms: int = 5
     min_texts: int = 1
 
 
@@ -55,24 +55,28 @@ def sanitise_personal_data(documents: DataFrame, limits: Disclosure = Disclosure
     """Add ``personal_spans`` and ``sanitised_text`` to every row, from its whole text.
 
     The spans have ``kind``, ``start``, ``end`` and ``replacement``, and are sorted by start and
-    then by kind. Where a revealing term stands near its entity, all its occurrences in that text
-    are spans of the kind ``term``. A text without entities stays as it is, null included. Repeated
-    rows get the same result and count again, but not as different texts. Columns of these names
-    are replaced.
+    then by kind. In every text that holds an entity, each occurrence of a term that reveals it is
+    a span of the kind ``term``, unless it lies inside an entity. A text without entities stays as
+    it is, null included. Repeated rows get the same result and count again, but not as different
+    texts. Columns of these names are replaced.
     """
     texts = spread_texts(documents).select(document_key(), whole_text().alias("text"))
     suspects = texts.where(F.col("text").rlike(_SUSPECT))
-    found = suspects.select("key", F.inline(_entities(F.col("text"), limits.context_terms)))
+    found = suspects.select("key", F.inline(_entities(F.col("text"))))
     mentions = materialize(found.groupBy(*found.columns).agg(F.count("*").alias("copies")))
-    neighbours = mentions.select("key", "entity", "copies", F.explode("context").alias("term"))
-    neighbours = materialize(neighbours.distinct())
-    revealing = materialize(_revealing_terms(texts, mentions, neighbours, limits))
+    corpus_size = float(texts.count())
+    terms = texts.select(_each_term()).groupBy("term")
+    terms = materialize(terms.agg(F.count("*").alias("with_term")))
+    holders = materialize(_holders(mentions, corpus_size, limits.threshold))
+    neighbours = materialize(_neighbours(suspects, holders, terms))
+    revealing = materialize(_revealing_terms(neighbours, terms, corpus_size, limits))
 
     mask = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     masks = mentions.select("key", "kind", "start", "end", mask)
     spans = masks.unionByName(_term_spans(suspects, neighbours, revealing)).groupBy("key")
     listed = F.collect_set(F.struct("kind", "start", "end", "replacement"))
-    results = spans.agg(in_order(listed, [*ENTITY_KINDS, TERM]).alias("personal_spans"))
+    ordered = in_order(listed, [*ENTITY_KINDS, TERM])
+    results = spans.agg(let(ordered, _without_covered_terms).alias("personal_spans"))
     return (
         with_findings(documents, document_key(), results)
         .withColumn("personal_spans", F.coalesce("personal_spans", F.array()))
@@ -80,20 +84,17 @@ def sanitise_personal_data(documents: DataFrame, limits: Disclosure = Disclosure
     )
 
 
-def _entities(text: Column, context_terms: int) -> Column:
-    """The valid matches as spans, with a hash of the ``entity`` and its ``context`` terms."""
+def _entities(text: Column) -> Column:
+    """The valid matches as spans, with a hash of the ``entity``."""
 
     def of_kind(kind: str) -> Column:
         def describe(match: Column) -> Column:
             value = _digits(match.value) if kind in ("card", "phone") else F.lower(match.value)
-            sides = F.reverse(_terms(match.before)), _terms(match.after)
-            context = F.concat(*(F.slice(side, 1, context_terms) for side in sides))
             return F.struct(
                 F.lit(kind).alias("kind"),
                 match.start.alias("start"),
                 match.end.alias("end"),
                 F.xxhash64(F.lit(kind), value).alias("entity"),
-                context.alias("context"),
             )
 
         valid = F.filter(matches(text, PATTERNS[kind]), lambda match: _is_valid(kind, match.value))
@@ -130,21 +131,48 @@ def _terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), lambda term: F.lower(term))
 
 
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
+
+
+def _has_match() -> Column:
+    return F.col("text").rlike("|".join(PATTERNS.values()))
+
+
+def _holders(mentions: DataFrame, corpus_size: float, threshold: float) -> DataFrame:
+    """Each ``entity`` by document ``key``, with its ``information`` and a ``ceiling``.
+
+    A term in more documents than the ceiling stays below the threshold even if it is in all of the
+    entity's. Entities that are in the very same documents are revealed by the same terms, so one
+    stands for them all, and a long directory is not paired with its terms once per entry.
+    """
+    held = mentions.select("entity", "key", "copies").distinct()
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "key")) for half in range(2)))
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("uses"), digest.alias("documents"))
+    entities = entities.groupBy("documents", "uses").agg(F.min("entity").alias("entity"))
+    information = F.log(corpus_size / F.col("uses"))
+    ceiling = F.ceil(F.col("uses") * F.exp((1 - threshold) * information))
+    entities = entities.select("entity", information.alias("information"), ceiling.alias("ceiling"))
+    return lookup_join(held, materialize(entities), "entity", spread_by=["key"], origin=mentions)
+
+
+def _neighbours(texts: DataFrame, holders: DataFrame, terms: DataFrame) -> DataFrame:
+    """The holders, each with every ``term`` of its whole text that is within its ceiling."""
+    highest = holders.groupBy("key").agg(F.max("ceiling").alias("highest"))
+    used = texts.where(_has_match()).join(highest, "key").select("key", "highest", _each_term())
+    counted = lookup_join(materialize(used), terms, "term", spread_by=["key"])
+    rare = counted.where("with_term <= highest").select("key", "term", "with_term").distinct()
+    return rare.join(holders, "key").where("with_term <= ceiling").drop("ceiling")
+
+
 def _revealing_terms(
-    texts: DataFrame, mentions: DataFrame, neighbours: DataFrame, limits: Disclosure
+    neighbours: DataFrame, terms: DataFrame, corpus_size: float, limits: Disclosure
 ) -> DataFrame:
     """Each ``entity`` and ``term`` that reveals it, with the term's ``replacement``."""
-    corpus_size = float(texts.count())
-    terms = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    terms = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")))
-    holders = mentions.select("entity", "key", "copies").distinct().groupBy("entity")
-    entities = holders.agg(F.log(corpus_size / F.sum("copies")).alias("information"))
-    pairs = neighbours.groupBy("entity", "term").agg(
+    pairs = neighbours.groupBy("entity", "term", "information", "with_term").agg(
         F.sum("copies").alias("together"), F.count_distinct("key.text_hash").alias("texts")
     )
-    pairs = materialize(pairs.where(F.col("texts") >= limits.min_texts))
-    counted = lookup_join(pairs, entities, "entity", spread_by=["term"])
-    counted = lookup_join(counted, terms, "term", spread_by=["entity"], origin=pairs)
+    counted = pairs.where(F.col("texts") >= limits.min_texts)
     mutual = F.col("information") + F.log(F.col("together") / F.col("with_term"))
     allowed = (limits.threshold * F.col("information")).alias("allowed")
     revealing = counted.where((mutual > 0) & (mutual >= allowed)).select("entity", "term", allowed)
@@ -175,7 +203,7 @@ def _term_spans(texts: DataFrame, neighbours: DataFrame, revealing: DataFrame) -
     # One byte of each chosen term's hash keeps most of a text's other terms out of the shuffle.
     tag = F.hash("term").bitwiseAND(255)
     tags = chosen.groupBy("key").agg(F.collect_set(tag).alias("tags"))
-    holders = texts.where(F.col("text").rlike("|".join(PATTERNS.values()))).join(tags, "key")
+    holders = texts.where(_has_match()).join(tags, "key")
     return (
         holders.select("key", "tags", F.inline(matches(F.col("text"), _TERM)))
         .withColumn("term", F.lower("value"))
@@ -183,3 +211,15 @@ def _term_spans(texts: DataFrame, neighbours: DataFrame, revealing: DataFrame) -
         .join(chosen, ["key", "term"])
         .select("key", F.lit(TERM).alias("kind"), "start", "end", "replacement")
     )
+
+
+def _without_covered_terms(spans: Column) -> Column:
+    """The sorted spans but for the terms inside an entity, which its mask hides already."""
+
+    def uncovered(reach: Column) -> Column:
+        def shows(span: Column, at: Column) -> Column:
+            return (span.kind != TERM) | (span.end > F.coalesce(F.get(reach, at - 1), F.lit(0)))
+
+        return F.filter(spans, shows)
+
+    return let(running(spans["end"], F.greatest), uncovered)

@@ -41,6 +41,28 @@ def test_a_term_reveals_less_the_more_it_occurs_elsewhere(spark):
     assert "Offenbaum" in second_text(threshold=0.84)
 
 
+def test_a_revealing_term_is_found_at_any_distance(spark):
+    far = " ".join([COMMON] * 50)
+    text = f"Quillfeather {far} aq@x.example {far} Zyzzyva"
+    found = sanitise_personal_data(numbered(spark, [text, *[COMMON] * 60])).where("doc_id = 0")
+    [(sanitised, kinds)] = found.select("sanitised_text", "personal_spans.kind").collect()
+    assert sanitised == f"[REMOVED] {far} [EMAIL] {far} [REMOVED]"
+    assert kinds == ["term", "email", "term"]
+
+
+def test_every_text_that_term_and_entity_share_counts_and_is_masked(spark):
+    # The first name is only ever with its address. The second is as often without it.
+    texts = ["Quillfeather aq@x.example Zyzzyva", "Zyzzyva"]
+    texts += [f"Quillfeather {COMMON} aq@x.example"] * 3
+    found = sanitise_personal_data(numbered(spark, [*texts, *[COMMON] * 60]))
+    sanitised = by_key(found, "doc_id", "sanitised_text")
+    assert [sanitised[number] for number in range(5)] == [
+        "[REMOVED] [EMAIL] Zyzzyva",
+        "Zyzzyva",
+        *[f"[REMOVED] {COMMON} [EMAIL]"] * 3,
+    ]
+
+
 def test_matches_equal_a_plain_search_on_jumbled_text(spark, tmp_path):
     draw = random.Random(2)
     bits = ["1", "0", "25", "256", "0000", "1.2", *".. -+(@a", "b.c", "😀"]
