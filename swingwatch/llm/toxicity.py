@@ -2,8 +2,9 @@
 
 Each word enters as a vector of its own and the mean vector of its character n-grams, so unknown
 and altered spellings still carry meaning. The network turns each window into evidence, which is
-never negative. A text's score rises with the evidence of its few worst windows: one abusive
-passage is not diluted by a long text, and faint hints do not add up without end.
+never negative. A text's score rises with the evidence of every window. The worst counts in full,
+so one abusive passage is not diluted by a long text. The others are discounted for chance, so that
+scattered abuse adds up, but the faint hints of a clean text do not grow with its length.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,6 @@ from swingwatch.llm.corpus import labelled_sample, spread_texts, whole_text
 from swingwatch.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
-WORST_WINDOWS = 4
 WORD_FEATURES, GRAM_FEATURES, UNITS = 8, 8, 12
 GRAM_SIZE, GRAM_BUCKETS = 4, 1 << 15
 
@@ -103,8 +103,7 @@ def toxicity(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     for block in _blocks(texts) if model.network else ():
         reading = Reading(block, model)
         owners, logits = np.append(owners, reading.owners), np.append(logits, reading.logits())
-    worst, logits = _worst_windows(owners, logits)
-    return _scores(owners[worst], logits, len(texts))
+    return _scores(owners, _discounted(owners, logits), len(texts))
 
 
 class Reading:
@@ -196,14 +195,13 @@ def _learn(
     shares: np.ndarray,
     pace: float,
 ) -> None:
-    """One step. All windows are read, but only each text's worst reach its score and so learn."""
+    """One step. Every window learns, by as much as it moves its text's score."""
     readings = [Reading(block, model) for block in _blocks(texts)]
     owners = np.concatenate([reading.owners for reading in readings])
     logits = np.concatenate([reading.logits() for reading in readings])
-    worst, logits = _worst_windows(owners, logits)
-    errors = (_scores(owners[worst], logits, len(texts)) - labels) * shares
-    of_logits = np.zeros(len(owners), np.float32)
-    of_logits[worst] = errors[owners[worst]] * sigmoid(logits)
+    logits = _discounted(owners, logits)
+    errors = (_scores(owners, logits, len(texts)) - labels) * shares
+    of_logits = (errors[owners] * sigmoid(logits)).astype(np.float32)
     cuts = np.cumsum([len(reading.owners) for reading in readings])
     total = dict.fromkeys(model.network, 0.0)
     for reading, own in zip(readings, np.split(of_logits, cuts)):
@@ -265,12 +263,11 @@ def _windows(sizes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.where(places < ends[part], places, -1), owners[part]
 
 
-def _worst_windows(owners: np.ndarray, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of each text's worst windows, and their discounted logits. Owners never fall."""
-    place = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    worst = np.lexsort((-logits, owners))[place < WORST_WINDOWS]
-    discount = CHANCE_DISCOUNT * np.log(np.bincount(owners)[owners]) * (place > 0)
-    return worst, logits[worst] - discount[place < WORST_WINDOWS]
+def _discounted(owners: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    """The logits, lowered for chance in all but each text's worst window. Owners never fall."""
+    discount = CHANCE_DISCOUNT * np.log(np.bincount(owners)[owners])
+    discount[np.lexsort((-logits, owners))[np.searchsorted(owners, owners)]] = 0
+    return logits - discount
 
 
 def _scores(owners: np.ndarray, logits: np.ndarray, texts: int) -> np.ndarray:

@@ -58,6 +58,13 @@ def test_length_neither_hides_nor_makes_toxicity(model):
     assert empty < 0.01 and clean < 0.5 < toxic
 
 
+@pytest.mark.parametrize("gap", [60, 600])
+def test_single_insults_scattered_through_a_very_long_text_add_up(model, gap):
+    words = prose(9, 100_000).split()
+    words[30::gap] = [INSULTS[0]] * len(words[30::gap])
+    assert toxicity(pa.array([" ".join(words)]), model)[0] > 0.5
+
+
 def test_a_score_does_not_depend_on_the_other_texts(model):
     texts = [prose(n, 10 * n) + " grumbix" * (n % 2) for n in range(60)]
     alone = [toxicity(pa.array([text]), model)[0] for text in texts]
