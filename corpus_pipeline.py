@@ -15,7 +15,11 @@ from swingwatch.llm.credentials import redact_secrets
 from swingwatch.llm.decontamination import drop_contaminated
 from swingwatch.llm.findings import unused_name
 from swingwatch.llm.jobs import MIX_BUDGET, MIX_WEIGHTS
-from swingwatch.llm.language import fit_language_filters, keep_known_languages
+from swingwatch.llm.language import (
+    drop_untaught_languages,
+    fit_language_filters,
+    keep_known_languages,
+)
 from swingwatch.llm.mixing import Mixture, cyclic_weights
 from swingwatch.llm.simhash import drop_near_duplicates
 from swingwatch.sources.shared import materialize
@@ -26,7 +30,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null texts and texts without letters go. If no row has a language, all others stay.
     """
-    return keep_known_languages(docs, fit_language_filters(docs))
+    filters = fit_language_filters(docs)
+    return keep_known_languages(drop_untaught_languages(docs, filters), filters)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

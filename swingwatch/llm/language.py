@@ -6,6 +6,7 @@ A text goes to the language that holds most of its n-grams, after the hits that
 give by chance are taken off.
 """
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,6 +32,13 @@ MAX_LANGUAGES = 512
 LEAST_SHARE = 1e-7
 RIVAL_FACTOR = 4
 
+# A text without a label must reach this share of the median score of its language's held-out texts,
+# less the slack over the root of its number of n-grams, since short texts vary more.
+SHARE_OF_USUAL = 0.9
+SLACK = 3.0
+FOLDS = 5
+
+_PASSAGE = re.compile(r"(?:\S++\s*+){1,12}")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -112,6 +120,31 @@ def keep_known_languages(
     return judged.where(is_known & (F.col(verdict)["score"] >= min_score)).drop(verdict)
 
 
+def drop_untaught_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """The rows, unchanged, but for those without a ``lang`` that only resemble a taught language.
+
+    ``filters`` are those that the rows with a ``lang`` teach. Languages of one script share many
+    n-grams, so each has its own bar, set by held-out texts. Every passage is scored in the language
+    that suits it best, so a text that mixes taught languages stays.
+    """
+    unlabelled = documents.where(F.isnull("lang"))
+    if not filters.languages or unlabelled.isEmpty():
+        return documents
+    labelled = documents.where(F.isnotnull("lang"))
+    usual, chance = _usual_scores(labelled), filters.false_positive_rates()
+    bars = SHARE_OF_USUAL * np.array([usual.get(name, 0.0) for name in filters.languages])
+    masks = documents.sparkSession.sparkContext.broadcast(filters.masks)
+
+    def decide(texts: pa.Array) -> pa.Array:
+        hits, grams = _passage_hits(texts, masks.value, chance)
+        needed = bars[hits.argmax(axis=1)] * grams - SLACK * np.sqrt(grams)
+        return pa.array(hits.sum(axis=1) >= needed)
+
+    stays = unused_name()
+    judged = spread_texts(unlabelled).withColumn(stays, per_piece(whole_text(), decide, "boolean"))
+    return labelled.union(judged.where(F.col(stays)).drop(stays))
+
+
 def letter_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of all n-grams of the lower-cased words and their edges, and the texts they are of."""
     for block in blocks(pc.utf8_lower(texts)):
@@ -178,6 +211,43 @@ def _verdict(documents: DataFrame, filters: LanguageFilters) -> Column:
     return per_piece(whole_text(), decide, "struct<lang_pred: string, score: double>")
 
 
+def _usual_scores(examples: DataFrame) -> dict[str, float]:
+    """Each language's median score on texts that the filters have not seen. Copies count once."""
+    held_out = F.pmod(F.hash("text"), FOLDS) == 0
+    filters = fit_language_filters(examples.where(~held_out))
+    if not filters.languages:
+        return {}
+    masks = examples.sparkSession.sparkContext.broadcast(filters.masks)
+    chance = filters.false_positive_rates()
+
+    def score(texts: pa.Array) -> pa.Array:
+        hits, grams = _passage_hits(texts, masks.value, chance)
+        # Rounding bounds the number of values that the median has to hold.
+        return pa.array(np.round(hits.sum(axis=1) / np.maximum(grams, 1), 3))
+
+    unseen = spread_texts(examples).where(held_out & _has_letter())
+    scored = per_piece(whole_text(), score, "double").alias("score")
+    scores = unseen.select("lang", F.xxhash64("text"), scored).distinct()
+    return dict(scores.groupBy("lang").agg(F.median("score")).collect())
+
+
+def _passage_hits(
+    texts: pa.Array, masks: np.ndarray, chance: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, each language's corrected hits in the passages that it wins, and all n-grams."""
+    passages = pa.array(map(_PASSAGE.findall, texts.to_pylist()), pa.list_(pa.string()))
+    owners, done = passages.value_parent_indices().to_numpy(), 0
+    won, totals = np.zeros((len(texts), len(chance))), np.zeros(len(texts), np.int64)
+    for piece in pieces(passages.flatten()):
+        hits, grams = _popcounts(piece, masks)
+        beyond_chance = hits[:, : len(chance)] - grams[:, None] * chance
+        corrected = beyond_chance / np.maximum(1 - chance, 1e-9)
+        own, done = owners[done : done + len(piece)], done + len(piece)
+        np.add.at(won, (own, corrected.argmax(axis=1)), corrected.max(axis=1).clip(0))
+        np.add.at(totals, own, grams)
+    return won, totals
+
+
 def _popcounts(texts: pa.Array, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text, how many of its n-grams each filter holds, and how many it has."""
     tallies = np.zeros((len(texts), len(masks), 256))

@@ -8,9 +8,10 @@ from pyspark import cloudpickle
 
 import corpus_pipeline
 from swingwatch.llm.corpus import read_corpus
+from swingwatch.llm.language import fit_language_filters, keep_known_languages
 from swingwatch.llm.quality_votes import term_weights
 from swingwatch.llm.toxicity import toxicity
-from tests.llm.corpora import CLASHING, document, prose, write_corpus
+from tests.llm.corpora import CLASHING, document, frame, prose, write_corpus
 from tests.support.compare import rows
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -50,6 +51,19 @@ def test_a_stage_keeps_the_columns_of_odd_rows(spark, odd_corpus, name, dropped)
     assert extras == [("extra",) * len(CLASHING)] * (documents.count() - dropped)
 
 
+def test_an_untaught_language_of_the_same_script_goes_and_taught_ones_stay(spark):
+    # The languages are made up for the test. The untaught one shares most syllables with "aa".
+    untaught = prose(70).replace("ka", "vu").replace("mi", "dy")
+    mixed = f"{prose(71)} {prose(72, lang='bb')}"
+    texts = [untaught, mixed, prose(73), prose(74, 3), prose(75, lang="bb")]
+    taught = [document(100 + n, prose(n, lang=ab), ab) for n in range(30) for ab in ("aa", "bb")]
+    documents = frame(spark, taught + [document(n, text, None) for n, text in enumerate(texts)])
+    resembling = keep_known_languages(documents, fit_language_filters(documents))
+    assert (0,) in rows(resembling, "doc_id")
+    kept = sorted(rows(STAGES["language_id"](spark, documents, ""), "doc_id"))
+    assert kept == [(1,), (2,), (3,), (4,), *(row[:1] for row in taught)]
+
+
 def test_the_mix_takes_odd_rows_at_most_twice(spark, odd_corpus):
     documents = read_corpus(spark, odd_corpus)
     mixed = STAGES["source_mixing"](spark, documents, odd_corpus)
