@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swingwatch.operators.joins import lookup_join
 from swingwatch.operators.ordering import with_place
+from swingwatch.operators.partitioning import spread
 from swingwatch.sources.shared import materialize
 
 # A key has one 64-bit hash for each of these. At 128 bits, no two keys agree by chance.
@@ -31,7 +32,9 @@ def best_within_one_edit(queries: DataFrame, candidates: DataFrame) -> DataFrame
     choice = F.when(F.col("is_shorter"), F.col("of_longer")).otherwise(F.col("of_all"))
     is_equal = F.col("distance") == 0
     nearest = F.coalesce(F.min(F.when(is_equal, choice)), F.min(choice)).alias("choice")
-    met = _filed(asked).join(best, ["distance", "key"]).where(choice.isNotNull())
+    # Spark takes the keys to be as small as the stored texts, and would broadcast them. There are
+    # two for every character, so they must meet in a shuffle.
+    met = _filed(asked).join(best.hint("merge"), ["distance", "key"]).where(choice.isNotNull())
     chosen = materialize(met.groupBy("place").agg(F.min("distance").alias("distance"), nearest))
     values = offered.selectExpr("place AS choice", "candidate")
     found = lookup_join(chosen, values, "choice", spread_by=["place"])
@@ -62,7 +65,8 @@ def _filed(texts: DataFrame) -> DataFrame:
 
     # One more character gives the gap at the very end a row. Without it, the text is whole.
     characters = F.posexplode(F.split(F.concat("text", F.lit("$")), "")).alias("at", "character")
-    measured = texts.select("place", "text", F.length("text").alias("length"))
+    # Shuffled whole, the texts give the window its partitions without a shuffle of characters.
+    measured = spread(texts, "place").select("place", "text", F.length("text").alias("length"))
     keyed = measured.select("place", "length", characters).withColumns(
         {
             "with_gap": F.struct(*(part(seed, False) for seed in _SEEDS)),

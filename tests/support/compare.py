@@ -58,6 +58,22 @@ def final_plan(frame: DataFrame) -> str:
     return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block ends, holds the plan of every action in it, writes included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_action() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        actions = history.executionsList()
+        return 0 if actions.isEmpty() else actions.last().executionId() + 1
+
+    first = next_action()
+    yield plans
+    actions = (history.execution(number) for number in range(first, next_action()))
+    plans += [action.get().physicalPlanDescription() for action in actions if action.isDefined()]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -11,7 +11,7 @@ from swingwatch.operators.joins import Dimension, star_join
 from swingwatch.operators.matching import best_within_one_edit
 from swingwatch.operators.ordering import top_k, with_place, with_predecessor
 from swingwatch.operators.periods import fill_gaps, weekly_totals
-from tests.support.compare import assert_same_rows, by_key, settings
+from tests.support.compare import assert_same_rows, by_key, executed_plans, settings
 from tests.support.plain_pages import is_one_edit_apart
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -90,6 +90,20 @@ def test_very_long_texts_match(spark):
     assert by_key(matches, "text", "distance", "candidate") == {edited: (1, 7)}
 
 
+def test_the_keys_of_texts_are_not_broadcast_however_small_their_files(spark):
+    stem = "ab" * 200
+    queries = spark.createDataFrame([(f"{stem}{n}?",) for n in range(10, 60)], "text string")
+    candidates = [(f"{stem}{n}!", n) for n in range(10, 60)]
+    with executed_plans(spark) as plans:
+        matches = best_within_one_edit(
+            queries, spark.createDataFrame(candidates, "text string, candidate int")
+        )
+        found = by_key(matches, "text", "distance", "candidate")
+    assert found == {f"{stem}{n}?": (1, n) for n in range(10, 60)}
+    (keyed,) = [plan for plan in plans if "posexplode" in plan]
+    assert "BroadcastExchange" not in keyed
+
+
 def test_chains_end_at_the_hop_limit_and_loops_never(spark):
     links = [(node, node - 1) for node in range(1, 41)] + [(50, 51), (51, 50), (52, 52), (53, 50)]
     ends = chain_ends(spark.createDataFrame(links, "source int, target int"), max_hops=30)
