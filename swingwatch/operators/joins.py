@@ -22,6 +22,9 @@ LEAST_DRAWS = 3
 # Salts fall on tasks at random, so it takes several per task to load the tasks evenly.
 SALTS_PER_TASK = 4
 
+# Bare keys take about this many times more room in a broadcast than in their compressed files.
+KEY_GROWTH = 16
+
 
 class Dimension(NamedTuple):
     """Dimension rows: a key, named as in the fact, and the columns that the fact is to gain."""
@@ -113,12 +116,23 @@ def _odd_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 
 def with_unknown_keys(facts: DataFrame, dimensions: Sequence[Dimension], name: str) -> DataFrame:
-    """Add the names of each fact's null and unknown keys, sorted and joined by commas."""
-    checked, keys = facts, sorted(key for _, key in dimensions)
+    """Add the names of each fact's null and unknown keys, sorted and joined by commas.
+
+    If a dimension is too large to broadcast, the facts are joined to the keys that it lacks. They
+    are shuffled only if those too are more than a broadcast can hold.
+    """
+    checked, keys, is_bad = facts, sorted(key for _, key in dimensions), {}
     for rows, key in dimensions:
-        known = rows.select(key).distinct().withColumn(f"has_{key}", F.lit(True))
-        checked = lookup_join(checked, known, key, "left", spread_by=keys, origin=facts)
-    unknown = F.concat_ws(",", *(F.when(F.isnull(f"has_{key}"), key) for key in keys))
+        met = f"met_{key}"
+        lookup = rows.select(key).distinct().withColumn(met, F.lit(True))
+        if fits_broadcast(lookup, KEY_GROWTH):
+            is_bad[key] = F.isnull(met)
+        else:
+            lacking = _odd_keys(facts, rows, key).where("matches = 0")
+            lookup = materialize(lacking.select(key)).withColumn(met, F.lit(True))
+            is_bad[key] = F.isnull(key) | F.isnotnull(met)
+        checked = lookup_join(checked, lookup, key, "left", spread_by=keys, origin=facts)
+    unknown = F.concat_ws(",", *(F.when(is_bad[key], key) for key in keys))
     return checked.select(*facts.columns, unknown.alias(name))
 
 

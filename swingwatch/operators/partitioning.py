@@ -10,10 +10,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether ``growth`` times Spark's size estimate is within the broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return growth * estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

@@ -18,16 +18,17 @@ def claim_quarantine(
 ) -> DataFrame:
     """Separate the facts that reports silently drop from the clean ones, naming each key at fault.
 
-    One pass stores both, as the partitions ``quarantine`` and ``clean`` of the output table. They
-    replace the previous run's only if together they hold every fact. Returns the quarantined rows.
+    One pass each stores them, as the partitions ``quarantine`` and ``clean`` of the output table.
+    They replace the previous run's only if together they hold every fact. Returns the quarantined
+    rows.
     """
     warehouse = Warehouse.open(spark, source)
     checked = with_unknown_keys(warehouse.facts, [*warehouse.dimensions.values()], "bad_keys")
-    verdict = F.when(F.col("bad_keys") == "", "clean").otherwise("quarantine")
+    is_clean = F.col("bad_keys") == ""
     path = output_folder(spark, output, "claim_quarantine")
-    table = StoredTable(spark, path, "verdict", rebalance=False)
-    table.replace(
-        checked.withColumn("verdict", verdict),
+    table = StoredTable(spark, path, "verdict")
+    table.replace_by_parts(
+        {"quarantine": checked.where(~is_clean), "clean": checked.where(is_clean)},
         check=lambda rows: check_row_count(path, rows.count(), warehouse.facts.count()),
     )
     quarantined = table.read(["quarantine"])

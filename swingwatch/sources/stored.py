@@ -130,6 +130,20 @@ class StoredTable:
             rows = self._rebalanced(rows)
         self._write(rows, replace(self._current(), folders=()), mark, check)
 
+    def replace_by_parts(self, parts: Mapping[str, DataFrame], check: Check | None = None) -> None:
+        """Like ``replace``, with the rows of each partition under its word, all in one schema.
+
+        Each part is streamed into its folder. To split a single frame into partitions, every task
+        would first sort all of its rows.
+        """
+        (schema,) = {rows.schema.toNullable() for rows in parts.values()}
+        write, base = new_write(self._spark, self.path), replace(self._current(), folders=())
+        options = FORMAT_OPTIONS.get(self._file_format, {})
+        for word, rows in parts.items():
+            folder = f"{write.path}/{self._partition_by}={word}"
+            rows.write.save(folder, self._file_format, **options)
+        self._commit(write, schema.add(self._partition_by, "string"), base, None, check)
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable) -> None:
         """Replace the given partitions by the rows. Those for which there is none become empty."""
         self._write(self._rebalanced(rows), self._current().without(partitions))
@@ -225,16 +239,27 @@ class StoredTable:
             if (base.partition_by, base.file_format) != (self._partition_by, self._file_format):
                 raise ValueError(f"{self.path} holds a table with another layout")
             rows = rows.to(StructType.fromJson(base.schema))
-        write, previous = new_write(self._spark, self.path), self._current()
+        write = new_write(self._spark, self.path)
         options |= FORMAT_OPTIONS.get(self._file_format, {})
         writer = rows.write.format(self._file_format).options(**options)
         writer.save(write.path, partitionBy=self._partition_by)
+        self._commit(write, rows.schema, base, mark, check)
+
+    def _commit(
+        self,
+        write: NewFolder,
+        schema: StructType,
+        base: _Version,
+        mark: Mark | None,
+        check: Check | None,
+    ) -> None:
+        previous = self._current()
         written = self._partitions_of(write.name) if self._partition_by else [write.name]
         version = _Version(
             number=base.number + 1,
             folders=[*base.folders, *written],
             marks={**base.marks, mark.name: mark.position} if mark else base.marks,
-            schema=rows.schema.toNullable().jsonValue(),
+            schema=schema.toNullable().jsonValue(),
             partition_by=self._partition_by,
             file_format=self._file_format,
             last_write=write.name,

@@ -53,6 +53,18 @@ def test_a_failed_or_vetoed_write_leaves_the_previous_rows(table, frame):
     assert_same_rows(table.read(), FIRST)
 
 
+def test_parts_replace_a_table_together_or_not_at_all(spark, tmp_path):
+    table, numbers = StoredTable(spark, tmp_path, "size"), spark.range(3)
+    table.replace_by_parts({"small": numbers.where("id < 2"), "large": numbers.where("id = 2")})
+    parts = {"small": numbers.where("id = 0"), "large": numbers.where("id > 2")}
+    with pytest.raises(IncompleteWriteError):
+        table.replace_by_parts(parts, check=lambda rows: check_row_count("t", rows.count(), 3))
+    assert_same_rows(table.read(), [(0, "small"), (1, "small"), (2, "large")])
+    table.replace_by_parts(parts)
+    assert_same_rows(table.read(), [(0, "small")])
+    assert table.read(["large"]).isEmpty()
+
+
 def test_a_merge_counts_once_and_leaves_other_partitions_alone(table, frame):
     keys = ["key", "part"]
     (untouched,) = (folder for folder in table.current_folders() if folder.endswith("part=2"))
