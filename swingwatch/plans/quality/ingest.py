claim_file_ingest: read the text once

Symptom: Claim files were read once for their headers and again for their values, and both outputs then scanned all parsed rows.
Evidence: For 4.07 million lines, 24,407,151 rows were read in six full passes, with 679 MB of text; the quarantine scanned 4,067,854 rows to write 87,196.
Fix: Parse once, stream valid and invalid lines into separate folders, and find the headers among the invalid ones. The text is read again only if a file lacks the right header.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 1026 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 5.93 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4569 -> 3944 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 60.35 -> 36.46 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 860 -> 772 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 5.83 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,7 +7,7 @@ from swingwatch.functions.measures import money, total
 from swingwatch.sources.delimited import parse_lines
 from swingwatch.sources.feeds import NO_FILE_IS_TOO_OLD, Feed
 from swingwatch.sources.schemas import FACT, SCHEMAS
-from swingwatch.sources.shared import materialize, output_folder
+from swingwatch.sources.shared import output_folder
 from swingwatch.sources.stored import Mark, StoredTable
 
 
@@ -22,8 +22,7 @@ def ingest_claim_files(spark: SparkSession, source: str, *, output: str | None =
     loaded, quarantine = (StoredTable(spark, f"{path}/{name}") for name in (FACT, "quarantine"))
 
     def load(lines: DataFrame, mark: Mark) -> None:
-        parsed = parse_lines(lines, SCHEMAS[FACT])
-        rows = materialize(parsed.withColumn("line", F.when(~F.col("is_valid"), F.col("line"))))
+        rows = parse_lines(lines, SCHEMAS[FACT])
         loaded.append(rows.where("is_valid").select(SCHEMAS[FACT].names), mark)
         quarantine.append(rows.where("NOT is_valid").select("file", "line"), mark)
 

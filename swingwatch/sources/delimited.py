@@ -1,11 +1,11 @@
 """Typed rows from the lines of comma-separated exports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampType
 
 from swingwatch.operators.joins import lookup_join
-from swingwatch.sources.shared import materialize
+from swingwatch.sources.shared import materialize, unsorted_writes
 
 # A whole date and time of ISO 8601, to the microsecond at most. Without an offset it is in UTC.
 _INSTANT = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d(?::?\d\d)?)?"
@@ -18,21 +18,43 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     spells a value of its type exactly: nothing is rounded, completed or skipped. Fields may be
     quoted. A file must have the schema's header, which is dropped, and no other. If not, its
     columns could mean anything, and none of its lines is valid.
+
+    Only invalid lines keep their text. The two kinds are stored apart, so a filter on ``is_valid``
+    reads just its own. The lines are read once, or twice if a file fails on its header.
     """
+    seen, accepted = Observation(), Observation()
+    parsed = _with_fields(lines.observe(seen, F.size(F.collect_set("file")).alias("files")), schema)
+    with unsorted_writes(lines.sparkSession, folders=2):
+        stored = materialize(parsed, "is_valid")
+    valid, unreadable = stored.where("is_valid"), stored.where("NOT is_valid")
+
+    # A column's name spells no value, so all headers are among the unreadable lines.
     line = F.col("line")
     is_header = line.rlike("(?i)^" + ",".join(f'"?{name}"?' for name in schema.names) + r"\z")
     names_a_column = line.rlike(rf"(?i)^(?=\D*\z).*\b(?:{'|'.join(schema.names)})\b")
-    headers = lines.where(names_a_column).groupBy("file").agg(F.every(is_header).alias("is_known"))
-    in_files = lookup_join(lines, materialize(headers), "file", "left", spread_by=["line"])
-    is_known = F.coalesce("is_known", F.lit(False))
+    headers = unreadable.where(names_a_column).groupBy("file").agg(F.every(is_header).alias("fits"))
+    known = materialize(headers.where("fits").observe(accepted, F.count("*").alias("files")))
+
+    invalid = lookup_join(unreadable.where(~is_header), known, "file", "semi", spread_by=["line"])
+    if accepted.get["files"] != seen.get["files"]:
+        valid = lookup_join(valid, known, "file", "semi", spread_by=schema.names)
+        refused = lookup_join(lines, known, "file", "anti", spread_by=["line"])
+        invalid = invalid.unionByName(refused, allowMissingColumns=True)
+    return valid.withColumn("is_valid", F.lit(True)).unionByName(
+        invalid.withColumn("is_valid", F.lit(False)), allowMissingColumns=True
+    )
 
+
+def _with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Judge each line by its own text, and put its values in the place of a valid one."""
+    line = F.col("line")
     spellings = (_spelling(field.dataType) for field in schema)
     exact = "^" + ",".join(f'(?:{value}|"(?:{value})?")?' for value in spellings) + r"\z"
     options = {"columnNameOfCorruptRecord": "malformed", "timeZone": "UTC"}
-    readable = F.when(is_known & line.rlike(exact), line)
+    readable = F.when(line.rlike(exact), line)
     fields = F.from_csv(readable, f"{schema.toDDL()}, malformed STRING", options)
     is_valid = F.isnotnull("fields") & F.isnull("fields.malformed")
-    parsed = in_files.where(~(is_known & is_header)).withColumn("fields", fields)
+    parsed = lines.withColumn("fields", fields).withColumn("line", F.when(~is_valid, line))
     return parsed.select(*lines.columns, "fields.*", is_valid.alias("is_valid")).drop("malformed")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swingwatch.sources.files import Scratch
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,6 +84,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scratch.discard()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """In this block, a task streams its rows into up to so many partition folders at once.
+
+    Otherwise it would first sort all of them by folder. The setting holds for the whole session,
+    so no other thread should make a partitioned write with that session meanwhile.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    # Spark turns to sorting as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES, folders + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def _write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by)

@@ -74,6 +74,21 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [action.get().physicalPlanDescription() for action in actions if action.isDefined()]
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block ends, holds how many rows each of its stages read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    yield counts
+    stages = map(context.statusStore().lastStageAttempt, range(first, next_stage()))
+    counts += filter(None, (stage.inputRecords() for stage in stages))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
