@@ -1,10 +1,10 @@
 """Daily totals and current claim versions, kept up with the loads of the warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swingwatch.functions.dates import midnight_micros, month_id, utc_month
@@ -14,7 +14,7 @@ from swingwatch.plans.warehouse import PAIR, Warehouse
 from swingwatch.run_dates import DEFAULT_RUN_DATE, month_start
 from swingwatch.sources.deliveries import pending_deliveries
 from swingwatch.sources.schemas import FACT
-from swingwatch.sources.shared import output_folder
+from swingwatch.sources.shared import materialize, output_folder, read_partition, unsorted_writes
 from swingwatch.sources.stored import Mark, StoredTable
 from swingwatch.sources.tables import Source
 
@@ -24,6 +24,12 @@ DEFAULT_CUTS = tuple(month_start(DEFAULT_RUN_DATE) + timedelta(days) for days in
 # With those cuts, the most recent batch goes ahead of the one before it and is available sooner.
 DEFAULT_ORDER = (1, 2, 4, 3)
 
+# A task keeps a file open for each of up to this many batches, and sorts its rows if it meets more.
+OPEN_BATCHES = 8
+
+# The ``start`` and ``end`` of a batch, as ``loaded_between`` takes them.
+Span = tuple[int | None, int | None]
+
 
 def loaded_between(facts: DataFrame, start: int | None, end: int | None) -> DataFrame:
     """The facts loaded from one time until before another, in microseconds. None is no limit."""
@@ -77,8 +83,13 @@ def daily_volume_upsert(
     return table.read().drop("month_id")
 
 
-def merge_claim_versions(table: StoredTable, facts: DataFrame, mark: Mark) -> None:
-    """Merge deliveries into a table of current versions. Their order does not matter."""
+def merge_claim_versions(
+    table: StoredTable, facts: DataFrame, mark: Mark, months: Sequence | None = None
+) -> None:
+    """Merge deliveries into a table of current versions. Their order does not matter.
+
+    ``months`` are all those in which the table holds these claims, if that is known already.
+    """
 
     def newest(versions: DataFrame) -> DataFrame:
         earliest = F.min("first_loaded")
@@ -86,7 +97,7 @@ def merge_claim_versions(table: StoredTable, facts: DataFrame, mark: Mark) -> No
         return current.withColumn("load_month", utc_month("loadedat"))
 
     versions = facts.withColumn("first_loaded", F.col("loadedat"))
-    table.merge(newest(versions), ["claimkey"], newest, mark)
+    table.merge(newest(versions), ["claimkey"], newest, mark, touched=months)
 
 
 def latest_claim_upsert(
@@ -102,20 +113,71 @@ def latest_claim_upsert(
     What the source has gained since the last run is applied in batches, split at ``cuts`` and
     numbered from 1. Those named in ``order`` go first. An older version never replaces a newer, so
     any order gives the same table. It is split by month of loading, and a batch rewrites only the
-    months whose claims it corrects.
+    months whose claims it corrects. Those are found for all batches in one look at the table.
     """
     table = StoredTable(spark, output_folder(spark, output, "latest_claim_upsert"), "load_month")
     spans = dict(enumerate(pairwise([None, *_instants(cuts), None]), start=1))
     turns = dict.fromkeys([*order, *spans])
     *leading, last = (spans[number] for number in turns if number in spans)
     for delivery in pending_deliveries(spark, source, FACT, table):
-        for start, end in leading:
-            batch = loaded_between(delivery.rows, start, end)
-            if not batch.isEmpty():
-                merge_claim_versions(table, batch, Mark(f"{start} to {end}", delivery.number))
-        merge_claim_versions(table, loaded_between(delivery.rows, *last), delivery.mark())
+        marks = {(start, end): Mark(f"{start} to {end}", delivery.number) for start, end in leading}
+        marks[last] = delivery.mark()
+        due = [span for span, mark in marks.items() if not table.has_reached(mark)]
+        # The first rows of a new table correct nothing, and go in straight from the source.
+        while due and not table.exists():
+            span = due.pop(0)
+            batch = loaded_between(delivery.rows, *span)
+            if span == last or not batch.isEmpty():
+                merge_claim_versions(table, batch, marks[span])
+        if due:
+            _merge_in_turn(table, delivery.rows, {span: marks[span] for span in due})
     return table.read().drop("load_month")
 
 
+def _merge_in_turn(table: StoredTable, facts: DataFrame, marks: Mapping[Span, Mark]) -> None:
+    """Merge and commit batch after batch. An empty one is skipped, unless it is the last."""
+    batches = _store_batches(facts, list(marks))
+    months = _corrected_months(table, batches)
+    for turn, mark in enumerate(marks.values(), start=1):
+        if turn in months or turn == len(marks):
+            batch = read_partition(batches, "turn", turn)
+            merge_claim_versions(table, batch, mark, months.get(turn, []))
+
+
+def _store_batches(facts: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """The facts of all the spans, read in one pass and stored by ``turn``, counting from 1."""
+    starts, ends = zip(*spans)
+    earliest, latest = None if None in starts else min(starts), None if None in ends else max(ends)
+    loaded, turns = F.unix_micros("loadedat"), []
+    for turn, (start, end) in enumerate(spans, start=1):
+        from_start = F.lit(True) if start is None else loaded >= start
+        before_end = F.lit(True) if end is None else loaded < end
+        turns.append(F.when(from_start & before_end, turn))
+    numbered = loaded_between(facts, earliest, latest).withColumn("turn", F.coalesce(*turns))
+    with unsorted_writes(facts.sparkSession, OPEN_BATCHES):
+        return materialize(numbered.where(F.isnotnull("turn")), "turn")
+
+
+def _corrected_months(table: StoredTable, batches: DataFrame) -> dict[int, list]:
+    """For each turn that has rows, the months in which the table will hold its claims by then.
+
+    A claim lies in the month of its newest version so far, be that stored or of an earlier turn.
+    """
+    month = utc_month("loadedat").alias("load_month")
+    arriving = batches.select("claimkey", month, "turn").distinct()
+    stored = table.read_matching(arriving, ["claimkey"]).withColumn("turn", F.lit(0))
+    by_turn = Window.partitionBy("claimkey").orderBy("turn")
+    earlier = by_turn.rangeBetween(Window.unboundedPreceding, -1)
+    places = arriving.union(stored.select(arriving.columns)).select(
+        "turn", F.count("*").over(earlier) > 0, F.max("load_month").over(earlier)
+    )
+    months = {}
+    for turn, is_held, held_in in places.where("turn > 0").distinct().collect():
+        months.setdefault(turn, [])
+        if is_held:
+            months[turn].append(held_in)
+    return months
+
+
 def _instants(cuts: Sequence[date]) -> list[int]:
     return sorted(set(map(midnight_micros, cuts)))

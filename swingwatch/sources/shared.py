@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,13 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return _write_table(rows, folder, partition_by)
 
 
+def read_partition(stored: DataFrame, column: str, value: int) -> DataFrame:
+    """One partition of materialized rows. Spark would take a filter to be as large as them all."""
+    folders = {unquote(file).rpartition("/")[0] for file in stored.inputFiles()}
+    own = [folder for folder in folders if folder.endswith(f"/{column}={value}")]
+    return stored.sparkSession.read.load(own, "parquet", stored.drop(column).schema)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but the partitions and the order of their rows stay as they are."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)

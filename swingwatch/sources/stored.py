@@ -116,6 +116,14 @@ class StoredTable:
         folders = [folder for folder in version.folders if folder.startswith(version.last_write)]
         return self._load(replace(version, folders=folders))
 
+    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows that have the keys of any of the given ones. Null matches null."""
+        # With this range, the probe skips all files whose statistics lie outside it.
+        key = F.col(keys[0])
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        near = self.read().where(key.between(F.lit(low), F.lit(high)) | key.isNull())
+        return join_on_labels(near, rows, keys, "left_semi")
+
     def replace(
         self,
         rows: DataFrame,
@@ -162,13 +170,23 @@ class StoredTable:
             rows = rows.join(known, list(keys), "left_anti")
         self.append(rows, mark)
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Combine, mark: Mark) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Combine,
+        mark: Mark,
+        touched: Sequence | None = None,
+    ) -> None:
         """Fold changes, in the table's columns and one per key, into the table.
 
         ``combine`` gets them together with the stored rows of the same keys, and reduces the two to
         one row per key again; it must leave a row that has no namesake as it is. Only partitions
         that hold such rows are rewritten: without a shuffle if the changes can be broadcast, and
         else with one.
+
+        To find those partitions, the changes are stored and the table is probed. A caller that
+        knows them all saves both by giving them as ``touched``.
         """
         if self.has_reached(mark):
             return
@@ -177,7 +195,7 @@ class StoredTable:
         elif self._partition_by is None:
             self.replace(_merged(self.read(), changes, keys, combine), mark=mark)
         else:
-            self._merge_partitions(materialize(changes), keys, combine, mark)
+            self._merge_partitions(changes, keys, combine, mark, touched)
 
     def compact(self) -> None:
         """Rewrite the table as one write, after many small ones. Its layout and its marks stay."""
@@ -207,17 +225,18 @@ class StoredTable:
         return _Version(**self._versions.latest())
 
     def _merge_partitions(
-        self, changes: DataFrame, keys: Sequence[str], combine: Combine, mark: Mark
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Combine,
+        mark: Mark,
+        touched: Sequence | None,
     ) -> None:
         version = self._current()
-        if self._partition_by in keys:
-            touched = self._partitions_in(changes)
-        else:
-            # With this range, the probe skips all files whose statistics lie outside it.
-            key = F.col(keys[0])
-            low, high = changes.agg(F.min(key), F.max(key)).first()
-            near = self._load(version).where(key.between(F.lit(low), F.lit(high)) | key.isNull())
-            touched = self._partitions_in(join_on_labels(near, changes, keys, "left_semi"))
+        if touched is None:
+            changes = materialize(changes)
+            placed = changes if self._partition_by in keys else self.read_matching(changes, keys)
+            touched = self._partitions_in(placed)
         merged = _merged(self._load(version.only(touched)), changes, keys, combine)
         self._write(merged, version.without(touched), mark)
 
