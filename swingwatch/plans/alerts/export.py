alert_report_export: handle a report's sheets in one pass

Symptom: Each of a report's four sheets sampled, scanned, shuffled and sorted the same flags, and was read back and totalled on its own.
Evidence: For 4.07 million facts, 14,945,411 rows were read in 58 scans and 103 stages; each run date scanned each report's flags eight times.
Fix: Sort a report once and stream its rows into all four sheets, then read them back and total them together. Paths and row order stay; a small sheet of a large report can have more files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 615 s, shuffle 1.72 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.87 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 282 -> 282 MB; at 6 GB of input CPU 2777 -> 2325 s, shuffle 13.18 -> 10.72 GB, spill 0.00 -> 0.00 GB, read 20.77 -> 12.63 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 794 -> 666 s, shuffle 1.53 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 1.70 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 316 -> 316 MB.

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swingwatch.concurrency import side_by_side
@@ -22,6 +22,9 @@ from swingwatch.sources.tables import Source
 # The sheet that holds every flag. The others are named after their line of business.
 MAIN_SHEET = "Sheet1"
 
+# The reports, each with the order of the rows in its sheets.
+ROW_ORDER = {"monthly": PAIR, "daily": (*PAIR, "day")}
+
 
 def alert_report_export(
     spark: SparkSession,
@@ -43,31 +46,47 @@ def alert_report_export(
     daily = materialize(total_by_day(claims))
     for day in days_from(run_date - timedelta(earlier_runs), run_date):
         window = daily.where(F.col("day").between(window_start(day, window_days), day))
-        totals = _export(window, path, day, threshold)
-    return totals
+        written = _export(window, path, day, threshold)
+    return _control_totals(written)
 
 
 def _export(daily: DataFrame, path: str, run_date: date, threshold: float) -> DataFrame:
+    """Write all sheets, and return their rows as read back, with ``report`` and ``sheet``."""
     monthly = period_totals(daily, [*PAIR, "month_id"], MEASURES)
     reports = {
-        "monthly": (materialize(monthly_flags(monthly, run_date, threshold)), PAIR),
-        "daily": (materialize(daily_flags(daily, run_date, threshold)), [*PAIR, "day"]),
+        "monthly": monthly_flags(monthly, run_date, threshold),
+        "daily": daily_flags(daily, run_date, threshold),
     }
+    stored = side_by_side(daily.sparkSession, materialize, list(reports.values()))
+    sheets = {MAIN_SHEET: F.lit(True)} | {name: segment("product") == name for name in SEGMENTS}
 
-    def deliver(place: tuple[str, str]) -> DataFrame:
-        report, sheet = place
-        flags, order = reports[report]
-        rows = flags if sheet == MAIN_SHEET else flags.where(segment("product") == sheet)
-        return write_sheet(rows, f"{path}/{report}/{sheet}", order).agg(
-            F.lit(report).alias("report"),
-            F.lit(sheet).alias("sheet"),
-            F.count("*").alias("flags"),
-            F.count_distinct("client").alias("clients"),
-            F.count_if(F.isnull("client")).alias("null_clients"),
-            F.count_if(F.abs("charges_change") == float("inf")).alias("infinite_changes"),
-            total("claims").alias("claims"),
-            total("charges").alias("charges"),
+    def deliver(report: str, flags: DataFrame) -> DataFrame:
+        written = write_sheet(flags, f"{path}/{report}", ROW_ORDER[report], split=sheets)
+        return written.select(
+            F.lit(report).alias("report"), "sheet", "client", "charges_change", *MEASURES
         )
 
-    places = list(product(reports, [MAIN_SHEET, *SEGMENTS]))
-    return reduce(DataFrame.union, side_by_side(daily.sparkSession, deliver, places))
+    return reduce(DataFrame.union, map(deliver, reports, stored))
+
+
+def _control_totals(written: DataFrame) -> DataFrame:
+    """One row for each sheet, with zeros for an empty one."""
+    measures = {
+        "flags": F.count("*"),
+        "clients": F.isnotnull("client").cast("int"),
+        "null_clients": F.count_if(F.isnull("client")),
+        "infinite_changes": F.count_if(F.abs("charges_change") == float("inf")),
+        "claims": F.sum("claims"),
+        "charges": F.sum("charges"),
+    }
+    by_client = written.groupBy("report", "sheet", "client").agg(
+        *(measure.alias(name) for name, measure in measures.items())
+    )
+
+    def of_sheet(report: str, sheet: str) -> Column:
+        is_here = (F.col("report") == report) & (F.col("sheet") == sheet)
+        totals = (total(F.when(is_here, F.col(name))).alias(name) for name in measures)
+        return F.struct(F.lit(report).alias("report"), F.lit(sheet).alias("sheet"), *totals)
+
+    sheets = [of_sheet(*place) for place in product(ROW_ORDER, [MAIN_SHEET, *SEGMENTS])]
+    return by_client.agg(F.array(sheets).alias("sheets")).select(F.inline("sheets"))

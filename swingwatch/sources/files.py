@@ -43,6 +43,10 @@ class Folder:
         self._root = self._path_type(path)
         self._files = _file_system(spark, self._root)
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the file or folder exists."""
         return self._files.exists(self._path(name))

@@ -5,12 +5,13 @@ As comma-separated text, each has the header and fits a spreadsheet.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swingwatch.sources.files import Folder, Scratch
+from swingwatch.sources.shared import unsorted_writes
 from swingwatch.sources.stored import FORMAT_OPTIONS
 
 ROWS_PER_FILE = 1_000_000
@@ -20,10 +21,18 @@ _LIKE_NULL = rf"'*{re.escape(FORMAT_OPTIONS['csv']['nullValue'])}\z"
 
 
 def write_sheet(
-    rows: DataFrame, path: str, order_by: Sequence[str], file_format: str = "csv"
+    rows: DataFrame,
+    path: str,
+    order_by: Sequence[str],
+    file_format: str = "csv",
+    split: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Make the rows the sheet at ``path``, and return all that is there now, as read back.
 
+    ``split`` gives plain words, each with a condition. ``path`` then holds a sheet under each word,
+    of the rows that meet its condition. The rows are sorted once for all these sheets, and are read
+    back with the word as ``sheet``.
+
     The files are written aside and then take the old ones' places, each in one step. Old files
     beyond the new last one are left without rows.
     """
@@ -31,23 +40,45 @@ def write_sheet(
     texts = [name for name, kind in rows.dtypes if kind == "string" and file_format == "csv"]
     escaped = {name: F.regexp_replace(name, f"^({_LIKE_NULL})", "'$1") for name in texts}
     unescaped = {name: F.regexp_replace(name, f"^'({_LIKE_NULL})", "$1") for name in texts}
-    sheet, aside = Folder(spark, path), Scratch(spark, path, hidden=True)
+    ordered = rows.orderBy(*order_by)
+    aside = Scratch(spark, path, hidden=True)
+
+    def draft(content: DataFrame, name: str, partition_by: str | None = None) -> None:
+        writer = content.withColumns(escaped).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.save(f"{aside.path}/{name}", file_format, partitionBy=partition_by, **options)
 
-    def draft(content: DataFrame, name: str) -> list[tuple[Folder, str]]:
-        writer = content.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.save(f"{aside.path}/{name}", file_format, **options)
+    def drafted(name: str) -> list[tuple[Folder, str]]:
         folder = Folder(spark, f"{aside.path}/{name}")
-        return [(folder, part) for part in _parts(folder, ".*")]
+        return [(folder, part) for part in _parts(folder, ".*")] if folder.has(".") else []
 
-    try:
-        drafts = draft(rows.orderBy(*order_by).withColumns(escaped), "rows")
-        for surplus in range(len(drafts), len(_parts(sheet, rf"\.{file_format}"))):
-            drafts += draft(rows.limit(0), f"none-{surplus}")
+    def put_in_place(name: str, sheet: Folder) -> None:
+        sheet.create()
+        drafts, old = drafted(name), _parts(sheet, rf"\.{file_format}")
+        for surplus in range(len(drafts), max(len(old), 1)):
+            draft(rows.limit(0), f"{name}/none-{surplus}")
+            drafts += drafted(f"{name}/none-{surplus}")
         for number, (folder, part) in enumerate(drafts):
             folder.hand_over(part, sheet, f"part-{number:05d}.{file_format}")
+
+    try:
+        if split:
+            places = {f"rows/sheet={word}": f"{path}/{word}" for word in split}
+            words = F.array(*(F.when(is_met, word) for word, is_met in split.items()))
+            routed = ordered.withColumn("sheet", F.explode(words)).where(F.isnotnull("sheet"))
+            with unsorted_writes(spark, folders=len(split)):
+                draft(routed, "rows", partition_by="sheet")
+        else:
+            places = {"rows": path}
+            draft(ordered, "rows")
+        for name, place in places.items():
+            put_in_place(name, Folder(spark, place))
     finally:
         aside.discard()
-    return spark.read.load(path, file_format, rows.schema, **options).withColumns(unescaped)
+    written = spark.read.load(list(places.values()), file_format, rows.schema, **options)
+    if split:
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        written = written.withColumn("sheet", folder)
+    return written.withColumns(unescaped)
 
 
 def _parts(folder: Folder, ending: str) -> list[str]:

@@ -3,12 +3,14 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from swingwatch.plans.alerts.export import alert_report_export
 from swingwatch.plans.alerts.reports import daily_alert_report, monthly_alert_report, monthly_alerts
 from swingwatch.sources import sheets
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_same_rows, executed_plans, final_plan, rows, settings
 from tests.support.stops import stopped_at_commit
+from tests.support.tables import Claim, write_claims
 
 COLUMNS = "place int, client string, change double"
 
@@ -37,6 +39,53 @@ def test_a_shorter_sheet_leaves_no_stale_row(spark, tmp_path, monkeypatch):
     assert (tmp_path / "_notes.txt").exists()
 
 
+def test_sheets_of_one_write_keep_their_order_and_no_stale_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sheets, "ROWS_PER_FILE", 4)
+    split = {"all": F.lit(True), "odd": F.col("id") % 2 == 1, "high": F.col("id") >= 15}
+    several_tasks = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for count in (20, 9):
+        backwards = spark.range(count - 1, -1, -1)
+        with settings(spark, several_tasks):
+            written = sheets.write_sheet(backwards, str(tmp_path), ["id"], split=split)
+        expected = {"all": range(count), "odd": range(1, count, 2), "high": range(15, count)}
+        assert_same_rows(written, [(key, word) for word in split for key in expected[word]])
+        for word in split:
+            parts = [opened(part) for part in sorted((tmp_path / word).glob("part-*.csv"))]
+            assert parts and all(part[0] == ["id"] and len(part) <= 5 for part in parts)
+            assert [int(value) for part in parts for (value,) in part[1:]] == list(expected[word])
+    assert {folder.name for folder in tmp_path.iterdir()} == set(split)
+
+
+def test_a_report_is_sorted_once_and_read_back_once_for_all_its_sheets(spark, sample):
+    with executed_plans(spark) as plans:
+        totals = alert_report_export(spark, sample, earlier_runs=0)
+    writes = [plan.partition("== Initial Plan ==")[0] for plan in plans if "rangepartition" in plan]
+    assert [plan.count("Sort (") for plan in writes] == [1, 1]
+    assert final_plan(totals).count("FileScan csv") == 2
+
+
+def test_odd_labels_and_repeated_claims_reach_their_sheets(spark, tmp_path):
+    pairs = [(None, "Dental"), ("", "Dental"), ("#N/A", "Dental"), ("a\nb", None), ("", "dental")]
+    claims = [Claim(*pair, "2024-05-10", 0) for pair in pairs]
+    claims += [Claim(*pair, "2024-06-10", 5, count=None, key=99) for pair in pairs[:1] * 2]
+    claims += [Claim(*pair, "2024-06-10", 5, count=None) for pair in pairs[1:]]
+    source = write_claims(tmp_path, claims)
+    totals = alert_report_export(spark, source, output=tmp_path / "the sheets", earlier_runs=0)
+    expected = {
+        "Sheet1": (5, 3, 1, 5, 0, 30),
+        "Medical": (0,) * 6,
+        "Dental": (3, 2, 1, 3, 0, 20),
+        "WC": (0,) * 6,
+    }
+    assert rows(totals) == [
+        (report, sheet, *expected[sheet]) for report in ("monthly", "daily") for sheet in expected
+    ]
+    assert [kind for _, kind in totals.dtypes[2:]] == [*["bigint"] * 5, "decimal(38,2)"]
+
+
 def test_a_plain_reader_finds_the_current_report_at_its_path(spark, sample, tmp_path):
     alert_report_export(spark, sample, output=tmp_path)
     expected = rows(monthly_alerts(spark, sample), "client", "product")
